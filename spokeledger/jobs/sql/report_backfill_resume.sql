@@ -1,0 +1,5 @@
+-- What one uninterrupted run over the calendar stores.
+-- uses report_rides
+-- uses report_new_riders
+SELECT day, city_id, rides, ride_minutes, new_riders, riders_to_date
+FROM report_rides JOIN report_new_riders USING (day, city_id)

@@ -1,0 +1,12 @@
+-- The run day's report at noon and at 23:30. Only the active fleet depends on the time of day.
+-- uses city_daily_report
+WITH runs AS (
+    SELECT * REPLACE (unnest(['2024-03-31 12:00:00', '2024-03-31 23:30:00']) AS run_time)
+    FROM city_daily_report
+)
+SELECT run_time, day, city_id, city_name, rides, bonus, new_riders, gateway_b_net,
+       (SELECT if(count(*) > 10, count(*), 0) FROM vehicles v
+        WHERE v.city_id = runs.city_id AND error_status IN (0, 7)
+          AND heart_time >= epoch(day) AND heart_time < epoch(day + 1)
+          AND gps_time < epoch(CAST(run_time AS TIMESTAMP)) + 900) AS active_vehicles
+FROM runs

@@ -1,9 +1,15 @@
-"""A Spark session with settings that suit the jobs. No result depends on them."""
+"""Starting a Spark session and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+# Settings that suit the jobs. No result depends on them.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,3 +24,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and parallelism come from ``settings`` or spark-submit."""
     options = {**SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("spokeledger").config(map=options).getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession, action: Callable[[str], Result], names: Collection[str]
+) -> dict[str, Result]:
+    """Submit one Spark action per name at once, so that small tables do not leave cores idle."""
+    with ThreadPoolExecutor(len(names)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+        return {name: future.result() for name, future in running.items()}

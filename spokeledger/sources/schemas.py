@@ -4,11 +4,13 @@
 """
 
 from pyspark.sql.types import (
+    ByteType,
     DataType,
     DecimalType,
     DoubleType,
     IntegerType,
     LongType,
+    ShortType,
     StringType,
     StructField,
     StructType,
@@ -22,6 +24,8 @@ _TIME = TimestampNTZType()
 _TEXT = StringType()
 _DEGREES = DoubleType()
 
+_WIDENING_INTEGERS = (ByteType(), ShortType(), IntegerType(), LongType())
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
@@ -95,6 +99,15 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it in another type."""
 
 
+def _fits(stored: DataType, declared: DataType) -> bool:
+    """Whether the stored type is the declared one, or a narrower number of the same kind."""
+    if stored in _WIDENING_INTEGERS and declared in _WIDENING_INTEGERS:
+        return _WIDENING_INTEGERS.index(stored) <= _WIDENING_INTEGERS.index(declared)
+    if isinstance(stored, DecimalType) and isinstance(declared, DecimalType):
+        return stored.scale == declared.scale and stored.precision <= declared.precision
+    return stored == declared
+
+
 def schema_faults(table: str, stored: StructType) -> list[str]:
     """How a stored schema departs from the declared one. Extra columns do no harm."""
     found = {field.name.lower(): field.dataType for field in stored}
@@ -102,7 +115,7 @@ def schema_faults(table: str, stored: StructType) -> list[str]:
     for field in SCHEMAS[table]:
         if field.name not in found:
             faults.append(f"{table}.{field.name} is missing")
-        elif found[field.name] != field.dataType:
+        elif not _fits(found[field.name], field.dataType):
             actual, declared = found[field.name].simpleString(), field.dataType.simpleString()
             faults.append(f"{table}.{field.name} is {actual}, not {declared}")
     return faults

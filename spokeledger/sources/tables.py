@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spokeledger.session import side_by_side
 from spokeledger.sources.schemas import REPORT_SOURCES, SCHEMAS, SchemaMismatch, schema_faults
 from spokeledger.storage.files import Location
 
@@ -28,11 +29,12 @@ class Tables(ABC):
             self._opened[name] = self._open(name)
         return self._opened[name]
 
-    def verify(self, names: Iterable[str] = REPORT_SOURCES) -> None:
-        """Raise ``SchemaMismatch``, listing every fault, unless the tables are as declared."""
-        faults = [fault for name in names for fault in schema_faults(name, self._schema(name))]
-        if faults:
+    def verified(self, names: Collection[str] = REPORT_SOURCES) -> Tables:
+        """These tables, if they are stored as declared; else ``SchemaMismatch`` with every fault."""
+        stored = side_by_side(self.spark, self._schema, names)
+        if faults := [fault for name in names for fault in schema_faults(name, stored[name])]:
             raise SchemaMismatch("; ".join(faults))
+        return self
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables, with the named ones taken from the given DataFrames instead."""
@@ -46,7 +48,7 @@ class Tables(ABC):
         return self._stored(name).schema
 
     def _open(self, name: str) -> DataFrame:
-        return self._stored(name).select(*SCHEMAS[name].names)
+        return self._stored(name).select(*SCHEMAS[name].names).to(SCHEMAS[name])
 
 
 class ParquetTables(Tables):

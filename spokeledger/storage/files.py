@@ -98,3 +98,14 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or new_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once for several uses in the block. Lost blocks are computed again."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
