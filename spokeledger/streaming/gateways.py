@@ -23,9 +23,13 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     ``dropDuplicates`` would send every copy of a row to the one task that owns it. An aggregate
     collapses copies before the shuffle; a row is new if its first and last batch are the same.
     """
-    batch_time = F.current_timestamp()
-    seen = stream.groupBy(*stream.columns).agg(*named(first=F.min(batch_time), last=F.max(batch_time)))
-    return seen.where(F.col("first") == F.col("last")).select(*stream.columns)
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(*named(is_new=F.min("batch_time") == F.max("batch_time")))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def _with_running_net(totals: DataFrame) -> DataFrame:
