@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeledger import rules
-from spokeledger.functions.columns import named
-from spokeledger.functions.numbers import money, money_total, or_zero
+from spokeledger.functions.columns import named, present
+from spokeledger.functions.numbers import money, money_total
 from spokeledger.functions.times import HOURS_PER_DAY, day_of
 from spokeledger.operators.allocation import share_of
 from spokeledger.operators.joins import stack
@@ -21,7 +21,7 @@ from spokeledger.sources.tables import Tables
 def account_for_money(tables: Tables, period: Period) -> DataFrame:
     """Rows and money of fares, debts and gateway payments, by what becomes of them in the report.
 
-    The ``outcome`` is the first reason that keeps a row out of the period's report, or ``reported``.
+    The ``outcome`` is the first reason that keeps a row out of the report, or else ``reported``.
     """
     rides, vehicles = tables["rides"], tables["vehicles"]
     facts = {
@@ -38,6 +38,7 @@ def account_for_money(tables: Tables, period: Period) -> DataFrame:
         .withColumn("fact", F.lit(fact))
         for fact, (rows, amount) in facts.items()
     )
+    listed = city_ids(tables["cities"]).withColumn("listed", F.lit(True))
     outcome = (
         F.when(F.col("city_id").isNull(), "no_city")
         .when(F.col("listed").isNull(), "unlisted_city")
@@ -47,7 +48,7 @@ def account_for_money(tables: Tables, period: Period) -> DataFrame:
         .otherwise("reported")
     )
     return (
-        rollups.join(city_ids(tables["cities"]).withColumn("listed", F.lit(True)), "city_id", "left")
+        rollups.join(listed, "city_id", "left")
         .groupBy("fact", outcome.alias("outcome"))
         .agg(*named(row_count=F.sum("row_count"), amount=money_total("amount")))
     )
@@ -55,8 +56,7 @@ def account_for_money(tables: Tables, period: Period) -> DataFrame:
 
 def repeated_trade_excess(trades: DataFrame) -> DataFrame:
     """Net gateway takings per day, city and way, as stored and with each trade counted once."""
-    amount = or_zero("account_pay_amount")
-    signed = F.when(rules.is_refund(), -amount).otherwise(amount)
+    signed = rules.net_of_refund("account_pay_amount")
     # Copies of a trade agree in every column, so this is one row per trade.
     distinct_trades = (
         gateway_trades(trades)
@@ -76,8 +76,32 @@ def repeated_trade_excess(trades: DataFrame) -> DataFrame:
     )
 
 
+def retried_ride_excess(rides: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The days and cities in which retries have stored a ride again, and what that adds to them.
+
+    A retry has a new id but the same rider, vehicle, start, length and fare. Rides without a rider
+    or a vehicle cannot be told from one another, so they never count as retries.
+    """
+    extra = F.when(present("rider_id", "vehicle_id"), F.col("count") - 1)
+    measures = named(
+        rides_as_stored=F.sum("count"),
+        extra_rides=F.sum(extra),
+        cost_as_stored=money_total(F.col("ride_amount") * F.col("count")),
+        extra_cost=money_total(F.col("ride_amount") * extra),
+    )
+    likeness = ("rider_id", "vehicle_id", "start_time", "duration", "ride_amount")
+    return (
+        city_rides(rides.where(present("start_time", "ride_amount")), vehicles)
+        .groupBy("day", "city_id", *likeness)
+        .count()
+        .groupBy("day", "city_id")
+        .agg(*measures)
+        .where(F.col("extra_rides") > 0)
+    )
+
+
 def restated_days(rides: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """The days and cities that got rides after their close: figures then and now, and until when."""
+    """The days and cities that got rides after their close: figures then and now, and how late."""
     recorded_day = day_of("recorded_at")
     late = F.coalesce(recorded_day > F.col("day"), F.lit(False))
     amount_at_close = F.when(~late, F.col("ride_amount"))

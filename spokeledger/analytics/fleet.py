@@ -14,12 +14,12 @@ from spokeledger.functions.times import (
     epoch_day,
     midnight_epoch,
     minutes,
+    month_of,
 )
 from spokeledger.operators.intervals import daily_peaks
-from spokeledger.operators.joins import stack, with_group_totals
+from spokeledger.operators.joins import stack, with_group_sums
 from spokeledger.operators.latest import latest_per_key
 from spokeledger.operators.ordered import Timelines
-from spokeledger.operators.spine import fill_spine
 from spokeledger.period import Period
 from spokeledger.plans.cities import city_ids
 from spokeledger.plans.rides import (
@@ -40,7 +40,7 @@ def _ride_intervals(rides: DataFrame) -> DataFrame:
 def fleet_history(
     heartbeats: DataFrame, rides: DataFrame, vehicles: DataFrame, cities: DataFrame, period: Period
 ) -> DataFrame:
-    """Active vehicles and rides per vehicle on past days, by each vehicle's last heartbeat of the day."""
+    """Active vehicles and rides per vehicle on past days, by each day's last heartbeats."""
     day_end = midnight_epoch("day") + SECONDS_PER_DAY
     states = (
         heartbeats.where(period.covers_epoch("heart_time"))
@@ -76,8 +76,11 @@ def utilization(vehicles: DataFrame, rides: DataFrame, today: date) -> DataFrame
         .join(use, "vehicle_id", "left")
         .fillna(0, ["rides", "cost", "ride_minutes", "ride_days"])
     )
-    compared = with_group_totals(fleet, "city_id", city_mean=F.avg("rides"))
-    return compared.select(*fleet.columns, ratio("rides", "city_mean").alias("relative_use"))
+    compared = with_group_sums(
+        fleet, "city_id", "vehicle_id", city_rides=F.col("rides"), city_vehicles=F.lit(1)
+    )
+    city_mean = ratio("city_rides", "city_vehicles")
+    return compared.select(*fleet.columns, ratio("rides", city_mean).alias("relative_use"))
 
 
 def concurrent_ride_peaks(
@@ -116,12 +119,12 @@ def ride_overlaps(rides: DataFrame) -> DataFrame:
 
 
 def fault_spells(heartbeats: DataFrame) -> DataFrame:
-    """Each vehicle's unbroken runs of faulty heartbeats, and the usable heartbeat that ended each."""
+    """Each vehicle's unbroken runs of faulty heartbeats, and the usable one that ended each."""
     order = ["heart_time", "beat_id"]
     beats = heartbeats.where(present("heart_time", "error_status")).drop("gps_time")
     timelines = Timelines.sampled(beats, "vehicle_id", order)
 
-    # A run of faults and the heartbeat that ends it have the same number of usable ones before them.
+    # A run of faults and the heartbeat that ends it all follow the same number of usable ones.
     usable = rules.is_usable()
     spell = named(
         first=F.min(F.struct(*order, "city_id", "error_status")),
@@ -135,6 +138,9 @@ def fault_spells(heartbeats: DataFrame) -> DataFrame:
         .where(F.col("heartbeats") > 0)
         .select("vehicle_id", "first.*", "end_time", "heartbeats")
     )
+    if timelines.cuts:
+        # Looking back along a hot vehicle reads its rows twice, and spells are costly to find.
+        spells = materialize(spells)
     timing = named(
         spell_number=F.col("earlier_spells") + 1,
         start_time="heart_time",
@@ -145,6 +151,27 @@ def fault_spells(heartbeats: DataFrame) -> DataFrame:
     return numbered.select("vehicle_id", *timing, "heartbeats", "city_id", "error_status")
 
 
+def relocations(heartbeats: DataFrame) -> DataFrame:
+    """Per month, how often vehicles were heard from in another city than the time before.
+
+    Each such move takes the vehicle's past rides along to the new city's running totals.
+    """
+    order = ["heart_time", "beat_id"]
+    sightings = heartbeats.where(present("city_id", "heart_time")).drop("gps_time", "error_status")
+    route = named(
+        month=month_of(epoch_day("heart_time")),
+        from_city_id="previous.city_id",
+        to_city_id="city_id",
+    )
+    return (
+        Timelines.sampled(sightings, "vehicle_id", order)
+        .look_back(sightings.distinct(), maxima={"previous": F.struct(*order, "city_id")})
+        .where(F.col("previous.city_id") != F.col("city_id"))
+        .groupBy(*route)
+        .agg(*named(moves=F.count("*"), vehicles=F.count_distinct("vehicle_id")))
+    )
+
+
 def rides_where_they_started(
     rides: DataFrame, vehicles: DataFrame, heartbeats: DataFrame
 ) -> DataFrame:
@@ -157,7 +184,8 @@ def rides_where_they_started(
     order = ["time", "kind", "id"]
     states = vehicles.select("vehicle_id", *named(kind=F.lit(current_row), city_now="city_id"))
     beats = heartbeats.where(present("city_id", "heart_time")).select(
-        "vehicle_id", *named(time="heart_time", kind=F.lit(heartbeat), id="beat_id", seen_in="city_id")
+        "vehicle_id",
+        *named(time="heart_time", kind=F.lit(heartbeat), id="beat_id", seen_in="city_id"),
     )
     starts = reported_rides(rides.where(present("start_time"))).select(
         "vehicle_id", *named(time="start_time", kind=F.lit(ride), id="ride_id"), "ride_amount"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeledger.analytics import audit, fleet, riders, sketches, trends
 from spokeledger.period import EXTRACT_DAY, EXTRACT_PERIOD
-from spokeledger.sources.tables import ParquetTables, read_tables
+from spokeledger.sources.tables import open_folder, read_tables
 from spokeledger.storage.files import materialize, new_folder
 
 _RIDES = ("rides", "vehicles")
@@ -12,8 +12,8 @@ _RIDES_AND_CITIES = (*_RIDES, "cities")
 
 
 def report_losses(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of all fares, debts and gateway money reaches the report, and why the rest doesn't."""
-    return audit.account_for_money(ParquetTables(spark, folder), EXTRACT_PERIOD)
+    """How much of all fares, debts and gateway money reaches the report, and why some does not."""
+    return audit.account_for_money(open_folder(spark, folder), EXTRACT_PERIOD)
 
 
 def repeated_trades_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +21,11 @@ def repeated_trades_impact(spark: SparkSession, folder: str) -> DataFrame:
     return audit.repeated_trade_excess(*read_tables(spark, folder, "trades"))
 
 
+def retried_rides_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How far rides that a retry stored again inflate rides and fares, per day and city."""
+    return audit.retried_ride_excess(*read_tables(spark, folder, *_RIDES))
+
+
 def late_ride_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The days and cities whose closing snapshot missed rides that were recorded later."""
     return audit.restated_days(*read_tables(spark, folder, *_RIDES))
@@ -98,6 +103,11 @@ def rider_debt_aging(spark: SparkSession, folder: str) -> DataFrame:
     return riders.debt_aging(*read_tables(spark, folder, *names), EXTRACT_DAY)
 
 
+def rider_debt_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """What each debtor still owes once repayments are deducted."""
+    return riders.debt_balances(*read_tables(spark, folder, "rides", "payment_details", "trades"))
+
+
 def active_vehicles_history(spark: SparkSession, folder: str) -> DataFrame:
     """Active vehicles and rides per vehicle for past days, recovered from heartbeats."""
     names = ("vehicle_heartbeats", *_RIDES_AND_CITIES)
@@ -125,9 +135,15 @@ def vehicle_fault_spells(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.fault_spells(*read_tables(spark, folder, "vehicle_heartbeats"))
 
 
+def vehicle_relocations(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vehicles moved between each pair of cities in each month."""
+    return fleet.relocations(*read_tables(spark, folder, "vehicle_heartbeats"))
+
+
 def rides_by_city_at_start(spark: SparkSession, folder: str) -> DataFrame:
     """Daily rides and fares by the city where the vehicle was when the ride began."""
-    return fleet.rides_where_they_started(*read_tables(spark, folder, *_RIDES, "vehicle_heartbeats"))
+    names = (*_RIDES, "vehicle_heartbeats")
+    return fleet.rides_where_they_started(*read_tables(spark, folder, *names))
 
 
 def approx_active_riders(spark: SparkSession, folder: str) -> DataFrame:

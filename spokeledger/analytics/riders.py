@@ -28,7 +28,7 @@ ACTIVITY_SPANS = {"riders_1d": 1, "riders_7d": 7, "riders_30d": 30}
 def active_riders(
     rides: DataFrame, vehicles: DataFrame, cities: DataFrame, period: Period
 ) -> DataFrame:
-    """Exact daily, weekly and monthly active riders for every day and city, and their stickiness."""
+    """Exact daily, weekly and monthly active riders for every day and city, with stickiness."""
     recent = started_in(rides, period.reaching_back(max(ACTIVITY_SPANS.values()) - 1))
     visits = city_rides(recent.where(present("rider_id")), vehicles)
     active = rolling_distinct(visits, city_ids(cities), period, "rider_id", ACTIVITY_SPANS)
@@ -62,7 +62,7 @@ def conversion_curve(
 
 
 def weekly_cohorts(riders: DataFrame, rides: DataFrame) -> DataFrame:
-    """Each sign-up week's riders in the weeks that follow: who is active and what they have paid."""
+    """Each sign-up week's riders in the weeks that follow: who is active and what they paid."""
     cohort = named(cohort_week=week_of("signup_day"))
     week_number = F.datediff(week_of("day"), week_of("signup_day")) / DAYS_PER_WEEK
     sizes = signups(riders).groupBy(*cohort).agg(*named(cohort_size=F.count("*")))
@@ -97,8 +97,9 @@ def _next_step(reached: DataFrame, events: DataFrame, time: Column | str) -> Dat
 
 def funnel(riders: DataFrame, trades: DataFrame, rides: DataFrame, starts: DataFrame) -> DataFrame:
     """Per sign-up month and home city, the riders who went on to pay, then ride, then subscribe."""
+    signup_month = month_of(day_of("register_date"))
     registered = riders.where(present("register_date")).select(
-        "rider_id", "city_id", *named(month=month_of(day_of("register_date")), since="register_date")
+        "rider_id", "city_id", *named(month=signup_month, since="register_date")
     )
     paid = _next_step(registered, trades.where(rules.is_success()), "trade_time")
     rode = _next_step(paid, reported_rides(rides), epoch_timestamp("start_time"))
@@ -110,7 +111,7 @@ def funnel(riders: DataFrame, trades: DataFrame, rides: DataFrame, starts: DataF
 
 
 def running_spend(rides: DataFrame) -> DataFrame:
-    """For each ride, its number among the rider's, the cash spent so far and the pause before it."""
+    """For each ride, its number among the rider's, the cash spent so far and the pause before."""
     spend = or_zero("ride_amount") - or_zero("discount")
     history = (
         reported_rides(rides)
@@ -153,3 +154,28 @@ def debt_aging(rides: DataFrame, details: DataFrame, riders: DataFrame, today: d
         .join(riders, "rider_id", "left")
         .select("rider_id", "city_id", *measures)
     )
+
+
+def debt_balances(rides: DataFrame, details: DataFrame, trades: DataFrame) -> DataFrame:
+    """The riders who have run up debt, what they have ``repaid`` net of refunds, and the rest.
+
+    A trade that is stored several times counts once. A negative ``balance`` has been overpaid.
+    """
+    owed = debt_lines(rides.where(rules.is_debt_ride()).select(*LINE_KEY), details)
+    repayment = named(
+        repaid=rules.net_of_refund("amount"),
+        repaid_day=F.when(rules.is_success(), day_of("trade_time")),
+    )
+    repayments = trades.where(rules.is_debt_repayment()).select("trade_id", "rider_id", *repayment)
+    account = named(
+        debt=money_total("debit_cash"),
+        repaid=money_total("repaid"),
+        last_repaid_day=F.max("repaid_day"),
+    )
+    return (
+        stack([owed, repayments.distinct()])
+        .groupBy("rider_id")
+        .agg(*account)
+        .where(F.col("debt") > 0)
+        .withColumn("balance", money(F.col("debt") - F.col("repaid")))
+    )

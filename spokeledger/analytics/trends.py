@@ -29,10 +29,11 @@ def monthly_summary(rides: DataFrame, vehicles: DataFrame) -> DataFrame:
 
     Rides are reduced per rider first, so that the cube multiplies riders rather than rides.
     """
+    sums = named(rides=F.count("ride_amount"), cost=F.sum("ride_amount"), bonus=F.sum("discount"))
     per_rider = (
         city_rides(rides.where(present("start_time")), vehicles)
         .groupBy(*named(month=month_of("day")), "city_id", "rider_id")
-        .agg(*named(rides=F.count("ride_amount"), cost=F.sum("ride_amount"), bonus=F.sum("discount")))
+        .agg(*sums)
     )
     measures = named(
         level=summary_level(),
@@ -125,7 +126,7 @@ def smoothed_fares(
 
 
 def weekly_demand(rides: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Rides per city, weekday (Monday is 1) and hour, their share, and the exact median ride time."""
+    """Rides per city, weekday (Monday is 1) and hour, their share and their exact median length."""
     slotted = city_rides(rides.where(present("start_time", "ride_amount")), vehicles).withColumns(
         {"weekday": F.weekday("day") + 1, "hour": epoch_hour("start_time")}
     )

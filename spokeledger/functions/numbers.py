@@ -1,7 +1,5 @@
 """Exact money and ratios that are null, not an error, when there is nothing to divide by."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -18,7 +16,7 @@ def or_zero(value: Column | str) -> Column:
 
 def money(value: Column | str) -> Column:
     """The value in the type that all results use for money."""
-    return as_column(value).cast(MONEY)
+    return as_column(value).cast(MONEY.simpleString())
 
 
 def money_sum(amount: Column | str) -> Column:
@@ -44,9 +42,7 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def rounded_ratio(numerator: Column | str, denominator: Column | str, digits: int) -> Column:
     """The quotient of two counts rounded half up, null if the denominator is 0 or null.
 
-    It is worked out in whole numbers, because a double can land on the wrong side of a tie.
+    They are divided as decimals, because a double can land on the wrong side of a tie.
     """
-    scaled = as_column(numerator).cast("decimal(20,0)") * (2 * 10**digits)
-    divisor = F.nullif(as_column(denominator), F.lit(0))
-    units = F.call_function("div", scaled + divisor, divisor * 2)
-    return (units * F.lit(Decimal(1).scaleb(-digits))).cast(DecimalType(18, digits))
+    quotient = F.try_divide(as_column(numerator).cast("decimal(20,0)"), denominator)
+    return quotient.cast(DecimalType(18, digits))

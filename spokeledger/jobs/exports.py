@@ -37,7 +37,7 @@ def export_ride_facts(tables: Tables, folder: str) -> DataFrame:
 
 
 def export_daily_rides(rides: DataFrame, vehicles: DataFrame, folder: str) -> DataFrame:
-    """Write the numbered ride rollup as CSV, newest day first. The files' names follow that order."""
+    """Write the numbered ride rollup as CSV, newest day first, in files named in that order."""
     with cached(ride_rollup(rides, vehicles).select("day", "city_id", "rides", "cost")) as rollup:
         listing = with_descending_position(rollup, "day", "city_id").select(
             "position", *named(day_text=F.col("day").cast("string")), "city_id", "rides", "cost"

@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeledger.jobs.books import Books
 from spokeledger.jobs.exports import export_daily_rides, export_ride_facts
 from spokeledger.jobs.extract import extract_sources
 from spokeledger.jobs.report_table import ReportTable
@@ -16,9 +17,10 @@ from spokeledger.jobs.snapshot import append_snapshot
 from spokeledger.jobs.validation import validate_sources
 from spokeledger.jobs.vehicle_states import VehicleStates
 from spokeledger.period import EXTRACT_PERIOD, EXTRACT_TIME, Period
-from spokeledger.plans.ledger import ReportRun
+from spokeledger.plans.report import city_report
+from spokeledger.plans.runs import ReportRun, run_day
 from spokeledger.sources.settings import SOURCE, TARGET
-from spokeledger.sources.tables import ParquetTables, read_tables
+from spokeledger.sources.tables import open_folder, read_tables
 from spokeledger.storage.files import new_folder
 
 _NOON_AND_CLOSE = (EXTRACT_TIME.replace(hour=12, minute=0), EXTRACT_TIME)
@@ -40,20 +42,29 @@ def report_backfill_resume(
     """Key figures of a report table that was filled through ``stop_after`` and then resumed."""
     path = new_folder(spark, "report")
     for period in (Period.through(stop_after), EXTRACT_PERIOD):
-        run = ReportRun(ParquetTables(spark, folder), period, EXTRACT_TIME)
+        run = ReportRun(open_folder(spark, folder), period, EXTRACT_TIME)
         ReportTable(spark, path).backfill(run)
     figures = ("rides", "ride_minutes", "new_riders", "riders_to_date")
     return ReportTable(spark, path).read().select("day", "city_id", *figures)
 
 
+def report_from_closed_books(
+    spark: SparkSession, folder: str, closed_through: date = date(2024, 2, 29)
+) -> DataFrame:
+    """The run day's whole report, from stored rollups of closed days and the rows of open ones."""
+    tables, books = open_folder(spark, folder), Books(spark, new_folder(spark, "books"))
+    books.close(tables, closed_through)
+    return city_report(run_day(tables, EXTRACT_TIME, books=books.closed()))
+
+
 def source_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The daily control totals of a verified copy of the eight source tables."""
-    return extract_sources(spark, new_folder(spark, "extract"), {SOURCE: folder})
+    return extract_sources(spark, new_folder(spark, "extract"), {SOURCE: folder}).drop("checksum")
 
 
 def source_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The number of source rows that fail each check. The rows themselves are quarantined."""
-    tables = ParquetTables(spark, folder).verified()
+    tables = open_folder(spark, folder).verified()
     return validate_sources(tables, new_folder(spark, "quarantine"), EXTRACT_TIME)
 
 
@@ -77,7 +88,7 @@ def vehicle_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def ride_facts_export(spark: SparkSession, folder: str) -> DataFrame:
     """Every ride that counts, with its day, cities and first-day flag, as exported by day."""
-    return export_ride_facts(ParquetTables(spark, folder), new_folder(spark, "ride-facts"))
+    return export_ride_facts(open_folder(spark, folder), new_folder(spark, "ride-facts"))
 
 
 def rides_daily_sorted(spark: SparkSession, folder: str) -> DataFrame:

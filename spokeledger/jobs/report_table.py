@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from spokeledger.period import Period
 from spokeledger.plans.cities import city_names
-from spokeledger.plans.ledger import ReportRun
 from spokeledger.plans.report import city_report
+from spokeledger.plans.runs import ReportRun
 from spokeledger.storage.versioned import VersionedTable
 
 
@@ -29,7 +29,7 @@ class ReportTable:
         Finished days are left alone. A day whose files were being written when an earlier run
         stopped was never published, so it counts as missing. All days share one pass over history.
         """
-        finished = self.table.parts()
+        finished = set(self.table.parts())
         missing = [day for day in run.period.days() if day.isoformat() not in finished]
         if missing:
             self._store(run, missing)

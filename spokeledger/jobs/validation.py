@@ -1,4 +1,4 @@
-"""Finding the source rows that the report would silently drop or misplace, and setting them aside."""
+"""Finding the source rows that the report would silently drop or misplace, to set them aside."""
 
 from datetime import datetime
 from typing import NamedTuple
@@ -18,7 +18,7 @@ from spokeledger.storage.files import materialize
 
 
 class Inspection(NamedTuple):
-    """A table's rows with whatever was looked up for them, and the condition that fails each check."""
+    """A table's rows with what was looked up for them, and the condition that fails each check."""
 
     rows: DataFrame
     failures: dict[str, Column]
@@ -70,7 +70,8 @@ def _inspect_city(tables: Tables, name: str, check: str) -> Inspection:
 def _inspect_details(tables: Tables) -> Inspection:
     rides = tables["rides"].select("ride_id", *named(ridden_by="rider_id"))
     matched = F.coalesce(F.col("ridden_by") == F.col("rider_id"), F.lit(False))
-    return Inspection(lookup(tables["payment_details"], rides, "ride_id"), {"detail_unmatched": ~matched})
+    lines = lookup(tables["payment_details"], rides, "ride_id")
+    return Inspection(lines, {"detail_unmatched": ~matched})
 
 
 def _inspect_subscriptions(tables: Tables) -> Inspection:
@@ -95,11 +96,10 @@ def validate_sources(tables: Tables, quarantine: str, run_time: datetime) -> Dat
 
     def set_aside(name: str) -> DataFrame:
         rows, failures = inspections[name]
-        failed = F.array_compact(F.array(*[F.when(fails, check) for check, fails in failures.items()]))
+        verdicts = F.array(*[F.when(fails, check) for check, fails in failures.items()])
+        failed = F.array_compact(verdicts).alias("failed_checks")
         failing = rows.where(F.greatest(F.lit(False), *failures.values()))
-        stored = materialize(
-            failing.select(*SCHEMAS[name].names, failed.alias("failed_checks")), f"{quarantine}/{name}"
-        )
+        stored = materialize(failing.select(*SCHEMAS[name].names, failed), f"{quarantine}/{name}")
         checked = tables[name].agg(*named(checked_rows=F.count("*")))
         return stack(
             [

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeledger import rules
-from spokeledger.functions.columns import named
 from spokeledger.functions.numbers import or_zero
 from spokeledger.functions.times import epoch_hour, minutes
 from spokeledger.models.logistic import learn_probability
@@ -37,7 +36,7 @@ def _features() -> list[Column]:
 def score_debt_risk(rides: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the rides that started before ``cutoff`` and give each later one its ``risk``.
 
-    ``is_debt`` shows how the ride really ended. It is there to judge the model and never enters it.
+    ``is_debt`` shows how the ride really ended. It is there to test the model and never enters it.
     """
     outcomes = reported_rides(rides).withColumn("is_debt", rules.is_debt_ride())
     is_past, is_debt = F.col("start_time") < epoch_of(cutoff), F.col("is_debt")

@@ -35,7 +35,7 @@ def forecast_rides(
 ) -> DataFrame:
     """For every day of the horizon and city, a ``forecast`` learned from the days before it.
 
-    ``actual`` and ``baseline``, the mean of the last four such weekdays, are there to judge it.
+    ``actual`` and ``baseline``, the mean of the last four such weekdays, are there to test it.
     """
     span = horizon.reaching_back(HISTORY_WEEKS * DAYS_PER_WEEK)
     week = F.floor(F.datediff("day", F.lit(horizon.first)) / DAYS_PER_WEEK)

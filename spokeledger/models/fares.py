@@ -8,7 +8,7 @@ from spokeledger.functions.times import SECONDS_PER_HOUR, minutes
 from spokeledger.plans.rides import city_rides
 
 # Longer rentals were mostly abandoned, and are billed at a cap rather than by the minute.
-LONGEST_METERED_RIDE_SECONDS = 2 * SECONDS_PER_HOUR
+LONGEST_METERED_SECONDS = 2 * SECONDS_PER_HOUR
 
 
 def fit_tariffs(rides: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def fit_tariffs(rides: DataFrame, vehicles: DataFrame) -> DataFrame:
 
     There is no line through rides of a single length, and nothing to explain in equal fares.
     """
-    metered = (F.col("ride_amount") > 0) & F.col("duration").between(1, LONGEST_METERED_RIDE_SECONDS)
+    metered = (F.col("ride_amount") > 0) & F.col("duration").between(1, LONGEST_METERED_SECONDS)
     fare, length = F.col("ride_amount").cast("double"), minutes("duration")
     lengths_differ, fares_differ = F.min(length) < F.max(length), F.min(fare) < F.max(fare)
     line = named(

@@ -1,4 +1,4 @@
-"""Logistic regression whose cost does not grow with the number of its iterations."""
+"""Logistic regression that reads its examples once, however many iterations it takes."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokeledger.functions.columns import named
 from spokeledger.functions.numbers import or_zero
-from spokeledger.storage.files import cached
+from spokeledger.models.points import weighted_points
 
 # Features are flags and logarithms, so a step of this size is a change of about 10%.
 GRID_STEP = 0.1
@@ -25,14 +25,13 @@ def learn_probability(examples: DataFrame, label: str, features: Sequence[Column
     iterates over the weighted cells, whose number levels off however many examples there are.
     """
     cell = {f"x{n}": F.rint(feature / GRID_STEP) * GRID_STEP for n, feature in enumerate(features)}
-    counted = examples.groupBy(*named(label=F.col(label).cast("double"), **cell)).count()
-    with cached(counted) as cells:
-        sizes = [or_zero(F.sum(F.col("count") * part)) for part in (F.lit(1), F.col("label"))]
-        total, positive = cells.agg(*sizes).first()
+    with weighted_points(examples.select(*named(label=F.col(label).cast("int"), **cell))) as cells:
+        sizes = F.sum("copies"), F.sum(F.col("copies") * F.col("label"))
+        total, positive = cells.agg(*map(or_zero, sizes)).first()
         if positive in (0, total):
             # With one outcome or none there is nothing to tell apart; Laplace's rule gives a rate.
             return F.lit((positive + 1) / (total + 2))
-        learner = LogisticRegression(weightCol="count", regParam=PRIOR_EXAMPLES / total)
+        learner = LogisticRegression(weightCol="copies", regParam=PRIOR_EXAMPLES / total, tol=1e-4)
         model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*cell))))
 
     terms = zip(model.coefficients.toArray().tolist(), features, strict=True)

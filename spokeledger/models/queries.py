@@ -27,7 +27,8 @@ def fare_fit_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def ride_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's daily rides in the last two weeks, as forecast from the weeks before."""
-    return forecast_rides(*read_tables(spark, folder, "rides", "vehicles", "cities"), LAST_TWO_WEEKS)
+    tables = read_tables(spark, folder, "rides", "vehicles", "cities")
+    return forecast_rides(*tables, LAST_TWO_WEEKS)
 
 
 def debt_risk_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeledger import rules
 from spokeledger.functions.columns import named
-from spokeledger.functions.times import HOURS_PER_DAY, day_of
+from spokeledger.functions.times import day_of
 from spokeledger.models.logistic import learn_probability
 from spokeledger.period import Period
 from spokeledger.plans.riders import rides_since_signup
@@ -15,35 +16,35 @@ from spokeledger.plans.rides import started_by, started_in
 RETURN_DAYS = 28
 
 
-def _with_outcomes(riders: DataFrame, rides: DataFrame) -> DataFrame:
-    """Add each rider's ``first_day_rides``, and whether they ``returned`` on a later day."""
-    lag = F.col("lag")
-    ridden = (
-        rides_since_signup(rides, riders)
-        .where(lag.between(0, RETURN_DAYS))
-        .groupBy("rider_id")
-        .agg(*named(first_day_rides=F.count_if(lag == 0), returned=F.bool_or(lag > 0)))
+def _outcomes(riders: DataFrame, rides: DataFrame) -> DataFrame:
+    """Per rider, how the first day went and whether they ``returned`` on a later one."""
+    on_first_day = F.col("lag") == 0
+    outcomes = named(
+        first_day_rides=F.count_if(on_first_day),
+        began_in_debt=F.bool_or(on_first_day & rules.is_debt_ride()),
+        returned=F.bool_or(~on_first_day),
     )
-    return riders.join(ridden, "rider_id", "left").fillna({"first_day_rides": 0, "returned": False})
+    early_rides = rides_since_signup(rides, riders).where(F.col("lag").between(0, RETURN_DAYS))
+    ridden = early_rides.groupBy("rider_id").agg(*outcomes)
+    return riders.select("rider_id").join(ridden, "rider_id", "left").fillna(0).fillna(False)
 
 
 def _features() -> list[Column]:
-    # A first day without a ride says less if the rider signed up late in it.
-    return [F.log1p("first_day_rides"), F.hour("register_date") / HOURS_PER_DAY]
+    return [F.log1p("first_day_rides"), F.col("began_in_debt").cast("double")]
 
 
 def score_returns(riders: DataFrame, rides: DataFrame, signed_up: Period) -> DataFrame:
     """Learn from earlier sign-ups and give those of a period their ``probability`` of returning.
 
-    ``returned`` shows what they really did. It is there to judge the model and never enters it.
+    ``returned`` shows what they really did. It is there to test the model and never enters it.
     """
     reach = timedelta(days=RETURN_DAYS)
     veterans = riders.where(day_of("register_date") < signed_up.first)
-    examples = _with_outcomes(veterans, started_by(rides, signed_up.first + reach))
+    examples = _outcomes(veterans, started_by(rides, signed_up.first + reach))
     probability = learn_probability(examples, "returned", _features())
 
     newcomers = riders.where(signed_up.covers("register_date"))
     their_rides = started_in(rides, Period(signed_up.first, signed_up.last + reach))
-    return _with_outcomes(newcomers, their_rides).select(
+    return _outcomes(newcomers, their_rides).select(
         "rider_id", "first_day_rides", "returned", probability.alias("probability")
     )

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeledger.functions.columns import named, present
+from spokeledger.models.points import weighted_points
 from spokeledger.plans.rides import reported_rides, started_by
-from spokeledger.storage.files import cached, materialize
+from spokeledger.storage.files import materialize
 
 HABITS = ("rides", "ride_days", "idle_days")
 
@@ -41,8 +42,7 @@ def segment_riders(rides: DataFrame, today: date, segments: int = 5) -> DataFram
     """
     habits = materialize(rider_habits(rides, today))
     point = _standardized(habits)
-    distinct = habits.groupBy(*HABITS).count().sortWithinPartitions(*HABITS)
-    with cached(distinct) as points:
+    with weighted_points(habits.select(*HABITS)) as points:
         centres = _find_centres(points, point, min(segments, points.count()))
     return habits.withColumn("segment", _nearest(point, centres))
 
@@ -61,10 +61,10 @@ def _find_centres(points: DataFrame, point: Sequence[Column], wanted: int) -> li
     """The centres of ``wanted`` segments, none of them empty, in ascending order."""
     if wanted < 2:
         return [[0.0] * len(point)]
-    vectors = points.select("count", array_to_vector(F.array(*point)).alias("features"))
+    vectors = points.select("copies", array_to_vector(F.array(*point)).alias("features"))
     # Each step of the start draws at least the farthest point, so there are enough candidates.
     learner = KMeans(
-        k=wanted, initSteps=wanted - 1, weightCol="count", maxIter=_MAX_ITERATIONS, tol=_SETTLED
+        k=wanted, initSteps=wanted - 1, weightCol="copies", maxIter=_MAX_ITERATIONS, tol=_SETTLED
     )
     for seed in _SEEDS:
         model = learner.setSeed(seed).fit(vectors)
@@ -76,7 +76,6 @@ def _find_centres(points: DataFrame, point: Sequence[Column], wanted: int) -> li
 
 def _nearest(point: Sequence[Column], centres: Sequence[Point]) -> Column:
     """The number, from 1, of the centre that is nearest to a point."""
-    distances = F.array(
-        *[sum((x - c) ** 2 for x, c in zip(point, centre, strict=True)) for centre in centres]
-    )
+    squares = [[(x - c) ** 2 for x, c in zip(point, centre, strict=True)] for centre in centres]
+    distances = F.array(*map(sum, squares))
     return F.array_position(distances, F.array_min(distances)).cast("int")

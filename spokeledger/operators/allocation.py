@@ -19,7 +19,7 @@ def group_total(measure: Column | str, group: str) -> Column:
 
 
 def share_of(weight: str, group: str, digits: int | None = None) -> Column:
-    """A row's part of its group's weight, null if that is 0; rounded half up if ``digits`` is set."""
+    """A row's part of its group's weight, null if that is 0; ``digits`` rounds it half up."""
     whole = group_total(weight, group)
     return ratio(weight, whole) if digits is None else rounded_ratio(weight, whole, digits)
 

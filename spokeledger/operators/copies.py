@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeledger.operators.sizes import shuffle_partitions
+
 _COPIES_PER_BLOCK = 10_000
 
 
@@ -24,6 +26,5 @@ def expand_copies(counted: DataFrame) -> DataFrame:
     blocks = counted.withColumn("block", numbers(F.lit(1), F.col("copies"), _COPIES_PER_BLOCK))
     block_end = F.least("copies", F.col("block") + _COPIES_PER_BLOCK - 1)
     # An explicit count, as Spark would merge partitions that are tiny until they are expanded.
-    partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = blocks.repartition(partitions, *columns, "block")
+    spread = blocks.repartition(shuffle_partitions(counted), *columns, "block")
     return spread.select(*columns, numbers(F.col("block"), block_end, 1).alias("copy_number"))

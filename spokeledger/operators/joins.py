@@ -3,11 +3,12 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeledger.functions.columns import named
-from spokeledger.operators.skew import find_hot_keys, is_one_of, is_small
+from spokeledger.operators.sizes import is_small, shuffle_partitions
+from spokeledger.operators.skew import find_hot_keys, is_one_of
 
 
 def lookup(
@@ -19,17 +20,21 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension with one row per ``key``; ``how`` is ``left`` or ``inner``.
 
-    A dimension within the broadcast limit is left for Spark to broadcast. Beyond it both sides
-    are shuffled: the facts of each hot key are salted over many tasks, and only those keys'
-    dimension rows are repeated. Hot keys are sampled from ``keys_like`` if the facts are costly
-    to compute twice.
+    A dimension within the session's broadcast limit is broadcast. Beyond it both sides are
+    shuffled: the facts of each hot key are salted over many tasks, and only those keys' dimension
+    rows are repeated. Hot keys are sampled from ``keys_like`` if the facts are costly to compute
+    twice.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or inner join, not {how!r}")
-    sampled = facts if keys_like is None else keys_like
-    hot = [] if is_small(dimension) else find_hot_keys(sampled, key)
+    if is_small(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
+
+    # A task that can hold its part of the dimension in memory need not sort its facts.
+    strategy = "shuffle_hash" if is_small(dimension, shuffle_partitions(facts)) else "merge"
+    hot = find_hot_keys(facts if keys_like is None else keys_like, key)
     if not hot:
-        return facts.join(dimension, key, how)
+        return facts.join(dimension.hint(strategy), key, how)
 
     is_hot = is_one_of(key, [hot_key.value for hot_key in hot])
     salts = F.when(is_hot, max(hot_key.pieces for hot_key in hot)).otherwise(1)
@@ -37,7 +42,7 @@ def lookup(
     # when a lost task is run again.
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint(strategy), [key, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -47,9 +52,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str)
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
-    """Add aggregates of each row's group, without sending the group to one task as a window does."""
-    return join_null_safe(rows, rows.groupBy(key).agg(*named(**totals)), [key], "left")
+def within_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key lies between the least and the greatest that ``wanted`` has.
+
+    Ids rise with time, so before a join with recent rows this lets the scan skip older files.
+    """
+    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(lowest, highest))
+
+
+def with_group_sums(rows: DataFrame, group: str, row_id: str, **measures: Column) -> DataFrame:
+    """Add sums over each row's group, without sending the group to one task as a window does.
+
+    Groups are summed in pieces cut by ``row_id``, and each piece takes the total back to its rows.
+    """
+    pieces = rows.withColumn("_piece", F.pmod(F.xxhash64(row_id), shuffle_partitions(rows)))
+    sums = {name: F.sum(F.sum(x)).over(Window.partitionBy(group)) for name, x in measures.items()}
+    totals = pieces.groupBy(group, "_piece").agg(*named(**sums))
+    return join_null_safe(pieces, totals, [group, "_piece"], "left").drop("_piece")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

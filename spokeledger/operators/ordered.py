@@ -77,7 +77,8 @@ class Timelines:
         result = result.withColumns({name: or_zero(name) for name in sums})
 
         if self.cuts:
-            hot_rows = self._sliced(rows.where(is_one_of(self.key, self.cuts[self.key].to_pylist())))
+            hot_keys = self.cuts[self.key].to_pylist()
+            hot_rows = self._sliced(rows.where(is_one_of(self.key, hot_keys)))
             slices = hot_rows.groupBy(self.key, "_slice").agg(
                 *[fold(inputs[name]).alias(name) for name, fold in folds.items()]
             )
@@ -102,5 +103,6 @@ class Timelines:
         for power in reversed(range(most_cuts.bit_length())):
             further = F.col("_slice") + 2**power
             reached = F.get("_cuts", further - 1) <= F.struct(*self.order)
-            sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+            passed = F.when(reached, further).otherwise(F.col("_slice"))
+            sliced = sliced.withColumn("_slice", passed)
         return sliced.drop("_cuts")

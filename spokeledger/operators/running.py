@@ -15,13 +15,14 @@ def by_day(*entity: str) -> WindowSpec:
     return Window.partitionBy(*entity).orderBy(F.asc_nulls_first("day"))
 
 
-def _to_date(*entity: str) -> WindowSpec:
+def to_date(*entity: str) -> WindowSpec:
+    """An entity's rows through the current one."""
     return by_day(*entity).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def running_total(measure: Column | str, *entity: str) -> Column:
     """The entity's sum through the row's day; null until there is a value."""
-    return F.sum(measure).over(_to_date(*entity))
+    return F.sum(measure).over(to_date(*entity))
 
 
 def trailing_total(measure: Column | str, *entity: str, days: int, ago: int = 0) -> Column:
@@ -31,7 +32,7 @@ def trailing_total(measure: Column | str, *entity: str, days: int, ago: int = 0)
 
 def exponential_mean(measure: Column | str, *entity: str, weight: float) -> Column:
     """On a dense calendar, the mean that gives each new day ``weight``, seeded by the first day."""
-    history = F.collect_list(as_column(measure).cast("double")).over(_to_date(*entity))
+    history = F.collect_list(as_column(measure).cast("double")).over(to_date(*entity))
     return F.aggregate(
         history,
         F.lit(None).cast("double"),

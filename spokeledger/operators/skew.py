@@ -9,6 +9,8 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeledger.operators.sizes import is_small, shuffle_partitions
+
 SAMPLE_RATE = 0.01
 SAMPLE_SEED = 1
 
@@ -28,12 +30,6 @@ class HotKey(NamedTuple):
     pieces: int
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's limit for broadcasting."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def find_hot_keys(rows: DataFrame, key: str) -> list[HotKey]:
     """The values of ``key``, null included, that hold more than one fair piece of the rows.
 
@@ -41,8 +37,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> list[HotKey]:
     """
     if is_small(rows):
         return []
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_pieces = min(partitions * PIECES_PER_PARTITION, MAX_PIECES)
+    all_pieces = min(shuffle_partitions(rows) * PIECES_PER_PARTITION, MAX_PIECES)
     hits = rows.select(key).sample(SAMPLE_RATE, SAMPLE_SEED).groupBy(key).count()
     all_hits = hits.agg(F.sum("count")).scalar()
     hits_per_piece = F.greatest(all_hits / all_pieces, F.lit(MIN_SAMPLED_ROWS_PER_PIECE))

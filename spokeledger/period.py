@@ -49,6 +49,11 @@ class Period:
         """The report's calendar up to ``day``."""
         return cls(CALENDAR_START, day)
 
+    @classmethod
+    def after(cls, day: date, last: date) -> Period:
+        """The days that follow ``day``, up to ``last``."""
+        return cls(day + timedelta(days=1), last)
+
     @property
     def start_epoch(self) -> int:
         """The first second of the period."""

@@ -29,7 +29,7 @@ UNKNOWN_CITY = {
 
 
 def _unknown_city(like: DataFrame) -> DataFrame:
-    values = {field.name: F.lit(UNKNOWN_CITY[field.name]).cast(field.dataType) for field in like.schema}
+    values = {name: F.lit(UNKNOWN_CITY[name]).cast(kind) for name, kind in like.dtypes}
     return like.sparkSession.range(1, numPartitions=1).select(*named(**values))
 
 
@@ -45,7 +45,7 @@ def city_ids(cities: DataFrame) -> DataFrame:
 
 
 def city_labels(cities: DataFrame) -> DataFrame:
-    """The distinct pairs of ``city_id`` and ``city_name``. A listed city 0 can make that id repeat."""
+    """The distinct pairs of ``city_id`` and ``city_name``. If city 0 is listed, it can repeat."""
     labels = with_unknown_city(cities.select("city_id", "name"))
     return labels.withColumnRenamed("name", "city_name")
 

@@ -24,7 +24,7 @@ def debt_rides(rides: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def _lines_naming(rides: DataFrame, details: DataFrame) -> DataFrame:
-    """The lines that name one of ``rides``, with their ``day`` and whether the rider ``matches``."""
+    """The lines that name one of ``rides``, with ``day`` and whether the rider ``matches``."""
     lines = details.select(
         "ride_id", "debit_cash", *named(billed_rider_id="rider_id", day=day_of("created"))
     )
@@ -34,7 +34,8 @@ def _lines_naming(rides: DataFrame, details: DataFrame) -> DataFrame:
 
 def debt_lines(rides: DataFrame, details: DataFrame) -> DataFrame:
     """The settlement lines of the given rides: their columns, ``day`` and ``debit_cash``."""
-    return _lines_naming(rides, details).where("matches").select(*rides.columns, "day", "debit_cash")
+    own_lines = _lines_naming(rides, details).where("matches")
+    return own_lines.select(*rides.columns, "day", "debit_cash")
 
 
 def debt_rollup(rides: DataFrame, vehicles: DataFrame, details: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokeledger import rules
 from spokeledger.functions.columns import named
 from spokeledger.functions.times import epoch_text
-from spokeledger.operators.joins import with_group_totals
+from spokeledger.operators.joins import with_group_sums
 from spokeledger.period import Period, epoch_of
 
 
@@ -22,7 +22,9 @@ def is_active(run_time: datetime, fresh_positions: bool = False) -> Column:
     return rules.is_usable() & heard_today & positioned(epoch_of(run_time))
 
 
-def fleet_rollup(vehicles: DataFrame, run_time: datetime, fresh_positions: bool = False) -> DataFrame:
+def fleet_rollup(
+    vehicles: DataFrame, run_time: datetime, fresh_positions: bool = False
+) -> DataFrame:
     """Per city, the run ``day`` and its number of ``active_vehicles``, however small."""
     return (
         vehicles.where(is_active(run_time, fresh_positions))
@@ -44,4 +46,4 @@ def freshly_positioned(vehicles: DataFrame, run_time: datetime) -> DataFrame:
     )
     fresh = vehicles.where(is_active(run_time, fresh_positions=True))
     listed = fresh.select("vehicle_id", "city_id", *position)
-    return with_group_totals(listed, "city_id", city_fresh_vehicles=F.count("*"))
+    return with_group_sums(listed, "city_id", "vehicle_id", city_fresh_vehicles=F.lit(1))

@@ -5,11 +5,7 @@ the calendar are then stacked and summed once, rather than joined one by one, an
 per city gives all running totals.
 """
 
-from __future__ import annotations
-
-from collections.abc import Collection
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Collection, Iterator
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame
@@ -18,15 +14,17 @@ from pyspark.sql import functions as F
 from spokeledger import rules
 from spokeledger.functions.numbers import or_zero
 from spokeledger.operators.allocation import group_total, share_of
-from spokeledger.operators.joins import stack
-from spokeledger.operators.running import running_total
+from spokeledger.operators.joins import stack, within_key_range
+from spokeledger.operators.running import to_date
+from spokeledger.operators.sizes import is_small
 from spokeledger.period import Period
 from spokeledger.plans.cities import book_unlisted_to_unknown, city_days
 from spokeledger.plans.debts import debt_rollup
 from spokeledger.plans.fleet import fleet_rollup
 from spokeledger.plans.gateways import trade_rollup
 from spokeledger.plans.riders import first_day_rollup, signup_rollup
-from spokeledger.plans.rides import ride_rollup, started_in
+from spokeledger.plans.rides import ride_rollup
+from spokeledger.plans.runs import ReportRun
 from spokeledger.plans.subscriptions import daily_list_prices
 from spokeledger.sources.tables import Tables
 
@@ -45,35 +43,6 @@ class Fact(Enum):
     FLEET = auto()  # active_vehicles
 
 
-@dataclass(frozen=True)
-class ReportOptions:
-    """Departures from the report's established rules. All are off by default.
-
-    Attributes:
-        carry_forward: Running totals keep their value on days without a fact of their kind,
-            instead of reading 0.
-        unlisted_to_unknown: Facts of null or unlisted cities go to the Unknown city, instead of
-            appearing nowhere.
-        share_digits: Shares of the day's rides are rounded to this many decimals.
-        fresh_positions: A vehicle is active only if its position is under 15 minutes old.
-    """
-
-    carry_forward: bool = False
-    unlisted_to_unknown: bool = False
-    share_digits: int | None = None
-    fresh_positions: bool = False
-
-
-@dataclass(frozen=True)
-class ReportRun:
-    """What one run reports on: its source tables, its days, its UTC run time and its rules."""
-
-    tables: Tables
-    period: Period
-    run_time: datetime
-    options: ReportOptions = ReportOptions()
-
-
 def build_ledger(run: ReportRun, facts: Collection[Fact], running: Collection[str]) -> DataFrame:
     """One row per day of the period and reported city, with the measures of ``facts``.
 
@@ -81,60 +50,68 @@ def build_ledger(run: ReportRun, facts: Collection[Fact], running: Collection[st
     Missing values read 0.
     """
     cities = run.tables["cities"]
-    rollups = stack(_rollup(fact, run, with_history=bool(running)) for fact in Fact if fact in facts)
+    rollups = stack(_rollups(run, facts, with_history=bool(running)))
     if run.options.unlisted_to_unknown:
         rollups = book_unlisted_to_unknown(rollups, cities)
 
-    calendar = city_days(cities, run.period).withColumn("reported", F.lit(True))
-    sums = [F.sum(measure).alias(measure) for measure in rollups.columns if measure not in KEY]
+    entries = stack([rollups, city_days(cities, run.period).withColumn("reported", F.lit(1))])
+    measures = [name for name in entries.columns if name not in KEY]
     # Spread by the key of the first window to come, so that the sum needs no shuffle of its own.
-    ledger = (
-        stack([rollups, calendar])
-        .repartition("day" if Fact.SUBSCRIPTIONS in facts else "city_id")
-        .groupBy(*KEY)
-        .agg(F.bool_or("reported").alias("reported"), *sums)
-    )
+    spread = entries.repartition("day" if Fact.SUBSCRIPTIONS in facts else "city_id")
+    ledger = spread.groupBy(*KEY).sum(*measures).toDF(*KEY, *measures)
+
     if Fact.SUBSCRIPTIONS in facts:
         ledger = _allocate_subscriptions(ledger, run.options.share_digits)
     if Fact.FLEET in facts:
         ledger = ledger.withColumn("active_vehicles", rules.reported_fleet("active_vehicles"))
     ledger = _accumulate(ledger, running, run.options.carry_forward)
-
     # Rows off the calendar have had their say in shares and running totals, and can go now.
-    measures = [name for name in ledger.columns if name not in (*KEY, "reported")]
-    return ledger.where("reported").select(*KEY, *[or_zero(name).alias(name) for name in measures])
+    return ledger.where("reported = 1").drop("reported").fillna(0)
 
 
-def _rollup(fact: Fact, run: ReportRun, with_history: bool) -> DataFrame:
-    """Roll one fact up to days and cities, reading rows outside the period only for history.
+def accumulating_rollups(
+    tables: Tables, days: Period | None, facts: Collection[Fact] = tuple(Fact)
+) -> Iterator[DataFrame]:
+    """The rollups of those ``facts`` that have running totals, over some days or else all rows.
 
     A measure with a running total is null only where there is no fact of its kind.
     """
-    tables, period = run.tables, run.period
 
-    def dated(table: str, time: str) -> DataFrame:
-        return tables[table] if with_history else tables[table].where(period.covers(time))
-
-    match fact:
-        case Fact.RIDES:
-            rides = tables["rides"] if with_history else started_in(tables["rides"], period)
-            return ride_rollup(rides, tables["vehicles"]).fillna(0, ["cost", "bonus"])
-        case Fact.TRADES:
-            return trade_rollup(dated("trades", "trade_time"))
-        case Fact.SUBSCRIPTIONS:
-            starts = dated("subscription_starts", "start_time")
-            prices = daily_list_prices(starts, tables["subscription_plans"])
-            return prices.select("day", F.col("day_total").alias("list_price"))
-        case Fact.DEBTS:
-            details = dated("payment_details", "created")
-            return debt_rollup(tables["rides"], tables["vehicles"], details)
-        case Fact.SIGNUPS:
-            return signup_rollup(dated("riders", "register_date"))
-        case Fact.FIRST_DAYS:
-            newcomers = tables["riders"].where(period.covers("register_date"))
-            return first_day_rollup(started_in(tables["rides"], period), newcomers)
-        case Fact.FLEET:
-            return fleet_rollup(tables["vehicles"], run.run_time, run.options.fresh_positions)
+    def dated(name: str) -> DataFrame:
+        return tables.during(name, days) if days else tables[name]
+
+    if Fact.RIDES in facts:
+        yield ride_rollup(dated("rides"), tables["vehicles"]).fillna(0, ["cost", "bonus"])
+    if Fact.TRADES in facts:
+        yield trade_rollup(dated("trades"))
+    if Fact.SUBSCRIPTIONS in facts:
+        prices = daily_list_prices(dated("subscription_starts"), tables["subscription_plans"])
+        yield prices.selectExpr("day", "day_total AS list_price")
+    if Fact.DEBTS in facts:
+        # A line may settle a ride of any age, so rides can be narrowed by their ids only.
+        rides, details = tables["rides"], dated("payment_details")
+        if days and not is_small(rides):
+            rides = within_key_range(rides, details, "ride_id")
+        yield debt_rollup(rides, tables["vehicles"], details)
+    if Fact.SIGNUPS in facts:
+        yield signup_rollup(dated("riders"))
+
+
+def _rollups(run: ReportRun, facts: Collection[Fact], with_history: bool) -> Iterator[DataFrame]:
+    """The rollups of a run. Days before its period are read only for history that is not closed."""
+    tables, period = run.tables, run.period
+    if not with_history:
+        yield from accumulating_rollups(tables, period, facts)
+    elif run.books:
+        yield run.books.rollups
+        yield from accumulating_rollups(tables, Period.after(run.books.through, period.last), facts)
+    else:
+        yield from accumulating_rollups(tables, None, facts)
+
+    if Fact.FIRST_DAYS in facts:
+        yield first_day_rollup(tables.during("rides", period), tables.during("riders", period))
+    if Fact.FLEET in facts:
+        yield fleet_rollup(tables["vehicles"], run.run_time, run.options.fresh_positions)
 
 
 def _allocate_subscriptions(ledger: DataFrame, share_digits: int | None) -> DataFrame:
@@ -152,9 +129,10 @@ def _allocate_subscriptions(ledger: DataFrame, share_digits: int | None) -> Data
 
 def _accumulate(ledger: DataFrame, measures: Collection[str], carry_forward: bool) -> DataFrame:
     """Add running totals. Unless carried forward, each shows only where its measure is present."""
+    history = to_date("city_id")
     totals = {}
     for measure in measures:
-        total = running_total(measure, "city_id")
-        shown = total if carry_forward else F.when(F.col(measure).isNotNull(), total)
+        total = F.sum(measure).over(history)
+        shown = total if carry_forward else F.when(F.isnotnull(measure), total)
         totals[f"{measure}_to_date"] = shown
     return ledger.withColumns(totals)

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from spokeledger.operators.spine import day_spine
 from spokeledger.period import EXTRACT_PERIOD, EXTRACT_TIME
 from spokeledger.plans import cities, debts, fleet, gateways, riders, rides, sections, subscriptions
-from spokeledger.plans.ledger import ReportOptions, ReportRun
-from spokeledger.plans.report import city_report, report_sections, run_day
-from spokeledger.sources.tables import ParquetTables, read_tables
+from spokeledger.plans.report import city_report, report_sections
+from spokeledger.plans.runs import ReportOptions, ReportRun, run_day
+from spokeledger.sources.tables import open_folder, read_tables
 
 
 def _every_day(spark: SparkSession, folder: str, **options: bool) -> ReportRun:
-    tables = ParquetTables(spark, folder)
+    tables = open_folder(spark, folder)
     return ReportRun(tables, EXTRACT_PERIOD, EXTRACT_TIME, ReportOptions(**options))
 
 
@@ -28,7 +28,7 @@ def _subscription_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole report for the run day: 29 columns for each city."""
-    return city_report(run_day(ParquetTables(spark, folder), EXTRACT_TIME))
+    return city_report(run_day(open_folder(spark, folder), EXTRACT_TIME))
 
 
 def city_report_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,10 +37,9 @@ def city_report_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_report_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole report for every day, with no fact or running total lost and a truly fresh fleet."""
-    return city_report(
-        _every_day(spark, folder, carry_forward=True, unlisted_to_unknown=True, fresh_positions=True)
-    )
+    """The whole report for every day, with no fact or running total lost and a fresh fleet."""
+    corrections = {"carry_forward": True, "unlisted_to_unknown": True, "fresh_positions": True}
+    return city_report(_every_day(spark, folder, **corrections))
 
 
 def report_rides(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +69,7 @@ def report_new_riders(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_fleet(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's active vehicles on the run day, and rides and revenue per vehicle."""
-    run = run_day(ParquetTables(spark, folder), EXTRACT_TIME)
+    run = run_day(open_folder(spark, folder), EXTRACT_TIME)
     return report_sections(run, sections.FLEET).drop("day")
 
 
@@ -99,7 +98,9 @@ def rides_daily(spark: SparkSession, folder: str) -> DataFrame:
     return rides.with_running_fares(rides.in_minutes(_ride_rollup(spark, folder)))
 
 
-def rides_daily_local_time(spark: SparkSession, folder: str, zone: str = "Europe/Berlin") -> DataFrame:
+def rides_daily_local_time(
+    spark: SparkSession, folder: str, zone: str = "Europe/Berlin"
+) -> DataFrame:
     """Rides and fares per city and local day of a time zone."""
     return rides.local_ride_rollup(*read_tables(spark, folder, "rides", "vehicles"), zone)
 

@@ -1,15 +1,12 @@
 """The daily city report: rides, revenue, gateways, riders and fleet per day and city."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeledger.period import Period, utc_run_time
 from spokeledger.plans.cities import city_labels
-from spokeledger.plans.ledger import KEY, ReportOptions, ReportRun, build_ledger
+from spokeledger.plans.ledger import KEY, build_ledger
+from spokeledger.plans.runs import ReportRun
 from spokeledger.plans.sections import WHOLE_REPORT, Section
-from spokeledger.sources.tables import Tables
 
 REPORT_COLUMNS = (
     "run_time",
@@ -44,20 +41,12 @@ REPORT_COLUMNS = (
 )
 
 
-def run_day(
-    tables: Tables, run_time: datetime | None = None, options: ReportOptions = ReportOptions()
-) -> ReportRun:
-    """A run that reports on the day of its run time, which is the clock unless it is given."""
-    run_time = utc_run_time(run_time)
-    return ReportRun(tables, Period.single(run_time.date()), run_time, options)
-
-
 def report_sections(run: ReportRun, *sections: Section) -> DataFrame:
     """The figures of some sections, in one row per day of the run's period and city id."""
     facts = {fact for section in sections for fact in section.facts}
     running = sorted({measure for section in sections for measure in section.running})
-    figures = [figure for section in sections for figure in section.figures()]
-    return build_ledger(run, facts, running).select(*KEY, *figures)
+    figures = [f"{sql} AS {name}" for section in sections for name, sql in section.figures.items()]
+    return build_ledger(run, facts, running).selectExpr(*KEY, *figures)
 
 
 def city_report(run: ReportRun, names: DataFrame | None = None) -> DataFrame:

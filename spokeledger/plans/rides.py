@@ -86,7 +86,7 @@ def ride_shares(rollup: DataFrame) -> DataFrame:
 
 
 def local_ride_rollup(rides: DataFrame, vehicles: DataFrame, zone: str) -> DataFrame:
-    """Rides and fares per calendar day of ``zone``, and how many rides that moves to another day."""
+    """Rides and fares per calendar day of ``zone``, and the rides that this puts on another day."""
     measures = named(
         rides=F.count("ride_amount"),
         cost=money_sum("ride_amount"),

@@ -1,139 +1,137 @@
-"""The report's figures, as formulas over the ledger's measures.
+"""The report's figures, as Spark SQL formulas over the ledger's measures.
 
 They are grouped into sections, so that a part of the report reads only the sources it needs.
 """
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from spokeledger.functions.columns import named
-from spokeledger.functions.numbers import money, ratio, rounded_ratio
-from spokeledger.functions.times import minutes
 from spokeledger.plans.gateways import FLOWS
 from spokeledger.plans.ledger import Fact
 
-_EARNINGS_FACTS = (Fact.RIDES, Fact.TRADES, Fact.SUBSCRIPTIONS)
-_REVENUE_TERMS = ("cost", "bonus", "debt", "allocated_sales", "allocated_price")
-
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Section:
-    """Some figures, the facts they are made from, and the measures they need running totals of."""
+    """The facts that some figures are made from, the running totals they use, and the formulas."""
 
-    figures: Callable[[], list[Column]]
     facts: tuple[Fact, ...]
     running: tuple[str, ...] = ()
+    figures: Mapping[str, str]
 
 
-def _earnings() -> Column:
-    """Fares less bonuses, with subscriptions at what was paid instead of their list price."""
-    return F.col("cost") - F.col("bonus") + F.col("allocated_sales") - F.col("allocated_price")
-
-
-def _net(gateway: str, suffix: str = "") -> Column:
-    return money(F.col(f"{gateway}_paid{suffix}") - F.col(f"{gateway}_refunded{suffix}"))
-
-
-def _gateways_to_date() -> Column:
-    return money(_net("a", "_to_date") + _net("b", "_to_date"))
-
-
-def _ride_figures() -> list[Column]:
-    ride_minutes = minutes("ride_seconds")
-    return named(
-        rides="rides",
-        bonus="bonus",
-        ride_minutes=ride_minutes,
-        minutes_per_ride=ratio(ride_minutes, "rides"),
-    )
-
-
-def _revenue_figures() -> list[Column]:
-    # ``revenue`` deducts what subscribers paid above list price, whereas earnings add it. So
-    # revenue_with_subscriptions is not revenue_less_bonus plus subscription_revenue.
-    cost, bonus, debt, sales, price = map(F.col, _REVENUE_TERMS)
-    revenue = cost - debt - (sales - price)
-    return named(
-        revenue=revenue,
-        revenue_less_bonus=revenue - bonus,
-        subscription_revenue=sales,
-        revenue_with_subscriptions=_earnings() - debt,
-        revenue_per_ride=ratio(_earnings(), "rides"),
-    )
-
-
-def _running_revenue_figures() -> list[Column]:
-    # The second figure accumulates revenue_less_bonus and subscription_revenue together, which is
-    # why subscription sales drop out of it.
-    cost, bonus, debt, sales, price = (F.col(f"{term}_to_date") for term in _REVENUE_TERMS)
-    return named(
-        revenue_to_date=cost - debt - (sales - price),
-        revenue_less_bonus_to_date=cost - debt - bonus + price,
-    )
+def _money(formula: str) -> str:
+    return f"CAST({formula} AS DECIMAL(38, 2))"
 
 
-def _gateway_figures() -> list[Column]:
-    return named(
-        gateway_a_net=_net("a"),
-        gateway_a_to_date=_net("a", "_to_date"),
-        gateway_b_net=_net("b"),
-        gateway_b_to_date=_net("b", "_to_date"),
-        gateways_to_date=_gateways_to_date(),
-    )
+def _rounded_ratio(numerator: str, denominator: str) -> str:
+    """Two counts divided as decimals, since a double can land on the wrong side of a tie."""
+    quotient = f"try_divide(CAST({numerator} AS DECIMAL(20, 0)), {denominator})"
+    return f"CAST({quotient} AS DECIMAL(18, 2))"
 
 
-def _new_rider_figures() -> list[Column]:
-    converted = F.nullif(F.col("first_day_riders"), F.lit(0))
-    return named(
-        new_riders="new_riders",
-        riders_to_date="new_riders_to_date",
-        first_day_riders="first_day_riders",
-        first_day_rides="first_day_rides",
-        conversion_pct=rounded_ratio(converted * 100, "new_riders", digits=2),
-        rides_per_first_day_rider=rounded_ratio("first_day_rides", converted, digits=2),
-    )
-
-
-def _fleet_figures() -> list[Column]:
-    return named(
-        active_vehicles="active_vehicles",
-        rides_per_vehicle=ratio("rides", "active_vehicles"),
-        revenue_per_vehicle=ratio(_earnings(), "active_vehicles"),
-    )
+# Fares less bonuses, with subscriptions at what was paid for them instead of their list price.
+_EARNINGS = "cost - bonus + allocated_sales - allocated_price"
+_EARNINGS_FACTS = (Fact.RIDES, Fact.TRADES, Fact.SUBSCRIPTIONS)
 
+# Revenue deducts what subscribers paid above list price, whereas earnings add it. That is why
+# revenue_with_subscriptions is not revenue_less_bonus plus subscription_revenue.
+_REVENUE = "cost - debt - (allocated_sales - allocated_price)"
+
+_A_TO_DATE = _money("a_paid_to_date - a_refunded_to_date")
+_B_TO_DATE = _money("b_paid_to_date - b_refunded_to_date")
+_GATEWAYS_TO_DATE = _money(f"{_A_TO_DATE} + {_B_TO_DATE}")
+
+RIDES = Section(
+    facts=(Fact.RIDES,),
+    figures={
+        "rides": "rides",
+        "bonus": "bonus",
+        "ride_minutes": "ride_seconds / 60",
+        "minutes_per_ride": "try_divide(ride_seconds / 60, rides)",
+    },
+)
 
-def _balance_figures() -> list[Column]:
-    return named(
-        cost_to_date="cost_to_date",
-        bonus_to_date="bonus_to_date",
-        debt_to_date="debt_to_date",
-        gateways_to_date=_gateways_to_date(),
-        riders_to_date="new_riders_to_date",
-    )
+REVENUE = Section(
+    facts=(*_EARNINGS_FACTS, Fact.DEBTS),
+    figures={
+        "revenue": _REVENUE,
+        "revenue_less_bonus": f"{_REVENUE} - bonus",
+        "subscription_revenue": "allocated_sales",
+        "revenue_with_subscriptions": f"{_EARNINGS} - debt",
+        "revenue_per_ride": f"try_divide({_EARNINGS}, rides)",
+    },
+)
 
+RUNNING_REVENUE = Section(
+    facts=REVENUE.facts,
+    running=("cost", "bonus", "debt", "allocated_sales", "allocated_price"),
+    figures={
+        "revenue_to_date": (
+            "cost_to_date - debt_to_date - (allocated_sales_to_date - allocated_price_to_date)"
+        ),
+        # It accumulates revenue_less_bonus and subscription_revenue together, so sales drop out.
+        "revenue_less_bonus_to_date": (
+            "cost_to_date - debt_to_date - bonus_to_date + allocated_price_to_date"
+        ),
+    },
+)
 
-def _volume_figures() -> list[Column]:
-    return named(
-        rides="rides", cost="cost", subscription_paid="subscription_sales", new_riders="new_riders"
-    )
+GATEWAYS = Section(
+    facts=(Fact.TRADES,),
+    running=tuple(FLOWS),
+    figures={
+        "gateway_a_net": _money("a_paid - a_refunded"),
+        "gateway_a_to_date": _A_TO_DATE,
+        "gateway_b_net": _money("b_paid - b_refunded"),
+        "gateway_b_to_date": _B_TO_DATE,
+        "gateways_to_date": _GATEWAYS_TO_DATE,
+    },
+)
 
+NEW_RIDERS = Section(
+    facts=(Fact.SIGNUPS, Fact.FIRST_DAYS),
+    running=("new_riders",),
+    figures={
+        "new_riders": "new_riders",
+        "riders_to_date": "new_riders_to_date",
+        "first_day_riders": "first_day_riders",
+        "first_day_rides": "first_day_rides",
+        "conversion_pct": _rounded_ratio("100 * nullif(first_day_riders, 0)", "new_riders"),
+        "rides_per_first_day_rider": _rounded_ratio("first_day_rides", "first_day_riders"),
+    },
+)
 
-RIDES = Section(_ride_figures, (Fact.RIDES,))
-REVENUE = Section(_revenue_figures, (*_EARNINGS_FACTS, Fact.DEBTS))
-RUNNING_REVENUE = Section(_running_revenue_figures, REVENUE.facts, running=_REVENUE_TERMS)
-GATEWAYS = Section(_gateway_figures, (Fact.TRADES,), running=tuple(FLOWS))
-NEW_RIDERS = Section(_new_rider_figures, (Fact.SIGNUPS, Fact.FIRST_DAYS), running=("new_riders",))
-FLEET = Section(_fleet_figures, (*_EARNINGS_FACTS, Fact.FLEET))
+FLEET = Section(
+    facts=(*_EARNINGS_FACTS, Fact.FLEET),
+    figures={
+        "active_vehicles": "active_vehicles",
+        "rides_per_vehicle": "try_divide(rides, active_vehicles)",
+        "revenue_per_vehicle": f"try_divide({_EARNINGS}, active_vehicles)",
+    },
+)
 
 WHOLE_REPORT = (RIDES, REVENUE, RUNNING_REVENUE, GATEWAYS, NEW_RIDERS, FLEET)
 
 # Not part of the report: the plain running totals and daily volumes behind it.
+
 BALANCES = Section(
-    _balance_figures,
-    (Fact.RIDES, Fact.DEBTS, Fact.TRADES, Fact.SIGNUPS),
+    facts=(Fact.RIDES, Fact.DEBTS, Fact.TRADES, Fact.SIGNUPS),
     running=("cost", "bonus", "debt", *FLOWS, "new_riders"),
+    figures={
+        "cost_to_date": "cost_to_date",
+        "bonus_to_date": "bonus_to_date",
+        "debt_to_date": "debt_to_date",
+        "gateways_to_date": _GATEWAYS_TO_DATE,
+        "riders_to_date": "new_riders_to_date",
+    },
+)
+
+VOLUMES = Section(
+    facts=(Fact.RIDES, Fact.TRADES, Fact.SIGNUPS),
+    figures={
+        "rides": "rides",
+        "cost": "cost",
+        "subscription_paid": "subscription_sales",
+        "new_riders": "new_riders",
+    },
 )
-VOLUMES = Section(_volume_figures, (Fact.RIDES, Fact.TRADES, Fact.SIGNUPS))

@@ -23,7 +23,8 @@ STORED_SHARE_DIGITS = 4
 def daily_sales(trades: DataFrame) -> DataFrame:
     """Per day, the money paid for subscriptions (``day_total``)."""
     sales = trades.where(rules.is_subscription_sale())
-    return sales.groupBy(*named(day=day_of("trade_time"))).agg(*named(day_total=money_sum("amount")))
+    per_day = sales.groupBy(*named(day=day_of("trade_time")))
+    return per_day.agg(*named(day_total=money_sum("amount")))
 
 
 def daily_list_prices(starts: DataFrame, plans: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def _claims(rollup: DataFrame, day_totals: DataFrame) -> DataFrame:
 def allocate_by_rounded_share(
     rollup: DataFrame, day_totals: DataFrame, digits: int = STORED_SHARE_DIGITS
 ) -> DataFrame:
-    """Spread each day's total by rounded shares. ``day_drift`` is the money that rounding creates."""
+    """Spread each day's total by rounded shares. ``day_drift`` is the money that rounding adds."""
     exact = DecimalType(MONEY.precision, MONEY.scale + digits)
     drift = group_total("allocated", "day") - F.col("day_total").cast(exact)
     return (
@@ -85,7 +86,9 @@ def allocate_in_cents(rollup: DataFrame, day_totals: DataFrame) -> DataFrame:
     ).drop("day_total")
 
 
-def reconcile(trades: DataFrame, starts: DataFrame, plans: DataFrame, rides: DataFrame) -> DataFrame:
+def reconcile(
+    trades: DataFrame, starts: DataFrame, plans: DataFrame, rides: DataFrame
+) -> DataFrame:
     """Per day with subscriptions: paid against list price, and what no ride is there to carry."""
     subscriptions = stack(
         [

@@ -17,6 +17,7 @@ GATEWAY_B = 6
 
 # Codes of trades.trade_type. Gateway A earns on top-ups, rides, subscriptions and repaid debts.
 SUBSCRIPTION_TRADE = 6
+DEBT_REPAYMENT_TRADE = 7
 GATEWAY_A_EARNING_TRADES = (1, 2, 6, 7)
 
 # Codes of error_status under which a vehicle can be rented.
@@ -49,6 +50,16 @@ def is_refund() -> Column:
     return F.col("status") == TRADE_REFUNDED
 
 
+def net_of_refund(amount: str) -> Column:
+    """A trade's amount as income: negative for a refund, and null unless the trade went through."""
+    return F.when(is_success(), F.col(amount)).when(is_refund(), -F.col(amount))
+
+
+def is_debt_repayment() -> Column:
+    """Trades that were made to pay off a debt, whatever became of them."""
+    return F.col("trade_type") == DEBT_REPAYMENT_TRADE
+
+
 def is_subscription_sale() -> Column:
     """Trades that paid for a subscription, by whatever means."""
     return is_success() & (F.col("trade_type") == SUBSCRIPTION_TRADE)

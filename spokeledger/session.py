@@ -9,12 +9,23 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Settings that suit the jobs. No result depends on them.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide skew from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Streams drop no late row, so their state outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The report alone generates about as many classes as the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every stream would compile the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,7 +34,15 @@ SESSION_SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and parallelism come from ``settings`` or spark-submit."""
     options = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("spokeledger").config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName("spokeledger").config(map=options).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process, as opposed to on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def side_by_side(
@@ -31,5 +50,5 @@ def side_by_side(
 ) -> dict[str, Result]:
     """Submit one Spark action per name at once, so that small tables do not leave cores idle."""
     with ThreadPoolExecutor(len(names)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
-        return {name: future.result() for name, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action), name) for name in names]
+        return {name: future.result() for name, future in zip(names, running, strict=True)}

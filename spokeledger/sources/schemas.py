@@ -94,6 +94,21 @@ SCHEMAS = {
 FEEDS = ("vehicle_heartbeats", "ride_changes")
 REPORT_SOURCES = tuple(name for name in SCHEMAS if name not in FEEDS)
 
+# The column that dates each table's rows.
+TIME_COLUMNS = {
+    "rides": "start_time",
+    "vehicles": "heart_time",
+    "riders": "register_date",
+    "trades": "trade_time",
+    "payment_details": "created",
+    "subscription_starts": "start_time",
+}
+
+
+def has_epochs(table: str) -> bool:
+    """Whether a table's rows are dated in epoch seconds, as opposed to timestamps."""
+    return SCHEMAS[table][TIME_COLUMNS[table]].dataType == _EPOCH
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it in another type."""

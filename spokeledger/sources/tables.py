@@ -4,18 +4,32 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spokeledger.period import Period
 from spokeledger.session import side_by_side
+from spokeledger.sources import schemas
 from spokeledger.sources.schemas import REPORT_SOURCES, SCHEMAS, SchemaMismatch, schema_faults
 from spokeledger.storage.files import Location
+from spokeledger.storage.versioned import VersionedTable
 
 # The most input that one micro-batch takes on. A backlog is worked off in steps of this size.
 STREAM_BATCH_BYTES = 64 * 2**30
 
 
+def _as_declared(name: str, rows: DataFrame) -> DataFrame:
+    return rows.to(SCHEMAS[name])
+
+
+def _dated_in(name: str, rows: DataFrame, period: Period) -> DataFrame:
+    time = schemas.TIME_COLUMNS[name]
+    covers = period.covers_epoch if schemas.has_epochs(name) else period.covers
+    return rows.where(covers(time))
+
+
 class Tables(ABC):
     """The source tables by name: ``tables["rides"]`` is a DataFrame in the declared schema."""
 
@@ -29,8 +43,12 @@ class Tables(ABC):
             self._opened[name] = self._open(name)
         return self._opened[name]
 
-    def verified(self, names: Collection[str] = REPORT_SOURCES) -> Tables:
-        """These tables, if they are stored as declared; else ``SchemaMismatch`` with every fault."""
+    def during(self, name: str, period: Period) -> DataFrame:
+        """The rows of a table that are dated in the period."""
+        return _dated_in(name, self[name], period)
+
+    def verified(self, names: Collection[str] = REPORT_SOURCES) -> Self:
+        """These tables if they are stored as declared; else ``SchemaMismatch`` with every fault."""
         stored = side_by_side(self.spark, self._schema, names)
         if faults := [fault for name in names for fault in schema_faults(name, stored[name])]:
             raise SchemaMismatch("; ".join(faults))
@@ -48,7 +66,7 @@ class Tables(ABC):
         return self._stored(name).schema
 
     def _open(self, name: str) -> DataFrame:
-        return self._stored(name).select(*SCHEMAS[name].names).to(SCHEMAS[name])
+        return _as_declared(name, self._stored(name))
 
 
 class ParquetTables(Tables):
@@ -65,7 +83,8 @@ class ParquetTables(Tables):
             # File streams refuse a plain file, but accept a pattern that matches only it.
             path = f"{self.folder}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+        # By default Spark would pass over a file whose date is a week before the newest one's.
+        return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(path)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -74,8 +93,40 @@ class ParquetTables(Tables):
         return self.spark.read.parquet(self._path(name))
 
     def _open(self, name: str) -> DataFrame:
-        schema = SCHEMAS[name]
-        return self.spark.read.schema(schema).parquet(self._path(name)).select(*schema.names)
+        return _as_declared(name, self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
+
+
+class ExtractedTables(Tables):
+    """The copy that ``jobs.extract`` keeps in a folder, with its control totals."""
+
+    CONTROL_TOTALS = "control_totals"
+    SPLIT_BY_DAY = ("rides", "trades", "payment_details", "subscription_starts")
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark)
+        self.control_totals = VersionedTable(spark, f"{folder}/{self.CONTROL_TOTALS}")
+        splits = dict.fromkeys(self.SPLIT_BY_DAY, "day")
+        self.copies = {
+            name: VersionedTable(spark, f"{folder}/{name}", splits.get(name))
+            for name in REPORT_SOURCES
+        }
+
+    def during(self, name: str, period: Period) -> DataFrame:
+        """The rows dated in the period. The folders of other days are not even listed."""
+        if name not in self.SPLIT_BY_DAY:
+            return super().during(name, period)
+        return _as_declared(name, self.copies[name].read({str(day) for day in period.days()}))
+
+    def _stored(self, name: str) -> DataFrame:
+        return self._copy(name).read()
+
+    def _schema(self, name: str) -> StructType:
+        return self._copy(name).schema
+
+    def _copy(self, name: str) -> VersionedTable:
+        if name not in self.copies:
+            raise FileNotFoundError(f"an extract holds the report's sources, and not {name}")
+        return self.copies[name]
 
 
 class CatalogTables(Tables):
@@ -105,7 +156,13 @@ class FrameTables(Tables):
         return self._fallback[name]
 
 
+def open_folder(spark: SparkSession, folder: str) -> Tables:
+    """The tables of a folder, which holds either plain Parquet tables or an extract."""
+    is_extract = Location(spark, f"{folder}/{ExtractedTables.CONTROL_TOTALS}").exists()
+    return (ExtractedTables if is_extract else ParquetTables)(spark, folder)
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """The named tables of a Parquet folder, in the order asked for."""
-    tables = ParquetTables(spark, folder)
+    """The named tables of a folder, in the order asked for."""
+    tables = open_folder(spark, folder)
     return [tables[name] for name in names]

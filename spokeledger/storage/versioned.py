@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,11 @@ class Load(NamedTuple):
     number: int = 0
 
 
+def part_name(split_by: str) -> Column:
+    """The name of the part that a row belongs to in a table split by the given date column."""
+    return F.coalesce(F.col(split_by).cast("string"), F.lit(_NULL_PART))
+
+
 def _part_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -41,8 +46,9 @@ def _part_of(folder: str) -> str:
 class VersionedTable:
     """A table as of the moment it was opened, plus the changes made through this object.
 
-    ``split_by`` names a date column. Its values, as text, are the table's *parts*, which can be
-    read and replaced singly. A change fails with ``FileExistsError`` if another writer came first.
+    A table consists of *parts*, which can be read and replaced singly: the values, as text, of the
+    date column ``split_by``, or else its separate writes. A change fails with ``FileExistsError``
+    if another writer came first.
     """
 
     def __init__(self, spark: SparkSession, path: str, split_by: str | None = None) -> None:
@@ -59,17 +65,29 @@ class VersionedTable:
         """The number of changes published so far."""
         return self._manifest["version"]
 
+    @property
+    def schema(self) -> StructType:
+        """The table's columns. Raises ``FileNotFoundError`` if nothing has been published."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been published in {self._versions.path}")
+        return StructType.fromJson(self._manifest["schema"])
+
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been published."""
         return self.version > 0
 
     def has_taken(self, load: Load) -> bool:
         """Whether a delivery is already part of the table."""
-        return self._manifest["loads"].get(load.source, -1) >= load.number
+        return self.last_taken(load.source) >= load.number
+
+    def last_taken(self, source: str) -> int:
+        """The number of a source's latest delivery, or -1 without any."""
+        return self._manifest["loads"].get(source, -1)
 
     def folders(self, parts: Collection[str] | None = None) -> list[str]:
         """The folders in force, of all parts or of the given ones, relative to ``data``."""
-        return [name for name in self._manifest["folders"] if parts is None or _part_of(name) in parts]
+        in_force = self._manifest["folders"]
+        return [folder for folder in in_force if parts is None or _part_of(folder) in parts]
 
     def superseded_folders(self) -> list[str]:
         """Paths of the folders not in force. They may be dropped while nobody reads or writes."""
@@ -77,23 +95,19 @@ class VersionedTable:
         stored = {folder for write in writes for folder in self._folders_of(write)}
         return [f"{self._data.path}/{folder}" for folder in sorted(stored - set(self.folders()))]
 
-    def parts(self) -> set[str]:
-        """The parts that hold rows."""
-        return {_part_of(folder) for folder in self.folders()}
+    def parts(self) -> list[str]:
+        """The table's parts, in the order in which they were written."""
+        return list(dict.fromkeys(_part_of(folder) for folder in self.folders()))
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that some rows belong to: one per date, however many rows there are."""
-        part = F.coalesce(F.col(self.split_by).cast("string"), F.lit(_NULL_PART))
-        return {value for (value,) in rows.select(part).distinct().collect()}
+        return {part for (part,) in rows.select(part_name(self.split_by)).distinct().collect()}
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some parts of it."""
-        if not self.exists():
-            raise FileNotFoundError(f"no version in {self._versions.path}")
-        schema = StructType.fromJson(self._manifest["schema"])
         paths = [f"{self._data.path}/{folder}" for folder in self.folders(parts)]
-        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*paths).select(*schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
+        return reader.parquet(*paths).selectExpr(*self.schema.names)
 
     def overwrite(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -106,9 +120,10 @@ class VersionedTable:
     def replace(self, parts: Collection[str], rows: DataFrame, load: Load | None = None) -> None:
         """Make ``rows`` the content of ``parts``. The files of other parts are not touched."""
         written = self._write(rows)
-        if strays := {_part_of(folder) for folder in written} - set(parts):
+        strays = {_part_of(folder) for folder in written} - set(parts)
+        if self.split_by and strays:
             raise ValueError(f"rows fall outside the parts to replace: {sorted(strays)}")
-        self._publish(rows, self.folders(self.parts() - set(parts)) + written, load)
+        self._publish(rows, self.folders(set(self.parts()) - set(parts)) + written, load)
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write={uuid.uuid4().hex}"

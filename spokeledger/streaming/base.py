@@ -2,10 +2,12 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from spokeledger.sources.tables import ParquetTables
 from spokeledger.storage.versioned import Load, VersionedTable
 
 
@@ -17,19 +19,33 @@ class StoredStream(ABC):
     no harm, as each table publishes a batch's rows together with the batch's number.
     """
 
+    # The source tables that ``start`` takes, in order: first as streams, then as fixed tables.
+    STREAMED: ClassVar[tuple[str, ...]]
+    FIXED: ClassVar[tuple[str, ...]] = ()
+
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
         self.spark = spark
         self.folder = folder
         self.interval = interval
 
+    @abstractmethod
+    def start(self, *sources: DataFrame) -> StreamingQuery:
+        """Follow DataFrames in the declared schemas, from files, Kafka or any replayable source."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The result as of the last finished micro-batch."""
 
+    def follow(self, tables: ParquetTables) -> StreamingQuery:
+        """``start`` on the files that arrive in a folder of Parquet tables."""
+        streams = [tables.stream(name) for name in self.STREAMED]
+        return self.start(*streams, *[tables[name] for name in self.FIXED])
+
     def _table(self, name: str, split_by: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", split_by)
 
     def _start(self, stream: DataFrame, store: Callable[[DataFrame, Load], None]) -> StreamingQuery:
+        # Spark does not prune columns across foreachBatch, so each stream selects its own first.
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode("update")

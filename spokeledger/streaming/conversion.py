@@ -5,20 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeledger.functions.columns import named, present
-from spokeledger.functions.times import month_of
 from spokeledger.operators.joins import stack
 from spokeledger.operators.latest import latest_per_key
 from spokeledger.plans.riders import signups
 from spokeledger.plans.rides import reported_rides
 from spokeledger.storage.files import cached
-from spokeledger.storage.merges import fold_into
+from spokeledger.storage.merges import add_into
 from spokeledger.storage.versioned import Load
 from spokeledger.streaming.base import StoredStream
+from spokeledger.streaming.history import History
 
+_KEY = ["day", "city_id"]
 
-def _most_rides(first_days: DataFrame) -> DataFrame:
-    # A rider's counts only ever rise, so the row with the most rides is the newest.
-    return latest_per_key(first_days, ["rider_id"], ["rides"])
+
+def _contributions(first_days: DataFrame, sign: int) -> DataFrame:
+    """What riders add to (``sign`` 1) or take from (-1) the figures of their day and city."""
+    one = F.lit(sign).cast("bigint")
+    figures = named(
+        new_riders=one,
+        first_day_riders=F.when(F.col("rides") > 0, one).otherwise(0),
+        first_day_rides=one * F.col("priced_rides"),
+    )
+    return first_days.select(*_KEY, *figures)
 
 
 class ConversionStream(StoredStream):
@@ -28,16 +36,18 @@ class ConversionStream(StoredStream):
     its rides; so a busy account takes one row of state a day, not one per ride.
     """
 
+    STREAMED = ("riders", "rides")
+
     def start(self, riders: DataFrame, rides: DataFrame) -> StreamingQuery:
         """Follow a stream of riders and a stream of rides."""
         signed_up = signups(riders).select(
             "rider_id", "city_id", *named(day="signup_day", is_signup=F.lit(True))
         )
-        ridden = reported_rides(rides).select("rider_id", "day", "ride_id", "ride_amount")
+        ridden = reported_rides(rides).select("rider_id", "day", "ride_status", "ride_amount")
         counts = named(
             is_signup=F.bool_or("is_signup"),
             city_id=F.max("city_id"),
-            rides=F.count("ride_id"),
+            rides=F.count("ride_status"),
             priced_rides=F.count("ride_amount"),
         )
         events = stack([signed_up, ridden]).where(present("rider_id", "day"))
@@ -46,17 +56,15 @@ class ConversionStream(StoredStream):
 
     def result(self) -> DataFrame:
         """One row per day and city with a sign-up."""
-        return self._table("totals").read().drop("month")
+        return self._table("totals").read()
 
     def _store(self, first_days: DataFrame, load: Load) -> None:
-        riders, totals = self._table("riders", "month"), self._table("totals", "month")
-        with cached(first_days.withColumn("month", month_of("day"))) as changed:
-            months = riders.parts_of(changed)
-            fold_into(riders, changed, _most_rides, load)
-        conversion = named(
-            new_riders=F.count("*"),
-            first_day_riders=F.count_if(F.col("rides") > 0),
-            first_day_rides=F.sum("priced_rides"),
-        )
-        recounted = riders.read(months).groupBy("month", "day", "city_id").agg(*conversion)
-        totals.replace(months, recounted, load)
+        """Book the riders whose first day has changed, in place of what was booked for them."""
+        history = History(self._table("riders"), "rider_id")
+        with cached(first_days) as changed:
+            earlier = history.around(changed).join(changed, "rider_id", "left_semi")
+            # A rider's counts only ever rise, so the row with the most rides is the newest.
+            booked = latest_per_key(earlier, ["rider_id"], ["rides"])
+            changes = stack([_contributions(changed, 1), _contributions(booked, -1)])
+            add_into(self._table("totals"), changes, _KEY, load)
+            history.record(changed, load)

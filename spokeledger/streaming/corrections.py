@@ -13,12 +13,13 @@ from spokeledger.jobs.ride_store import (
     original_versions,
     version_swaps,
 )
+from spokeledger.operators.joins import within_key_range
 from spokeledger.plans.rides import city_rides
 from spokeledger.storage.files import cached
 from spokeledger.storage.merges import add_up, fold_into
 from spokeledger.storage.versioned import Load
 from spokeledger.streaming.base import StoredStream
-from spokeledger.streaming.history import History, key_range
+from spokeledger.streaming.history import History
 
 _KEY = ["day", "city_id"]
 
@@ -47,18 +48,24 @@ class RideCorrectionsStream(StoredStream):
     table is never copied: a former version is either an earlier change or the ride's own row.
     """
 
+    STREAMED, FIXED = ("ride_changes",), ("rides", "vehicles")
+
     def start(self, changes: DataFrame, rides: DataFrame, vehicles: DataFrame) -> StreamingQuery:
-        """Follow a stream of changes. ``rides`` and ``vehicles`` are fixed, also across restarts."""
+        """Follow a stream of changes. ``rides`` and ``vehicles`` stay fixed across restarts."""
         originals = original_versions(rides)
 
         def book(versions: DataFrame, load: Load) -> None:
-            fold_into(self._table("totals"), _signed_rollup(versions, vehicles), _net_of_changes, load)
+            totals = self._table("totals")
+            if not totals.has_taken(load):
+                fold_into(totals, _signed_rollup(versions, vehicles), _net_of_changes, load)
 
         def store(batch: DataFrame, load: Load) -> None:
-            history = History(self._table("versions"), "ride_id")
+            history = History(self._table("changes"), "ride_id")
             with cached(newest_versions(changed_versions(batch))) as incoming:
-                unchanged = originals.where(key_range(incoming, "ride_id"))
-                book(version_swaps(unchanged.unionByName(history.around(incoming)), incoming), load)
+                unchanged = within_key_range(originals, incoming, "ride_id")
+                known = unchanged.unionByName(history.around(incoming))
+                with cached(version_swaps(known, incoming)) as swaps:
+                    book(swaps, load)
                 history.record(incoming, load)
 
         book(originals.withColumn("sign", F.lit(1)), Load("rides"))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spokeledger import rules
 from spokeledger.operators.joins import stack
 from spokeledger.plans.debts import LINE_KEY, debt_rides, lines_per_day
 from spokeledger.storage.files import cached
-from spokeledger.storage.merges import add_up, fold_into
+from spokeledger.storage.merges import add_into
 from spokeledger.storage.versioned import Load
 from spokeledger.streaming.base import StoredStream
 from spokeledger.streaming.history import History
@@ -29,12 +30,14 @@ class DebtStream(StoredStream):
     keep every line of a ride in one task; here a batch is first summed per ride and day.
     """
 
+    STREAMED, FIXED = ("rides", "payment_details"), ("vehicles",)
+
     def start(self, rides: DataFrame, details: DataFrame, vehicles: DataFrame) -> StreamingQuery:
-        """Follow a stream of rides and a stream of payment details. ``vehicles`` is a fixed table."""
+        """Follow a stream of rides and one of payment details. ``vehicles`` is a fixed table."""
 
         def tagged(ride_side: DataFrame, line_side: DataFrame) -> DataFrame:
             sides = {True: ride_side, False: line_side}
-            return stack(rows.withColumn("is_ride", F.lit(is_ride)) for is_ride, rows in sides.items())
+            return stack(rows.withColumn("is_ride", F.lit(side)) for side, rows in sides.items())
 
         def store(batch: DataFrame, load: Load) -> None:
             is_ride = F.col("is_ride")
@@ -42,8 +45,8 @@ class DebtStream(StoredStream):
             with cached(tagged(*sides)) as events:
                 self._match(events, load)
 
-        ride_columns = (*LINE_KEY, "vehicle_id", "ride_status")
-        return self._start(tagged(rides.select(*ride_columns), details), store)
+        in_debt = rides.where(rules.is_debt_ride()).select(*LINE_KEY, "vehicle_id", "ride_status")
+        return self._start(tagged(in_debt, details), store)
 
     def result(self) -> DataFrame:
         """One row per day and city with a matched, dated line."""
@@ -54,6 +57,5 @@ class DebtStream(StoredStream):
         history = History(self._table("events"), "ride_id")
         earlier = history.around(events)
         matched = stack([_pairs(stack([earlier, events]), events), _pairs(events, earlier)])
-        dated = matched.where(F.col("day").isNotNull())
-        fold_into(self._table("totals"), dated, lambda rows: add_up(rows, _KEY), load)
+        add_into(self._table("totals"), matched.where(F.col("day").isNotNull()), _KEY, load)
         history.record(events, load)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,22 +16,30 @@ from spokeledger.streaming.base import StoredStream
 
 
 class FleetStream(StoredStream):
-    """The newest state of every vehicle. Taking a batch twice changes nothing."""
-
-    def start(self, heartbeats: DataFrame, run_time: datetime | None = None) -> StreamingQuery:
-        """Follow a stream of heartbeats, ignoring those dated after ``run_time`` or the clock.
-
-        A heartbeat from a vehicle whose clock runs ahead would otherwise hide all later ones.
-        """
-
-        def store(batch: DataFrame, _: Load) -> None:
-            self._states().upsert(batch.where(F.col("heart_time") <= epoch_of(utc_run_time(run_time))))
-
-        return self._start(heartbeats, store)
-
-    def result(self, run_time: datetime | None = None) -> DataFrame:
-        """Per city, its known, usable and reportable vehicles as of ``run_time`` or the clock."""
-        usable = F.count_if(is_active(utc_run_time(run_time)))
+    """The newest state of every vehicle, as of ``run_time`` or else the clock.
+
+    Taking a batch twice changes nothing.
+    """
+
+    STREAMED = ("vehicle_heartbeats",)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        interval: str | None = None,
+        run_time: datetime | None = None,
+    ) -> None:
+        super().__init__(spark, folder, interval)
+        self.run_time = run_time
+
+    def start(self, heartbeats: DataFrame) -> StreamingQuery:
+        """Follow a stream of heartbeats."""
+        return self._start(heartbeats, self._store)
+
+    def result(self) -> DataFrame:
+        """Per city, its known, usable and reportable vehicles."""
+        usable = F.count_if(is_active(utc_run_time(self.run_time)))
         return (
             self._states()
             .read()
@@ -40,5 +48,10 @@ class FleetStream(StoredStream):
             .withColumn("active_vehicles", rules.reported_fleet("usable_vehicles"))
         )
 
+    def _store(self, heartbeats: DataFrame, _: Load) -> None:
+        # A heartbeat from a vehicle whose clock runs ahead would hide all that follow it.
+        now = epoch_of(utc_run_time(self.run_time))
+        self._states().upsert(heartbeats.where(F.col("heart_time") <= now))
+
     def _states(self) -> VehicleStates:
         return VehicleStates(self.spark, f"{self.folder}/states")

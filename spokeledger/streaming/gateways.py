@@ -43,6 +43,8 @@ class GatewayTotalsStream(StoredStream):
     Spark's state store remembers every trade, so a copy is recognised however late it comes.
     """
 
+    STREAMED = ("trades",)
+
     def start(self, trades: DataFrame) -> StreamingQuery:
         """Follow a stream of trades."""
         counted = gateway_trades(trades.where(present("trade_time")))

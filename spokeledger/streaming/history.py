@@ -1,18 +1,19 @@
 """The rows that a stream has seen, kept for later batches to be matched with."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from spokeledger.operators.joins import within_key_range
 from spokeledger.storage.versioned import Load, VersionedTable
 
-# Beyond this many appended batches, the history is written again as one, sorted by key.
-MAX_BATCH_FOLDERS = 100
+# So many batches are written again as one folder, so many such folders as one, and so on. The
+# folders stay few, and a row is rewritten only each time that the stream's age grows tenfold.
+MERGE_FACTOR = 10
 
 
-def key_range(batch: DataFrame, key: str) -> Column:
-    """Whether a key lies between the batch's least and greatest, so that scans can skip files."""
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return F.col(key).between(lowest, highest)
+def _folders_to_merge(batch_number: int) -> int:
+    """How many of the newest folders are merged with a batch, counting batches from 1."""
+    merges, rest = divmod(batch_number, MERGE_FACTOR)
+    return 0 if rest else MERGE_FACTOR - 1 + _folders_to_merge(merges)
 
 
 class History:
@@ -26,13 +27,15 @@ class History:
         """The rows of earlier batches in the key range of this one."""
         if not self.table.exists():
             return batch.limit(0)
-        return self.table.read().where(key_range(batch, self.key))
+        return within_key_range(self.table.read(), batch, self.key)
 
     def record(self, batch: DataFrame, load: Load) -> None:
         """Add a batch once. This is a micro-batch's last step, so a repeat never meets itself."""
         if self.table.has_taken(load):
             return
-        if len(self.table.folders()) < MAX_BATCH_FOLDERS:
-            self.table.append(batch.sortWithinPartitions(self.key), load)
+        if merged := _folders_to_merge(self.table.version + 1):
+            newest = self.table.parts()[-merged:]
+            rows = self.table.read(newest).unionByName(batch)
+            self.table.replace(newest, rows.orderBy(self.key), load)
         else:
-            self.table.overwrite(self.table.read().unionByName(batch).orderBy(self.key), load)
+            self.table.append(batch.hint("rebalance").sortWithinPartitions(self.key), load)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokeledger.period import EXTRACT_TIME
 from spokeledger.sources.tables import ParquetTables
 from spokeledger.storage.files import new_folder
+from spokeledger.streaming.base import StoredStream
 from spokeledger.streaming.conversion import ConversionStream
 from spokeledger.streaming.corrections import RideCorrectionsStream
 from spokeledger.streaming.debts import DebtStream
@@ -17,58 +18,41 @@ from spokeledger.streaming.gateways import GatewayTotalsStream
 from spokeledger.streaming.rides import DailyRidesStream, RideRateStream
 
 
+def _consume(stream: StoredStream, folder: str) -> DataFrame:
+    stream.follow(ParquetTables(stream.spark, folder)).awaitTermination()
+    return stream.result()
+
+
 def stream_rides_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Ride figures per day and city, kept current as rides arrive."""
-    tables = ParquetTables(spark, folder)
-    stream = DailyRidesStream(spark, new_folder(spark, "daily-rides"))
-    stream.start(tables.stream("rides"), tables["vehicles"]).awaitTermination()
-    return stream.result()
+    return _consume(DailyRidesStream(spark, new_folder(spark, "daily-rides")), folder)
 
 
 def stream_ride_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Rides and fares per city over the last hour, for every quarter hour."""
-    tables = ParquetTables(spark, folder)
-    stream = RideRateStream(spark, new_folder(spark, "ride-rate"))
-    stream.start(tables.stream("rides"), tables["vehicles"]).awaitTermination()
-    return stream.result()
+    return _consume(RideRateStream(spark, new_folder(spark, "ride-rate")), folder)
 
 
 def stream_gateway_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Gateway takings and their running net, with each trade counted once."""
-    stream = GatewayTotalsStream(spark, new_folder(spark, "gateway-totals"))
-    stream.start(ParquetTables(spark, folder).stream("trades")).awaitTermination()
-    return stream.result()
+    return _consume(GatewayTotalsStream(spark, new_folder(spark, "gateway-totals")), folder)
 
 
 def stream_active_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's known, usable and active vehicles, from heartbeats."""
-    heartbeats = ParquetTables(spark, folder).stream("vehicle_heartbeats")
-    stream = FleetStream(spark, new_folder(spark, "fleet"))
-    stream.start(heartbeats, EXTRACT_TIME).awaitTermination()
-    return stream.result(EXTRACT_TIME)
+    return _consume(FleetStream(spark, new_folder(spark, "fleet"), run_time=EXTRACT_TIME), folder)
 
 
 def stream_same_day_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """First-day conversion per day and home city, from sign-ups and rides in any order."""
-    tables = ParquetTables(spark, folder)
-    stream = ConversionStream(spark, new_folder(spark, "conversion"))
-    stream.start(tables.stream("riders"), tables.stream("rides")).awaitTermination()
-    return stream.result()
+    return _consume(ConversionStream(spark, new_folder(spark, "conversion")), folder)
 
 
 def stream_debts_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Debt per day and city, from rides and settlement lines in any order."""
-    tables = ParquetTables(spark, folder)
-    stream = DebtStream(spark, new_folder(spark, "debts"))
-    rides, details = tables.stream("rides"), tables.stream("payment_details")
-    stream.start(rides, details, tables["vehicles"]).awaitTermination()
-    return stream.result()
+    return _consume(DebtStream(spark, new_folder(spark, "debts")), folder)
 
 
 def stream_ride_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The daily ride rollup after the change stream has corrected it."""
-    tables = ParquetTables(spark, folder)
-    stream = RideCorrectionsStream(spark, new_folder(spark, "corrections"))
-    changes = tables.stream("ride_changes")
-    stream.start(changes, tables["rides"], tables["vehicles"]).awaitTermination()
-    return stream.result()
+    return _consume(RideCorrectionsStream(spark, new_folder(spark, "corrections")), folder)

@@ -12,25 +12,28 @@ from spokeledger.functions.columns import named, present
 from spokeledger.functions.numbers import money_sum
 from spokeledger.functions.times import SECONDS_PER_HOUR, month_of
 from spokeledger.plans.rides import city_rides, in_minutes, ride_rollup
-from spokeledger.storage.merges import add_up, fold_into
+from spokeledger.storage.merges import add_into, add_up
 from spokeledger.storage.versioned import Load
 from spokeledger.streaming.base import StoredStream
 
 SLOT_SECONDS = 900
 
+_FARE_COLUMNS = ("vehicle_id", "start_time", "ride_status", "ride_amount")
+
 
 class DailyRidesStream(StoredStream):
     """Rides, fares, bonuses and minutes per day and city."""
 
+    STREAMED, FIXED = ("rides",), ("vehicles",)
+
     def start(self, rides: DataFrame, vehicles: DataFrame) -> StreamingQuery:
         """Follow a stream of rides. ``vehicles`` is a fixed table."""
 
         def store(batch: DataFrame, load: Load) -> None:
             rollup = ride_rollup(batch, vehicles).withColumn("month", month_of("day"))
-            keys = ["month", "day", "city_id"]
-            fold_into(self._table("days", "month"), rollup, lambda rows: add_up(rows, keys), load)
+            add_into(self._table("days", "month"), rollup, ["month", "day", "city_id"], load)
 
-        return self._start(rides, store)
+        return self._start(rides.select(*_FARE_COLUMNS, "discount", "duration"), store)
 
     def result(self) -> DataFrame:
         """One row per day and city with a ride."""
@@ -44,6 +47,8 @@ class RideRateStream(StoredStream):
     read, so their length is the reader's choice.
     """
 
+    STREAMED, FIXED = ("rides",), ("vehicles",)
+
     def start(self, rides: DataFrame, vehicles: DataFrame) -> StreamingQuery:
         """Follow a stream of rides. ``vehicles`` is a fixed table."""
 
@@ -54,16 +59,16 @@ class RideRateStream(StoredStream):
                 .groupBy(*named(month=month_of("day"), slot_start=slot_start), "city_id")
                 .agg(*named(rides=F.count("*"), cost=money_sum("ride_amount")))
             )
-            keys = ["month", "slot_start", "city_id"]
-            fold_into(self._table("slots", "month"), slots, lambda rows: add_up(rows, keys), load)
+            add_into(self._table("slots", "month"), slots, ["month", "slot_start", "city_id"], load)
 
-        return self._start(rides, store)
+        return self._start(rides.select(*_FARE_COLUMNS), store)
 
     def result(self, window_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
         """One row per city and window with a ride. A window begins every ``SLOT_SECONDS``."""
         if window_seconds <= 0 or window_seconds % SLOT_SECONDS:
             raise ValueError(f"a window lasts a whole number of {SLOT_SECONDS}-second slots")
-        starts = F.array(*[F.col("slot_start") - ago for ago in range(0, window_seconds, SLOT_SECONDS)])
+        lookbacks = range(0, window_seconds, SLOT_SECONDS)
+        starts = F.array(*[F.col("slot_start") - seconds for seconds in lookbacks])
         slots = self._table("slots").read()
         windows = slots.select(*named(window_start=F.explode(starts)), "city_id", "rides", "cost")
         return add_up(windows, ["window_start", "city_id"])
