@@ -2,21 +2,30 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spokeledger.definitions import sql_definition
 from spokeledger.period import epoch_of
 from spokeledger.sources.schemas import SCHEMAS
+from spokeledger.storage.files import Location
+
+
+# Under these settings even tiny tables are sampled, salted and shuffled as large ones would be.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def sample_folder(name: str) -> str:
@@ -49,8 +58,43 @@ def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     schema = to_arrow_schema(SCHEMAS[name])
     unknown = {column for row in rows for column in row} - set(schema.names)
     assert not unknown, f"{name} has no columns {unknown}"
-    columns = {field.name: [_cell(row.get(field.name), field.type) for row in rows] for field in schema}
-    return pa.table(columns, schema)
+    columns = [[_cell(row.get(field.name), field.type) for row in rows] for field in schema]
+    return pa.table(columns, schema=schema)
+
+
+def table_rows(columns: str, *rows: Sequence) -> list[dict]:
+    """Rows written as a small table, under column names that are separated by spaces."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
+def rides(columns: str, *rows: Sequence) -> list[dict]:
+    """``table_rows`` for rides, which unless stated are numbered from 1, paid and on vehicle 1."""
+    usual = {"ride_status": 1, "ride_amount": 1, "vehicle_id": 1}
+    return [{"ride_id": n, **usual, **row} for n, row in enumerate(table_rows(columns, *rows), 1)]
+
+
+def trades(columns: str, *rows: Sequence) -> list[dict]:
+    """``table_rows`` for trades, which unless stated are numbered from 1 and paid in city 1."""
+    usual = {"status": 1, "city_id": 1}
+    return [{"trade_id": n, **usual, **row} for n, row in enumerate(table_rows(columns, *rows), 1)]
+
+
+def service_in(*city_ids: int) -> dict[str, list[dict]]:
+    """The ``cities`` with these ids, and ``vehicles`` such that vehicle n stands in city n."""
+    return {
+        "cities": [{"city_id": n, "name": f"City {n}"} for n in city_ids],
+        "vehicles": [{"vehicle_id": n, "city_id": n} for n in city_ids],
+    }
+
+
+def frame(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
+    """Rows of a source table as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
+def files_in(folder: Path | str) -> dict[Path, bytes]:
+    """The content of every Parquet file below a folder."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
 def add_file(folder: Path | str, name: str, rows: pa.Table | Sequence[Mapping]) -> None:
@@ -73,11 +117,13 @@ def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         return database.sql(statement).to_arrow_table()
 
 
-def _sorted(table: pa.Table) -> pa.Table:
+def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
@@ -90,13 +136,13 @@ def _same(found: object, wanted: object) -> bool:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any order of rows; doubles may differ by rounding."""
-    actual, expected = (
-        _sorted(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected)
-    )
+    actual, expected = _sorted(actual), _sorted(expected)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
+        if actual[name].equals(expected[name]):
+            continue
         pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
         for index, (found, wanted) in enumerate(pairs):
             assert _same(found, wanted), f"{name} in {expected.slice(index, 1).to_pylist()}"
@@ -120,6 +166,37 @@ def keyed(rows: DataFrame, keys: str, values: str) -> dict:
     return result
 
 
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan, with the details of every node."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The part of the rows that the busiest task of the last stage puts out."""
+    tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
+class Stop(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def stopping_before_publishing(table: str = "") -> Iterator[None]:
+    """Raise ``Stop`` where a table, by default any, would publish the files it has written."""
+    publish = Location.publish_text
+
+    def stop_or_publish(location: Location, text: str) -> None:
+        if f"{table}/versions/" in location.path:
+            raise Stop
+        publish(location, text)
+
+    with patch.object(Location, "publish_text", stop_or_publish):
+        yield
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""
