@@ -16,6 +16,7 @@ from spokeledger.functions.times import (
     minutes,
     month_of,
 )
+from spokeledger.operators.activity import activity_totals
 from spokeledger.operators.intervals import daily_peaks
 from spokeledger.operators.joins import stack, with_group_sums
 from spokeledger.operators.latest import latest_per_key
@@ -63,14 +64,19 @@ def fleet_history(
 
 def utilization(vehicles: DataFrame, rides: DataFrame, today: date) -> DataFrame:
     """Every vehicle's rides, fares and idle days through ``today``, against its city's average."""
-    measures = named(
+    totals = activity_totals(
+        reported_rides(started_by(rides, today)),
+        "vehicle_id",
         rides=F.count("ride_amount"),
         cost=money_total("ride_amount"),
-        ride_minutes=minutes(seconds_sum("duration")),
-        ride_days=F.count_distinct("day"),
-        idle_days=F.datediff(F.lit(today), F.max("day")),
+        ride_seconds=seconds_sum("duration"),
     )
-    use = reported_rides(started_by(rides, today)).groupBy("vehicle_id").agg(*measures)
+    times = named(
+        ride_minutes=minutes("ride_seconds"),
+        ride_days="active_days",
+        idle_days=F.datediff(F.lit(today), "last_day"),
+    )
+    use = totals.select("vehicle_id", "rides", "cost", *times)
     fleet = materialize(
         vehicles.select("vehicle_id", "city_id")
         .join(use, "vehicle_id", "left")
@@ -126,16 +132,21 @@ def fault_spells(heartbeats: DataFrame) -> DataFrame:
 
     # A run of faults and the heartbeat that ends it all follow the same number of usable ones.
     usable = rules.is_usable()
+    looked_back = timelines.look_back(
+        timelines.thinned(beats),
+        sums={"usable_before": usable.cast("int")},
+        maxima={"previous": F.struct(*order, usable.alias("usable"))},
+    )
+    is_copy = F.col("previous.beat_id").eqNullSafe(F.col("beat_id"))
     spell = named(
         first=F.min(F.struct(*order, "city_id", "error_status")),
         end_time=F.max(F.when(usable, F.col("heart_time"))),
         heartbeats=F.count_if(~usable),
     )
     spells = (
-        timelines.look_back(beats.distinct(), sums={"usable_before": usable.cast("int")})
+        looked_back.where(~is_copy & (~usable | ~F.col("previous.usable")))
         .groupBy("vehicle_id", "usable_before")
         .agg(*spell)
-        .where(F.col("heartbeats") > 0)
         .select("vehicle_id", "first.*", "end_time", "heartbeats")
     )
     if timelines.cuts:
@@ -163,9 +174,10 @@ def relocations(heartbeats: DataFrame) -> DataFrame:
         from_city_id="previous.city_id",
         to_city_id="city_id",
     )
+    timelines = Timelines.sampled(sightings, "vehicle_id", order)
+    sighting = F.struct(*order, "city_id")
     return (
-        Timelines.sampled(sightings, "vehicle_id", order)
-        .look_back(sightings.distinct(), maxima={"previous": F.struct(*order, "city_id")})
+        timelines.look_back(timelines.thinned(sightings), maxima={"previous": sighting})
         .where(F.col("previous.city_id") != F.col("city_id"))
         .groupBy(*route)
         .agg(*named(moves=F.count("*"), vehicles=F.count_distinct("vehicle_id")))
@@ -191,8 +203,9 @@ def rides_where_they_started(
         "vehicle_id", *named(time="start_time", kind=F.lit(ride), id="ride_id"), "ride_amount"
     )
     sighting = F.when(F.col("kind") == heartbeat, F.struct("time", "id", "seen_in"))
-    located = Timelines.sampled(stack([beats, starts]), "vehicle_id", order).look_back(
-        stack([states, beats.distinct(), starts]),
+    timelines = Timelines.sampled(stack([beats, starts]), "vehicle_id", order)
+    located = timelines.look_back(
+        stack([states, timelines.thinned(beats), starts]),
         maxima={"sighting": sighting, "current_city_id": F.col("city_now")},
     )
 

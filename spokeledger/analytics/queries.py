@@ -1,9 +1,11 @@
-"""The analyses as named queries on a folder of Parquet tables, as of ``period.EXTRACT_TIME``."""
+"""The analyses as named queries on a folder of source tables."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeledger.analytics import audit, fleet, riders, sketches, trends
-from spokeledger.period import EXTRACT_DAY, EXTRACT_PERIOD
+from spokeledger.period import EXTRACT_TIME, Period
 from spokeledger.sources.tables import open_folder, read_tables
 from spokeledger.storage.files import materialize, new_folder
 
@@ -11,9 +13,10 @@ _RIDES = ("rides", "vehicles")
 _RIDES_AND_CITIES = (*_RIDES, "cities")
 
 
-def report_losses(spark: SparkSession, folder: str) -> DataFrame:
+def report_losses(spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME) -> DataFrame:
     """How much of all fares, debts and gateway money reaches the report, and why some does not."""
-    return audit.account_for_money(open_folder(spark, folder), EXTRACT_PERIOD)
+    calendar = Period.through(run_time.date())
+    return audit.account_for_money(open_folder(spark, folder), calendar)
 
 
 def repeated_trades_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,9 +34,12 @@ def late_ride_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return audit.restated_days(*read_tables(spark, folder, *_RIDES))
 
 
-def report_hourly_replay(spark: SparkSession, folder: str) -> DataFrame:
+def report_hourly_replay(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """The ride figures that a run at the end of every hour would have stored."""
-    return audit.replay_hourly_runs(*read_tables(spark, folder, *_RIDES_AND_CITIES), EXTRACT_PERIOD)
+    calendar = Period.through(run_time.date())
+    return audit.replay_hourly_runs(*read_tables(spark, folder, *_RIDES_AND_CITIES), calendar)
 
 
 def city_attribution_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,9 +52,12 @@ def monthly_city_summary(spark: SparkSession, folder: str) -> DataFrame:
     return trends.monthly_summary(*read_tables(spark, folder, *_RIDES))
 
 
-def trailing_week_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def trailing_week_kpis(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Seven-day rides and fares for every day and city, against the seven days before."""
-    return trends.trailing_weeks(*read_tables(spark, folder, *_RIDES_AND_CITIES), EXTRACT_PERIOD)
+    calendar = Period.through(run_time.date())
+    return trends.trailing_weeks(*read_tables(spark, folder, *_RIDES_AND_CITIES), calendar)
 
 
 def city_ranking_weekly(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,14 +65,20 @@ def city_ranking_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return trends.weekly_ranking(*read_tables(spark, folder, *_RIDES))
 
 
-def daily_ride_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def daily_ride_anomalies(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Every day and city, flagged if its rides are far from what that weekday usually brings."""
-    return trends.ride_anomalies(*read_tables(spark, folder, *_RIDES_AND_CITIES), EXTRACT_PERIOD)
+    calendar = Period.through(run_time.date())
+    return trends.ride_anomalies(*read_tables(spark, folder, *_RIDES_AND_CITIES), calendar)
 
 
-def daily_cost_smoothing(spark: SparkSession, folder: str) -> DataFrame:
+def daily_cost_smoothing(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Each city's daily fares with a smoothed trend."""
-    return trends.smoothed_fares(*read_tables(spark, folder, *_RIDES_AND_CITIES), EXTRACT_PERIOD)
+    calendar = Period.through(run_time.date())
+    return trends.smoothed_fares(*read_tables(spark, folder, *_RIDES_AND_CITIES), calendar)
 
 
 def hourly_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,14 +86,19 @@ def hourly_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
     return trends.weekly_demand(*read_tables(spark, folder, *_RIDES))
 
 
-def rolling_active_riders(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_active_riders(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Exact daily, weekly and monthly active riders for every day and city."""
-    return riders.active_riders(*read_tables(spark, folder, *_RIDES_AND_CITIES), EXTRACT_PERIOD)
+    calendar = Period.through(run_time.date())
+    return riders.active_riders(*read_tables(spark, folder, *_RIDES_AND_CITIES), calendar)
 
 
-def conversion_by_lag(spark: SparkSession, folder: str) -> DataFrame:
+def conversion_by_lag(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Sign-ups who had ridden by the same day, the next day, a week and a month later."""
-    return riders.conversion_curve(*read_tables(spark, folder, "riders", "rides"), EXTRACT_DAY)
+    return riders.conversion_curve(*read_tables(spark, folder, "riders", "rides"), run_time.date())
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,10 +117,12 @@ def rider_running_spend(spark: SparkSession, folder: str) -> DataFrame:
     return riders.running_spend(*read_tables(spark, folder, "rides"))
 
 
-def rider_debt_aging(spark: SparkSession, folder: str) -> DataFrame:
+def rider_debt_aging(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Each debtor's debt by age, as a work list for collections."""
     names = ("rides", "payment_details", "riders")
-    return riders.debt_aging(*read_tables(spark, folder, *names), EXTRACT_DAY)
+    return riders.debt_aging(*read_tables(spark, folder, *names), run_time.date())
 
 
 def rider_debt_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,21 +130,29 @@ def rider_debt_balance(spark: SparkSession, folder: str) -> DataFrame:
     return riders.debt_balances(*read_tables(spark, folder, "rides", "payment_details", "trades"))
 
 
-def active_vehicles_history(spark: SparkSession, folder: str) -> DataFrame:
+def active_vehicles_history(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Active vehicles and rides per vehicle for past days, recovered from heartbeats."""
     names = ("vehicle_heartbeats", *_RIDES_AND_CITIES)
-    return fleet.fleet_history(*read_tables(spark, folder, *names), EXTRACT_PERIOD)
+    calendar = Period.through(run_time.date())
+    return fleet.fleet_history(*read_tables(spark, folder, *names), calendar)
 
 
-def vehicle_utilization(spark: SparkSession, folder: str) -> DataFrame:
+def vehicle_utilization(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Every vehicle's rides, fares and idle days against its city's average."""
-    return fleet.utilization(*read_tables(spark, folder, "vehicles", "rides"), EXTRACT_DAY)
+    return fleet.utilization(*read_tables(spark, folder, "vehicles", "rides"), run_time.date())
 
 
-def peak_concurrent_rides(spark: SparkSession, folder: str) -> DataFrame:
+def peak_concurrent_rides(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """The most rides under way at once in each city and day, to size the fleet."""
     tables = read_tables(spark, folder, *_RIDES_AND_CITIES)
-    return fleet.concurrent_ride_peaks(*tables, EXTRACT_PERIOD)
+    calendar = Period.through(run_time.date())
+    return fleet.concurrent_ride_peaks(*tables, calendar)
 
 
 def overlapping_rides(spark: SparkSession, folder: str) -> DataFrame:

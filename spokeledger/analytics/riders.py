@@ -18,7 +18,7 @@ from spokeledger.operators.joins import lookup, stack
 from spokeledger.operators.ordered import Timelines
 from spokeledger.period import Period
 from spokeledger.plans.cities import city_ids
-from spokeledger.plans.debts import LINE_KEY, debt_lines
+from spokeledger.plans.debts import LINE_KEY, debt_lines, has_debit
 from spokeledger.plans.riders import rides_since_signup, signups
 from spokeledger.plans.rides import city_rides, reported_rides, started_in
 
@@ -161,7 +161,8 @@ def debt_balances(rides: DataFrame, details: DataFrame, trades: DataFrame) -> Da
 
     A trade that is stored several times counts once. A negative ``balance`` has been overpaid.
     """
-    owed = debt_lines(rides.where(rules.is_debt_ride()).select(*LINE_KEY), details)
+    in_debt = rides.where(rules.is_debt_ride()).select(*LINE_KEY)
+    owed = debt_lines(in_debt, details.where(has_debit()))
     repayment = named(
         repaid=rules.net_of_refund("amount"),
         repaid_day=F.when(rules.is_success(), day_of("trade_time")),

@@ -24,26 +24,42 @@ def summary_level() -> Column:
     )
 
 
+def _standing_for_the_rider() -> dict[str, Column]:
+    """Per level, a mark on exactly one of a rider's (month, city) rows in each of its groups."""
+
+    def is_first(*group: str) -> Column:
+        in_order = Window.partitionBy("rider_id", *group).orderBy("month", "city_id")
+        return present("rider_id") & (F.row_number().over(in_order) == 1)
+
+    return {
+        "total": is_first(),
+        "month": is_first("month"),
+        "city": is_first("city_id"),
+        "month_city": present("rider_id"),
+    }
+
+
 def monthly_summary(rides: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Rides, fares and exact distinct riders per month and city, with all subtotals.
 
-    Rides are reduced per rider first, so that the cube multiplies riders rather than rides.
+    Rides are reduced to one row per rider, month and city. Marks on those rows then make distinct
+    riders add up like any other measure, so the cube does not multiply what is shuffled.
     """
+    marks, level = _standing_for_the_rider(), summary_level()
     sums = named(rides=F.count("ride_amount"), cost=F.sum("ride_amount"), bonus=F.sum("discount"))
-    per_rider = (
-        city_rides(rides.where(present("start_time")), vehicles)
-        .groupBy(*named(month=month_of("day")), "city_id", "rider_id")
-        .agg(*sums)
-    )
     measures = named(
-        level=summary_level(),
+        level=level,
         rides=F.sum("rides"),
         cost=money_total("cost"),
         bonus=money_total("bonus"),
-        riders=F.count_distinct("rider_id"),
+        riders=F.coalesce(*[F.when(level == name, F.count_if(f"in_{name}")) for name in marks]),
     )
     return (
-        per_rider.cube("month", "city_id")
+        city_rides(rides.where(present("start_time")), vehicles)
+        .groupBy(*named(month=month_of("day")), "city_id", "rider_id")
+        .agg(*sums)
+        .withColumns({f"in_{name}": mark for name, mark in marks.items()})
+        .cube("month", "city_id")
         .agg(*measures)
         .select("level", "month", "city_id", "rides", "cost", "bonus", "riders")
         .withColumn("cost_per_ride", ratio("cost", "rides"))

@@ -55,6 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     timed = argparse.ArgumentParser(add_help=False)
     timed.add_argument("--run-time", type=iso_time, help="in UTC; by default the clock")
+    delivered = argparse.ArgumentParser(add_help=False)
+    delivered.add_argument("--output", help="a new folder for all rows, as Parquet")
     reporting = (timed, _report_options())
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> Callable:
@@ -104,10 +106,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("folder", help="path of the stream's checkpoint and tables")
     add("--interval", help='such as "1 minute"; without it, consume what has arrived and end')
 
-    add = command(commands.query)
+    add = command(commands.query, timed, delivered)
     add("name", choices=NAMED_QUERIES, metavar="name", help="see list-queries")
-    add("--output", help="a new folder for the whole result, as Parquet")
 
+    command(commands.read_table, delivered)("table", help="path of the table")
+    command(commands.list_superseded)("table", help="path of the table")
     command(commands.list_queries)
     return parser
 

@@ -6,8 +6,9 @@ from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, fields
 from datetime import datetime
 from functools import cached_property
+from inspect import signature
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spokeledger.jobs.books import Books
 from spokeledger.jobs.exports import export_daily_rides, export_ride_facts
@@ -26,7 +27,7 @@ from spokeledger.sources.schemas import REPORT_SOURCES
 from spokeledger.sources.settings import SOURCE, TARGET, configured_store
 from spokeledger.sources.stores import Folder
 from spokeledger.sources.tables import ParquetTables, Tables
-from spokeledger.storage.versioned import Load
+from spokeledger.storage.versioned import Load, VersionedTable
 from spokeledger.streaming.conversion import ConversionStream
 from spokeledger.streaming.corrections import RideCorrectionsStream
 from spokeledger.streaming.debts import DebtStream
@@ -83,6 +84,13 @@ class Invocation:
         given = vars(self.arguments)
         return ReportOptions(**{field.name: given[field.name] for field in fields(ReportOptions)})
 
+    def deliver(self, rows: DataFrame) -> None:
+        """Write rows as Parquet if an output folder was given, and else show the first ones."""
+        if self.arguments.output:
+            rows.write.parquet(self.arguments.output)
+        else:
+            rows.show(truncate=False)
+
     @contextmanager
     def report_run(self, period: Period) -> Iterator[ReportRun]:
         """A run of the report over the source."""
@@ -196,12 +204,20 @@ def stream(call: Invocation) -> None:
 
 def query(call: Invocation) -> None:
     """Run a named query, and show its first rows or store all of them."""
-    source = call.source_folder()
-    result = NAMED_QUERIES[call.arguments.name](call.spark, source)
-    if call.arguments.output:
-        result.write.parquet(call.arguments.output)
-    else:
-        result.show(truncate=False)
+    source, answer = call.source_folder(), NAMED_QUERIES[call.arguments.name]
+    timing = {"run_time": call.run_time} if "run_time" in signature(answer).parameters else {}
+    call.deliver(answer(call.spark, source, **timing))
+
+
+def read_table(call: Invocation) -> None:
+    """Show the first rows of a table that a job or stream keeps, or store all of them."""
+    call.deliver(VersionedTable(call.spark, call.arguments.table).read())
+
+
+def list_superseded(call: Invocation) -> None:
+    """List the paths that a stored table no longer needs. Nothing is deleted."""
+    for path in VersionedTable(call.spark, call.arguments.table).superseded_paths():
+        print(path)
 
 
 def list_queries(_: Invocation) -> None:

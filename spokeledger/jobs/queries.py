@@ -1,10 +1,9 @@
-"""The jobs as named queries on a folder of Parquet tables, as of ``period.EXTRACT_TIME``.
+"""The jobs as named queries on a folder of source tables.
 
 Each runs its job into a new path in the cluster's shared folder and returns what it stored.
 """
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,45 +15,47 @@ from spokeledger.jobs.ride_store import RideStore
 from spokeledger.jobs.snapshot import append_snapshot
 from spokeledger.jobs.validation import validate_sources
 from spokeledger.jobs.vehicle_states import VehicleStates
-from spokeledger.period import EXTRACT_PERIOD, EXTRACT_TIME, Period
+from spokeledger.period import EXTRACT_TIME, Period
 from spokeledger.plans.report import city_report
 from spokeledger.plans.runs import ReportRun, run_day
 from spokeledger.sources.settings import SOURCE, TARGET
 from spokeledger.sources.tables import open_folder, read_tables
 from spokeledger.storage.files import new_folder
 
-_NOON_AND_CLOSE = (EXTRACT_TIME.replace(hour=12, minute=0), EXTRACT_TIME)
-
 
 def report_snapshot_append(
-    spark: SparkSession, folder: str, run_times: Sequence[datetime] = _NOON_AND_CLOSE
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Key figures of a history table after the scheduled job has run at each of ``run_times``."""
+    """Key figures of a history table after the scheduled job ran at noon and at the run time."""
     settings = {SOURCE: folder, TARGET: new_folder(spark, "snapshots")}
-    *_, history = [append_snapshot(spark, settings, run_time) for run_time in run_times]
+    append_snapshot(spark, settings, datetime.combine(run_time, time(12)))
+    history = append_snapshot(spark, settings, run_time)
     figures = ("rides", "bonus", "new_riders", "gateway_b_net", "active_vehicles")
     return history.select("run_time", "day", "city_id", "city_name", *figures)
 
 
 def report_backfill_resume(
-    spark: SparkSession, folder: str, stop_after: date = date(2024, 2, 14)
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Key figures of a report table that was filled through ``stop_after`` and then resumed."""
-    path = new_folder(spark, "report")
-    for period in (Period.through(stop_after), EXTRACT_PERIOD):
-        run = ReportRun(open_folder(spark, folder), period, EXTRACT_TIME)
-        ReportTable(spark, path).backfill(run)
+    """Key figures of a report table whose backfill stopped halfway and was then resumed.
+
+    At the default run time, the first run stores the days through 2024-02-14.
+    """
+    path, calendar = new_folder(spark, "report"), Period.through(run_time.date())
+    days = calendar.days()
+    for period in (Period.through(days[len(days) // 2 - 1]), calendar):
+        ReportTable(spark, path).backfill(ReportRun(open_folder(spark, folder), period, run_time))
     figures = ("rides", "ride_minutes", "new_riders", "riders_to_date")
     return ReportTable(spark, path).read().select("day", "city_id", *figures)
 
 
 def report_from_closed_books(
-    spark: SparkSession, folder: str, closed_through: date = date(2024, 2, 29)
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """The run day's whole report, from stored rollups of closed days and the rows of open ones."""
+    """The run day's whole report, from stored rollups of past months and this month's rows."""
     tables, books = open_folder(spark, folder), Books(spark, new_folder(spark, "books"))
-    books.close(tables, closed_through)
-    return city_report(run_day(tables, EXTRACT_TIME, books=books.closed()))
+    books.close(tables, through=run_time.date().replace(day=1) - timedelta(days=1))
+    return city_report(run_day(tables, run_time, books=books.closed()))
 
 
 def source_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,10 +63,12 @@ def source_extract(spark: SparkSession, folder: str) -> DataFrame:
     return extract_sources(spark, new_folder(spark, "extract"), {SOURCE: folder}).drop("checksum")
 
 
-def source_validation(spark: SparkSession, folder: str) -> DataFrame:
+def source_validation(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """The number of source rows that fail each check. The rows themselves are quarantined."""
     tables = open_folder(spark, folder).verified()
-    return validate_sources(tables, new_folder(spark, "quarantine"), EXTRACT_TIME)
+    return validate_sources(tables, new_folder(spark, "quarantine"), run_time)
 
 
 def ride_changes_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,4 +42,6 @@ class ReportTable:
     def _store(self, run: ReportRun, days: list[date]) -> None:
         spanned = replace(run, period=Period(min(days), max(days)))
         report = city_report(spanned, city_names(run.tables["cities"]))
-        self.table.replace({day.isoformat() for day in days}, report.where(F.col("day").isin(days)))
+        # One file per day, and many days at once.
+        by_day = report.where(F.col("day").isin(days)).repartition(len(days), "day")
+        self.table.replace({day.isoformat() for day in days}, by_day)

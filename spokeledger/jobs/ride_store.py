@@ -3,48 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeledger.functions.columns import named
+from spokeledger.functions.columns import named, present
 from spokeledger.functions.times import epoch_day, month_of
-from spokeledger.operators.latest import latest_per_key
+from spokeledger.plans.versions import coming_into_force, last_changes, original_versions
 from spokeledger.sources.schemas import RIDE_COLUMNS
-from spokeledger.storage.files import cached
+from spokeledger.storage.files import materialize, scratch_folder
 from spokeledger.storage.versioned import VersionedTable
 
 
-def original_versions(rides: DataFrame) -> DataFrame:
-    """Rides as versions that precede every change: their ``change_id`` is null."""
-    unchanged = named(change_id=F.lit(None).cast("bigint"), deleted=F.lit(False))
-    return rides.select(*RIDE_COLUMNS, *unchanged)
-
-
-def changed_versions(changes: DataFrame) -> DataFrame:
-    """Changes as versions of rides. Any operation but a delete supplies the whole ride."""
-    return changes.select(*RIDE_COLUMNS, "change_id", *named(deleted=F.col("op") == "delete"))
-
-
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """Of each ride, the version furthest along in the change log."""
-    return latest_per_key(versions, ["ride_id"], ["change_id"])
-
-
-def version_swaps(known: DataFrame, incoming: DataFrame) -> DataFrame:
-    """What the newest incoming versions, one per ride, change among the known ones.
-
-    A version that comes into force has ``sign`` 1, and the version that it displaces ``sign`` -1.
-    Known versions are narrowed to the incoming rides first, so they are scanned but not shuffled
-    as long as the batch is small.
-    """
-    held = newest_versions(known.join(incoming.select("ride_id"), "ride_id", "left_semi"))
-    offers = incoming.select("ride_id", F.struct("*", F.lit(1).alias("sign")).alias("new"))
-    holdings = held.select("ride_id", F.struct("*", F.lit(-1).alias("sign")).alias("old"))
-    return (
-        offers.join(holdings, "ride_id", "left")
-        .where(F.coalesce(F.col("new.change_id") > F.col("old.change_id"), F.lit(True)))
-        .select(F.inline(F.array("new", "old")))
-        .where(F.col("sign").isNotNull())
-    )
-
-
 def _with_month(versions: DataFrame) -> DataFrame:
     return versions.withColumn("month", month_of(epoch_day("start_time")))
 
@@ -61,7 +27,7 @@ class RideStore:
     def read(self) -> DataFrame:
         """The surviving rides. ``changed`` tells whether the values come from the feed."""
         alive = self.table.read().where(~F.col("deleted"))
-        return alive.select(*RIDE_COLUMNS, *named(changed=F.col("change_id").isNotNull()))
+        return alive.select(*RIDE_COLUMNS, *named(changed=present("change_id")))
 
     def seed(self, rides: DataFrame) -> None:
         """Start from a copy of the ``rides`` table, unless rides are stored already."""
@@ -71,11 +37,14 @@ class RideStore:
     def merge(self, changes: DataFrame) -> None:
         """Apply changes, in any order and any number of times.
 
-        Only the months that a ride leaves or enters are written again, and published together.
+        Three columns of the store tell which changes are new. Only the months that a ride leaves
+        or enters are then written again, and published together.
         """
-        incoming = _with_month(newest_versions(changed_versions(changes)))
-        with cached(version_swaps(self.table.read(), incoming)) as swaps:
-            if months := self.table.parts_of(swaps):
-                winners = swaps.where(F.col("sign") > 0).drop("sign")
+        held = self.table.read().select("ride_id", "change_id", "month")
+        newer = coming_into_force(_with_month(last_changes(changes)), held)
+        with scratch_folder(self.table.spark) as scratch:
+            winners = materialize(newer, f"{scratch}/winners")
+            left = winners.where(present("former")).select("former.month")
+            if months := self.table.parts_of(winners.select("month").union(left)):
                 kept = self.table.read(months).join(winners, "ride_id", "left_anti")
-                self.table.replace(months, kept.unionByName(winners))
+                self.table.replace(months, kept.unionByName(winners.drop("former")))

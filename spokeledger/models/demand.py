@@ -14,6 +14,7 @@ from spokeledger.operators.allocation import group_total
 from spokeledger.period import Period
 from spokeledger.plans.rides import dense_ride_rollup
 
+HORIZON_DAYS = 14
 HISTORY_WEEKS = 8
 BASELINE_WEEKS = 4
 

@@ -1,46 +1,55 @@
-"""The models as named queries on a folder of Parquet tables, as of ``period.EXTRACT_TIME``.
+"""The models as named queries on a folder of source tables.
 
-Those that predict are scored on the newest data whose outcome is already known.
+Those that predict are scored on the newest data whose outcome is known at ``run_time``.
 """
 
-from datetime import date, datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeledger.models.debt_risk import score_debt_risk
-from spokeledger.models.demand import forecast_rides
+from spokeledger.models.demand import HORIZON_DAYS, forecast_rides
 from spokeledger.models.fares import fit_tariffs
-from spokeledger.models.returning import score_returns
+from spokeledger.models.returning import RETURN_DAYS, score_returns
 from spokeledger.models.segments import segment_riders
-from spokeledger.period import EXTRACT_DAY, Period
+from spokeledger.period import EXTRACT_TIME, Period
 from spokeledger.sources.tables import read_tables
 
-LAST_MONTH_START = datetime(2024, 3, 1)
-LAST_TWO_WEEKS = Period.single(EXTRACT_DAY).reaching_back(13)
-LAST_SETTLED_SIGNUPS = Period(date(2024, 2, 1), date(2024, 3, 2))
-
 
 def fare_fit_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's effective base fare and price per minute."""
     return fit_tariffs(*read_tables(spark, folder, "rides", "vehicles"))
 
 
-def ride_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Each city's daily rides in the last two weeks, as forecast from the weeks before."""
-    tables = read_tables(spark, folder, "rides", "vehicles", "cities")
-    return forecast_rides(*tables, LAST_TWO_WEEKS)
+def ride_demand_forecast(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Each city's daily rides in the last two weeks, as forecast from the weeks before.
+
+    For a forecast of days to come, give a ``run_time`` that lies two weeks ahead.
+    """
+    horizon = Period.ending(run_time.date(), HORIZON_DAYS)
+    return forecast_rides(*read_tables(spark, folder, "rides", "vehicles", "cities"), horizon)
 
 
-def debt_risk_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The chance that each of the newest rides ends in debt."""
-    return score_debt_risk(*read_tables(spark, folder, "rides"), LAST_MONTH_START)
+def debt_risk_model(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """The chance that each ride since the first of the month ends in debt."""
+    month_start = datetime(run_time.year, run_time.month, 1)
+    return score_debt_risk(*read_tables(spark, folder, "rides"), month_start)
 
 
-def new_rider_return_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The chance that each recent sign-up rides again within four weeks."""
-    return score_returns(*read_tables(spark, folder, "riders", "rides"), LAST_SETTLED_SIGNUPS)
+def new_rider_return_model(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """The chance of riding again within four weeks, for the last month of sign-ups that old."""
+    signed_up = Period.ending(run_time.date() - timedelta(days=RETURN_DAYS + 1), days=31)
+    return score_returns(*read_tables(spark, folder, "riders", "rides"), signed_up)
 
 
-def rider_segments(spark: SparkSession, folder: str) -> DataFrame:
+def rider_segments(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Every rider in one of five segments, by how much, how often and how recently they ride."""
-    return segment_riders(*read_tables(spark, folder, "rides"), EXTRACT_DAY)
+    return segment_riders(*read_tables(spark, folder, "rides"), run_time.date())

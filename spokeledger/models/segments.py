@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spokeledger.functions.columns import named, present
 from spokeledger.models.points import weighted_points
+from spokeledger.operators.activity import activity_totals
 from spokeledger.plans.rides import reported_rides, started_by
 from spokeledger.storage.files import materialize
 
@@ -26,13 +27,10 @@ Point = Sequence[float]
 
 def rider_habits(rides: DataFrame, today: date) -> DataFrame:
     """Each rider's ``HABITS`` through ``today``: rides, days with a ride, days since the last."""
-    habits = named(
-        rides=F.count("*"),
-        ride_days=F.count_distinct("day"),
-        idle_days=F.datediff(F.lit(today), F.max("day")),
-    )
     ridden = reported_rides(started_by(rides, today)).where(present("rider_id"))
-    return ridden.groupBy("rider_id").agg(*habits)
+    days = named(ride_days="active_days", idle_days=F.datediff(F.lit(today), "last_day"))
+    totals = activity_totals(ridden, "rider_id", rides=F.count("*"))
+    return totals.select("rider_id", "rides", *days)
 
 
 def segment_riders(rides: DataFrame, today: date, segments: int = 5) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeledger.functions.columns import named
-from spokeledger.functions.times import epoch_day, midnight_epoch
+from spokeledger.functions.times import SECONDS_PER_DAY, epoch_day, midnight_epoch
 from spokeledger.operators.running import by_day, running_total
 from spokeledger.operators.spine import day_spine, fill_spine
 from spokeledger.period import Period
@@ -41,15 +41,16 @@ def daily_peaks(intervals: DataFrame, entities: DataFrame, period: Period) -> Da
         .withColumn("day", epoch_day("second"))
     )
     since_midnight = Window.partitionBy(*entity, "day").orderBy("second")
-    high = F.struct(*named(rise=F.sum("step").over(since_midnight), earliness=-F.col("second")))
+    # Within a day the highest rise ranks first, and among equals the earliest second.
+    rank = F.col("rise") * SECONDS_PER_DAY - F.col("second")
     days = (
-        seconds.withColumn("high", high)
+        seconds.withColumn("rise", F.sum("step").over(since_midnight))
         .groupBy(*entity, "day")
-        .agg(*named(high=F.max("high"), net=F.sum("step")))
+        .agg(*named(rise=F.max("rise"), second=F.max_by("second", rank), net=F.sum("step")))
     )
-    peak = running_total("net", *entity) - F.col("net") + F.col("high.rise")
+    peak = running_total("net", *entity) - F.col("net") + F.col("rise")
     return days.join(entities, entity, "left_semi").select(
-        "day", *entity, *named(peak=peak, peak_time=F.when(peak > 0, -F.col("high.earliness")))
+        "day", *entity, *named(peak=peak, peak_time=F.when(peak > 0, F.col("second")))
     )
 
 

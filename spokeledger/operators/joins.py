@@ -30,11 +30,12 @@ def lookup(
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), key, how)
 
-    # A task that can hold its part of the dimension in memory need not sort its facts.
-    strategy = "shuffle_hash" if is_small(dimension, shuffle_partitions(facts)) else "merge"
+    if is_small(dimension, pieces=shuffle_partitions(facts)):
+        # A task that can hold its part of the dimension in memory need not sort its facts.
+        dimension = dimension.hint("shuffle_hash")
     hot = find_hot_keys(facts if keys_like is None else keys_like, key)
     if not hot:
-        return facts.join(dimension.hint(strategy), key, how)
+        return facts.join(dimension, key, how)
 
     is_hot = is_one_of(key, [hot_key.value for hot_key in hot])
     salts = F.when(is_hot, max(hot_key.pieces for hot_key in hot)).otherwise(1)
@@ -42,7 +43,7 @@ def lookup(
     # when a lost task is run again.
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated.hint(strategy), [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -27,7 +27,7 @@ def _before(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Timelines:
-    """The rows of each ``key`` in ascending ``order``, which must have no ties within a key.
+    """The rows of each ``key`` in ascending ``order``, in which only copies of a row may tie.
 
     ``cuts`` has a row per hot key: the key and ``_cuts``, the sorted positions at which a new slice
     begins. Any cuts give the same results; good ones give tasks of equal size.
@@ -57,6 +57,10 @@ class Timelines:
         # At most 2 * MAX_PIECES positions. Fetching them fixes them, also for tasks that are rerun.
         return cls(key, order, sample.groupBy(key).agg(cuts.alias("_cuts")).toArrow())
 
+    def thinned(self, rows: DataFrame) -> DataFrame:
+        """Rows whose copies do not matter, without them if a key is hot: no cut can part copies."""
+        return rows.distinct() if self.cuts else rows
+
     def look_back(
         self,
         rows: DataFrame,

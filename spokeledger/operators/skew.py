@@ -3,6 +3,7 @@
 The answer comes from a sample. It only decides how work is spread, never what is computed.
 """
 
+import math
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
@@ -14,12 +15,15 @@ from spokeledger.operators.sizes import is_small, shuffle_partitions
 SAMPLE_RATE = 0.01
 SAMPLE_SEED = 1
 
-# Several pieces share a shuffle partition, so that hashing them evens out.
-PIECES_PER_PARTITION = 4
+# A key is hot if it would fill more than this part of a shuffle partition.
+HOT_SHARE = 0.25
+
+# Its pieces are much smaller than a partition, so that hashing them evens out.
+PIECES_PER_PARTITION = 32
 MAX_PIECES = 2**15
 
 # Fewer sampled rows than this say nothing about a key, and are no burden to a task.
-MIN_SAMPLED_ROWS_PER_PIECE = 10
+MIN_SAMPLED_ROWS = 10
 
 
 class HotKey(NamedTuple):
@@ -31,18 +35,25 @@ class HotKey(NamedTuple):
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list[HotKey]:
-    """The values of ``key``, null included, that hold more than one fair piece of the rows.
+    """The hot values of ``key``, null included. Rows within the broadcast limit have none.
 
     Each holds over ``1 / MAX_PIECES`` of the sample, so fewer than ``MAX_PIECES`` are returned.
     """
     if is_small(rows):
         return []
-    all_pieces = min(shuffle_partitions(rows) * PIECES_PER_PARTITION, MAX_PIECES)
+    partitions = shuffle_partitions(rows)
     hits = rows.select(key).sample(SAMPLE_RATE, SAMPLE_SEED).groupBy(key).count()
-    all_hits = hits.agg(F.sum("count")).scalar()
-    hits_per_piece = F.greatest(all_hits / all_pieces, F.lit(MIN_SAMPLED_ROWS_PER_PIECE))
-    hot = hits.withColumn("pieces", F.ceil(F.col("count") / hits_per_piece)).where("pieces > 1")
-    return [HotKey(value, round(n / SAMPLE_RATE), pieces) for value, n, pieces in hot.collect()]
+    share = F.col("count") / hits.agg(F.sum("count")).scalar()
+    hot = (
+        hits.where(F.col("count") > MIN_SAMPLED_ROWS)
+        .withColumn("share", share)
+        .where(F.col("share") > max(HOT_SHARE / partitions, 1 / MAX_PIECES))
+    )
+    all_pieces = min(partitions * PIECES_PER_PARTITION, MAX_PIECES)
+    return [
+        HotKey(value, round(count / SAMPLE_RATE), math.ceil(part * all_pieces))
+        for value, count, part in hot.collect()
+    ]
 
 
 def is_one_of(key: str, values: Sequence[Any]) -> Column:

@@ -49,6 +49,11 @@ class Period:
         """The report's calendar up to ``day``."""
         return cls(CALENDAR_START, day)
 
+    @classmethod
+    def ending(cls, last: date, days: int) -> Period:
+        """So many ``days``, up to ``last``."""
+        return cls.after(last - timedelta(days=days), last)
+
     @classmethod
     def after(cls, day: date, last: date) -> Period:
         """The days that follow ``day``, up to ``last``."""
@@ -81,8 +86,6 @@ class Period:
         return F.col(column).between(self.start_epoch, self.end_epoch - 1)
 
 
-# The named queries answer as of the moment at which their source tables were extracted, so that
-# they give the same result whenever they run. Scheduled jobs take the clock instead.
+# Unless given another run time, the named queries answer as of the moment at which the sample
+# tables were extracted, so that their results can be compared. Scheduled jobs take the clock.
 EXTRACT_TIME = datetime(2024, 3, 31, 23, 30)
-EXTRACT_DAY = EXTRACT_TIME.date()
-EXTRACT_PERIOD = Period.through(EXTRACT_DAY)

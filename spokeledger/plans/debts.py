@@ -3,7 +3,7 @@
 A settlement line belongs to a ride only if both its ride and its rider match.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeledger import rules
@@ -38,6 +38,11 @@ def debt_lines(rides: DataFrame, details: DataFrame) -> DataFrame:
     return own_lines.select(*rides.columns, "day", "debit_cash")
 
 
+def has_debit() -> Column:
+    """Lines that leave something unpaid. Most do not, and sums can drop those before any join."""
+    return F.col("debit_cash") != 0
+
+
 def debt_rollup(rides: DataFrame, vehicles: DataFrame, details: DataFrame) -> DataFrame:
     """Per day and city with a settlement line, the ``debt``; lines without a debit add 0."""
     lines = debt_lines(debt_rides(rides, vehicles), details)

@@ -19,7 +19,7 @@ from spokeledger.operators.running import to_date
 from spokeledger.operators.sizes import is_small
 from spokeledger.period import Period
 from spokeledger.plans.cities import book_unlisted_to_unknown, city_days
-from spokeledger.plans.debts import debt_rollup
+from spokeledger.plans.debts import debt_rollup, has_debit
 from spokeledger.plans.fleet import fleet_rollup
 from spokeledger.plans.gateways import trade_rollup
 from spokeledger.plans.riders import first_day_rollup, signup_rollup
@@ -70,11 +70,15 @@ def build_ledger(run: ReportRun, facts: Collection[Fact], running: Collection[st
 
 
 def accumulating_rollups(
-    tables: Tables, days: Period | None, facts: Collection[Fact] = tuple(Fact)
+    tables: Tables,
+    days: Period | None,
+    facts: Collection[Fact] = tuple(Fact),
+    shown: Period | None = None,
 ) -> Iterator[DataFrame]:
     """The rollups of those ``facts`` that have running totals, over some days or else all rows.
 
-    A measure with a running total is null only where there is no fact of its kind.
+    On the days whose running totals are ``shown``, a measure is null exactly where there is no
+    fact of its kind.
     """
 
     def dated(name: str) -> DataFrame:
@@ -88,8 +92,9 @@ def accumulating_rollups(
         prices = daily_list_prices(dated("subscription_starts"), tables["subscription_plans"])
         yield prices.selectExpr("day", "day_total AS list_price")
     if Fact.DEBTS in facts:
+        matters = has_debit() | shown.covers("created") if shown else has_debit()
+        rides, details = tables["rides"], dated("payment_details").where(matters)
         # A line may settle a ride of any age, so rides can be narrowed by their ids only.
-        rides, details = tables["rides"], dated("payment_details")
         if days and not is_small(rides):
             rides = within_key_range(rides, details, "ride_id")
         yield debt_rollup(rides, tables["vehicles"], details)
@@ -103,10 +108,11 @@ def _rollups(run: ReportRun, facts: Collection[Fact], with_history: bool) -> Ite
     if not with_history:
         yield from accumulating_rollups(tables, period, facts)
     elif run.books:
+        open_days = Period.after(run.books.through, period.last)
         yield run.books.rollups
-        yield from accumulating_rollups(tables, Period.after(run.books.through, period.last), facts)
+        yield from accumulating_rollups(tables, open_days, facts, shown=period)
     else:
-        yield from accumulating_rollups(tables, None, facts)
+        yield from accumulating_rollups(tables, None, facts, shown=period)
 
     if Fact.FIRST_DAYS in facts:
         yield first_day_rollup(tables.during("rides", period), tables.during("riders", period))

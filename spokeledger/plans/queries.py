@@ -1,21 +1,20 @@
-"""The report and its facts as named queries on a folder of Parquet tables.
+"""The report and its facts as named queries on a folder of source tables."""
 
-They answer as of ``period.EXTRACT_TIME``. For another time or source, call the functions they call.
-"""
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeledger.operators.spine import day_spine
-from spokeledger.period import EXTRACT_PERIOD, EXTRACT_TIME
+from spokeledger.period import EXTRACT_TIME, Period
 from spokeledger.plans import cities, debts, fleet, gateways, riders, rides, sections, subscriptions
 from spokeledger.plans.report import city_report, report_sections
 from spokeledger.plans.runs import ReportOptions, ReportRun, run_day
 from spokeledger.sources.tables import open_folder, read_tables
 
 
-def _every_day(spark: SparkSession, folder: str, **options: bool) -> ReportRun:
+def _every_day(spark: SparkSession, folder: str, run_time: datetime, **options: bool) -> ReportRun:
     tables = open_folder(spark, folder)
-    return ReportRun(tables, EXTRACT_PERIOD, EXTRACT_TIME, ReportOptions(**options))
+    return ReportRun(tables, Period.through(run_time.date()), run_time, ReportOptions(**options))
 
 
 def _ride_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,66 +25,89 @@ def _subscription_sales(spark: SparkSession, folder: str) -> DataFrame:
     return subscriptions.daily_sales(*read_tables(spark, folder, "trades"))
 
 
-def city_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+def city_daily_report(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """The whole report for the run day: 29 columns for each city."""
-    return city_report(run_day(open_folder(spark, folder), EXTRACT_TIME))
+    return city_report(run_day(open_folder(spark, folder), run_time))
 
 
-def city_report_history(spark: SparkSession, folder: str) -> DataFrame:
+def city_report_history(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """The whole report for every day of the calendar."""
-    return city_report(_every_day(spark, folder))
+    return city_report(_every_day(spark, folder, run_time))
 
 
-def city_report_corrected(spark: SparkSession, folder: str) -> DataFrame:
+def city_report_corrected(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """The whole report for every day, with no fact or running total lost and a fresh fleet."""
     corrections = {"carry_forward": True, "unlisted_to_unknown": True, "fresh_positions": True}
-    return city_report(_every_day(spark, folder, **corrections))
+    return city_report(_every_day(spark, folder, run_time, **corrections))
 
 
-def report_rides(spark: SparkSession, folder: str) -> DataFrame:
+def report_rides(spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME) -> DataFrame:
     """Rides, bonuses and ride time for every day and city."""
-    return report_sections(_every_day(spark, folder), sections.RIDES)
+    return report_sections(_every_day(spark, folder, run_time), sections.RIDES)
 
 
-def report_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def report_revenue(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Daily revenue for every day and city, after debts, bonuses and subscriptions."""
-    return report_sections(_every_day(spark, folder), sections.REVENUE)
+    return report_sections(_every_day(spark, folder, run_time), sections.REVENUE)
 
 
-def report_revenue_cumulative(spark: SparkSession, folder: str) -> DataFrame:
+def report_revenue_cumulative(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Revenue to date for every day and city. A term reads 0 on days without its kind of fact."""
-    return report_sections(_every_day(spark, folder), sections.RUNNING_REVENUE)
+    return report_sections(_every_day(spark, folder, run_time), sections.RUNNING_REVENUE)
 
 
-def report_gateways(spark: SparkSession, folder: str) -> DataFrame:
+def report_gateways(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Daily and running gateway takings, net of refunds, for every day and city."""
-    return report_sections(_every_day(spark, folder), sections.GATEWAYS)
+    return report_sections(_every_day(spark, folder, run_time), sections.GATEWAYS)
 
 
-def report_new_riders(spark: SparkSession, folder: str) -> DataFrame:
+def report_new_riders(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Sign-ups and their first-day conversion for every day and home city."""
-    return report_sections(_every_day(spark, folder), sections.NEW_RIDERS)
+    return report_sections(_every_day(spark, folder, run_time), sections.NEW_RIDERS)
 
 
-def report_fleet(spark: SparkSession, folder: str) -> DataFrame:
+def report_fleet(spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME) -> DataFrame:
     """Each city's active vehicles on the run day, and rides and revenue per vehicle."""
-    run = run_day(open_folder(spark, folder), EXTRACT_TIME)
+    run = run_day(open_folder(spark, folder), run_time)
     return report_sections(run, sections.FLEET).drop("day")
 
 
-def report_carry_forward(spark: SparkSession, folder: str) -> DataFrame:
+def report_carry_forward(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Running totals for every day and city that keep their value on quiet days."""
-    return report_sections(_every_day(spark, folder, carry_forward=True), sections.BALANCES)
+    run = _every_day(spark, folder, run_time, carry_forward=True)
+    return report_sections(run, sections.BALANCES)
 
 
-def report_unknown_city(spark: SparkSession, folder: str) -> DataFrame:
+def report_unknown_city(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Daily volumes that add up to the company's, with strays booked to the Unknown city."""
-    return report_sections(_every_day(spark, folder, unlisted_to_unknown=True), sections.VOLUMES)
+    run = _every_day(spark, folder, run_time, unlisted_to_unknown=True)
+    return report_sections(run, sections.VOLUMES)
 
 
-def day_city_spine(spark: SparkSession, folder: str) -> DataFrame:
+def day_city_spine(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Every day of the calendar for every city and its name, the Unknown city included."""
-    return day_spine(cities.city_labels(*read_tables(spark, folder, "cities")), EXTRACT_PERIOD)
+    labels = cities.city_labels(*read_tables(spark, folder, "cities"))
+    return day_spine(labels, Period.through(run_time.date()))
 
 
 def city_list_with_unknown(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,14 +163,18 @@ def subscription_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return subscriptions.reconcile(*read_tables(spark, folder, *names))
 
 
-def active_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+def active_vehicles(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Active vehicles on the run day, in the cities that have more than ten."""
-    return fleet.reported_fleets(*read_tables(spark, folder, "vehicles"), EXTRACT_TIME)
+    return fleet.reported_fleets(*read_tables(spark, folder, "vehicles"), run_time)
 
 
-def fresh_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+def fresh_vehicles(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """The usable vehicles whose position is under fifteen minutes old."""
-    return fleet.freshly_positioned(*read_tables(spark, folder, "vehicles"), EXTRACT_TIME)
+    return fleet.freshly_positioned(*read_tables(spark, folder, "vehicles"), run_time)
 
 
 def gateway_flows_daily(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ a new folder and then publishes a small manifest that lists the folders now in f
     <table>/versions/<number>.json
 
 Files of a write that was never published are never read. Nothing is deleted here;
-``superseded_folders`` tells a retention job what it may drop.
+``superseded_paths`` tells a retention job what it may drop.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ class VersionedTable:
 
     A table consists of *parts*, which can be read and replaced singly: the values, as text, of the
     date column ``split_by``, or else its separate writes. A change fails with ``FileExistsError``
-    if another writer came first.
+    if another writer came first. Rows are written by the tasks that hold them, with no shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str, split_by: str | None = None) -> None:
@@ -89,11 +89,13 @@ class VersionedTable:
         in_force = self._manifest["folders"]
         return [folder for folder in in_force if parts is None or _part_of(folder) in parts]
 
-    def superseded_folders(self) -> list[str]:
-        """Paths of the folders not in force. They may be dropped while nobody reads or writes."""
+    def superseded_paths(self) -> list[str]:
+        """The folders and manifests not in force. They may go while nobody reads or writes."""
         writes = self._data.names("write=*")
         stored = {folder for write in writes for folder in self._folders_of(write)}
-        return [f"{self._data.path}/{folder}" for folder in sorted(stored - set(self.folders()))]
+        folders = [f"{self._data.path}/{folder}" for folder in sorted(stored - set(self.folders()))]
+        manifests = [f"{self._versions.path}/{name}" for name in self._versions.names("*.json")]
+        return folders + manifests[:-1]
 
     def parts(self) -> list[str]:
         """The table's parts, in the order in which they were written."""
@@ -128,9 +130,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write={uuid.uuid4().hex}"
         split = [self.split_by] if self.split_by else []
-        # Rebalancing gathers small parts into few files and spreads a huge part over many tasks.
-        arranged = rows.hint("rebalance", *split) if split else rows
-        arranged.write.partitionBy(*split).parquet(f"{self._data.path}/{write}")
+        rows.write.partitionBy(*split).parquet(f"{self._data.path}/{write}")
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:

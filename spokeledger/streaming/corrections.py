@@ -7,14 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from spokeledger import rules
 from spokeledger.functions.columns import named, present
 from spokeledger.functions.numbers import money_total
-from spokeledger.jobs.ride_store import (
-    changed_versions,
-    newest_versions,
-    original_versions,
-    version_swaps,
-)
-from spokeledger.operators.joins import within_key_range
+from spokeledger.operators.joins import stack, within_key_range
 from spokeledger.plans.rides import city_rides
+from spokeledger.plans.versions import coming_into_force, last_changes, original_versions
 from spokeledger.storage.files import cached
 from spokeledger.storage.merges import add_up, fold_into
 from spokeledger.storage.versioned import Load
@@ -24,14 +19,13 @@ from spokeledger.streaming.history import History
 _KEY = ["day", "city_id"]
 
 
-def _signed_rollup(versions: DataFrame, vehicles: DataFrame) -> DataFrame:
+def _contributions(versions: DataFrame, vehicles: DataFrame, sign: int) -> DataFrame:
     """What versions of rides add to (``sign`` 1) or take from (-1) their days and cities."""
-    sign = F.col("sign")
     measures = named(
-        rides=F.sum(F.when(present("ride_amount"), sign).otherwise(0)),
-        cost=money_total(F.col("ride_amount") * sign),
-        debt_rides=F.sum(F.when(rules.is_debt_ride(), sign).otherwise(0)),
-        ride_rows=F.sum(sign),
+        rides=sign * F.count("ride_amount"),
+        cost=money_total(sign * F.col("ride_amount")),
+        debt_rides=sign * F.count_if(rules.is_debt_ride()),
+        ride_rows=sign * F.count("*"),
     )
     alive = versions.where(~F.col("deleted") & present("start_time"))
     return city_rides(alive, vehicles).groupBy(*_KEY).agg(*measures)
@@ -52,25 +46,25 @@ class RideCorrectionsStream(StoredStream):
 
     def start(self, changes: DataFrame, rides: DataFrame, vehicles: DataFrame) -> StreamingQuery:
         """Follow a stream of changes. ``rides`` and ``vehicles`` stay fixed across restarts."""
-        originals = original_versions(rides)
-
-        def book(versions: DataFrame, load: Load) -> None:
-            totals = self._table("totals")
-            if not totals.has_taken(load):
-                fold_into(totals, _signed_rollup(versions, vehicles), _net_of_changes, load)
+        originals, totals = original_versions(rides), self._table("totals")
+        if not totals.exists():
+            totals.overwrite(_contributions(originals, vehicles, 1))
 
         def store(batch: DataFrame, load: Load) -> None:
             history = History(self._table("changes"), "ride_id")
-            with cached(newest_versions(changed_versions(batch))) as incoming:
-                unchanged = within_key_range(originals, incoming, "ride_id")
-                known = unchanged.unionByName(history.around(incoming))
-                with cached(version_swaps(known, incoming)) as swaps:
-                    book(swaps, load)
+            with cached(last_changes(batch)) as incoming:
+                known = [within_key_range(originals, incoming, "ride_id"), history.around(incoming)]
+                with cached(coming_into_force(incoming, stack(known))) as winners:
+                    self._book(winners, vehicles, load)
                 history.record(incoming, load)
 
-        book(originals.withColumn("sign", F.lit(1)), Load("rides"))
         return self._start(changes, store)
 
     def result(self) -> DataFrame:
         """One row per day and city that still has a ride."""
         return self._table("totals").read().drop("ride_rows")
+
+    def _book(self, winners: DataFrame, vehicles: DataFrame, load: Load) -> None:
+        gains = _contributions(winners, vehicles, 1)
+        losses = _contributions(winners.select("former.*"), vehicles, -1)
+        fold_into(self._table("totals"), stack([gains, losses]), _net_of_changes, load)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from spokeledger.operators.joins import within_key_range
+from spokeledger.operators.sizes import is_small
 from spokeledger.storage.versioned import Load, VersionedTable
 
 # So many batches are written again as one folder, so many such folders as one, and so on. The
@@ -38,4 +39,5 @@ class History:
             rows = self.table.read(newest).unionByName(batch)
             self.table.replace(newest, rows.orderBy(self.key), load)
         else:
-            self.table.append(batch.hint("rebalance").sortWithinPartitions(self.key), load)
+            gathered = batch.hint("rebalance") if is_small(batch) else batch
+            self.table.append(gathered.sortWithinPartitions(self.key), load)

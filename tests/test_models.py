@@ -1,6 +1,6 @@
 """The models: accuracy on held-out rows, no peeking at outcomes, and odd or scarce input."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -13,6 +13,7 @@ from spokeledger.models.debt_risk import score_debt_risk
 from spokeledger.models.demand import forecast_rides
 from spokeledger.models.logistic import learn_probability
 from spokeledger.models.returning import score_returns
+from spokeledger.period import Period
 from spokeledger.plans.riders import rides_since_signup
 from spokeledger.sources.tables import read_tables
 from tests.support import (
@@ -26,6 +27,9 @@ from tests.support import (
     session_settings,
 )
 
+SCORED_SIGNUPS = Period(date(2024, 2, 1), date(2024, 3, 2))
+HORIZON = Period(date(2024, 3, 18), date(2024, 3, 31))
+
 DEBT_OUTCOMES = """
     SELECT ride_id, ride_status = 2 AS is_debt, CAST(coalesce(ride_amount, 0) AS DOUBLE) AS fare,
            day >= DATE '2024-03-01' AS scored
@@ -142,7 +146,7 @@ class TestReturningRiders:
             "lag = 0 OR signup_day < '2024-02-01'"
         )
         scores = [
-            score_returns(riders, rows.select(*real.columns), queries.LAST_SETTLED_SIGNUPS)
+            score_returns(riders, rows.select(*real.columns), SCORED_SIGNUPS)
             for rows in (real, nobody_returns)
         ]
         assert_same_rows(*[score.drop("returned") for score in scores])
@@ -180,14 +184,12 @@ class TestDemandForecast:
 
     def test_does_not_see_the_days_it_forecasts(self, spark, sample):
         real, *others = read_tables(spark, sample, "rides", "vehicles", "cities")
-        horizon = queries.LAST_TWO_WEEKS
-        past = real.where(real.start_time < horizon.start_epoch)
-        forecasts = [forecast_rides(rows, *others, horizon) for rows in (real, past)]
+        past = real.where(real.start_time < HORIZON.start_epoch)
+        forecasts = [forecast_rides(rows, *others, HORIZON) for rows in (real, past)]
         assert_same_rows(*[forecast.drop("actual") for forecast in forecasts])
 
     def test_repeats_a_steady_week_despite_an_outage(self, spark, source):
-        horizon = queries.LAST_TWO_WEEKS
-        days = set(horizon.reaching_back(70).days()) - {horizon.first - timedelta(days=3)}
+        days = set(HORIZON.reaching_back(70).days()) - {HORIZON.first - timedelta(days=3)}
         ridden = [[str(day)] for day in days for _ in range(10 * day.isoweekday())]
         folder = source(**service_in(1, 2), rides=rides("start_time", *ridden))
         forecasts = queries.ride_demand_forecast(spark, folder).collect()

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from spokeledger.operators.activity import activity_totals
 from spokeledger.operators.allocation import allocate_whole_cents
 from spokeledger.operators.copies import count_copies, expand_copies
 from spokeledger.operators.intervals import daily_peaks, rolling_distinct
@@ -83,6 +84,17 @@ def test_copies_are_numbered_across_blocks(spark):
     assert numbers == {0: [1], 1: [1]}
 
 
+def test_active_days_are_exact_across_words_and_before_1970(spark, dice):
+    days = [date(1970, 1, 1) + timedelta(n) for n in range(-130, 131)]
+    visits = {1: days * 2, 2: dice.choices(days, k=150), None: days[:1]}
+    rows = [(member, day) for member, visited in visits.items() for day in visited]
+    facts = spark.createDataFrame(rows, "member int, day date")
+    found = activity_totals(facts, "member", visits=F.count("*"))
+    assert keyed(found, "member", "visits active_days last_day") == {
+        member: (len(seen), len(set(seen)), max(seen)) for member, seen in visits.items()
+    }
+
+
 def test_medians_are_exact(spark, dice):
     groups = {n: [dice.choice([None, 1, 2, 2, 9, 40]) for _ in range(n % 9 + 1)] for n in range(90)}
     rows = [(group, value) for group, values in groups.items() for value in values]

@@ -77,13 +77,13 @@ def test_a_load_is_added_once(table, rows):
     assert content(table()) == {MONDAY: 3, None: None}
 
 
-def test_superseded_folders_are_named_and_left_in_place(table, rows):
+def test_superseded_paths_are_named_and_left_in_place(table, rows):
     table().overwrite(rows({MONDAY: 1, TUESDAY: 2}))
     (replaced,) = table().folders({str(TUESDAY)})
     table().replace({str(TUESDAY)}, rows({TUESDAY: 5}))
-    (superseded,) = table().superseded_folders()
-    assert superseded.endswith(replaced)
-    assert files_in(superseded)
+    folder, manifest = table().superseded_paths()
+    assert folder.endswith(replaced) and manifest.endswith("01.json")
+    assert files_in(folder)
 
 
 def test_lineage_is_cut_in_the_folder_that_the_cluster_names(spark):
