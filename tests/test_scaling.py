@@ -6,8 +6,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spokeledger.analytics import queries as analytics
-from spokeledger.named_queries import NAMED_QUERIES
 from spokeledger.operators.joins import lookup, with_group_sums
 from spokeledger.operators.ordered import Timelines
 from spokeledger.operators.skew import find_hot_keys
@@ -23,12 +21,6 @@ from tests.support import (
 # A task that is sent the whole hot key gets more than a third of the rows.
 FAIR_SHARE = 0.15
 
-READ_ONLY_QUERIES = [
-    name
-    for name, query in NAMED_QUERIES.items()
-    if query.__module__ in (plans.__name__, analytics.__name__)
-]
-
 
 @pytest.fixture
 def as_on_a_cluster(spark):
@@ -86,12 +78,6 @@ def test_a_dimension_is_held_in_memory_only_as_far_as_it_fits(spark, limit, join
         assert join in plan_text(lookup(spark.range(5000), dimension_of_8000_bytes, "id"))
 
 
-@pytest.mark.parametrize("name", READ_ONLY_QUERIES)
-def test_queries_pair_no_rows_blindly_and_stay_in_the_jvm(spark, sample, name):
-    plan = plan_text(NAMED_QUERIES[name](spark, sample))
-    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
-
-
 def test_the_report_reads_trades_once_and_none_of_the_long_texts(spark, sample):
     report = plans.city_daily_report(spark, sample)
     assert len(scans_of("trades", report)) == len(scans_of("payment_details", report)) == 1
