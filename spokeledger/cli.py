@@ -4,6 +4,7 @@ Every command reads the source that ``SPOKELEDGER_SOURCE`` names (see ``sources.
 """
 
 import argparse
+import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
@@ -82,8 +83,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("through", type=iso_day, help="the last day to close")
     add("--restate", **_SWITCH, help="close all days afresh, taking in late rows")
 
-    add = command(commands.extract)
+    add = command(commands.extract, timed)
     add("folder", help="path of the copy")
+    add("--last-days", type=int, metavar="N", help="look only at events of the last N days")
 
     add = command(commands.validate, timed)
     add("quarantine", help="a new folder for the failing rows")
@@ -118,6 +120,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(words: Sequence[str] | None = None, environ: Mapping[str, str] = os.environ) -> None:
     """Run one command. Exits with a message and a status other than 0 if it cannot be done."""
     arguments = build_parser().parse_args(words)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("spokeledger").setLevel(logging.INFO)
     try:
         arguments.run(commands.Invocation(arguments, environ))
     except _USER_FAULTS as fault:

@@ -10,7 +10,7 @@ from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeledger.jobs.books import Books
+from spokeledger.jobs.books import Books, configured_books
 from spokeledger.jobs.exports import export_daily_rides, export_ride_facts
 from spokeledger.jobs.extract import extract_sources
 from spokeledger.jobs.report_table import ReportTable
@@ -93,9 +93,11 @@ class Invocation:
 
     @contextmanager
     def report_run(self, period: Period) -> Iterator[ReportRun]:
-        """A run of the report over the source."""
+        """A run of the report over the source. It uses the books if none of its days is closed."""
         with self.sources() as tables:
-            yield ReportRun(tables, period, self.run_time, self.options())
+            books = configured_books(self.spark, self.environ)
+            usable = books if books and books.through < period.first else None
+            yield ReportRun(tables, period, self.run_time, self.options(), usable)
 
 
 def summary(function: Callable) -> str:
@@ -127,7 +129,7 @@ def rerun(call: Invocation) -> None:
 
 
 def close_books(call: Invocation) -> None:
-    """Store the rollups of past days, which snapshots then take from SPOKELEDGER_BOOKS."""
+    """Store the rollups of past days, which reports then take from SPOKELEDGER_BOOKS."""
     with call.sources() as tables:
         books = Books(call.spark, call.arguments.books)
         (books.restate if call.arguments.restate else books.close)(tables, call.arguments.through)
@@ -137,7 +139,9 @@ def close_books(call: Invocation) -> None:
 def extract(call: Invocation) -> None:
     """Copy the days of the source that have changed into a folder, and prove the copy complete."""
     call.require_settings(SOURCE)
-    totals = extract_sources(call.spark, call.arguments.folder, call.environ)
+    recent = call.arguments.last_days
+    days = None if recent is None else Period.ending(call.run_time.date(), recent)
+    totals = extract_sources(call.spark, call.arguments.folder, call.environ, days)
     totals.groupBy("table_name").sum("row_count", "money_total").orderBy("table_name").show()
 
 

@@ -3,6 +3,7 @@
 The answer comes from a sample. It only decides how work is spread, never what is computed.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from typing import Any, NamedTuple
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from spokeledger.operators.sizes import is_small, shuffle_partitions
 
+_log = logging.getLogger(__name__)
+
 SAMPLE_RATE = 0.01
 SAMPLE_SEED = 1
 
@@ -48,11 +51,13 @@ def find_hot_keys(rows: DataFrame, key: str) -> list[HotKey]:
         hits.where(F.col("count") > MIN_SAMPLED_ROWS)
         .withColumn("share", share)
         .where(F.col("share") > max(HOT_SHARE / partitions, 1 / MAX_PIECES))
+        .collect()
     )
+    _log.info("%s has %d hot values", key, len(hot))
     all_pieces = min(partitions * PIECES_PER_PARTITION, MAX_PIECES)
     return [
         HotKey(value, round(count / SAMPLE_RATE), math.ceil(part * all_pieces))
-        for value, count, part in hot.collect()
+        for value, count, part in hot
     ]
 
 

@@ -11,8 +11,15 @@ from pyspark.sql.types import StructType
 
 from spokeledger.period import Period
 from spokeledger.session import side_by_side
-from spokeledger.sources import schemas
-from spokeledger.sources.schemas import REPORT_SOURCES, SCHEMAS, SchemaMismatch, schema_faults
+from spokeledger.sources.schemas import (
+    EVENT_TABLES,
+    REPORT_SOURCES,
+    SCHEMAS,
+    TIME_COLUMNS,
+    SchemaMismatch,
+    has_epochs,
+    schema_faults,
+)
 from spokeledger.storage.files import Location
 from spokeledger.storage.versioned import VersionedTable
 
@@ -20,16 +27,6 @@ from spokeledger.storage.versioned import VersionedTable
 STREAM_BATCH_BYTES = 64 * 2**30
 
 
-def _as_declared(name: str, rows: DataFrame) -> DataFrame:
-    return rows.to(SCHEMAS[name])
-
-
-def _dated_in(name: str, rows: DataFrame, period: Period) -> DataFrame:
-    time = schemas.TIME_COLUMNS[name]
-    covers = period.covers_epoch if schemas.has_epochs(name) else period.covers
-    return rows.where(covers(time))
-
-
 class Tables(ABC):
     """The source tables by name: ``tables["rides"]`` is a DataFrame in the declared schema."""
 
@@ -45,7 +42,14 @@ class Tables(ABC):
 
     def during(self, name: str, period: Period) -> DataFrame:
         """The rows of a table that are dated in the period."""
-        return _dated_in(name, self[name], period)
+        covers = period.covers_epoch if has_epochs(name) else period.covers
+        return self[name].where(covers(TIME_COLUMNS[name]))
+
+    def narrowed(self, days: Period | None) -> Tables:
+        """The same tables, with only the events of some days if those are given."""
+        if days is None:
+            return self
+        return self.replacing(**{name: self.during(name, days) for name in EVENT_TABLES})
 
     def verified(self, names: Collection[str] = REPORT_SOURCES) -> Self:
         """These tables if they are stored as declared; else ``SchemaMismatch`` with every fault."""
@@ -66,7 +70,7 @@ class Tables(ABC):
         return self._stored(name).schema
 
     def _open(self, name: str) -> DataFrame:
-        return _as_declared(name, self._stored(name))
+        return self._stored(name).to(SCHEMAS[name])
 
 
 class ParquetTables(Tables):
@@ -93,29 +97,27 @@ class ParquetTables(Tables):
         return self.spark.read.parquet(self._path(name))
 
     def _open(self, name: str) -> DataFrame:
-        return _as_declared(name, self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)).to(SCHEMAS[name])
 
 
 class ExtractedTables(Tables):
     """The copy that ``jobs.extract`` keeps in a folder, with its control totals."""
 
     CONTROL_TOTALS = "control_totals"
-    SPLIT_BY_DAY = ("rides", "trades", "payment_details", "subscription_starts")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
         self.control_totals = VersionedTable(spark, f"{folder}/{self.CONTROL_TOTALS}")
-        splits = dict.fromkeys(self.SPLIT_BY_DAY, "day")
         self.copies = {
-            name: VersionedTable(spark, f"{folder}/{name}", splits.get(name))
+            name: VersionedTable(spark, f"{folder}/{name}", "day" if name in EVENT_TABLES else None)
             for name in REPORT_SOURCES
         }
 
     def during(self, name: str, period: Period) -> DataFrame:
         """The rows dated in the period. The folders of other days are not even listed."""
-        if name not in self.SPLIT_BY_DAY:
+        if name not in EVENT_TABLES:
             return super().during(name, period)
-        return _as_declared(name, self.copies[name].read({str(day) for day in period.days()}))
+        return self.copies[name].read({str(day) for day in period.days()}).to(SCHEMAS[name])
 
     def _stored(self, name: str) -> DataFrame:
         return self._copy(name).read()

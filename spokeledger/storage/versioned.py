@@ -13,6 +13,7 @@ Files of a write that was never published are never read. Nothing is deleted her
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection
 from typing import NamedTuple
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from spokeledger.storage.files import Location
 
+_log = logging.getLogger(__name__)
+
 # How Spark names the folder of rows whose split column is null.
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
@@ -53,6 +56,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, split_by: str | None = None) -> None:
         self.spark = spark
+        self.path = path
         self.split_by = split_by
         self._data = Location(spark, f"{path}/data")
         self._versions = Location(spark, f"{path}/versions")
@@ -69,7 +73,7 @@ class VersionedTable:
     def schema(self) -> StructType:
         """The table's columns. Raises ``FileNotFoundError`` if nothing has been published."""
         if not self.exists():
-            raise FileNotFoundError(f"no table has been published in {self._versions.path}")
+            raise FileNotFoundError(f"no table has been published in {self.path}")
         return StructType.fromJson(self._manifest["schema"])
 
     def exists(self) -> bool:
@@ -146,3 +150,4 @@ class VersionedTable:
         }
         (self._versions / f"{manifest['version']:012}.json").publish_text(json.dumps(manifest))
         self._manifest = manifest
+        _log.info("published version %d of %s", self.version, self.path)

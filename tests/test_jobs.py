@@ -33,7 +33,6 @@ from tests.support import (
     rides,
     service_in,
     stopping_before_publishing,
-    table_rows,
     trades,
 )
 
@@ -145,6 +144,17 @@ class TestExtract:
         (kept,) = set(before["trades"].inputFiles()) & set(after["trades"].inputFiles())
         assert after.during("trades", Period.single(day(FIRST))).inputFiles() == [kept]
 
+    def test_a_run_on_some_days_leaves_the_others_and_their_totals(self, spark, path, source):
+        def settings(fare):
+            fares = [(start, fare) for start in (None, FIRST, SECOND)]
+            return {SOURCE: source(rides=rides("start_time ride_amount", *fares))}
+
+        extract_sources(spark, path, settings(1))
+        totals = extract_sources(spark, path, settings(5), Period.single(day(SECOND)))
+        assert keyed(totals, "day", "money_total") == {None: 1, day(FIRST): 1, day(SECOND): 5}
+        copied = open_folder(spark, path)["rides"]
+        assert keyed(copied, "ride_id", "ride_amount") == {1: 1, 2: 1, 3: 5}
+
     def test_a_damaged_copy_is_reported_and_then_mended(self, spark, path, source):
         settings = {SOURCE: source(rides=rides("start_time", [FIRST], [SECOND]))}
         extract_sources(spark, path, settings)
@@ -209,8 +219,7 @@ class TestRideStore:
 
     @pytest.fixture
     def move_to_january(self, spark):
-        columns = "change_id op ride_id start_time ride_amount"
-        change = table_rows(columns, (1, "update", 2, FIRST, 5))
+        change = rides("change_id op ride_id start_time ride_amount", (1, "update", 2, FIRST, 5))
         return frame(spark, "ride_changes", change)
 
     def test_changes_may_come_in_any_order_and_again(self, spark, path, awkward):
@@ -232,6 +241,11 @@ class TestRideStore:
         assert store.table.parts() == ["2023-11-01", FIRST]
         assert store.table.folders({"2023-11-01"}) == november
 
+    def test_the_report_can_read_the_merged_rides(self, store, move_to_january, ridden):
+        store.merge(move_to_january)
+        run = run_day(ridden().replacing(rides=store.read()), datetime.fromisoformat(FIRST))
+        assert keyed(report_sections(run, sections.RIDES), "city_id", "rides") == {0: 0, 1: 1}
+
     def test_a_merge_that_stops_leaves_the_earlier_table(self, spark, path, store, move_to_january):
         with stopping_before_publishing(), pytest.raises(Stop):
             store.merge(move_to_january)
