@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokeledger import rules
 from spokeledger.functions.columns import named, present
-from spokeledger.functions.numbers import money_total, ratio, seconds_sum
+from spokeledger.functions.numbers import money_total, or_zero, ratio, seconds_sum
 from spokeledger.functions.times import (
     SECONDS_PER_DAY,
     epoch_after,
@@ -20,7 +20,7 @@ from spokeledger.operators.activity import activity_totals
 from spokeledger.operators.intervals import daily_peaks
 from spokeledger.operators.joins import stack, with_group_sums
 from spokeledger.operators.latest import latest_per_key
-from spokeledger.operators.ordered import Timelines
+from spokeledger.operators.ordered import Timelines, greatest, summed
 from spokeledger.period import Period
 from spokeledger.plans.cities import city_ids
 from spokeledger.plans.rides import (
@@ -118,7 +118,7 @@ def ride_overlaps(rides: DataFrame) -> DataFrame:
     )
     return (
         Timelines.sampled(intervals, "vehicle_id", order)
-        .look_back(intervals, maxima={"other": claim})
+        .look_back(intervals, other=greatest(claim))
         .where(F.col("start_time") < F.col("other.end_time"))
         .select("ride_id", "vehicle_id", *overlap)
     )
@@ -128,14 +128,14 @@ def fault_spells(heartbeats: DataFrame) -> DataFrame:
     """Each vehicle's unbroken runs of faulty heartbeats, and the usable one that ended each."""
     order = ["heart_time", "beat_id"]
     beats = heartbeats.where(present("heart_time", "error_status")).drop("gps_time")
-    timelines = Timelines.sampled(beats, "vehicle_id", order)
+    timelines = Timelines.sampled(beats, "vehicle_id", order, repeated=True)
 
     # A run of faults and the heartbeat that ends it all follow the same number of usable ones.
     usable = rules.is_usable()
     looked_back = timelines.look_back(
-        timelines.thinned(beats),
-        sums={"usable_before": usable.cast("int")},
-        maxima={"previous": F.struct(*order, usable.alias("usable"))},
+        beats,
+        usable_before=summed(F.when(usable, 1)),
+        previous=greatest(F.struct(*order, usable.alias("usable"))),
     )
     is_copy = F.col("previous.beat_id").eqNullSafe(F.col("beat_id"))
     spell = named(
@@ -149,16 +149,13 @@ def fault_spells(heartbeats: DataFrame) -> DataFrame:
         .agg(*spell)
         .select("vehicle_id", "first.*", "end_time", "heartbeats")
     )
-    if timelines.cuts:
-        # Looking back along a hot vehicle reads its rows twice, and spells are costly to find.
-        spells = materialize(spells)
     timing = named(
-        spell_number=F.col("earlier_spells") + 1,
+        spell_number=or_zero("earlier_spells") + 1,
         start_time="heart_time",
         end_time="end_time",
         seconds=F.try_subtract("end_time", "heart_time"),
     )
-    numbered = timelines.look_back(spells, sums={"earlier_spells": F.lit(1)})
+    numbered = timelines.look_back(spells, earlier_spells=summed(F.lit(1)))
     return numbered.select("vehicle_id", *timing, "heartbeats", "city_id", "error_status")
 
 
@@ -174,10 +171,9 @@ def relocations(heartbeats: DataFrame) -> DataFrame:
         from_city_id="previous.city_id",
         to_city_id="city_id",
     )
-    timelines = Timelines.sampled(sightings, "vehicle_id", order)
-    sighting = F.struct(*order, "city_id")
     return (
-        timelines.look_back(timelines.thinned(sightings), maxima={"previous": sighting})
+        Timelines.sampled(sightings, "vehicle_id", order, repeated=True)
+        .look_back(sightings, previous=greatest(F.struct(*order, "city_id")))
         .where(F.col("previous.city_id") != F.col("city_id"))
         .groupBy(*route)
         .agg(*named(moves=F.count("*"), vehicles=F.count_distinct("vehicle_id")))
@@ -203,10 +199,11 @@ def rides_where_they_started(
         "vehicle_id", *named(time="start_time", kind=F.lit(ride), id="ride_id"), "ride_amount"
     )
     sighting = F.when(F.col("kind") == heartbeat, F.struct("time", "id", "seen_in"))
-    timelines = Timelines.sampled(stack([beats, starts]), "vehicle_id", order)
+    timelines = Timelines.sampled(stack([beats, starts]), "vehicle_id", order, repeated=True)
     located = timelines.look_back(
-        stack([states, timelines.thinned(beats), starts]),
-        maxima={"sighting": sighting, "current_city_id": F.col("city_now")},
+        stack([states, beats, starts]),
+        sighting=greatest(sighting),
+        current_city_id=greatest("city_now"),
     )
 
     moved = ~F.col("city_id").eqNullSafe(F.col("current_city_id"))

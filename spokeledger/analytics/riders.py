@@ -15,7 +15,7 @@ from spokeledger.functions.numbers import money, money_total, or_zero, ratio
 from spokeledger.functions.times import DAYS_PER_WEEK, day_of, epoch_timestamp, month_of, week_of
 from spokeledger.operators.intervals import rolling_distinct
 from spokeledger.operators.joins import lookup, stack
-from spokeledger.operators.ordered import Timelines
+from spokeledger.operators.ordered import Timelines, greatest, summed
 from spokeledger.period import Period
 from spokeledger.plans.cities import city_ids
 from spokeledger.plans.debts import LINE_KEY, debt_lines, has_debit
@@ -120,12 +120,13 @@ def running_spend(rides: DataFrame) -> DataFrame:
     )
     looked_back = Timelines.sampled(history, "rider_id", ["start_time", "ride_id"]).look_back(
         history,
-        sums={"earlier_rides": F.lit(1), "earlier_spend": F.col("spend")},
-        maxima={"previous_start": F.col("start_time")},
+        earlier_rides=summed(F.lit(1)),
+        earlier_spend=summed("spend"),
+        previous_start=greatest("start_time"),
     )
     running = named(
-        ride_number=F.col("earlier_rides") + 1,
-        spend_to_date=money(F.col("earlier_spend") + F.col("spend")),
+        ride_number=or_zero("earlier_rides") + 1,
+        spend_to_date=money(or_zero("earlier_spend") + F.col("spend")),
         seconds_since_previous=F.try_subtract("start_time", "previous_start"),
     )
     return looked_back.select("ride_id", "rider_id", *running)

@@ -1,5 +1,6 @@
 """Joins and unions that stay balanced when one key holds a large part of the rows."""
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
@@ -10,6 +11,10 @@ from spokeledger.functions.columns import named
 from spokeledger.operators.sizes import is_small, shuffle_partitions
 from spokeledger.operators.skew import find_hot_keys, is_one_of
 
+# A hot key's pieces are much smaller than a shuffle partition, so that hashing them evens out.
+SALTS_PER_PARTITION = 32
+MAX_SALTS = 20_000
+
 
 def lookup(
     facts: DataFrame,
@@ -30,15 +35,16 @@ def lookup(
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), key, how)
 
-    if is_small(dimension, pieces=shuffle_partitions(facts)):
+    partitions = shuffle_partitions(facts)
+    if is_small(dimension, pieces=partitions):
         # A task that can hold its part of the dimension in memory need not sort its facts.
         dimension = dimension.hint("shuffle_hash")
     hot = find_hot_keys(facts if keys_like is None else keys_like, key)
     if not hot:
         return facts.join(dimension, key, how)
 
-    is_hot = is_one_of(key, [hot_key.value for hot_key in hot])
-    salts = F.when(is_hot, max(hot_key.pieces for hot_key in hot)).otherwise(1)
+    pieces = math.ceil(max(hot.values()) * partitions * SALTS_PER_PARTITION)
+    salts = F.when(is_one_of(key, hot), min(pieces, MAX_SALTS)).otherwise(1)
     # The input partition spreads even identical rows, and unlike a random number it is the same
     # when a lost task is run again.
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)

@@ -1,112 +1,94 @@
 """Running values along each key's rows, for keys of any size.
 
-A plain window sorts all rows of a key in one task. Here the rows of a hot key are cut into
-consecutive slices. Every slice is windowed on its own and then completed with a summary of the
-slices before it. Other keys form a single slice, so the rows are shuffled only once.
+A plain window sorts all rows of a key in one task, and ordinary keys get just that. The rows of hot
+keys are range-partitioned into consecutive slices instead. Every slice is windowed on its own and
+then completed with a summary of the slices before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeledger.functions.numbers import or_zero
 from spokeledger.operators.joins import join_null_safe
-from spokeledger.operators.skew import MAX_PIECES, SAMPLE_SEED, find_hot_keys, is_one_of
+from spokeledger.operators.skew import find_hot_keys, is_one_of
+from spokeledger.storage.files import materialize
 
-_SAMPLED_ROWS_PER_SLICE = 16
 
+class Fold(NamedTuple):
+    """An aggregate of a value, and how its results for two stretches of rows ``merge``."""
 
-def _before(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    aggregate: Callable[[Column | str], Column]
+    value: Column | str
+    merge: Callable[[Column, Column], Column]
+
+
+def summed(value: Column | str) -> Fold:
+    """The sum of a value, null without any."""
+    return Fold(F.sum, value, lambda first, second: F.coalesce(first + or_zero(second), second))
+
+
+def greatest(value: Column | str) -> Fold:
+    """The greatest value. Of a struct that begins with the order columns, that is the latest."""
+    return Fold(F.max, value, F.greatest)
+
+
+def _over_earlier_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
+) -> DataFrame:
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {name: fold.aggregate(fold.value).over(earlier) for name, fold in folds.items()}
+    )
 
 
 @dataclass(frozen=True)
 class Timelines:
     """The rows of each ``key`` in ascending ``order``, in which only copies of a row may tie.
 
-    ``cuts`` has a row per hot key: the key and ``_cuts``, the sorted positions at which a new slice
-    begins. Any cuts give the same results; good ones give tasks of equal size.
+    ``hot_keys`` decide how the work is spread. No slice can part copies, so where rows may be
+    ``repeated``, those of hot keys are kept only once.
     """
 
     key: str
     order: Sequence[str]
-    cuts: pa.Table | None = None
+    hot_keys: Sequence[Any] = ()
+    repeated: bool = False
 
     @classmethod
-    def sampled(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Timelines:
-        """Cut the hot keys of ``rows`` at evenly spaced positions of a sample."""
-        hot = find_hot_keys(rows, key)
-        if not hot:
-            return cls(key, order)
-        wanted = min(sum(hot_key.pieces for hot_key in hot), MAX_PIECES) * _SAMPLED_ROWS_PER_SLICE
-        sample = (
-            rows.where(is_one_of(key, [hot_key.value for hot_key in hot]))
-            .select(key, F.struct(*order).alias("position"))
-            .sample(min(1.0, wanted / sum(hot_key.rows for hot_key in hot)), SAMPLE_SEED)
-            .limit(2 * wanted)
-        )
-        cuts = F.filter(
-            F.sort_array(F.collect_list("position")),
-            lambda _, index: (index + 1) % _SAMPLED_ROWS_PER_SLICE == 0,
-        )
-        # At most 2 * MAX_PIECES positions. Fetching them fixes them, also for tasks that are rerun.
-        return cls(key, order, sample.groupBy(key).agg(cuts.alias("_cuts")).toArrow())
-
-    def thinned(self, rows: DataFrame) -> DataFrame:
-        """Rows whose copies do not matter, without them if a key is hot: no cut can part copies."""
-        return rows.distinct() if self.cuts else rows
-
-    def look_back(
-        self,
-        rows: DataFrame,
-        sums: Mapping[str, Column] | None = None,
-        maxima: Mapping[str, Column] | None = None,
-    ) -> DataFrame:
-        """Add sums (0 without a value) and maxima (null) over the key's strictly earlier rows.
-
-        The maximum of a struct that begins with the order columns is the latest earlier value.
-        """
-        sums, maxima = sums or {}, maxima or {}
-        inputs = {**sums, **maxima}
-        folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-        earlier_rows = _before([self.key, "_slice"], self.order)
-        result = self._sliced(rows).withColumns(
-            {name: fold(inputs[name]).over(earlier_rows) for name, fold in folds.items()}
-        )
-        result = result.withColumns({name: or_zero(name) for name in sums})
-
-        if self.cuts:
-            hot_keys = self.cuts[self.key].to_pylist()
-            hot_rows = self._sliced(rows.where(is_one_of(self.key, hot_keys)))
-            slices = hot_rows.groupBy(self.key, "_slice").agg(
-                *[fold(inputs[name]).alias(name) for name, fold in folds.items()]
-            )
-            earlier_slices = _before([self.key], ["_slice"])
-            carry = F.struct(*[fold(n).over(earlier_slices).alias(n) for n, fold in folds.items()])
-            # One row per slice, so the bound on the cuts is a bound on this broadcast too.
-            carried = F.broadcast(slices.select(self.key, "_slice", carry.alias("_carry")))
-            result = join_null_safe(result, carried, [self.key, "_slice"], "left").withColumns(
-                {name: F.col(name) + or_zero(f"_carry.{name}") for name in sums}
-                | {name: F.greatest(name, f"_carry.{name}") for name in maxima}
-            )
-        return result.select(*rows.columns, *folds)
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, the number of cuts at or before the row, found by binary search."""
-        sliced = rows.withColumn("_slice", F.lit(0))
-        if not self.cuts:
-            return sliced
-        cuts = F.broadcast(rows.sparkSession.createDataFrame(self.cuts))
-        sliced = join_null_safe(sliced, cuts, [self.key], "left")
-        most_cuts = max(len(positions) for positions in self.cuts["_cuts"])
-        for power in reversed(range(most_cuts.bit_length())):
-            further = F.col("_slice") + 2**power
-            reached = F.get("_cuts", further - 1) <= F.struct(*self.order)
-            passed = F.when(reached, further).otherwise(F.col("_slice"))
-            sliced = sliced.withColumn("_slice", passed)
-        return sliced.drop("_cuts")
+    def sampled(
+        cls, rows: DataFrame, key: str, order: Sequence[str], repeated: bool = False
+    ) -> Timelines:
+        """Timelines whose hot keys are those of ``rows``."""
+        return cls(key, order, list(find_hot_keys(rows, key)), repeated)
+
+    def look_back(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add a column per fold, taken over the key's strictly earlier rows."""
+        if not self.hot_keys:
+            return _over_earlier_rows(rows, [self.key], self.order, folds)
+        is_hot = is_one_of(self.key, self.hot_keys)
+        ordinary = _over_earlier_rows(rows.where(~is_hot), [self.key], self.order, folds)
+        return ordinary.unionByName(self._look_back_in_slices(rows.where(is_hot), folds))
+
+    def _look_back_in_slices(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+        unique = rows.distinct() if self.repeated else rows
+        ranges = unique.repartitionByRange(self.key, *self.order)
+        # Spark picks the ranges from a sample. Writing them out makes both uses see the same ones.
+        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+        slice_key = [self.key, "_slice"]
+
+        carried = {f"_before_{name}": fold._replace(value=name) for name, fold in folds.items()}
+        totals = [fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]
+        slices = sliced.groupBy(*slice_key).agg(*totals)
+        carries = _over_earlier_rows(slices, [self.key], ["_slice"], carried).drop(*folds)
+
+        within = _over_earlier_rows(sliced, slice_key, self.order, folds)
+        merged = {n: fold.merge(F.col(f"_before_{n}"), F.col(n)) for n, fold in folds.items()}
+        # There are no more carries than shuffle partitions and hot keys together.
+        completed = join_null_safe(within, F.broadcast(carries), slice_key, "left")
+        return completed.withColumns(merged).select(*rows.columns, *folds)

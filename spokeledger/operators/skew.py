@@ -4,9 +4,8 @@ The answer comes from a sample. It only decides how work is spread, never what i
 """
 
 import logging
-import math
-from collections.abc import Sequence
-from typing import Any, NamedTuple
+from collections.abc import Collection
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,48 +19,33 @@ SAMPLE_SEED = 1
 
 # A key is hot if it would fill more than this part of a shuffle partition.
 HOT_SHARE = 0.25
-
-# Its pieces are much smaller than a partition, so that hashing them evens out.
-PIECES_PER_PARTITION = 32
-MAX_PIECES = 2**15
+MAX_HOT_KEYS = 10_000
 
 # Fewer sampled rows than this say nothing about a key, and are no burden to a task.
 MIN_SAMPLED_ROWS = 10
 
 
-class HotKey(NamedTuple):
-    """A key value, its estimated number of rows, and the number of pieces to split it into."""
-
-    value: Any
-    rows: int
-    pieces: int
-
-
-def find_hot_keys(rows: DataFrame, key: str) -> list[HotKey]:
-    """The hot values of ``key``, null included. Rows within the broadcast limit have none.
+def find_hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
+    """The hot values of ``key``, null included, each with its estimated share of the rows.
 
-    Each holds over ``1 / MAX_PIECES`` of the sample, so fewer than ``MAX_PIECES`` are returned.
+    Rows within the broadcast limit have none. A hot key holds over ``1 / MAX_HOT_KEYS`` of the
+    sample, which bounds what is returned.
     """
     if is_small(rows):
-        return []
-    partitions = shuffle_partitions(rows)
+        return {}
     hits = rows.select(key).sample(SAMPLE_RATE, SAMPLE_SEED).groupBy(key).count()
     share = F.col("count") / hits.agg(F.sum("count")).scalar()
     hot = (
         hits.where(F.col("count") > MIN_SAMPLED_ROWS)
-        .withColumn("share", share)
-        .where(F.col("share") > max(HOT_SHARE / partitions, 1 / MAX_PIECES))
+        .select(key, share.alias("share"))
+        .where(F.col("share") > max(HOT_SHARE / shuffle_partitions(rows), 1 / MAX_HOT_KEYS))
         .collect()
     )
     _log.info("%s has %d hot values", key, len(hot))
-    all_pieces = min(partitions * PIECES_PER_PARTITION, MAX_PIECES)
-    return [
-        HotKey(value, round(count / SAMPLE_RATE), math.ceil(part * all_pieces))
-        for value, count, part in hot
-    ]
+    return dict(hot)
 
 
-def is_one_of(key: str, values: Sequence[Any]) -> Column:
-    """Like ``isin``, but null is a value like any other."""
+def is_one_of(key: str, values: Collection[Any]) -> Column:
+    """Like ``isin``, but null is a value like any other, and the answer is never null."""
     listed = F.col(key).isin([value for value in values if value is not None])
-    return (F.col(key).isNull() | listed) if None in values else listed
+    return (F.col(key).isNull() | listed) if None in values else (F.col(key).isNotNull() & listed)

@@ -24,8 +24,11 @@ from spokeledger.sources.schemas import SCHEMAS
 from spokeledger.storage.files import Location
 
 
-# Under these settings even tiny tables are sampled, salted and shuffled as large ones would be.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Under these settings even tiny tables are sampled, salted and sliced as large ones would be.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def sample_folder(name: str) -> str:

@@ -6,7 +6,6 @@ from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,11 +15,11 @@ from spokeledger.operators.copies import count_copies, expand_copies
 from spokeledger.operators.intervals import daily_peaks, rolling_distinct
 from spokeledger.operators.joins import lookup, with_group_sums, within_key_range
 from spokeledger.operators.latest import latest_per_key
-from spokeledger.operators.ordered import Timelines
+from spokeledger.operators.ordered import Timelines, greatest, summed
 from spokeledger.operators.ranks import count_and_median, with_descending_position
 from spokeledger.operators.running import exponential_mean, running_total
 from spokeledger.period import Period, epoch_of
-from tests.support import keyed
+from tests.support import AS_IF_LARGE, keyed, session_settings
 
 NEW_YEAR = date(2024, 1, 1)
 FIRST_DAYS = Period(NEW_YEAR, date(2024, 1, 4))
@@ -167,25 +166,19 @@ def test_rolling_distinct_counts_equal_sets(spark, dice):
     }
 
 
-@pytest.mark.parametrize("times", [None, [], [0], [-5, 3, 3, 4, 8, 99], list(range(10))])
-def test_looking_back_gives_the_same_wherever_a_timeline_is_cut(spark, dice, times):
+@pytest.mark.parametrize("hot_keys", [[], [1], [None], [1, 2, None], [404]])
+def test_looking_back_gives_the_same_whichever_keys_are_sliced(spark, dice, hot_keys):
     rows = [
-        (dice.choice([1, 2, None]), dice.randrange(10), n, dice.choice([None, None, -3, 1, 8]))
+        (dice.choice([1, 2, None]), dice.randrange(10), n, dice.choice([None] * 4 + [-3, 1, 8]))
         for n in range(80)
     ]
-    cuts = None
-    if times is not None:
-        positions = [{"time": time, "id": 40} for time in times]
-        kind = pa.list_(pa.struct({"time": pa.int64(), "id": pa.int64()}))
-        cuts = pa.table({"key": [1, None], "_cuts": pa.array([positions] * 2, kind)})
-
     events = spark.createDataFrame(rows, "key bigint, time bigint, id bigint, x bigint")
-    found = Timelines("key", ["time", "id"], cuts).look_back(
-        events, sums={"total": F.col("x")}, maxima={"most": F.col("x")}
-    )
+    with session_settings(spark, AS_IF_LARGE):
+        timelines = Timelines("key", ["time", "id"], hot_keys)
+        found = timelines.look_back(events, total=summed("x"), most=greatest("x"))
 
     def look_back(key, *position):
         earlier = [x for k, t, n, x in rows if k == key and (t, n) < position and x is not None]
-        return sum(earlier), max(earlier, default=None)
+        return (sum(earlier), max(earlier)) if earlier else (None, None)
 
     assert keyed(found, "id", "total most") == {n: look_back(k, t, n) for k, t, n, _ in rows}

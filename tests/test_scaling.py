@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spokeledger.operators.joins import lookup, with_group_sums
-from spokeledger.operators.ordered import Timelines
+from spokeledger.operators.ordered import Timelines, summed
 from spokeledger.operators.skew import find_hot_keys
 from spokeledger.plans import queries as plans
 from tests.support import (
@@ -24,11 +24,7 @@ FAIR_SHARE = 0.15
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    spread = {
-        "spark.sql.shuffle.partitions": "24",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, AS_IF_LARGE | spread):
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "24"}):
         yield
 
 
@@ -37,6 +33,11 @@ def skewed(spark, hot_key):
     return spark.range(0, 120_000, numPartitions=32).withColumn("key", key)
 
 
+def with_sum_before(facts):
+    earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    return facts.withColumn("before", F.sum("id").over(earlier))
+
+
 def scans_of(table, rows):
     nodes = plan_text(rows).split("\n\n")
     return [node for node in nodes if re.search(rf"Location: .*/{table}\.parquet", node)]
@@ -46,8 +47,8 @@ def scans_of(table, rows):
 @pytest.mark.parametrize("hot_key", [7, None])
 class TestAKeyWithAThirdOfTheRows:
     def test_is_the_only_one_found(self, spark, hot_key):
-        (found,) = find_hot_keys(skewed(spark, hot_key), "key")
-        assert (found.value, found.rows) == (hot_key, pytest.approx(40_000, rel=0.2))
+        found = find_hot_keys(skewed(spark, hot_key), "key")
+        assert found == {hot_key: pytest.approx(1 / 3, rel=0.2)}
 
     def test_is_looked_up_by_many_tasks(self, spark, hot_key):
         facts = skewed(spark, hot_key)
@@ -58,16 +59,22 @@ class TestAKeyWithAThirdOfTheRows:
 
     def test_is_accumulated_by_many_tasks(self, spark, hot_key):
         facts = skewed(spark, hot_key)
-        summed = Timelines.sampled(facts, "key", ["id"]).look_back(facts, {"before": F.col("id")})
-        so_far = F.sum("id").over(Window.partitionBy("key").orderBy("id"))
-        assert_same_rows(summed, facts.withColumn("before", so_far - F.col("id")))
-        assert largest_task_share(summed) < FAIR_SHARE
+        found = Timelines.sampled(facts, "key", ["id"]).look_back(facts, before=summed("id"))
+        assert_same_rows(found, with_sum_before(facts))
+        assert largest_task_share(found) < FAIR_SHARE
 
     def test_gets_its_group_sum_in_many_tasks(self, spark, hot_key):
         sized = with_group_sums(skewed(spark, hot_key), "key", "id", size=F.lit(1))
         assert largest_task_share(sized) < FAIR_SHARE
 
 
+def test_a_timeline_is_sliced_under_a_large_clusters_partition_count(spark):
+    facts = skewed(spark, 7).coalesce(4)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        found = Timelines("key", ["id"], [7]).look_back(facts, before=summed("id"))
+        assert_same_rows(found, with_sum_before(facts))
+
+
 @pytest.mark.parametrize(
     ("limit", "join"),
     [("8000", "BroadcastHashJoin"), ("7999", "ShuffledHashJoin"), ("999", "SortMergeJoin")],
