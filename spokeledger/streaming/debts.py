@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeledger import rules
+from spokeledger.functions.columns import present
 from spokeledger.operators.joins import stack
 from spokeledger.plans.debts import LINE_KEY, debt_rides, lines_per_day
 from spokeledger.storage.files import cached
@@ -16,10 +17,24 @@ from spokeledger.streaming.history import History
 _KEY = ["day", "city_id"]
 
 
-def _pairs(with_rides: DataFrame, with_lines: DataFrame) -> DataFrame:
+def _as_events(rides: DataFrame, lines: DataFrame) -> DataFrame:
+    """Rides and lines in one frame, where ``is_ride`` tells them apart."""
+    sides = {True: rides, False: lines}
+    return stack(rows.withColumn("is_ride", F.lit(is_ride)) for is_ride, rows in sides.items())
+
+
+def _rides_in(events: DataFrame) -> DataFrame:
+    return events.where("is_ride")
+
+
+def _lines_in(events: DataFrame) -> DataFrame:
+    return events.where("NOT is_ride")
+
+
+def _matches(with_rides: DataFrame, with_lines: DataFrame) -> DataFrame:
     """The lines in one set of events that belong to the rides in another."""
-    rides = with_rides.where("is_ride").select(*LINE_KEY, "city_id")
-    lines = with_lines.where(~F.col("is_ride")).drop("city_id")
+    rides = _rides_in(with_rides).select(*LINE_KEY, "city_id")
+    lines = _lines_in(with_lines).drop("city_id")
     return lines.join(rides, LINE_KEY).select(*_KEY, "detail_rows", "debt")
 
 
@@ -35,27 +50,22 @@ class DebtStream(StoredStream):
     def start(self, rides: DataFrame, details: DataFrame, vehicles: DataFrame) -> StreamingQuery:
         """Follow a stream of rides and one of payment details. ``vehicles`` is a fixed table."""
 
-        def tagged(ride_side: DataFrame, line_side: DataFrame) -> DataFrame:
-            sides = {True: ride_side, False: line_side}
-            return stack(rows.withColumn("is_ride", F.lit(side)) for side, rows in sides.items())
-
         def store(batch: DataFrame, load: Load) -> None:
-            is_ride = F.col("is_ride")
-            sides = debt_rides(batch.where(is_ride), vehicles), lines_per_day(batch.where(~is_ride))
-            with cached(tagged(*sides)) as events:
-                self._match(events, load)
+            located = debt_rides(_rides_in(batch), vehicles)
+            with cached(_as_events(located, lines_per_day(_lines_in(batch)))) as events:
+                self._book(events, load)
 
         in_debt = rides.where(rules.is_debt_ride()).select(*LINE_KEY, "vehicle_id", "ride_status")
-        return self._start(tagged(in_debt, details), store)
+        return self._start(_as_events(in_debt, details.where(present("created"))), store)
 
     def result(self) -> DataFrame:
         """One row per day and city with a matched, dated line."""
         return self._table("totals").read()
 
-    def _match(self, events: DataFrame, load: Load) -> None:
-        """Book each pair of ride and line in the batch that brings the later of the two."""
+    def _book(self, events: DataFrame, load: Load) -> None:
+        """Book each line in the batch that brings either it or its ride, whichever is later."""
         history = History(self._table("events"), "ride_id")
         earlier = history.around(events)
-        matched = stack([_pairs(stack([earlier, events]), events), _pairs(events, earlier)])
-        add_into(self._table("totals"), matched.where(F.col("day").isNotNull()), _KEY, load)
+        matched = stack([_matches(stack([earlier, events]), events), _matches(events, earlier)])
+        add_into(self._table("totals"), matched, _KEY, load)
         history.record(events, load)
