@@ -25,7 +25,7 @@ from spokeledger.plans.runs import ReportOptions, ReportRun
 from spokeledger.session import build_session
 from spokeledger.sources.schemas import REPORT_SOURCES
 from spokeledger.sources.settings import SOURCE, TARGET, configured_store
-from spokeledger.sources.stores import Folder
+from spokeledger.sources.stores import Folder, Needs
 from spokeledger.sources.tables import ParquetTables, Tables
 from spokeledger.storage.versioned import Load, VersionedTable
 from spokeledger.streaming.conversion import ConversionStream
@@ -68,9 +68,10 @@ class Invocation:
         for role in roles:
             configured_store(role, self.environ)
 
-    def sources(self, *names: str) -> AbstractContextManager[Tables]:
+    def sources(self, *names: str, free_text: bool = False) -> AbstractContextManager[Tables]:
         """The named source tables, or else the report's eight."""
-        return configured_store(SOURCE, self.environ).sources(self.spark, names or REPORT_SOURCES)
+        needs = Needs(names or REPORT_SOURCES, free_text=free_text)
+        return configured_store(SOURCE, self.environ).sources(self.spark, needs)
 
     def source_folder(self) -> str:
         """The path of the source, for commands that can only read files."""
@@ -147,7 +148,7 @@ def extract(call: Invocation) -> None:
 
 def validate(call: Invocation) -> None:
     """Count the source rows that the report would drop or misplace, and set them aside."""
-    with call.sources() as tables:
+    with call.sources(free_text=True) as tables:
         findings = validate_sources(tables, call.arguments.quarantine, call.run_time)
         findings.orderBy("check_name").show(truncate=False)
 

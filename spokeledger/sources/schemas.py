@@ -97,6 +97,9 @@ REPORT_SOURCES = tuple(name for name in SCHEMAS if name not in FEEDS)
 # The sources that record events. They grow day by day, and their old days seldom change.
 EVENT_TABLES = ("rides", "trades", "payment_details", "subscription_starts")
 
+# Columns of long text, which no figure is made from.
+FREE_TEXT_COLUMNS = ("remark", "note", "area_detail", "extend_info")
+
 # The column that dates each table's rows.
 TIME_COLUMNS = {
     "rides": "start_time",

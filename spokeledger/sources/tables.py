@@ -143,7 +143,10 @@ class CatalogTables(Tables):
 
 
 class FrameTables(Tables):
-    """Tables given as DataFrames. Those not given come from ``fallback``."""
+    """Tables given as DataFrames, in which missing columns are null.
+
+    Tables that are not given come from ``fallback``.
+    """
 
     def __init__(
         self, spark: SparkSession, frames: dict[str, DataFrame], fallback: Tables | None = None
@@ -152,10 +155,15 @@ class FrameTables(Tables):
         self._frames = frames
         self._fallback = fallback
 
+    def during(self, name: str, period: Period) -> DataFrame:
+        """The rows dated in the period, which the fallback may know how to find faster."""
+        return (self._fallback if self._falls_back(name) else super()).during(name, period)
+
     def _stored(self, name: str) -> DataFrame:
-        if name in self._frames or self._fallback is None:
-            return self._frames[name]
-        return self._fallback[name]
+        return self._fallback[name] if self._falls_back(name) else self._frames[name]
+
+    def _falls_back(self, name: str) -> bool:
+        return self._fallback is not None and name not in self._frames
 
 
 def open_folder(spark: SparkSession, folder: str) -> Tables:

@@ -142,7 +142,8 @@ class TestExtract:
         assert keyed(after["trades"], "trade_id", "remark") == {1: "same", 2: "new", 3: "undated"}
 
         (kept,) = set(before["trades"].inputFiles()) & set(after["trades"].inputFiles())
-        assert after.during("trades", Period.single(day(FIRST))).inputFiles() == [kept]
+        for tables in (after, after.replacing(rides=before["rides"])):
+            assert tables.during("trades", Period.single(day(FIRST))).inputFiles() == [kept]
 
     def test_a_run_on_some_days_leaves_the_others_and_their_totals(self, spark, path, source):
         def settings(fare):
