@@ -68,9 +68,11 @@ class Invocation:
         for role in roles:
             configured_store(role, self.environ)
 
-    def sources(self, *names: str, free_text: bool = False) -> AbstractContextManager[Tables]:
+    def sources(
+        self, *names: str, free_text: bool = False, open_days: Period | None = None
+    ) -> AbstractContextManager[Tables]:
         """The named source tables, or else the report's eight."""
-        needs = Needs(names or REPORT_SOURCES, free_text=free_text)
+        needs = Needs(names or REPORT_SOURCES, free_text=free_text, open_days=open_days)
         return configured_store(SOURCE, self.environ).sources(self.spark, needs)
 
     def source_folder(self) -> str:
@@ -95,9 +97,10 @@ class Invocation:
     @contextmanager
     def report_run(self, period: Period) -> Iterator[ReportRun]:
         """A run of the report over the source. It uses the books if none of its days is closed."""
-        with self.sources() as tables:
-            books = configured_books(self.spark, self.environ)
-            usable = books if books and books.through < period.first else None
+        self.require_settings(SOURCE)
+        books = configured_books(self.spark, self.environ)
+        usable = books if books and books.through < period.first else None
+        with self.sources(open_days=usable.open_days(period) if usable else None) as tables:
             yield ReportRun(tables, period, self.run_time, self.options(), usable)
 
 
@@ -131,9 +134,14 @@ def rerun(call: Invocation) -> None:
 
 def close_books(call: Invocation) -> None:
     """Store the rollups of past days, which reports then take from SPOKELEDGER_BOOKS."""
-    with call.sources() as tables:
-        books = Books(call.spark, call.arguments.books)
-        (books.restate if call.arguments.restate else books.close)(tables, call.arguments.through)
+    call.require_settings(SOURCE)
+    books, through = Books(call.spark, call.arguments.books), call.arguments.through
+    if call.arguments.restate or not books.table.exists():
+        with call.sources() as tables:
+            books.restate(tables, through)
+    elif days := books.days_to_add(through):
+        with call.sources(open_days=days) as tables:
+            books.close(tables, through)
     print(f"the books are closed through {books.closed().through}")
 
 

@@ -108,9 +108,8 @@ def _rollups(run: ReportRun, facts: Collection[Fact], with_history: bool) -> Ite
     if not with_history:
         yield from accumulating_rollups(tables, period, facts)
     elif run.books:
-        open_days = Period.after(run.books.through, period.last)
         yield run.books.rollups
-        yield from accumulating_rollups(tables, open_days, facts, shown=period)
+        yield from accumulating_rollups(tables, run.books.open_days(period), facts, shown=period)
     else:
         yield from accumulating_rollups(tables, None, facts, shown=period)
 

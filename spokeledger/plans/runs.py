@@ -38,6 +38,12 @@ class ClosedBooks(NamedTuple):
     through: date
     rollups: DataFrame
 
+    def open_days(self, period: Period) -> Period:
+        """The days whose rows a report on the period still has to read. It must not be closed."""
+        if period.first <= self.through:
+            raise ValueError(f"{period.first} is closed; report on it without the books")
+        return Period.after(self.through, period.last)
+
 
 @dataclass(frozen=True)
 class ReportRun:
@@ -50,8 +56,8 @@ class ReportRun:
     books: ClosedBooks | None = None
 
     def __post_init__(self) -> None:
-        if self.books and self.period.first <= self.books.through:
-            raise ValueError(f"{self.period.first} is closed; report on it without the books")
+        if self.books:
+            self.books.open_days(self.period)
 
 
 def run_day(

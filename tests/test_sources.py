@@ -52,6 +52,12 @@ def test_the_password_is_in_neither_the_url_nor_the_printed_store():
     assert "made-up" not in repr(database)
 
 
+@pytest.mark.parametrize(("vendor", "cursor"), [("mysql", "true"), ("postgresql", None)])
+def test_only_mysql_is_told_to_fetch_through_a_cursor(vendor, cursor):
+    database = configured_store(SOURCE, DATABASE_SETTINGS | {SOURCE: f"jdbc:{vendor}://db.example"})
+    assert database.options().get("useCursorFetch") == cursor
+
+
 def test_every_fault_in_the_schemas_is_reported(spark, source):
     folder = source(
         rides=arrow_table("rides", []).drop_columns("discount"),
