@@ -8,7 +8,7 @@ from spokeledger.functions.numbers import money, money_total, ratio
 from spokeledger.functions.times import DAYS_PER_WEEK, epoch_hour, month_of, week_of
 from spokeledger.operators.allocation import share_of
 from spokeledger.operators.ranks import array_median, count_and_median
-from spokeledger.operators.running import by_day, exponential_mean, trailing_total
+from spokeledger.operators.running import by_day, trailing_total, with_exponential_mean
 from spokeledger.period import Period
 from spokeledger.plans.rides import city_rides, dense_ride_rollup
 
@@ -136,9 +136,8 @@ def smoothed_fares(
     rides: DataFrame, vehicles: DataFrame, cities: DataFrame, period: Period, weight: float = 0.25
 ) -> DataFrame:
     """Each city's daily fares and their exponential moving average over the period."""
-    smoothed = exponential_mean("cost", "city_id", weight=weight)
-    daily = dense_ride_rollup(rides, vehicles, cities, period)
-    return daily.select("day", "city_id", "cost", smoothed.alias("smoothed"))
+    daily = dense_ride_rollup(rides, vehicles, cities, period).select("day", "city_id", "cost")
+    return with_exponential_mean(daily, "cost", "city_id", weight=weight, days=len(period.days()))
 
 
 def weekly_demand(rides: DataFrame, vehicles: DataFrame) -> DataFrame:

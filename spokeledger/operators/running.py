@@ -4,11 +4,9 @@ However many facts an entity has, its window holds at most one row per day. For
 over the facts themselves, see ``operators.ordered``.
 """
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokeledger.functions.columns import as_column
-
 
 def by_day(*entity: str) -> WindowSpec:
     """An entity's rows from oldest to newest. Undated facts count as older than all others."""
@@ -30,11 +28,19 @@ def trailing_total(measure: Column | str, *entity: str, days: int, ago: int = 0)
     return F.sum(measure).over(by_day(*entity).rowsBetween(1 - days - ago, -ago))
 
 
-def exponential_mean(measure: Column | str, *entity: str, weight: float) -> Column:
-    """On a dense calendar, the mean that gives each new day ``weight``, seeded by the first day."""
-    history = F.collect_list(as_column(measure).cast("double")).over(to_date(*entity))
-    return F.aggregate(
-        history,
-        F.lit(None).cast("double"),
-        lambda mean, value: F.coalesce(weight * value + (1 - weight) * mean, value),
-    )
+def with_exponential_mean(
+    rows: DataFrame, measure: str, *entity: str, weight: float, days: int
+) -> DataFrame:
+    """On a dense calendar of ``days`` days, add the mean that gives each new day ``weight``.
+
+    ``smoothed`` starts at the first day's value. Each step doubles the number of days that a row's
+    weighted sum covers, so ten years take twelve lags over one sort and no row holds its history.
+    """
+    calendar = by_day(*entity)
+    own_weight = F.when(F.row_number().over(calendar) == 1, 1.0).otherwise(weight)
+    rows = rows.withColumn("smoothed", own_weight * F.col(measure))
+    for step in range((days - 1).bit_length()):
+        covered = 2**step
+        before = (1 - weight) ** covered * F.lag("smoothed", covered, 0.0).over(calendar)
+        rows = rows.withColumn("smoothed", F.col("smoothed") + before)
+    return rows

@@ -5,6 +5,7 @@ import statistics
 from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from spokeledger.operators.joins import lookup, with_group_sums, within_key_rang
 from spokeledger.operators.latest import latest_per_key
 from spokeledger.operators.ordered import Timelines, greatest, summed
 from spokeledger.operators.ranks import count_and_median, with_descending_position
-from spokeledger.operators.running import exponential_mean, running_total
+from spokeledger.operators.running import running_total, with_exponential_mean
 from spokeledger.period import Period, epoch_of
 from tests.support import AS_IF_LARGE, keyed, session_settings
 
@@ -42,8 +43,18 @@ def test_running_totals_put_the_undated_first_and_are_null_until_a_value(spark):
 def test_the_exponential_mean_starts_at_the_first_value(spark):
     rows = [("a", d, x) for d, x in zip(FIRST_DAYS.days(), [8, 0, 0, 16], strict=True)]
     facts = spark.createDataFrame(rows, "shop string, day date, x int")
-    means = facts.withColumn("mean", exponential_mean("x", "shop", weight=0.25)).orderBy("day")
-    assert [row.mean for row in means.collect()] == [8, 6, 4.5, 7.375]
+    means = with_exponential_mean(facts, "x", "shop", weight=0.25, days=4).orderBy("day")
+    assert [row.smoothed for row in means.collect()] == [8, 6, 4.5, 7.375]
+
+
+@pytest.mark.parametrize(("days", "weight"), [(1, 0.25), (3, 1), (65, 0.001), (3653, 0.25)])
+def test_the_exponential_mean_equals_its_recurrence(spark, dice, days, weight):
+    fares = [dice.choice([0, -5, 10**6]) + n for n in range(1, days + 1)]
+    rows = [(None, NEW_YEAR + timedelta(n), fare) for n, fare in enumerate(fares)]
+    facts = spark.createDataFrame(rows, "shop string, day date, x int")
+    means = with_exponential_mean(facts, "x", "shop", weight=weight, days=days).orderBy("day")
+    wanted = accumulate(fares, lambda mean, fare: weight * fare + (1 - weight) * mean)
+    assert [row.smoothed for row in means.collect()] == pytest.approx(list(wanted), abs=1e-7)
 
 
 @pytest.mark.parametrize(
