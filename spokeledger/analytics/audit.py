@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from spokeledger import rules
 from spokeledger.functions.columns import named, present
-from spokeledger.functions.numbers import money, money_total
+from spokeledger.functions.numbers import money, money_total, or_zero
 from spokeledger.functions.times import HOURS_PER_DAY, day_of
 from spokeledger.operators.allocation import share_of
-from spokeledger.operators.joins import stack
+from spokeledger.operators.joins import lookup, stack
 from spokeledger.operators.spine import fill_spine
 from spokeledger.period import Period
 from spokeledger.plans.cities import city_days, city_ids
 from spokeledger.plans.debts import debt_lines, debt_rides
 from spokeledger.plans.gateways import gateway_trades
 from spokeledger.plans.rides import city_rides, rides_with_both_cities, started_in
+from spokeledger.plans.versions import last_changes
 from spokeledger.sources.tables import Tables
 
 
@@ -116,6 +117,51 @@ def restated_days(rides: DataFrame, vehicles: DataFrame) -> DataFrame:
     return days.where(F.col("settled_day").isNotNull())
 
 
+def change_effects(rides: DataFrame, vehicles: DataFrame, changes: DataFrame) -> DataFrame:
+    """The days and cities whose rides, fares or bonuses a change feed alters, and by how much.
+
+    Only the changed rides are rolled up: each counts against its old day and city, and unless it
+    is deleted, towards its new ones.
+    """
+    latest, sign = last_changes(changes), F.col("sign")
+    leaving = rides.join(latest, "ride_id", "left_semi").withColumn("sign", F.lit(-1))
+    entering = latest.where(~F.col("deleted")).withColumn("sign", F.lit(1))
+    effects = named(
+        rides_change=or_zero(F.sum(F.when(present("ride_amount"), sign))),
+        cost_change=money_total(sign * F.col("ride_amount")),
+        bonus_change=money_total(sign * F.col("discount")),
+    )
+    return (
+        city_rides(stack([leaving, entering]), vehicles)
+        .groupBy("day", "city_id")
+        .agg(*effects)
+        .where("rides_change != 0 OR cost_change != 0 OR bonus_change != 0")
+    )
+
+
+def unpaired_subscriptions(trades: DataFrame, starts: DataFrame, plans: DataFrame) -> DataFrame:
+    """The days on which a rider paid for more or fewer subscriptions than they started.
+
+    Copies of a row count once. Rows without a rider or a time cannot be paired and are left out.
+    """
+    sales = trades.where(rules.is_subscription_sale() & present("rider_id", "trade_time")).select(
+        "trade_id", "rider_id", "amount", *named(day=day_of("trade_time"))
+    )
+    dated = starts.where(present("rider_id", "start_time")).withColumn("day", day_of("start_time"))
+    tallies = named(
+        sales=F.count("trade_id"),
+        paid=money_total("amount"),
+        starts=F.count("start_time"),
+        list_price=money_total("price"),
+    )
+    return (
+        stack([sales.distinct(), lookup(dated.distinct(), plans, "plan_id", keys_like=starts)])
+        .groupBy("day", "rider_id")
+        .agg(*tallies)
+        .where(F.col("sales") != F.col("starts"))
+    )
+
+
 def replay_hourly_runs(
     rides: DataFrame, vehicles: DataFrame, cities: DataFrame, period: Period
 ) -> DataFrame:

@@ -34,6 +34,17 @@ def late_ride_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return audit.restated_days(*read_tables(spark, folder, *_RIDES))
 
 
+def pending_changes_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How merging the change feed would move rides, fares and bonuses, per day and city."""
+    return audit.change_effects(*read_tables(spark, folder, *_RIDES, "ride_changes"))
+
+
+def subscription_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Riders who on some day paid for more or fewer subscriptions than they started."""
+    names = ("trades", "subscription_starts", "subscription_plans")
+    return audit.unpaired_subscriptions(*read_tables(spark, folder, *names))
+
+
 def report_hourly_replay(
     spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
 ) -> DataFrame:

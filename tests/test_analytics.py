@@ -54,6 +54,44 @@ class TestAudits:
         impact = answer(queries.retried_rides_impact, rides=ridden)
         assert keyed(impact, "city_id", "rides_as_stored extra_rides extra_cost") == {1: (5, 2, 10)}
 
+    def test_a_pending_change_shows_where_a_ride_leaves_and_where_it_enters(self, answer):
+        ridden = rides(
+            "vehicle_id start_time ride_amount", (1, MONDAY, 1), (1, MONDAY, 2), (2, MONDAY, 4)
+        )
+        changes = rides(
+            "change_id op ride_id vehicle_id start_time ride_amount",
+            *[(2, "update", 1, 1, TUESDAY, 8)] * 2,
+            (1, "delete", 1, None, None, None),
+            (3, "delete", 2, None, None, None),
+            (4, "update", 3, 2, MONDAY, 4),
+            (5, "insert", 9, 404, None, 16),
+        )
+        impact = answer(queries.pending_changes_impact, rides=ridden, ride_changes=changes)
+        assert keyed(impact, "day city_id", "rides_change cost_change") == {
+            (day(MONDAY), 1): (-2, -3),
+            (day(TUESDAY), 1): (1, 8),
+            (None, None): (1, 16),
+        }
+
+    def test_sales_pair_with_starts_of_the_same_rider_and_day(self, answer):
+        paired, early, nameless = trades(
+            "trade_type rider_id trade_time amount",
+            (6, 1, MONDAY, 5),
+            (6, 2, f"{MONDAY} 23:59:59", 4),
+            (6, None, MONDAY, 3),
+        )
+        starts = [(1, 1, f"{MONDAY} 09:00")] * 3 + [(2, 1, TUESDAY), (2, 404, TUESDAY)]
+        found = answer(
+            queries.subscription_mismatches,
+            trades=[paired, paired, early, nameless],
+            subscription_starts=table_rows("rider_id plan_id start_time", *starts),
+            subscription_plans=[{"plan_id": 1, "price": 5}],
+        )
+        assert keyed(found, "day rider_id", "sales paid starts list_price") == {
+            (day(MONDAY), 2): (1, 4, 0, 0),
+            (day(TUESDAY), 2): (0, 0, 2, 5),
+        }
+
     def test_an_hourly_run_sees_what_was_recorded_before_its_end(self, answer):
         recorded = ["2023-12-31 20:00", f"{MONDAY} 01:59:59.999", f"{MONDAY} 02:00", TUESDAY, None]
         ridden = rides("start_time recorded_at", *[(MONDAY, time) for time in recorded])
