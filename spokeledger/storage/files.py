@@ -49,10 +49,14 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, text: str) -> None:
+        """Create a small UTF-8 file as ``publish_bytes`` does."""
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. It must not exist yet."""
         draft = self._hadoop_path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.exists() or not self._files.rename(draft, self._hadoop_path):
             raise FileExistsError(self.path)
 
