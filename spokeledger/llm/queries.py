@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from spokeledger.functions.columns import named
 from spokeledger.llm import bpe
-from spokeledger.llm.expressions import or_empty
+from spokeledger.llm.expressions import in_fold, or_empty
+from spokeledger.llm.jaccard import near_duplicate_classes
+from spokeledger.llm.language_model import score_texts, train_language_model
 from spokeledger.llm.main_text import extract_main_text
+from spokeledger.llm.neighbours import build_index, search
 from spokeledger.llm.packing import pack, pieces_of
 from spokeledger.llm.quality import judge_quality
 from spokeledger.llm.sharding import assign_shards
+from spokeledger.llm.toxicity import TOXIC_SCORE, score_toxicity, train_toxicity
 from spokeledger.llm.urls import judge_urls, rule_table
 from spokeledger.storage.files import materialize
 
@@ -22,6 +26,12 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SHARDS = 8
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+
+# The number of folds, and the one that is held out of training.
+TOXICITY_HOLDOUT = (3, 1)
+LANGUAGE_HOLDOUT = (7, 2)
 
 # Verdict, host and path.
 URL_RULES = (
@@ -43,6 +53,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def toxicity_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that the toxicity classifier may learn from."""
+    return read_table(spark, folder, "labels").where(~in_fold(*TOXICITY_HOLDOUT))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was held out of training."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = train_toxicity(documents, toxicity_labels(spark, folder))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        in_fold(*TOXICITY_HOLDOUT).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles and its class of near duplicates."""
+    return near_duplicate_classes(read_table(spark, folder, "documents")).drop("row_key")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, and its length."""
     texts = extract_main_text(read_table(spark, folder, "pages"))
@@ -82,6 +114,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of all embeddings to each one whose id is a multiple of twenty."""
+    embeddings = read_table(spark, folder, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return search(build_index(embeddings, NEIGHBOURS), queries)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page, the rule that fits its URL and whether it is allowed."""
     return judge_urls(read_table(spark, folder, "pages"), rule_table(spark, URL_RULES))
@@ -103,3 +142,19 @@ def shard_slots(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "source",
     )
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model of those that are not held out."""
+    documents = read_table(spark, folder, "documents")
+    held_out = in_fold(*LANGUAGE_HOLDOUT)
+    model = train_language_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
