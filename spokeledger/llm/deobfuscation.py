@@ -35,6 +35,8 @@ SPACER_COST = 4.0
 SPELLED_OUT_COST = 0.3
 DOUBLED_COST = 6.0
 STRETCHED_COST = 0.5
+# A word may also be foreign to the corpus and mean itself, at this cost for each character.
+FOREIGN_COST = 5.0
 
 # The language model predicts one of 32 symbols from the three before it in the same word:
 # 0 is anything but a letter, 1 to 26 are a-z, and the other letters share the rest.
@@ -98,8 +100,8 @@ def restore_texts(documents: DataFrame, character_model: np.ndarray) -> DataFram
     model = documents.sparkSession.sparkContext.broadcast(character_model)
 
     def restored(ids: pa.Array, texts: pa.Array) -> dict:
-        words = restore_words(texts, model.value)
-        lists = pa.ListArray.from_arrays(words.texts.offsets, words.distinct.take(words.texts.values))
+        distinct, positions = restore_words(texts, model.value)
+        lists = pa.ListArray.from_arrays(positions.offsets, distinct.take(positions.values))
         return {"doc_id": ids, "restored": pc.binary_join(lists, " ")}
 
     rows = documents.select(doc_id(), or_empty("text"))
@@ -171,7 +173,9 @@ def _decode(written: Ragged, model: np.ndarray) -> np.ndarray:
 
     readings, costs = _lattice(codes[at])
     starts = np.flatnonzero((at - written.offsets[owners[at]]) % _STRETCH == 0)
-    path = viterbi(_look_up(_SYMBOL_OF, readings), costs, np.append(starts, len(at)), model)
+    offsets = np.append(starts, len(at))
+    path, totals = viterbi(_look_up(_SYMBOL_OF, readings), costs, offsets, model)
+    path[np.repeat(totals > FOREIGN_COST * np.diff(offsets), np.diff(offsets))] = _ITSELF
     restored = codes.copy()
     restored[at] = readings[np.arange(len(at)), path]
     return np.delete(restored, at[path == _NOTHING])
@@ -202,12 +206,12 @@ def _lattice(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def viterbi(
     symbols: np.ndarray, costs: np.ndarray, offsets: np.ndarray, model: np.ndarray
-) -> np.ndarray:
-    """The reading at each position on the cheapest paths through the lattices between offsets."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cheapest path through each lattice between two offsets: its readings, and its cost."""
     lattice = np.arange(len(offsets) - 1)
     context, total = np.zeros_like(lattice), np.zeros(len(lattice))
     alive = np.arange(len(lattice))
-    trail = []
+    trail, cheapest = [], total.copy()
     while len(alive):
         at = offsets[lattice[alive]] + len(trail)
         source, reading = np.nonzero(np.isfinite(costs[at]))
@@ -223,8 +227,9 @@ def viterbi(
         order = np.lexsort((total, state))
         best = order[begins_run(state[order])]
         lattice, context, total = lattice[best], context[best], total[best]
-        trail.append((at[best], reading[best], parent[best], np.flatnonzero(ends[best])))
-        alive = np.flatnonzero(~ends[best])
+        finished, alive = np.flatnonzero(ends[best]), np.flatnonzero(~ends[best])
+        trail.append((at[best], reading[best], parent[best], finished))
+        cheapest[lattice[finished]] = total[finished]
 
     path = np.full(len(symbols), _ITSELF)
     chosen = alive
@@ -232,4 +237,4 @@ def viterbi(
         chosen = np.concatenate([chosen, finished])
         path[at[chosen]] = reading[chosen]
         chosen = parent[chosen]
-    return path
+    return path, cheapest

@@ -1,8 +1,8 @@
 """Scoring the toxicity of texts after their disguised words have been restored.
 
 The classifier is a logistic regression on how often a text uses cues, which are restored words and
-word beginnings. Cues only ever add to the score, so padding cannot hide an insult. They are learned
-from labels alone; no word list is built in.
+word beginnings. Cues only ever add to the score, so no harmless word makes up for an insult, and
+length only ever takes from it. Cues are learned from labels alone; no word list is built in.
 """
 
 from collections import Counter
@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spokeledger.llm.arrays import Ragged
@@ -31,6 +31,9 @@ _MIN_EVIDENCE = 6.0
 # A beginning is no cue if one longer cue, or words with this many toxic texts each, make up
 # this much of it.
 _WELL_ATTESTED, _COVERED_SHARE = 20, 0.8
+# A cue that the regression relies on, and that this many toxic texts but no clean one have, is
+# given the weight to decide alone.
+_DECISIVE_TEXTS = 8
 # Penalties on the weights' sizes and squares, and the steps of the descent.
 _L1, _L2, _STEPS, _STEP_SIZE = 0.1, 0.02, 400, 0.1
 
@@ -108,9 +111,13 @@ def train_toxicity(
         if not 0 < n_toxic < n_all:
             return ToxicityModel(character_model, [], np.array([0, -np.log(n_all + 2)]))
         tallies = map_batches(examples, tally, "cue string, toxic long, clean long")
-        cues = _candidates(tallies, n_toxic / n_all, max_cues)
+        candidates = _candidates(tallies, n_toxic / n_all, max_cues)
+        cues = [candidate.cue for candidate in candidates]
         schema = "toxic boolean, words long, used array<long>, counts array<long>"
         weights = _fit_weights(map_batches(examples, listed, schema).toArrow(), len(cues))
+    for number, (_, toxic, clean) in enumerate(candidates):
+        if weights[number] >= 1 and toxic >= _DECISIVE_TEXTS and not clean:
+            weights[number] = max(weights[number], np.log(toxic + 1) - weights[-1])
     kept = np.flatnonzero(weights[: len(cues)])
     return ToxicityModel(character_model, [cues[cue] for cue in kept], weights[[*kept, -2, -1]])
 
@@ -164,33 +171,35 @@ def _find_uses(
     return names, _Uses(*np.divmod(pairs, 2**32), count.clip(max=MAX_USES), words.texts.lengths)
 
 
-def _candidates(tallies: DataFrame, toxic_share: float, most: int) -> list[str]:
+def _candidates(tallies: DataFrame, toxic_share: float, most: int) -> list[Row]:
     """The cues that toxic texts have most markedly, without needlessly short beginnings."""
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def surprise(count: Column, share: float) -> Column:
         return F.when(count > 0, count * F.log(count / (toxic + clean) / share)).otherwise(0)
 
-    found = dict(
+    found = (
         tallies.groupBy("cue")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic > 1) & (toxic > toxic_share * (toxic + clean)))
         .withColumn("evidence", surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "cue")
-        .select("cue", "toxic")
+        .select("cue", "toxic", "clean")
         .take(most)
     )
     largest, attested = Counter(), Counter()
-    for cue, texts in found.items():
+    for cue, texts, _ in found:
         for beginning in {f"{cue[:n]}*" for n in BEGINNING_LETTERS if n < len(cue)} - {cue}:
             largest[beginning] = max(largest[beginning], texts)
             attested[beginning] += texts if texts >= _WELL_ATTESTED and "*" not in cue else 0
     covered = largest | attested
-    return [cue for cue, texts in found.items() if covered[cue] < _COVERED_SHARE * texts]
+    return [row for row in found if covered[row.cue] < _COVERED_SHARE * row.toxic]
 
 
-def _predict(row: np.ndarray, column: np.ndarray, value: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _predict(
+    row: np.ndarray, column: np.ndarray, value: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     return (1 + np.tanh(np.bincount(row, value * weights[column]) / 2)) / 2
 
 
@@ -209,4 +218,5 @@ def _fit_weights(examples: pa.Table, n_cues: int) -> np.ndarray:
         power += 0.01 * (gradient**2 - power)
         weights -= _STEP_SIZE * momentum / (np.sqrt(power / (1 - 0.99**step)) + 1e-9)
         weights[:n_cues] = weights[:n_cues].clip(min=0)
+        weights[n_cues] = weights[n_cues].clip(-1, 0)
     return weights
