@@ -112,9 +112,9 @@ class _BlockReader(HTMLParser):
         self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in BLOCK_TAGS and self._open[-1].zone != Zone.UNSEEN
-        if is_block and tag != "br":
+        if tag in BLOCK_TAGS and tag != "br" and self._open[-1].block_tag == "p":
             self._close("p")
+        is_block = tag in BLOCK_TAGS and self._open[-1].zone != Zone.UNSEEN
         if tag in ENDED_BY_SIBLING and tag in (self._open[-1].tag, self._open[-1].block_tag):
             self._close(tag)
         if tag not in VOID_TAGS:
@@ -122,7 +122,8 @@ class _BlockReader(HTMLParser):
             attributes = dict(attrs)
             zone = _zone(tag, attributes, outer.zone)
             in_link = outer.in_link or (tag == "a" and "href" in attributes)
-            self._open.append(_Element(tag, tag if is_block else outer.block_tag, zone, in_link))
+            block_tag = tag if is_block or tag in UNSEEN_TAGS else outer.block_tag
+            self._open.append(_Element(tag, block_tag, zone, in_link))
             self._open_tags[tag] += 1
         if is_block:
             self.end_block()
