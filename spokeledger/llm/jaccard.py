@@ -61,7 +61,7 @@ def near_duplicate_classes(
         classed = step(_relabelled(members, "node", classes))
         late = _links(_settling_tiles(classed, slice_weight, step), sets, similarity)
 
-        copies = lookup(suspects.select("doc_id", "digest"), sets.select("digest", "node"), "digest")
+        copies = lookup(suspects.drop("shingles"), sets.select("digest", "node"), "digest")
         links = copies.select("doc_id", "node").union(classes).union(late)
         own = rows.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "row_key")
         return materialize(_relabelled(own, "component_id", connected_components(links, step)))
@@ -129,7 +129,8 @@ def _sieve(texts: DataFrame, own_blocks: DataFrame, similarity: Similarity) -> D
         }
 
     schema = "row_key long, doc_id long, n_shingles long, digest binary, shingles binary"
-    return map_batches(texts.join(own_blocks.hint("shuffle_hash"), "row_key", "left"), sieved, schema)
+    counted = texts.join(own_blocks.hint("shuffle_hash"), "row_key", "left")
+    return map_batches(counted, sieved, schema)
 
 
 def _members(sets: DataFrame, similarity: Similarity, step: Step) -> DataFrame:
@@ -149,6 +150,7 @@ def _members(sets: DataFrame, similarity: Similarity, step: Step) -> DataFrame:
     schema = "key long, node long, weight long, slack long, signature long"
     postings = step(map_batches(sets.select("key", "node", "shingles"), signed, schema))
     buckets = postings.groupBy("signature").agg(*named(size=F.count("*"), leader=F.min("key")))
+    team = F.xxhash64("band", F.min("leader"))
     rarest_first = Window.partitionBy("key", "band").orderBy("size", "signature")
     return (
         lookup(postings, buckets, "signature", "inner")
@@ -156,7 +158,7 @@ def _members(sets: DataFrame, similarity: Similarity, step: Step) -> DataFrame:
         .withColumn("rank", F.row_number().over(rarest_first))
         .where((F.col("rank") <= F.col("slack") + 1) & (F.col("size") > 1))
         .groupBy("key", "band", "node", "weight")
-        .agg(*named(team=F.xxhash64("band", F.min("leader")), signatures=F.collect_list("signature")))
+        .agg(*named(team=team, signatures=F.collect_list("signature")))
     )
 
 

@@ -83,7 +83,8 @@ def search(index: GraphIndex, queries: DataFrame, beam: int = 512) -> DataFrame:
     )
 
     def dealt(rows: DataFrame, name: str, count: int) -> DataFrame:
-        copied = rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1))))
+        numbers = F.sequence(F.lit(0), F.lit(count - 1).cast("long"))
+        copied = rows.withColumn(name, F.explode(numbers))
         return copied.repartition(shuffle_partitions(rows), "shard", "block")
 
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:

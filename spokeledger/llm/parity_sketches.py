@@ -65,7 +65,7 @@ class Signatures(NamedTuple):
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
-    """The sorted distinct shingle hashes of each text. Fewer words than ``width`` are one shingle."""
+    """Each text's sorted distinct shingle hashes. Fewer words than ``width`` are one shingle."""
     words = split_words(texts)
     hashes, owners = hash_words(words.distinct)[words.texts.values], words.texts.owners
     ahead = words.texts.offsets[owners + 1] - np.arange(len(hashes))
@@ -95,7 +95,9 @@ def signatures(sets: Ragged, similarity: Similarity) -> Signatures:
     return Signatures(np.repeat(owners, blocks), value, np.repeat(slack, blocks), parity != 0)
 
 
-def merge_classes(sets: Ragged, classes: np.ndarray, band: int, similarity: Similarity) -> np.ndarray:
+def merge_classes(
+    sets: Ragged, classes: np.ndarray, band: int, similarity: Similarity
+) -> np.ndarray:
     """For each set, the least class that links among these sets join its own class to.
 
     Sets already in one class are not compared. For the others, the Hamming distance of the folded
