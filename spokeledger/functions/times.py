@@ -15,14 +15,21 @@ HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
 
 _LARGEST_BIGINT = 2**63 - 1
-# Timestamps count microseconds in a bigint. A day is kept spare for zone offsets.
-_LARGEST_EPOCH = _LARGEST_BIGINT // 1_000_000 - SECONDS_PER_DAY
+# Timestamps count microseconds in a bigint. A week is kept spare for zone offsets and week starts.
+_LARGEST_EPOCH = _LARGEST_BIGINT // 1_000_000 - DAYS_PER_WEEK * SECONDS_PER_DAY
 
 
 def _representable(seconds: Column | str) -> Column:
-    """Epoch seconds, or null where they are too wild for a timestamp and would fail the job."""
+    """Epoch seconds, or the nearest moment that a timestamp can hold, some 290,000 years away.
+
+    So a wild time keeps its side of every calendar, and only null is undated.
+    """
     seconds = as_column(seconds)
-    return F.when(seconds.between(-_LARGEST_EPOCH, _LARGEST_EPOCH), seconds)
+    return (
+        F.when(seconds > _LARGEST_EPOCH, _LARGEST_EPOCH)
+        .when(seconds < -_LARGEST_EPOCH, -_LARGEST_EPOCH)
+        .otherwise(seconds)
+    )
 
 
 def epoch_day(seconds: Column | str) -> Column:

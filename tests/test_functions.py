@@ -42,10 +42,18 @@ def test_epochs_read_the_same_in_any_session_zone(spark, session_zone):
     ]
 
 
-def test_epochs_beyond_any_calendar_are_undated(spark):
-    wild = [(2**63 - 1,), (-(2**63),), (None,)]
-    found = evaluate(spark, "t bigint", wild, times.epoch_day("t"), times.epoch_text("t"))
-    assert found == [(None, None)] * 3
+def test_epochs_beyond_any_calendar_keep_their_side_of_it(spark):
+    wild = [(2**63 - 1,), (1_711_927_800_000_000,), (-(2**63),), (None,)]
+    utc_day = times.epoch_day("t")
+    days = (
+        utc_day,
+        times.week_of(utc_day),
+        times.month_of(utc_day),
+        times.epoch_local_day("t", "Europe/Berlin"),
+        times.day_of(times.epoch_timestamp("t")),
+    )
+    found = evaluate(spark, "t bigint", wild, *(each > day("2024-03-31") for each in days))
+    assert found == [(later,) * len(days) for later in (True, True, False, None)]
 
 
 def test_an_endless_ride_does_not_overflow(spark):
