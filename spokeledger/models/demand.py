@@ -4,25 +4,30 @@ Most cities have too few rides to show a pattern or a trend of their own, so the
 company's. Everything is learned from the rollup by day and city.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeledger.functions.columns import named
 from spokeledger.functions.numbers import or_zero, ratio
 from spokeledger.functions.times import DAYS_PER_WEEK
-from spokeledger.operators.allocation import group_total
+from spokeledger.operators.joins import stack
 from spokeledger.period import Period
-from spokeledger.plans.rides import dense_ride_rollup
+from spokeledger.plans.cities import city_days, city_ids
+from spokeledger.plans.rides import ride_rollup, started_by
+from spokeledger.storage.files import materialize
 
 HORIZON_DAYS = 14
-HISTORY_WEEKS = 8
 BASELINE_WEEKS = 4
 
 # The weight of a week, relative to the week after it.
 WEEKLY_DECAY = 0.7
 
-# A day on which the company had less than this part of the weekday's median rides teaches nothing.
+# A day on which the company had less than this part of its usual rides teaches nothing. Usual is
+# the median of the same weekday within so many weeks.
 OUTAGE_SHARE = 0.5
+OUTAGE_WEEKS = 4
 
 # At this many rides a day, a city's own weekday pattern counts as much as the company's.
 RIDES_FOR_OWN_PATTERN = 500
@@ -32,57 +37,105 @@ GROWTH_DAMPING = 0.7
 
 
 def forecast_rides(
-    rides: DataFrame, vehicles: DataFrame, cities: DataFrame, horizon: Period
+    rides: DataFrame,
+    vehicles: DataFrame,
+    cities: DataFrame,
+    horizon: Period,
+    weekly_decay: float = WEEKLY_DECAY,
 ) -> DataFrame:
-    """For every day of the horizon and city, a ``forecast`` learned from the days before it.
+    """For every day of the horizon and city, a ``forecast`` learned from all days before it.
 
     ``actual`` and ``baseline``, the mean of the last four such weekdays, are there to test it.
     """
-    span = horizon.reaching_back(HISTORY_WEEKS * DAYS_PER_WEEK)
-    week = F.floor(F.datediff("day", F.lit(horizon.first)) / DAYS_PER_WEEK)
-    daily = dense_ride_rollup(rides, vehicles, cities, span).withColumns(
-        {"week": week, "weekday": F.weekday("day"), "past": F.when(week < 0, F.col("rides"))}
+    week, count = F.col("week"), F.col("rides")
+    calendar = {
+        "week": F.floor(F.datediff("day", F.lit(horizon.first)) / DAYS_PER_WEEK),
+        "weekday": F.weekday("day"),
+    }
+    rollup = ride_rollup(started_by(rides, horizon.last), vehicles)
+    listed = rollup.join(city_ids(cities), "city_id").select("day", "city_id", "rides")
+    daily = materialize(listed.withColumns(calendar))
+    past = daily.where(week < 0)
+    days = _weighted_days(past, calendar, horizon, weekly_decay)
+
+    own = (
+        past.join(days.select("day", "weight"), "day")
+        .groupBy("city_id", "weekday")
+        .agg(
+            *named(
+                own_sum=F.sum(F.col("weight") * count),
+                baseline=F.sum(F.when(week >= -BASELINE_WEEKS, count)) / BASELINE_WEEKS,
+            )
+        )
     )
+    # The week before the horizon gives every city one row for each weekday.
+    frame = city_days(cities, horizon.reaching_back(DAYS_PER_WEEK)).withColumns(calendar)
     # The median of a Poisson count, which is the guess with the least absolute error.
     forecast = F.floor(_expected_rides() + 1 / 3).cast("double")
     return (
-        _with_weekday_means(_without_outages(daily))
-        .select("day", "city_id", *named(actual="rides", baseline="baseline", forecast=forecast))
+        frame.join(daily.drop(*calendar), ["day", "city_id"], "left")
+        .join(own, ["city_id", "weekday"], "left")
+        .join(_company_weekdays(days), "weekday", "left")
+        .withColumn("own_mean", or_zero(ratio("own_sum", "total_weight")))
+        .select(
+            "day",
+            "city_id",
+            *named(actual=or_zero(count), baseline=or_zero("baseline"), forecast=forecast),
+        )
         .where(horizon.covers("day"))
     )
 
 
-def _without_outages(daily: DataFrame) -> DataFrame:
-    """Add ``normal``: the ``past`` count, or null on days when the whole company was down."""
-    usual = F.median("company").over(Window.partitionBy("weekday"))
-    return daily.withColumn("company", group_total("past", "day")).withColumn(
-        "normal", F.when(F.col("company") >= OUTAGE_SHARE * usual, F.col("past"))
-    )
-
-
-def _with_weekday_means(daily: DataFrame) -> DataFrame:
-    """Add what the row's weekday has recently brought in its own city and in the average city."""
-    weight = F.when(F.col("normal").isNotNull(), F.pow(WEEKLY_DECAY, -F.col("week")))
-    everywhere, here = Window.partitionBy("weekday"), Window.partitionBy("weekday", "city_id")
-
-    def recent_mean(value: str, window: WindowSpec) -> Column:
-        return ratio(F.sum(weight * F.col(value)).over(window), F.sum(weight).over(window))
+def _weighted_days(
+    past: DataFrame, calendar: dict[str, Column], horizon: Period, weekly_decay: float
+) -> DataFrame:
+    """Per day, the ``company``'s rides and the day's ``weight``, which is 0 in an outage.
 
-    means = named(
-        own_mean=recent_mean("normal", here),
-        baseline=F.avg(F.when(F.col("week") >= -BASELINE_WEEKS, F.col("past"))).over(here),
-        common_mean=recent_mean("normal", everywhere),
-        common_slope=F.regr_slope("normal", "week").over(everywhere),
-        mean_week=recent_mean("week", everywhere),
+    Days without any ride are listed within four weeks after a day with one. So quiet days count
+    as such, while a stray ride in 1970 does not bring fifty years of them.
+    """
+    yesterday = F.lit(horizon.first - timedelta(days=1))
+    weeks_later = F.date_add("day", OUTAGE_WEEKS * DAYS_PER_WEEK)
+    following = F.sequence("day", F.least(weeks_later, yesterday))
+    days = (
+        past.groupBy("day")
+        .agg(*named(rides=F.sum("rides")))
+        .select("rides", F.posexplode(following).alias("days_later", "day"))
+        .groupBy("day")
+        .agg(*named(company=F.sum(F.when(F.col("days_later") == 0, F.col("rides")).otherwise(0))))
+        .withColumns(calendar)
+    )
+    around = Window.partitionBy("weekday").orderBy("week").rangeBetween(-OUTAGE_WEEKS, OUTAGE_WEEKS)
+    is_normal = F.col("company") >= OUTAGE_SHARE * F.percentile("company", 0.5).over(around)
+    weight = F.when(is_normal, F.pow(weekly_decay, -F.col("week"))).otherwise(0.0)
+    return days.withColumn("weight", weight)
+
+
+def _company_weekdays(days: DataFrame) -> DataFrame:
+    """Per weekday, the company's weighted mean rides and their weighted slope over the weeks."""
+    week, company = F.col("week"), F.col("company")
+
+    def mean(value: Column) -> Column:
+        return ratio(F.sum(F.col("weight") * value), F.sum("weight"))
+
+    spread = mean(week * week) - mean(week) ** 2
+    slope = F.when(spread > 1e-6, (mean(week * company) - mean(week) * mean(company)) / spread)
+    return days.groupBy("weekday").agg(
+        *named(
+            total_weight=F.sum("weight"),
+            common_mean=mean(company),
+            common_slope=slope,
+            mean_week=mean(week),
+        )
     )
-    return daily.select("*", *means)
 
 
 def _expected_rides() -> Column:
-    """The mean number of rides, from the columns of ``_with_weekday_means``."""
+    """The mean number of rides, from a city's ``own_mean`` and ``_company_weekdays``."""
 
     def over_the_week(value: str) -> Column:
-        return F.avg(F.when(F.col("week") == -1, F.col(value))).over(Window.partitionBy("city_id"))
+        in_week = F.when(F.col("week") == -1, or_zero(value))
+        return F.avg(in_week).over(Window.partitionBy("city_id"))
 
     level, common_level = over_the_week("own_mean"), over_the_week("common_mean")
     trust = level / (level + RIDES_FOR_OWN_PATTERN)

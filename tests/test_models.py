@@ -188,6 +188,17 @@ class TestDemandForecast:
         forecasts = [forecast_rides(rows, *others, HORIZON) for rows in (real, past)]
         assert_same_rows(*[forecast.drop("actual") for forecast in forecasts])
 
+    def test_learns_from_rides_of_any_age(self, spark, source):
+        recent = [[str(day)] for day in HORIZON.reaching_back(56).days()]
+        older = [[str(day)] for day in HORIZON.reaching_back(84).days()[:28]] * 100
+
+        def first_forecast(*starts):
+            folder = source(**service_in(1), rides=rides("start_time", *recent * 10, *starts))
+            forecasts = queries.ride_demand_forecast(spark, folder)
+            return keyed(forecasts, "day city_id", "forecast")[HORIZON.first, 1]
+
+        assert first_forecast() == first_forecast([0], [-(2**63)]) == 10 != first_forecast(*older)
+
     def test_repeats_a_steady_week_despite_an_outage(self, spark, source):
         days = set(HORIZON.reaching_back(70).days()) - {HORIZON.first - timedelta(days=3)}
         ridden = [[str(day)] for day in days for _ in range(10 * day.isoweekday())]
