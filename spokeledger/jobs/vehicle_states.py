@@ -10,8 +10,8 @@ from spokeledger.storage.merges import fold_into
 from spokeledger.storage.versioned import VersionedTable
 
 
-def _newest_states(states: DataFrame) -> DataFrame:
-    # Within one second a seeded row stays, and of two heartbeats the one received later wins.
+def newest_states(states: DataFrame) -> DataFrame:
+    """One state per vehicle. Within a second a seeded row stays, or else the later heartbeat."""
     order = ["heart_time", F.col("beat_id").isNull(), "beat_id"]
     return latest_per_key(states, ["vehicle_id"], order)
 
@@ -35,4 +35,4 @@ class VehicleStates:
     def upsert(self, heartbeats: DataFrame) -> None:
         """Take in heartbeats, in any order and any number of times. Undated ones are ignored."""
         dated = heartbeats.where(present("heart_time")).select(*VEHICLE_COLUMNS, "beat_id")
-        fold_into(self.table, dated, _newest_states)
+        fold_into(self.table, dated, newest_states)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeledger.functions.columns import named
+from spokeledger.functions.columns import named, present
 from spokeledger.operators.sizes import is_small, shuffle_partitions
 from spokeledger.operators.skew import find_hot_keys, is_one_of
 
@@ -15,6 +15,8 @@ from spokeledger.operators.skew import find_hot_keys, is_one_of
 SALTS_PER_PARTITION = 32
 MAX_SALTS = 20_000
 
+MAX_KEY_BLOCKS = 128
+
 
 def lookup(
     facts: DataFrame,
@@ -59,13 +61,28 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str)
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def within_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key lies between the least and the greatest that ``wanted`` has.
+def within_key_blocks(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer key lies in a block of ids that ``wanted`` has a key in.
 
-    Ids rise with time, so before a join with recent rows this lets the scan skip older files.
+    Ids rise with time, so before a join this lets the scan skip most files: one old id opens one
+    block, and nothing between it and the recent ones. Blocks are as narrow as they can be while
+    there are about ``MAX_KEY_BLOCKS``; each is cut down to its least and greatest wanted key.
     """
-    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(lowest, highest))
+    keys = wanted.select(F.col(key).cast("bigint")).where(present(key))
+    shifts = range(0, 64, 4)
+    estimates = keys.agg(*(F.approx_count_distinct(F.shiftright(key, n)) for n in shifts)).first()
+    shift = next(n for n, count in zip(shifts, estimates, strict=True) if count <= MAX_KEY_BLOCKS)
+    blocks = keys.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).collect()
+    return rows.where(_in_ranges(F.col(key), sorted(block[1:] for block in blocks)))
+
+
+def _in_ranges(value: Column, ranges: list[tuple[int, int]]) -> Column:
+    """A binary search of sorted ranges, in comparisons that a Parquet scan can take over."""
+    if len(ranges) < 2:
+        return value.between(*ranges[0]) if ranges else F.lit(False)
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    below, above = value < upper[0][0], value >= upper[0][0]
+    return (below & _in_ranges(value, lower)) | (above & _in_ranges(value, upper))
 
 
 def with_group_sums(rows: DataFrame, group: str, row_id: str, **measures: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 The answer comes from a sample. It only decides how work is spread, never what is computed.
 """
 
+import json
 import logging
 from collections.abc import Collection
 from typing import Any
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeledger.operators.sizes import is_small, shuffle_partitions
+from spokeledger.storage.files import cached
 
 _log = logging.getLogger(__name__)
 
@@ -24,27 +26,53 @@ MAX_HOT_KEYS = 10_000
 # Fewer sampled rows than this say nothing about a key, and are no burden to a task.
 MIN_SAMPLED_ROWS = 10
 
+_NOTE = "hot_keys"
+
 
 def find_hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
     """The hot values of ``key``, null included, each with its estimated share of the rows.
 
-    Rows within the broadcast limit have none. A hot key holds over ``1 / MAX_HOT_KEYS`` of the
-    sample, which bounds what is returned.
+    Rows within the broadcast limit have none. If the column carries a note of its hot keys, that
+    is the answer; otherwise the rows are sampled.
     """
     if is_small(rows):
         return {}
-    hits = rows.select(key).sample(SAMPLE_RATE, SAMPLE_SEED).groupBy(key).count()
-    share = F.col("count") / hits.agg(F.sum("count")).scalar()
+    if (noted := rows.schema[key].metadata.get(_NOTE)) is not None:
+        return dict(json.loads(noted))
+    return hot_among(rows.select(key).sample(SAMPLE_RATE, SAMPLE_SEED).groupBy(key).count(), key)
+
+
+def hot_among(counts: DataFrame, key: str) -> dict[Any, float]:
+    """The hot keys by a table with one ``count`` per key.
+
+    A hot key holds over ``1 / MAX_HOT_KEYS`` of all, which bounds what is returned.
+    """
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = (
-        hits.where(F.col("count") > MIN_SAMPLED_ROWS)
+        counts.where(F.col("count") > MIN_SAMPLED_ROWS)
         .select(key, share.alias("share"))
-        .where(F.col("share") > max(HOT_SHARE / shuffle_partitions(rows), 1 / MAX_HOT_KEYS))
+        .where(F.col("share") > max(HOT_SHARE / shuffle_partitions(counts), 1 / MAX_HOT_KEYS))
         .collect()
     )
     _log.info("%s has %d hot values", key, len(hot))
     return dict(hot)
 
 
+def note_hot_keys(rows: DataFrame, key: str, hot: dict[Any, float]) -> DataFrame:
+    """Attach hot keys to their id column, so that nothing made from the rows is sampled again."""
+    return rows.withMetadata(key, {_NOTE: json.dumps(list(hot.items()))})
+
+
+def sample_once(rows: DataFrame, keys: Collection[str]) -> DataFrame:
+    """The rows with the hot keys of several id columns noted, from a single pass."""
+    if not keys or is_small(rows):
+        return rows
+    with cached(rows.select(*keys).sample(SAMPLE_RATE, SAMPLE_SEED)) as sample:
+        for key in keys:
+            rows = note_hot_keys(rows, key, hot_among(sample.groupBy(key).count(), key))
+    return rows
+
+
 def is_one_of(key: str, values: Collection[Any]) -> Column:
     """Like ``isin``, but null is a value like any other, and the answer is never null."""
     listed = F.col(key).isin([value for value in values if value is not None])

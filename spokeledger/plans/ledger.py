@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from spokeledger import rules
 from spokeledger.functions.numbers import or_zero
 from spokeledger.operators.allocation import group_total, share_of
-from spokeledger.operators.joins import stack, within_key_range
+from spokeledger.operators.joins import stack, within_key_blocks
 from spokeledger.operators.running import to_date
 from spokeledger.operators.sizes import is_small
+from spokeledger.operators.skew import sample_once
 from spokeledger.period import Period
 from spokeledger.plans.cities import book_unlisted_to_unknown, city_days
 from spokeledger.plans.debts import debt_rollup, has_debit
@@ -96,7 +97,7 @@ def accumulating_rollups(
         rides, details = tables["rides"], dated("payment_details").where(matters)
         # A line may settle a ride of any age, so rides can be narrowed by their ids only.
         if days and not is_small(rides):
-            rides = within_key_range(rides, details, "ride_id")
+            rides = within_key_blocks(rides, details, "ride_id")
         yield debt_rollup(rides, tables["vehicles"], details)
     if Fact.SIGNUPS in facts:
         yield signup_rollup(dated("riders"))
@@ -111,6 +112,7 @@ def _rollups(run: ReportRun, facts: Collection[Fact], with_history: bool) -> Ite
         yield run.books.rollups
         yield from accumulating_rollups(tables, run.books.open_days(period), facts, shown=period)
     else:
+        tables = _with_sampled_rides(tables, facts)
         yield from accumulating_rollups(tables, None, facts, shown=period)
 
     if Fact.FIRST_DAYS in facts:
@@ -119,6 +121,13 @@ def _rollups(run: ReportRun, facts: Collection[Fact], with_history: bool) -> Ite
         yield fleet_rollup(tables["vehicles"], run.run_time, run.options.fresh_positions)
 
 
+def _with_sampled_rides(tables: Tables, facts: Collection[Fact]) -> Tables:
+    """Rides are looked up in up to three places, which one sample of all history can serve."""
+    lookups = ((Fact.RIDES, "vehicle_id", "vehicles"), (Fact.FIRST_DAYS, "rider_id", "riders"))
+    keys = [key for fact, key, name in lookups if fact in facts and not is_small(tables[name])]
+    return tables.replacing(rides=sample_once(tables["rides"], keys)) if keys else tables
+
+
 def _allocate_subscriptions(ledger: DataFrame, share_digits: int | None) -> DataFrame:
     """Spread each day's subscription sales and list prices over the rows that have rides."""
     share = share_of("rides", "day", share_digits).cast("double")

@@ -6,65 +6,63 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeledger.functions.columns import named, present
 from spokeledger.operators.joins import stack
-from spokeledger.operators.latest import latest_per_key
 from spokeledger.plans.riders import signups
 from spokeledger.plans.rides import reported_rides
 from spokeledger.storage.files import cached
 from spokeledger.storage.merges import add_into
 from spokeledger.storage.versioned import Load
 from spokeledger.streaming.base import StoredStream
-from spokeledger.streaming.history import History
+from spokeledger.streaming.history import History, Rendezvous
 
 _KEY = ["day", "city_id"]
 
 
-def _contributions(first_days: DataFrame, sign: int) -> DataFrame:
-    """What riders add to (``sign`` 1) or take from (-1) the figures of their day and city."""
-    one = F.lit(sign).cast("bigint")
-    figures = named(
-        new_riders=one,
-        first_day_riders=F.when(F.col("rides") > 0, one).otherwise(0),
-        first_day_rides=one * F.col("priced_rides"),
-    )
-    return first_days.select(*_KEY, *figures)
-
-
 class ConversionStream(StoredStream):
     """Sign-ups, first-day riders and first-day rides per day and home city.
 
-    The streams are not joined row by row. Both are counted per rider and day, where a sign-up meets
-    its rides; so a busy account takes one row of state a day, not one per ride.
+    The state grows with riders and not with rides: each sign-up is kept once, and so is the fact
+    that a rider rode on the first day. Rides are kept, as a count per day, only while their
+    rider's sign-up has not come.
     """
 
     STREAMED = ("riders", "rides")
 
     def start(self, riders: DataFrame, rides: DataFrame) -> StreamingQuery:
         """Follow a stream of riders and a stream of rides."""
-        signed_up = signups(riders).select(
-            "rider_id", "city_id", *named(day="signup_day", is_signup=F.lit(True))
-        )
-        ridden = reported_rides(rides).select("rider_id", "day", "ride_status", "ride_amount")
-        counts = named(
-            is_signup=F.bool_or("is_signup"),
-            city_id=F.max("city_id"),
-            rides=F.count("ride_status"),
-            priced_rides=F.count("ride_amount"),
-        )
-        events = stack([signed_up, ridden]).where(present("rider_id", "day"))
-        first_days = events.groupBy("rider_id", "day").agg(*counts).where("is_signup")
-        return self._start(first_days.drop("is_signup"), self._store)
+        ridden = reported_rides(rides).where(present("rider_id", "day"))
+        events = stack([signups(riders), ridden.select("rider_id", "day", "ride_amount")])
+        return self._start(events, self._store)
 
     def result(self) -> DataFrame:
         """One row per day and city with a sign-up."""
         return self._table("totals").read()
 
-    def _store(self, first_days: DataFrame, load: Load) -> None:
-        """Book the riders whose first day has changed, in place of what was booked for them."""
-        history = History(self._table("riders"), "rider_id")
-        with cached(first_days) as changed:
-            earlier = history.around(changed).join(changed, "rider_id", "left_semi")
-            # A rider's counts only ever rise, so the row with the most rides is the newest.
-            booked = latest_per_key(earlier, ["rider_id"], ["rides"])
-            changes = stack([_contributions(changed, 1), _contributions(booked, -1)])
-            add_into(self._table("totals"), changes, _KEY, load)
-            history.record(changed, load)
+    def _store(self, events: DataFrame, load: Load) -> None:
+        signed_up = events.where(~present("day")).select("rider_id", "city_id", "signup_day")
+        ridden = events.where(present("day")).groupBy("rider_id", "day")
+        with (
+            cached(signed_up) as riders,
+            cached(ridden.agg(*named(first_day_rides=F.count("ride_amount")))) as ride_days,
+        ):
+            known, waiting = self._history("riders"), self._history("waiting")
+            meeting = Rendezvous(known, waiting, riders, ride_days)
+            with cached(meeting.matches().where("day = signup_day")) as first_days:
+                self._book(riders, first_days, load)
+            meeting.record(load)
+
+    def _book(self, riders: DataFrame, first_days: DataFrame, load: Load) -> None:
+        converted, one = self._history("converted"), F.lit(1).cast("bigint")
+        rode = first_days.select("rider_id", *_KEY).distinct()
+        newly = rode.join(converted.around(rode), "rider_id", "left_anti")
+        dated = riders.where(present("signup_day"))
+        figures = [
+            dated.select(*named(day="signup_day"), "city_id", *named(new_riders=one)),
+            newly.select(*_KEY, *named(first_day_riders=one)),
+            first_days.select(*_KEY, "first_day_rides"),
+        ]
+        counts = stack(figures).fillna(0, ["new_riders", "first_day_riders", "first_day_rides"])
+        add_into(self._table("totals"), counts, _KEY, load)
+        converted.record(newly.select("rider_id"), load)
+
+    def _history(self, name: str) -> History:
+        return History(self._table(name), "rider_id")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spokeledger import rules
 from spokeledger.functions.columns import named, present
 from spokeledger.functions.numbers import money_total
-from spokeledger.operators.joins import stack, within_key_range
+from spokeledger.operators.joins import stack, within_key_blocks
 from spokeledger.plans.rides import city_rides
 from spokeledger.plans.versions import coming_into_force, last_changes, original_versions
 from spokeledger.storage.files import cached
@@ -53,7 +53,8 @@ class RideCorrectionsStream(StoredStream):
         def store(batch: DataFrame, load: Load) -> None:
             history = History(self._table("changes"), "ride_id")
             with cached(last_changes(batch)) as incoming:
-                known = [within_key_range(originals, incoming, "ride_id"), history.around(incoming)]
+                nearby = within_key_blocks(originals, incoming, "ride_id")
+                known = [nearby, history.around(incoming)]
                 with cached(coming_into_force(incoming, stack(known))) as winners:
                     self._book(winners, vehicles, load)
                 history.record(incoming, load)

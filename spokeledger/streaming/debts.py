@@ -12,37 +12,17 @@ from spokeledger.storage.files import cached
 from spokeledger.storage.merges import add_into
 from spokeledger.storage.versioned import Load
 from spokeledger.streaming.base import StoredStream
-from spokeledger.streaming.history import History
+from spokeledger.streaming.history import History, Rendezvous
 
 _KEY = ["day", "city_id"]
 
 
-def _as_events(rides: DataFrame, lines: DataFrame) -> DataFrame:
-    """Rides and lines in one frame, where ``is_ride`` tells them apart."""
-    sides = {True: rides, False: lines}
-    return stack(rows.withColumn("is_ride", F.lit(is_ride)) for is_ride, rows in sides.items())
-
-
-def _rides_in(events: DataFrame) -> DataFrame:
-    return events.where("is_ride")
-
-
-def _lines_in(events: DataFrame) -> DataFrame:
-    return events.where("NOT is_ride")
-
-
-def _matches(with_rides: DataFrame, with_lines: DataFrame) -> DataFrame:
-    """The lines in one set of events that belong to the rides in another."""
-    rides = _rides_in(with_rides).select(*LINE_KEY, "city_id")
-    lines = _lines_in(with_lines).drop("city_id")
-    return lines.join(rides, LINE_KEY).select(*_KEY, "detail_rows", "debt")
-
-
 class DebtStream(StoredStream):
     """Matched settlement lines and their debt per day and city.
 
-    Either side may come first, any time apart, so both are remembered. A stream-stream join would
-    keep every line of a ride in one task; here a batch is first summed per ride and day.
+    Either side may come first, any time apart, so debt rides are remembered, and so are lines that
+    name no debt ride yet. A stream-stream join would keep every line of a ride in one task; here a
+    batch is first summed per ride and day.
     """
 
     STREAMED, FIXED = ("rides", "payment_details"), ("vehicles",)
@@ -51,21 +31,23 @@ class DebtStream(StoredStream):
         """Follow a stream of rides and one of payment details. ``vehicles`` is a fixed table."""
 
         def store(batch: DataFrame, load: Load) -> None:
-            located = debt_rides(_rides_in(batch), vehicles)
-            with cached(_as_events(located, lines_per_day(_lines_in(batch)))) as events:
-                self._book(events, load)
+            located = debt_rides(batch.where("is_ride"), vehicles)
+            summed = lines_per_day(batch.where("NOT is_ride"))
+            with cached(located) as new_rides, cached(summed) as lines:
+                self._book(new_rides, lines.withColumnRenamed("rider_id", "billed_rider_id"), load)
 
         in_debt = rides.where(rules.is_debt_ride()).select(*LINE_KEY, "vehicle_id", "ride_status")
-        return self._start(_as_events(in_debt, details.where(present("created"))), store)
+        sides = {True: in_debt, False: details.where(present("created"))}
+        events = stack(rows.withColumn("is_ride", F.lit(side)) for side, rows in sides.items())
+        return self._start(events, store)
 
     def result(self) -> DataFrame:
         """One row per day and city with a matched, dated line."""
         return self._table("totals").read()
 
-    def _book(self, events: DataFrame, load: Load) -> None:
-        """Book each line in the batch that brings either it or its ride, whichever is later."""
-        history = History(self._table("events"), "ride_id")
-        earlier = history.around(events)
-        matched = stack([_matches(stack([earlier, events]), events), _matches(events, earlier)])
-        add_into(self._table("totals"), matched, _KEY, load)
-        history.record(events, load)
+    def _book(self, rides: DataFrame, lines: DataFrame, load: Load) -> None:
+        known, waiting = (History(self._table(name), "ride_id") for name in ("rides", "waiting"))
+        meeting = Rendezvous(known, waiting, rides, lines)
+        matched = meeting.matches().where(F.col("rider_id") == F.col("billed_rider_id"))
+        add_into(self._table("totals"), matched.select(*_KEY, "detail_rows", "debt"), _KEY, load)
+        meeting.record(load)

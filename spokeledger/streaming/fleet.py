@@ -2,23 +2,30 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeledger import rules
 from spokeledger.functions.columns import named
-from spokeledger.jobs.vehicle_states import VehicleStates
+from spokeledger.jobs.vehicle_states import VehicleStates, newest_states
+from spokeledger.operators.joins import stack
 from spokeledger.period import epoch_of, utc_run_time
 from spokeledger.plans.fleet import is_active
+from spokeledger.storage.files import cached
 from spokeledger.storage.versioned import Load
 from spokeledger.streaming.base import StoredStream
 
 
+def _is_due(now: datetime) -> Column:
+    return F.col("heart_time") <= epoch_of(now)
+
+
 class FleetStream(StoredStream):
     """The newest state of every vehicle, as of ``run_time`` or else the clock.
 
-    Taking a batch twice changes nothing.
+    A heartbeat from a vehicle whose clock runs ahead would hide all that follow it, so it waits in
+    a table of its own and counts once its time has come. Taking a batch twice changes nothing.
     """
 
     STREAMED = ("vehicle_heartbeats",)
@@ -39,19 +46,24 @@ class FleetStream(StoredStream):
 
     def result(self) -> DataFrame:
         """Per city, its known, usable and reportable vehicles."""
-        usable = F.count_if(is_active(utc_run_time(self.run_time)))
+        now, states = utc_run_time(self.run_time), self._states().read()
+        known = stack([states, *[rows.where(_is_due(now)) for rows in self._pending()]])
         return (
-            self._states()
-            .read()
+            newest_states(known)
             .groupBy("city_id")
-            .agg(*named(known_vehicles=F.count("*"), usable_vehicles=usable))
+            .agg(*named(known_vehicles=F.count("*"), usable_vehicles=F.count_if(is_active(now))))
             .withColumn("active_vehicles", rules.reported_fleet("usable_vehicles"))
         )
 
-    def _store(self, heartbeats: DataFrame, _: Load) -> None:
-        # A heartbeat from a vehicle whose clock runs ahead would hide all that follow it.
-        now = epoch_of(utc_run_time(self.run_time))
-        self._states().upsert(heartbeats.where(F.col("heart_time") <= now))
+    def _store(self, batch: DataFrame, _: Load) -> None:
+        is_due = _is_due(utc_run_time(self.run_time))
+        with cached(stack([batch, *self._pending()])) as heartbeats:
+            self._states().upsert(heartbeats.where(is_due))
+            self._table("pending").overwrite(heartbeats.where(~is_due).distinct())
+
+    def _pending(self) -> list[DataFrame]:
+        table = self._table("pending")
+        return [table.read()] if table.exists() else []
 
     def _states(self) -> VehicleStates:
         return VehicleStates(self.spark, f"{self.folder}/states")

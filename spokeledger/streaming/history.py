@@ -1,8 +1,10 @@
 """The rows that a stream has seen, kept for later batches to be matched with."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from spokeledger.operators.joins import within_key_range
+from spokeledger.operators.joins import stack, within_key_blocks
 from spokeledger.operators.sizes import is_small
 from spokeledger.storage.versioned import Load, VersionedTable
 
@@ -24,20 +26,58 @@ class History:
         self.table = table
         self.key = key
 
-    def around(self, batch: DataFrame) -> DataFrame:
-        """The rows of earlier batches in the key range of this one."""
+    def around(self, batch: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """The rows of earlier batches in the blocks of keys that this one names.
+
+        Before the first batch there are none, with the columns of ``like`` or else of the batch.
+        """
         if not self.table.exists():
-            return batch.limit(0)
-        return within_key_range(self.table.read(), batch, self.key)
+            return (batch if like is None else like).limit(0)
+        return within_key_blocks(self.table.read(), batch, self.key)
 
-    def record(self, batch: DataFrame, load: Load) -> None:
-        """Add a batch once. This is a micro-batch's last step, so a repeat never meets itself."""
+    def record(
+        self, batch: DataFrame, load: Load, prune: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add a batch once. Earlier rows that are merged with it first pass through ``prune``."""
         if self.table.has_taken(load):
             return
         if merged := _folders_to_merge(self.table.version + 1):
             newest = self.table.parts()[-merged:]
-            rows = self.table.read(newest).unionByName(batch)
+            earlier = self.table.read(newest)
+            rows = (prune(earlier) if prune else earlier).unionByName(batch)
             self.table.replace(newest, rows.orderBy(self.key), load)
         else:
             gathered = batch.hint("rebalance") if is_small(batch) else batch
             self.table.append(gathered.sortWithinPartitions(self.key), load)
+
+
+class Rendezvous:
+    """Matches a micro-batch of two streams: parents, which come once each, and their children.
+
+    Every parent is remembered, but a child only if it comes before its parent. Such children are
+    let go when their folders are next merged after the parent has come.
+    """
+
+    def __init__(
+        self, known: History, waiting: History, parents: DataFrame, children: DataFrame
+    ) -> None:
+        self._known, self._waiting, self._key = known, waiting, known.key
+        self._new_parents, self._children = parents, children
+        self._parents = stack([known.around(children, like=parents), parents])
+
+    def matches(self) -> DataFrame:
+        """Each child beside its parent, in the batch that brings the later of the two."""
+        early = self._waiting.around(self._new_parents, like=self._children)
+        sides = (self._children, self._parents), (early, self._new_parents)
+        return stack(children.join(parents, self._key) for children, parents in sides)
+
+    def record(self, load: Load) -> None:
+        """Remember the batch. This is a micro-batch's last step, so a repeat never meets itself."""
+
+        def still_waiting(children: DataFrame) -> DataFrame:
+            come = stack([self._known.around(children, like=self._new_parents), self._new_parents])
+            return children.join(come, self._key, "left_anti")
+
+        orphans = self._children.join(self._parents, self._key, "left_anti")
+        self._waiting.record(orphans, load, still_waiting)
+        self._known.record(self._new_parents, load)

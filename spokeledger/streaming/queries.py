@@ -4,6 +4,8 @@ Each consumes its tables as file streams into a new path in the cluster's shared
 the stored result once nothing is left to read.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeledger.period import EXTRACT_TIME
@@ -38,9 +40,11 @@ def stream_gateway_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _consume(GatewayTotalsStream(spark, new_folder(spark, "gateway-totals")), folder)
 
 
-def stream_active_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+def stream_active_vehicles(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Each city's known, usable and active vehicles, from heartbeats."""
-    return _consume(FleetStream(spark, new_folder(spark, "fleet"), run_time=EXTRACT_TIME), folder)
+    return _consume(FleetStream(spark, new_folder(spark, "fleet"), run_time=run_time), folder)
 
 
 def stream_same_day_conversion(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from spokeledger.operators.activity import activity_totals
 from spokeledger.operators.allocation import allocate_whole_cents
 from spokeledger.operators.copies import count_copies, expand_copies
 from spokeledger.operators.intervals import daily_peaks, rolling_distinct
-from spokeledger.operators.joins import lookup, with_group_sums, within_key_range
+from spokeledger.operators.joins import lookup, with_group_sums, within_key_blocks
 from spokeledger.operators.latest import latest_per_key
 from spokeledger.operators.ordered import Timelines, greatest, summed
 from spokeledger.operators.ranks import count_and_median, with_descending_position
@@ -132,10 +132,14 @@ def test_group_sums_treat_null_as_a_group(spark):
     assert keyed(summed, "id", "total size") == {1: (5, 2), 2: (5, 2), 3: (7, 2), 4: (7, 2)}
 
 
-def test_a_key_range_includes_both_ends_and_is_empty_without_keys(spark):
-    rows = spark.range(10)
-    assert within_key_range(rows, spark.range(3, 6, 2), "id").collect() == [(3,), (4,), (5,)]
-    assert within_key_range(rows, spark.range(0), "id").isEmpty()
+def test_key_blocks_hold_every_wanted_key_and_little_else(spark):
+    rows = spark.range(-10, 1_000_000)
+    assert within_key_blocks(rows, spark.range(3, 6, 2), "id").collect() == [(3,), (5,)]
+    old_and_recent = rows.where("id = -7 OR (id >= 990000 AND id % 2 = 0)")
+    found = within_key_blocks(rows, old_and_recent, "id")
+    assert old_and_recent.exceptAll(found).isEmpty()
+    assert found.where("id < 990000").collect() == [(-7,)]
+    assert within_key_blocks(rows, spark.range(0), "id").isEmpty()
 
 
 def test_a_lookup_refuses_joins_that_salting_would_falsify(spark):
