@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeledger.functions.columns import named
-from spokeledger.operators.copies import count_copies, expand_copies
+from spokeledger.operators.copies import count_copies, expand_copies, mark_possible_copies
 from spokeledger.operators.joins import lookup, stack
 from spokeledger.period import epoch_of
 from spokeledger.plans.cities import city_ids
@@ -51,15 +51,15 @@ def _inspect_rides(tables: Tables, run_time: datetime) -> Inspection:
 def _inspect_trades(tables: Tables) -> Inspection:
     trades = tables["trades"]
     marked = _mark_known(trades, "city_id", city_ids(tables["cities"]), trades)
-    suspects = count_copies(marked).where(
-        (F.col("copies") > 1) | F.col("trade_time").isNull() | _unknown("city_id")
+    suspects = mark_possible_copies(marked, "trade_id", trades).where(
+        F.col("may_repeat") | F.col("trade_time").isNull() | _unknown("city_id")
     )
     failures = {
         "trade_undated": F.col("trade_time").isNull(),
         "trade_repeated": F.col("copy_number") > 1,
         "trade_unknown_city": _unknown("city_id"),
     }
-    return Inspection(expand_copies(suspects), failures)
+    return Inspection(expand_copies(count_copies(suspects)), failures)
 
 
 def _inspect_city(tables: Tables, name: str, check: str) -> Inspection:

@@ -10,6 +10,8 @@ from spokeledger.functions.numbers import or_zero
 from spokeledger.functions.times import epoch_hour, minutes
 from spokeledger.models.logistic import learn_probability
 from spokeledger.operators.joins import lookup
+from spokeledger.operators.sizes import is_small
+from spokeledger.operators.skew import hot_among, note_hot_keys
 from spokeledger.period import epoch_of
 from spokeledger.plans.rides import reported_rides
 from spokeledger.storage.files import materialize
@@ -40,11 +42,13 @@ def score_debt_risk(rides: DataFrame, cutoff: datetime) -> DataFrame:
     """
     outcomes = reported_rides(rides).withColumn("is_debt", rules.is_debt_ride())
     is_past, is_debt = F.col("start_time") < epoch_of(cutoff), F.col("is_debt")
-    past, recent = outcomes.where(is_past), outcomes.where(~is_past)
     tally = {"debts": is_debt, "settled": ~is_debt}
-    records = materialize(
-        past.groupBy("rider_id").agg(*[F.count_if(counts).alias(n) for n, counts in tally.items()])
-    )
+    per_rider = outcomes.where(is_past).groupBy("rider_id")
+    records = materialize(per_rider.agg(*[F.count_if(x).alias(name) for name, x in tally.items()]))
+    if not is_small(records):
+        sizes = records.withColumn("count", F.col("debts") + F.col("settled"))
+        outcomes = note_hot_keys(outcomes, "rider_id", hot_among(sizes, "rider_id"))
+    past, recent = outcomes.where(is_past), outcomes.where(~is_past)
 
     # A ride is left out of its own rider's record, or the model would learn to read its label.
     examples = lookup(past, records, "rider_id").withColumns(

@@ -7,6 +7,23 @@ from spokeledger.operators.sizes import shuffle_partitions
 
 _COPIES_PER_BLOCK = 10_000
 
+# A bitmap of repeated keys has at most this many words of 64 bits, which bounds its broadcast.
+_BITMAP_WORDS = 2**22
+
+
+def mark_possible_copies(rows: DataFrame, key: str, source: DataFrame) -> DataFrame:
+    """Add ``may_repeat``: true for every key that ``source`` has twice, and for few others.
+
+    Only the keys are shuffled. The repeated ones are hashed into a bitmap, which goes to the rows.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS)).alias("_word")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    repeated = source.groupBy(key).count().where(F.col("count") > 1)
+    bitmap = repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return marked.select(*rows.columns, is_set.alias("may_repeat"))
+
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of ``copies``. Copies collapse before the shuffle."""

@@ -57,9 +57,11 @@ def lines_per_day(details: DataFrame) -> DataFrame:
 
 def daily_debts(rides: DataFrame, vehicles: DataFrame, details: DataFrame) -> DataFrame:
     """``debt`` and ``debt_to_date`` per day and city. Rides without a line show on the null day."""
+    lines = debt_lines(rides.where(rules.is_debt_ride()).select(*LINE_KEY), details)
+    per_day = lines.groupBy("ride_id", "day").agg(*named(debt=money_sum("debit_cash")))
     return (
         debt_rides(rides, vehicles)
-        .join(lines_per_day(details), LINE_KEY, "left")
+        .join(per_day, "ride_id", "left")
         .groupBy("day", "city_id")
         .agg(*named(debt=money_sum("debt")))
         .withColumn("debt_to_date", running_total("debt", "city_id"))

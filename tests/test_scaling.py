@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spokeledger.operators.joins import lookup, with_group_sums
+from spokeledger.models import queries as models
+from spokeledger.operators.copies import mark_possible_copies
+from spokeledger.operators.joins import lookup, with_group_sums, within_key_blocks
 from spokeledger.operators.ordered import Timelines, summed
 from spokeledger.operators.skew import find_hot_keys
 from spokeledger.plans import queries as plans
+from spokeledger.sources.tables import read_tables
 from tests.support import (
     AS_IF_LARGE,
     assert_same_rows,
@@ -99,3 +102,56 @@ def test_figures_without_history_push_their_days_into_the_scan(spark, sample):
     (scan,) = scans_of("rides", plans.report_fleet(spark, sample))
     assert "GreaterThanOrEqual(start_time,1711843200)" in scan
     assert "Not(EqualTo(ride_status,5))" in scan
+
+
+@pytest.fixture
+def sampled_files(spark, monkeypatch):
+    """The names of the files of every DataFrame that is sampled during a test."""
+    names, kind = [], type(spark.range(0))
+    sample = kind.sample
+
+    def recording(rows, *arguments):
+        names.extend(path.rpartition("/")[2] for path in rows.inputFiles())
+        return sample(rows, *arguments)
+
+    monkeypatch.setattr(kind, "sample", recording)
+    return names
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_report_samples_no_table_twice(spark, sample, sampled_files):
+    plans.city_daily_report(spark, sample)
+    assert sorted(sampled_files) == ["payment_details.parquet", "rides.parquet"]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_debt_model_takes_hot_riders_from_its_own_counts(spark, sample, sampled_files):
+    models.debt_risk_model(spark, sample)
+    assert not sampled_files
+
+
+def test_an_old_and_a_new_id_are_pushed_down_without_what_lies_between(spark, sample):
+    (stored,) = read_tables(spark, sample, "rides")
+    wanted = spark.range(5, 20_006, 20_000).toDF("ride_id")
+    narrowed = within_key_blocks(stored, wanted, "ride_id")
+    (scan,) = scans_of("rides", narrowed)
+    assert "LessThanOrEqual(ride_id,5)" in scan
+    assert narrowed.count() <= 2
+
+
+def test_only_the_ids_of_passing_trades_are_shuffled(spark, sample):
+    (trades,) = read_tables(spark, sample, "trades")
+    marked = mark_possible_copies(trades, "trade_id", trades)
+    exchanges = [node for node in plan_text(marked).split("\n\n") if ") Exchange" in node]
+    assert exchanges
+    assert not any("remark" in node for node in exchanges)
+    repeated = trades.groupBy("trade_id").count().where("count > 1")
+    suspects = marked.where("may_repeat").drop("may_repeat")
+    assert_same_rows(suspects, trades.join(repeated, "trade_id", "semi"))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_all_settlement_lines_pass_through_one_exchange(spark, sample):
+    nodes = plan_text(plans.debts_daily(spark, sample)).split("\n\n")
+    assert len([node for node in nodes if ") Exchange" in node and "debit_cash" in node]) == 1
+    assert not any(re.search(r"hashpartitioning\(.*rider_id", node) for node in nodes)
