@@ -24,12 +24,13 @@ class ReportTable:
         return self.table.read()
 
     def backfill(self, run: ReportRun) -> list[date]:
-        """Store the days of the run's period that are missing, and return them.
+        """Store the days of the run's period that are missing or unfinished, and return them.
 
-        Finished days are left alone. A day whose files were being written when an earlier run
-        stopped was never published, so it counts as missing. All days share one pass over history.
+        Finished days are left alone. A day that was stored before it had ended is redone by any
+        later run. A day whose files were being written when an earlier run stopped was never
+        published, so it counts as missing. All days share one pass over history.
         """
-        finished = set(self.table.parts())
+        finished = self._finished_days(run)
         missing = [day for day in run.period.days() if day.isoformat() not in finished]
         if missing:
             self._store(run, missing)
@@ -39,6 +40,14 @@ class ReportTable:
         """Compute the days of the run's period again, in place of their stored rows."""
         self._store(run, run.period.days())
 
+    def _finished_days(self, run: ReportRun) -> set[str]:
+        if not self.table.exists():
+            return set()
+        stored_at = F.col("run_time")
+        after_its_end = stored_at >= F.date_add("day", 1).cast("string")
+        up_to_date = stored_at >= run.run_time.isoformat(" ", "seconds")
+        return self.table.parts_of(self.read().where(after_its_end | up_to_date))
+
     def _store(self, run: ReportRun, days: list[date]) -> None:
         spanned = replace(run, period=Period(min(days), max(days)))
         report = city_report(spanned, city_names(run.tables["cities"]))

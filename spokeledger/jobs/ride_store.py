@@ -4,47 +4,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeledger.functions.columns import named, present
-from spokeledger.functions.times import epoch_day, month_of
-from spokeledger.plans.versions import coming_into_force, last_changes, original_versions
+from spokeledger.operators.joins import within_key_blocks
+from spokeledger.plans.versions import (
+    coming_into_force,
+    last_changes,
+    newest_versions,
+    original_versions,
+)
 from spokeledger.sources.schemas import RIDE_COLUMNS
-from spokeledger.storage.files import materialize, scratch_folder
+from spokeledger.storage.files import cached
 from spokeledger.storage.versioned import VersionedTable
 
 
-def _with_month(versions: DataFrame) -> DataFrame:
-    return versions.withColumn("month", month_of(epoch_day("start_time")))
-
-
 class RideStore:
-    """The version in force of every ride, split by the month of its start.
+    """One version of every ride in the table's first part, and later versions in a part per merge.
 
     Deleted rides stay as markers, so that an older change that arrives late cannot revive them.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, split_by="month")
+        self.table = VersionedTable(spark, path)
 
     def read(self) -> DataFrame:
         """The surviving rides. ``changed`` tells whether the values come from the feed."""
-        alive = self.table.read().where(~F.col("deleted"))
+        alive = self._in_force().where(~F.col("deleted"))
         return alive.select(*RIDE_COLUMNS, *named(changed=present("change_id")))
 
     def seed(self, rides: DataFrame) -> None:
         """Start from a copy of the ``rides`` table, unless rides are stored already."""
         if not self.table.exists():
-            self.table.overwrite(_with_month(original_versions(rides)))
+            self.table.overwrite(original_versions(rides))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply changes, in any order and any number of times.
 
-        Three columns of the store tell which changes are new. Only the months that a ride leaves
-        or enters are then written again, and published together.
+        Two columns of the store, in the blocks of ids that the changes name, tell which changes
+        are new. Only those are written.
         """
-        held = self.table.read().select("ride_id", "change_id", "month")
-        newer = coming_into_force(_with_month(last_changes(changes)), held)
-        with scratch_folder(self.table.spark) as scratch:
-            winners = materialize(newer, f"{scratch}/winners")
-            left = winners.where(present("former")).select("former.month")
-            if months := self.table.parts_of(winners.select("month").union(left)):
-                kept = self.table.read(months).join(winners, "ride_id", "left_anti")
-                self.table.replace(months, kept.unionByName(winners.drop("former")))
+        versions = self.table.read().select("ride_id", "change_id")
+        held = within_key_blocks(versions, changes, "ride_id")
+        with cached(coming_into_force(last_changes(changes), held).drop("former")) as winners:
+            if not winners.isEmpty():
+                self.table.append(winners.hint("rebalance"))
+
+    def compact(self) -> None:
+        """Rewrite the table as one part. Do so before the merged changes outgrow a broadcast, as
+        reading the table then shuffles all of it."""
+        if len(self.table.parts()) > 1:
+            self.table.overwrite(self._in_force().orderBy("ride_id"))
+
+    def _in_force(self) -> DataFrame:
+        base, *merges = self.table.parts() or [None]
+        changed = self.table.read(merges)
+        untouched = self.table.read([base]).join(changed, "ride_id", "left_anti")
+        return untouched.unionByName(newest_versions(changed))

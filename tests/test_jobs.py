@@ -80,6 +80,18 @@ class TestReportTable:
         assert tuple(table.read().columns) == REPORT_COLUMNS
         assert finished.items() <= files_in(path).items()
 
+    def test_a_day_stored_before_its_end_is_redone_by_a_later_run(self, spark, path, ridden):
+        def backfill(tables, run_time):
+            run = ReportRun(tables, Period.single(day(FIRST)), datetime.fromisoformat(run_time))
+            return ReportTable(spark, path).backfill(run)
+
+        morning, whole_day = ridden((FIRST, 1)), ridden((FIRST, 1), (f"{FIRST} 20:00", 1))
+        assert backfill(morning, f"{FIRST} 12:00") == [day(FIRST)]
+        assert backfill(whole_day, f"{FIRST} 12:00") == []
+        assert backfill(whole_day, SECOND) == [day(FIRST)]
+        assert backfill(morning, THIRD) == []
+        assert self.rides_and_hours(ReportTable(spark, path)) == [(2, 0)]
+
     def test_a_rerun_replaces_its_own_day_however_often_it_runs(self, spark, path, ridden):
         ReportTable(spark, path).backfill(self.run(ridden(), FIRST, THIRD, hour=1))
         rerun = self.run(ridden((FIRST, 1), (SECOND, 1)), SECOND, SECOND, hour=2)
@@ -98,7 +110,7 @@ class TestBooks:
         report = city_report(run_day(tables, EXTRACT_TIME, books=books))
         assert_as_defined(report, "city_daily_report", awkward)
 
-    def test_a_late_ride_enters_a_closed_day_only_by_restating(self, spark, path, ridden):
+    def test_a_late_ride_enters_a_closed_day_at_the_next_close(self, spark, path, ridden):
         books, now = Books(spark, path), ridden((FIRST, 1), (FIRST, 20), (SECOND, 300))
 
         def revenue_to_date():
@@ -108,9 +120,21 @@ class TestBooks:
 
         books.close(ridden((FIRST, 1)), day(FIRST))
         assert revenue_to_date() == 301
-        books.restate(now, day(FIRST))
+        books.close(now, day(FIRST))
         assert revenue_to_date() == 321
 
+    def test_an_extract_tells_when_a_vehicle_has_moved(self, spark, path, source):
+        def close(**vehicle):
+            tables = service_in(1, 2) | {"vehicles": [{"vehicle_id": 1, **vehicle}]}
+            folder = source(**tables, rides=rides("start_time", [FIRST]))
+            extract_sources(spark, f"{path}/copy", {SOURCE: folder})
+            books = Books(spark, f"{path}/books")
+            books.close(open_folder(spark, f"{path}/copy"), day(FIRST))
+            return books.table.version, keyed(books.closed().rollups, "city_id", "rides")
+
+        assert close(city_id=1, heart_time=5) == close(city_id=1, heart_time=6) == (1, {1: 1})
+        assert close(city_id=2, heart_time=7) == (2, {2: 1})
+
     def test_a_closed_day_cannot_be_reported_from_the_books(self, spark, ridden):
         with pytest.raises(ValueError, match="is closed"):
             run_day(ridden(), EXTRACT_TIME, books=ClosedBooks(EXTRACT_TIME.date(), spark.range(0)))
@@ -234,13 +258,25 @@ class TestRideStore:
         assert files_in(path) == merged
         assert_as_defined(store.read(), "ride_changes_merge", awkward)
 
-    def test_months_that_no_ride_leaves_or_enters_are_not_rewritten(self, store, move_to_january):
-        november = store.table.folders({"2023-11-01"})
+    def test_a_merge_writes_only_the_changed_rides(self, spark, path, ridden):
+        store = RideStore(spark, path)
+        store.seed(ridden(*[(1_700_000_000 + 20_000 * n, 1) for n in range(1_000)])["rides"])
+        seeded = files_in(path)
+        changes = rides("change_id op ride_id", *[(n, "update", 10 * n) for n in range(1, 101)])
+        store.merge(frame(spark, "ride_changes", changes))
+        written = [str(file) for file in files_in(path).keys() - seeded.keys()]
+        assert spark.read.parquet(*written).count() == 100
+        assert keyed(store.read().groupBy("changed").count(), "changed", "count") == {
+            False: 900,
+            True: 100,
+        }
+
+    def test_compacting_changes_no_ride_and_forgets_no_delete(self, spark, store, move_to_january):
+        store.merge(frame(spark, "ride_changes", [{"change_id": 9, "op": "delete", "ride_id": 2}]))
+        store.compact()
         store.merge(move_to_january)
-        merged = keyed(store.read(), "ride_id", "ride_amount changed")
-        assert merged == {1: (1, False), 2: (5, True)}
-        assert store.table.parts() == ["2023-11-01", FIRST]
-        assert store.table.folders({"2023-11-01"}) == november
+        assert len(store.table.parts()) == 1
+        assert keyed(store.read(), "ride_id", "ride_amount") == {1: 1}
 
     def test_the_report_can_read_the_merged_rides(self, store, move_to_january, ridden):
         store.merge(move_to_january)
