@@ -13,6 +13,9 @@ from spokeledger.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders of the ``temporary_steps`` blocks that are open, the innermost last.
+_step_folders: list[str] = []
+
 
 class Location:
     """A path on HDFS, an object store or the local disk, reached through Hadoop's client."""
@@ -95,13 +98,26 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         scratch._files.delete(scratch._hadoop_path, True)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """What ``materialize`` stores without a path during the block is removed after it."""
+    with scratch_folder(spark) as folder:
+        _step_folders.append(folder)
+        try:
+            yield
+        finally:
+            _step_folders.remove(folder)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Cut lineage: write the rows to a new path and read them back.
 
     Unlike cached blocks, the files outlive the executors that computed them.
     """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "step")
+    if path is None:
+        parent = _step_folders[-1] if _step_folders else shared_folder(spark)
+        path = f"{parent}/step-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

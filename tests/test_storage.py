@@ -7,7 +7,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from spokeledger.storage.files import materialize, scratch_folder, shared_folder
+from spokeledger.storage.files import (
+    Location,
+    materialize,
+    scratch_folder,
+    shared_folder,
+    temporary_steps,
+)
 from spokeledger.storage.merges import add_into
 from spokeledger.storage.versioned import Load, VersionedTable
 from tests.support import day, files_in, keyed
@@ -103,3 +109,12 @@ def test_a_scratch_folder_takes_only_itself_away(spark):
         materialize(spark.range(3), f"{scratch}/rows")
     assert not Path(scratch).exists()
     assert neighbour.count() == 3
+
+
+def test_temporary_steps_go_at_the_end_of_their_block_and_others_stay(spark):
+    earlier = materialize(spark.range(3))
+    with temporary_steps(spark):
+        file = materialize(spark.range(3)).inputFiles()[0]
+        assert Location(spark, file).exists()
+    assert not Location(spark, file).exists()
+    assert earlier.count() == materialize(spark.range(3)).count() == 3
