@@ -7,6 +7,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
@@ -58,6 +59,10 @@ def build_parser() -> argparse.ArgumentParser:
     timed.add_argument("--run-time", type=iso_time, help="in UTC; by default the clock")
     delivered = argparse.ArgumentParser(add_help=False)
     delivered.add_argument("--output", help="a new folder for all rows, as Parquet")
+    dated = argparse.ArgumentParser(add_help=False)
+    add = dated.add_argument
+    add("--first", type=iso_day, default=CALENDAR_START, help="by default %(default)s")
+    add("--last", type=iso_day, help="by default the run day")
     reporting = (timed, _report_options())
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> Callable:
@@ -67,11 +72,9 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser.add_argument
 
     command(commands.snapshot, *reporting)
-
-    add = command(commands.backfill, *reporting)
-    add("table", help="path of the report table")
-    add("--first", type=iso_day, default=CALENDAR_START, help="by default %(default)s")
-    add("--last", type=iso_day, help="by default the run day")
+    command(commands.audit_history, *reporting, dated, delivered)
+    command(commands.compact_history, timed)
+    command(commands.backfill, *reporting, dated)("table", help="path of the report table")
 
     add = command(commands.rerun, *reporting)
     add("table", help="path of the report table")
@@ -81,7 +84,8 @@ def build_parser() -> argparse.ArgumentParser:
     add = command(commands.close_books)
     add("books", help="path of the books")
     add("through", type=iso_day, help="the last day to close")
-    add("--restate", **_SWITCH, help="close all days afresh, taking in late rows")
+    add("--restate", **_SWITCH, help="close all days afresh, even if none has changed")
+    add("--unchecked", **_SWITCH, help="read only open days, and trust that no closed one changed")
 
     add = command(commands.extract, timed)
     add("folder", help="path of the copy")
@@ -96,6 +100,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command(commands.merge_rides)
     add("table", help="path of the stored rides")
+    add("--compact", **_SWITCH, help="then rewrite the rides with all changes applied")
+    command(commands.read_rides, delivered)("table", help="path of the stored rides")
 
     add = command(commands.upsert_vehicles)
     add("table", help="path of the stored states")
@@ -123,6 +129,7 @@ def main(words: Sequence[str] | None = None, environ: Mapping[str, str] = os.env
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("spokeledger").setLevel(logging.INFO)
     try:
-        arguments.run(commands.Invocation(arguments, environ))
+        with ExitStack() as cleanup:
+            arguments.run(commands.Invocation(arguments, environ, cleanup))
     except _USER_FAULTS as fault:
         raise SystemExit(f"spokeledger: {fault}") from fault

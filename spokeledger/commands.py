@@ -2,7 +2,7 @@
 
 from argparse import Namespace
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, fields
 from datetime import datetime
 from functools import cached_property
@@ -10,13 +10,14 @@ from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeledger.jobs import history
 from spokeledger.jobs.books import Books, configured_books
 from spokeledger.jobs.exports import export_daily_rides, export_ride_facts
 from spokeledger.jobs.extract import extract_sources
 from spokeledger.jobs.report_table import ReportTable
 from spokeledger.jobs.ride_rollup import StoredRideRollup
 from spokeledger.jobs.ride_store import RideStore
-from spokeledger.jobs.snapshot import append_snapshot
+from spokeledger.jobs.snapshot import append_snapshot, history_table, read_history
 from spokeledger.jobs.validation import validate_sources
 from spokeledger.jobs.vehicle_states import VehicleStates
 from spokeledger.named_queries import NAMED_QUERIES
@@ -25,8 +26,9 @@ from spokeledger.plans.runs import ReportOptions, ReportRun
 from spokeledger.session import build_session
 from spokeledger.sources.schemas import REPORT_SOURCES
 from spokeledger.sources.settings import SOURCE, TARGET, configured_store
-from spokeledger.sources.stores import Folder, Needs
+from spokeledger.sources.stores import HISTORY, Folder, Needs, VersionedFolder
 from spokeledger.sources.tables import ParquetTables, Tables
+from spokeledger.storage.files import temporary_steps
 from spokeledger.storage.versioned import Load, VersionedTable
 from spokeledger.streaming.conversion import ConversionStream
 from spokeledger.streaming.corrections import RideCorrectionsStream
@@ -52,11 +54,14 @@ class Invocation:
 
     arguments: Namespace
     environ: Mapping[str, str]
+    cleanup: ExitStack
 
     @cached_property
     def spark(self) -> SparkSession:
-        """The session that the command runs in."""
-        return SparkSession.getActiveSession() or build_session()
+        """The session that the command runs in. Its intermediate files go when it ends."""
+        spark = SparkSession.getActiveSession() or build_session()
+        self.cleanup.enter_context(temporary_steps(spark))
+        return spark
 
     @cached_property
     def run_time(self) -> datetime:
@@ -68,18 +73,21 @@ class Invocation:
         for role in roles:
             configured_store(role, self.environ)
 
-    def sources(
-        self, *names: str, free_text: bool = False, open_days: Period | None = None
-    ) -> AbstractContextManager[Tables]:
+    def sources(self, *names: str, free_text: bool = False) -> AbstractContextManager[Tables]:
         """The named source tables, or else the report's eight."""
-        needs = Needs(names or REPORT_SOURCES, free_text=free_text, open_days=open_days)
+        needs = Needs(names or REPORT_SOURCES, free_text=free_text)
+        return configured_store(SOURCE, self.environ).sources(self.spark, needs)
+
+    def report_sources(self, open_days: Period | None = None) -> AbstractContextManager[Tables]:
+        """Just the columns that the report is made from."""
+        needs = Needs(open_days=open_days, report_only=True)
         return configured_store(SOURCE, self.environ).sources(self.spark, needs)
 
     def source_folder(self) -> str:
         """The path of the source, for commands that can only read files."""
         store = configured_store(SOURCE, self.environ)
-        if not isinstance(store, Folder):
-            raise ValueError(f"this command needs {SOURCE} to name a folder")
+        if not isinstance(store, Folder) or store.names.stored:
+            raise ValueError(f"this command needs {SOURCE} to name a folder with the usual names")
         return store.path
 
     def options(self) -> ReportOptions:
@@ -100,7 +108,7 @@ class Invocation:
         self.require_settings(SOURCE)
         books = configured_books(self.spark, self.environ)
         usable = books if books and books.through < period.first else None
-        with self.sources(open_days=usable.open_days(period) if usable else None) as tables:
+        with self.report_sources(usable.open_days(period) if usable else None) as tables:
             yield ReportRun(tables, period, self.run_time, self.options(), usable)
 
 
@@ -116,8 +124,26 @@ def snapshot(call: Invocation) -> None:
     print(f"the history holds the snapshot of {call.run_time}")
 
 
+def audit_history(call: Invocation) -> None:
+    """Check the history table against the report as the sources give it now."""
+    call.require_settings(SOURCE, TARGET)
+    period = Period(call.arguments.first, call.arguments.last or call.run_time.date())
+    with call.report_run(period) as run:
+        call.deliver(history.audit_history(read_history(call.spark, call.environ), run))
+
+
+def compact_history(call: Invocation) -> None:
+    """Keep only the last snapshot of each finished day in a versioned history table."""
+    target = configured_store(TARGET, call.environ)
+    if not isinstance(target, VersionedFolder):
+        raise ValueError(f"this command needs {TARGET} to name a versioned folder")
+    table = target.history(call.spark, history_table(call.environ))
+    run_time = target.names.column(HISTORY, "run_time")
+    print(f"compacted {history.compact_history(table, call.run_time.date(), run_time)} days")
+
+
 def backfill(call: Invocation) -> None:
-    """Fill the report table's missing days. After a stop, just run it again."""
+    """Fill the report table's missing and unfinished days. After a stop, just run it again."""
     period = Period(call.arguments.first, call.arguments.last or call.run_time.date())
     with call.report_run(period) as run:
         stored = ReportTable(call.spark, call.arguments.table).backfill(run)
@@ -137,11 +163,14 @@ def close_books(call: Invocation) -> None:
     call.require_settings(SOURCE)
     books, through = Books(call.spark, call.arguments.books), call.arguments.through
     if call.arguments.restate or not books.table.exists():
-        with call.sources() as tables:
+        with call.report_sources() as tables:
             books.restate(tables, through)
-    elif days := books.days_to_add(through):
-        with call.sources(open_days=days) as tables:
+    elif not call.arguments.unchecked:
+        with call.report_sources() as tables:
             books.close(tables, through)
+    elif days := books.days_to_add(through):
+        with call.report_sources(days) as tables:
+            books.extend(tables, through)
     print(f"the books are closed through {books.closed().through}")
 
 
@@ -179,9 +208,16 @@ def merge_rides(call: Invocation) -> None:
             store.seed(tables["rides"])
     with call.sources("ride_changes") as tables:
         store.merge(tables["ride_changes"])
+    if call.arguments.compact:
+        store.compact()
     print(f"the stored rides are at version {store.table.version}")
 
 
+def read_rides(call: Invocation) -> None:
+    """Show the first of the stored rides, with all merged changes applied, or store all of them."""
+    call.deliver(RideStore(call.spark, call.arguments.table).read())
+
+
 def upsert_vehicles(call: Invocation) -> None:
     """Upsert the heartbeat feed into a stored copy of vehicles, which the first run makes."""
     states = VehicleStates(call.spark, call.arguments.table)

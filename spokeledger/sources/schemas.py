@@ -3,6 +3,8 @@
 ``bigint`` times are epoch seconds; ``timestamp_ntz`` times mean UTC.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -100,6 +102,14 @@ EVENT_TABLES = ("rides", "trades", "payment_details", "subscription_starts")
 # Columns of long text, which no figure is made from.
 FREE_TEXT_COLUMNS = ("remark", "note", "area_detail", "extend_info")
 
+# The columns that the report itself does without.
+UNREPORTED_COLUMNS = {
+    "rides": ("recorded_at",),
+    "trades": ("trade_id", "rider_id", "remark"),
+    "subscription_starts": ("rider_id",),
+    "cities": tuple(name for name in SCHEMAS["cities"].names if name not in ("city_id", "name")),
+}
+
 # The column that dates each table's rows.
 TIME_COLUMNS = {
     "rides": "start_time",
@@ -129,11 +139,11 @@ def _fits(stored: DataType, declared: DataType) -> bool:
     return stored == declared
 
 
-def schema_faults(table: str, stored: StructType) -> list[str]:
-    """How a stored schema departs from the declared one. Extra columns do no harm."""
+def schema_faults(table: str, stored: StructType, columns: Collection[str]) -> list[str]:
+    """How a stored schema departs from the declared one in some columns. Others do no harm."""
     found = {field.name.lower(): field.dataType for field in stored}
     faults = []
-    for field in SCHEMAS[table]:
+    for field in (SCHEMAS[table][column] for column in columns):
         if field.name not in found:
             faults.append(f"{table}.{field.name} is missing")
         elif not _fits(found[field.name], field.dataType):

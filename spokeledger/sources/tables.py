@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from spokeledger.period import Period
 from spokeledger.session import side_by_side
+from spokeledger.sources.names import Names
 from spokeledger.sources.schemas import (
     EVENT_TABLES,
     REPORT_SOURCES,
@@ -54,7 +56,8 @@ class Tables(ABC):
     def verified(self, names: Collection[str] = REPORT_SOURCES) -> Self:
         """These tables if they are stored as declared; else ``SchemaMismatch`` with every fault."""
         stored = side_by_side(self.spark, self._schema, names)
-        if faults := [fault for name in names for fault in schema_faults(name, stored[name])]:
+        by_table = (schema_faults(name, stored[name], self._columns(name)) for name in names)
+        if faults := [fault for some in by_table for fault in some]:
             raise SchemaMismatch("; ".join(faults))
         return self
 
@@ -66,6 +69,9 @@ class Tables(ABC):
     def _stored(self, name: str) -> DataFrame:
         """The table in whatever schema it is stored with."""
 
+    def _columns(self, name: str) -> Sequence[str]:
+        return SCHEMAS[name].names
+
     def _schema(self, name: str) -> StructType:
         return self._stored(name).schema
 
@@ -131,15 +137,24 @@ class ExtractedTables(Tables):
         return self.copies[name]
 
 
-class CatalogTables(Tables):
-    """Tables of one database in the session's catalog."""
+class NamedTables(Tables):
+    """Some ``columns`` of tables that ``read`` opens by their stored names. The others are null."""
 
-    def __init__(self, spark: SparkSession, database: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        names: Names,
+        columns: Callable[[str], Sequence[str]],
+    ) -> None:
         super().__init__(spark)
-        self.database = database
+        self._read, self._names, self._wanted = cache(read), names, columns
+
+    def _columns(self, name: str) -> Sequence[str]:
+        return self._wanted(name)
 
     def _stored(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{name}")
+        return self._names.declared(name, self._columns(name), self._read(self._names.table(name)))
 
 
 class FrameTables(Tables):
