@@ -3,52 +3,24 @@
 Each runs its job into a new path in the cluster's shared folder and returns what it stored.
 """
 
-from datetime import datetime, time, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeledger.jobs.books import Books
 from spokeledger.jobs.exports import export_daily_rides, export_ride_facts
 from spokeledger.jobs.extract import extract_sources
-from spokeledger.jobs.report_table import ReportTable
 from spokeledger.jobs.ride_store import RideStore
-from spokeledger.jobs.snapshot import append_snapshot
 from spokeledger.jobs.validation import validate_sources
 from spokeledger.jobs.vehicle_states import VehicleStates
-from spokeledger.period import EXTRACT_TIME, Period
+from spokeledger.period import EXTRACT_TIME
 from spokeledger.plans.report import city_report
-from spokeledger.plans.runs import ReportRun, run_day
-from spokeledger.sources.settings import SOURCE, TARGET
+from spokeledger.plans.runs import run_day
+from spokeledger.sources.settings import SOURCE
 from spokeledger.sources.tables import open_folder, read_tables
 from spokeledger.storage.files import new_folder
 
 
-def report_snapshot_append(
-    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
-) -> DataFrame:
-    """Key figures of a history table after the scheduled job ran at noon and at the run time."""
-    settings = {SOURCE: folder, TARGET: new_folder(spark, "snapshots")}
-    append_snapshot(spark, settings, datetime.combine(run_time, time(12)))
-    history = append_snapshot(spark, settings, run_time)
-    figures = ("rides", "bonus", "new_riders", "gateway_b_net", "active_vehicles")
-    return history.select("run_time", "day", "city_id", "city_name", *figures)
-
-
-def report_backfill_resume(
-    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
-) -> DataFrame:
-    """Key figures of a report table whose backfill stopped halfway and was then resumed.
-
-    At the default run time, the first run stores the days through 2024-02-14.
-    """
-    path, calendar = new_folder(spark, "report"), Period.through(run_time.date())
-    days = calendar.days()
-    for period in (Period.through(days[len(days) // 2 - 1]), calendar):
-        ReportTable(spark, path).backfill(ReportRun(open_folder(spark, folder), period, run_time))
-    figures = ("rides", "ride_minutes", "new_riders", "riders_to_date")
-    return ReportTable(spark, path).read().select("day", "city_id", *figures)
-
-
 def report_from_closed_books(
     spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
