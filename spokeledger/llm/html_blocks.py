@@ -25,7 +25,7 @@ UNSEEN_TAGS = _words(
 ENDED_BY_SIBLING = _words("a dd dt li td th tr")
 
 # Elements, ARIA roles and words of class names and ids that mark the parts of a page.
-FURNITURE_TAGS = _words("aside dialog footer form header menu nav")
+FURNITURE_TAGS = _words("aside dialog footer header menu nav")
 FURNITURE_NAMES = _words(
     "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb "
     "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
@@ -47,8 +47,10 @@ _ENDLESS_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 class Zone(IntEnum):
     """Where the markup puts a block. A greater zone is a surer sign of the main text."""
 
-    UNSEEN = -2
-    FURNITURE = -1
+    UNSEEN = -3
+    FURNITURE = -2
+    # Unlike other furniture, a form may be wrapped around the whole page, article and all.
+    FORM = -1
     PLAIN = 0
     MAIN = 1
     ARTICLE = 2
@@ -96,6 +98,8 @@ def _zone(tag: str, attributes: dict[str, str | None], outer: Zone) -> Zone:
         names.discard("header")
     if outer == Zone.FURNITURE or names & FURNITURE_NAMES or names & FURNITURE_TAGS:
         return Zone.FURNITURE
+    if tag == "form":
+        return Zone.FORM if outer == Zone.PLAIN else Zone.FURNITURE
     if tag == "article":
         return Zone.ARTICLE
     return max(outer, Zone.MAIN) if tag in BLOCK_TAGS and names & CONTENT_NAMES else outer

@@ -38,6 +38,10 @@ CASES = {
         f"<main><p>{FIRST}</p>{LINKS}<div>More</div>{LINKS}<p>See <a href='/'>this</a> too.</main>",
         [FIRST, "See this too."],
     ),
+    "a form around the page": (
+        f"<form><p>{MEDIUM}</p><div id='content'><p>{FIRST}</p></div></form>",
+        [FIRST],
+    ),
     "title above the article": ("<h1>Bridge</h1><article>Shut.</article>", ["Bridge", "Shut."]),
     "a short page without markup": (f"{LINKS}<h1>Bridge</h1><p>Shut.</p>", ["Bridge", "Shut."]),
     "references and white space": (
