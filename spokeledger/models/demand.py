@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from spokeledger.functions.columns import named
 from spokeledger.functions.numbers import or_zero, ratio
 from spokeledger.functions.times import DAYS_PER_WEEK
-from spokeledger.operators.joins import stack
 from spokeledger.period import Period
 from spokeledger.plans.cities import city_days, city_ids
 from spokeledger.plans.rides import ride_rollup, started_by

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokeledger.functions.columns import named
 from spokeledger.functions.times import SECONDS_PER_DAY, epoch_day, midnight_epoch
-from spokeledger.operators.running import by_day, running_total
+from spokeledger.operators.running import running_total
 from spokeledger.operators.spine import day_spine, fill_spine
 from spokeledger.period import Period
 
@@ -74,11 +74,12 @@ def rolling_distinct(
         step(F.least(F.date_add("day", days), "next_visit"), {name: -1})
         for name, days in spans.items()
     ]
+    later_days = F.slice("days", 2, F.size("days"))
     changes = (
         visits.where(reach.covers("day"))
-        .select(*entity, member, "day")
-        .distinct()
-        .withColumn("next_visit", F.lead("day").over(by_day(*entity, member)))
+        .groupBy(*entity, member)
+        .agg(F.sort_array(F.collect_set("day")).alias("days"))
+        .select(*entity, F.inline(F.arrays_zip(*named(day="days", next_visit=later_days))))
         .select(*entity, F.inline(F.array(arrival, *departures)))
         .groupBy("day", *entity)
         .agg(*[F.sum(name).alias(name) for name in spans])

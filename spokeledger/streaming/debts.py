@@ -20,9 +20,9 @@ _KEY = ["day", "city_id"]
 class DebtStream(StoredStream):
     """Matched settlement lines and their debt per day and city.
 
-    Either side may come first, any time apart, so debt rides are remembered, and so are lines that
-    name no debt ride yet. A stream-stream join would keep every line of a ride in one task; here a
-    batch is first summed per ride and day.
+    Either side may come first, any time apart, so debt rides are remembered. So is a line, unless
+    it names a known debt ride or comes together with a ride of another kind. A stream-stream join
+    would keep every line of a ride in one task; here a batch is first summed per ride and day.
     """
 
     STREAMED, FIXED = ("rides", "payment_details"), ("vehicles",)
@@ -32,12 +32,13 @@ class DebtStream(StoredStream):
 
         def store(batch: DataFrame, load: Load) -> None:
             located = debt_rides(batch.where("is_ride"), vehicles)
-            summed = lines_per_day(batch.where("NOT is_ride"))
+            no_debt = batch.where(F.col("is_ride") & ~rules.is_debt_ride().eqNullSafe(True))
+            summed = lines_per_day(batch.where("NOT is_ride")).join(no_debt, "ride_id", "left_anti")
             with cached(located) as new_rides, cached(summed) as lines:
                 self._book(new_rides, lines.withColumnRenamed("rider_id", "billed_rider_id"), load)
 
-        in_debt = rides.where(rules.is_debt_ride()).select(*LINE_KEY, "vehicle_id", "ride_status")
-        sides = {True: in_debt, False: details.where(present("created"))}
+        outcomes = rides.select(*LINE_KEY, "vehicle_id", "ride_status")
+        sides = {True: outcomes, False: details.where(present("created"))}
         events = stack(rows.withColumn("is_ride", F.lit(side)) for side, rows in sides.items())
         return self._start(events, store)
 
