@@ -158,6 +158,14 @@ def pack(
     )
 
 
+def padded(sequences: DataFrame, pad_id: int, rules: PackingRules = PackingRules()) -> DataFrame:
+    """Fill up ``token_ids`` to the capacity, except where ``n_tokens`` is a power of two."""
+    size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(rules.capacity)
+    filling = F.lit(np.array([pad_id], TOKEN_ID).tobytes())
+    full = F.rpad("token_ids", (size * TOKEN_ID.itemsize).cast("int"), filling)
+    return sequences.withColumn("token_ids", full)
+
+
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per piece of ``pack``'s sequences, with its ``sequence_id`` and own ``token_ids``."""
     first_byte = (F.col("offset") * TOKEN_ID.itemsize + 1).cast("int")

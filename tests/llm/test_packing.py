@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from spokeledger.llm.packing import PackingRules, Piece, best_fit, merge_leftovers, pack, pieces_of
+from spokeledger.llm.packing import (
+    PackingRules,
+    Piece,
+    best_fit,
+    merge_leftovers,
+    pack,
+    padded,
+    pieces_of,
+)
 from spokeledger.llm.queries import PACKING_TOKENIZER, tokenizer_file
 from tests.llm.support import documents, odd_rows, prose, with_clashes
 
@@ -78,5 +86,13 @@ def test_documents_can_be_put_together_again_from_the_sequences(spark):
     assert sum(size < rules.capacity - rules.max_gap for size in filled.values()) <= 1
 
 
+@pytest.mark.parametrize(("count", "padding"), [(3, 5), (4, 0)])
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, count, padding):
+    rules = PackingRules(8, max_gap=0)
+    sequences = pack(documents(spark, [(1, "")] * count), PATH, END, rules)
+    (row,) = padded(sequences, 7, rules).collect()
+    assert np.frombuffer(row.token_ids, "<u4").tolist() == [END] * count + [7] * padding
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     assert pack(documents(spark, []), PATH, END).collect() == []
