@@ -32,17 +32,23 @@ MIN_CHUNK_BYTES = 32
 # With the number of shared chunks, this bounds the table that is broadcast.
 MAX_SHARED_CHUNK_BYTES = 1_024
 
+_ENCODED = "doc_id long, token_ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 _GEAR = mix(np.arange(256)).astype(np.uint16)
 # The bytes that byte-level vocabularies spell as themselves. The others follow from U+0100.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
-def encode(documents: DataFrame, tokenizer_path: str, shared_chunks: int = 30_000) -> DataFrame:
+def encode(
+    documents: DataFrame, tokenizer_path: str, shared_chunks: int = 30_000, decoded: bool = False
+) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every row, exactly as the tokenizer encodes the whole text.
 
     No special tokens are added. The ``shared_chunks`` chunks whose reuse saves most are encoded
     once; all others are encoded where they stand, so the number changes no result. A null or
     empty text has no ids. Rows with repeated or null ids are encoded like any other.
+
+    With ``decoded`` the result is that of ``decode`` on it, without a second worker per task.
     """
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(_byte_level_definition(tokenizer_path))
@@ -51,9 +57,10 @@ def encode(documents: DataFrame, tokenizer_path: str, shared_chunks: int = 30_00
 
     def encoded(ids: pa.Array, text: pa.Array) -> dict:
         tokens = encode_by_chunks(Ragged.of_bytes(text), definition.value, shared.value)
-        return {"doc_id": ids, "token_ids": tokens.as_lists().cast(pa.list_(pa.int32()))}
+        columns = {"doc_id": ids, "token_ids": tokens.as_lists().cast(pa.list_(pa.int32()))}
+        return _with_text(columns, definition.value) if decoded else columns
 
-    return map_batches(texts, encoded, "doc_id long, token_ids array<int>")
+    return map_batches(texts, encoded, _DECODED if decoded else _ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -65,16 +72,19 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = encoded.sparkSession.sparkContext.broadcast(_byte_level_definition(tokenizer_path))
 
     def decoded(ids: pa.Array, token_ids: pa.ListArray) -> dict:
-        spellings = token_bytes(definition.value)
-        tokens = np.asarray(token_ids.flatten().fill_null(-1)).view(TOKEN_ID)
-        spelled = Ragged.of_bytes(spellings.take(tokens.clip(max=len(spellings) - 1)))
-        ends = spelled.offsets[offsets_of(np.asarray(token_ids.value_lengths().fill_null(0)))]
-        texts = Ragged(spelled.values, ends).as_bytes().to_pylist()
-        readable = pa.array([text.decode(errors="replace") for text in texts], pa.string())
-        return {"doc_id": ids, "token_ids": token_ids, "text": readable}
+        return _with_text({"doc_id": ids, "token_ids": token_ids}, definition.value)
 
     rows = encoded.select(doc_id(), F.col("token_ids").cast("array<int>"))
-    return map_batches(rows, decoded, "doc_id long, token_ids array<int>, text string")
+    return map_batches(rows, decoded, _DECODED)
+
+
+def _with_text(columns: dict[str, pa.Array], definition: str) -> dict[str, pa.Array]:
+    spellings, token_ids = token_bytes(definition), columns["token_ids"]
+    tokens = np.asarray(token_ids.flatten().fill_null(-1)).view(TOKEN_ID)
+    spelled = Ragged.of_bytes(spellings.take(tokens.clip(max=len(spellings) - 1)))
+    ends = spelled.offsets[offsets_of(np.asarray(token_ids.value_lengths().fill_null(0)))]
+    texts = Ragged(spelled.values, ends).as_bytes().to_pylist()
+    return columns | {"text": pa.array([x.decode(errors="replace") for x in texts], pa.string())}
 
 
 def encode_shared_chunks(texts: DataFrame, definition: Broadcast, most: int) -> dict[bytes, bytes]:

@@ -93,9 +93,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of the decoded text."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    encoded = bpe.encode(read_table(spark, folder, "documents"), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
+    documents = read_table(spark, folder, "documents")
+    return bpe.encode(documents, tokenizer_file(BYTE_TOKENIZER), decoded=True).select(
         "doc_id",
         *named(
             n_tokens=F.size("token_ids").cast("long"),
