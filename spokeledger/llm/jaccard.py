@@ -10,7 +10,8 @@ a block, and an equi-join on the blocks' signatures misses no link. The job narr
 4. Sets whose buckets have the same leader form a team, which is compared in tiles of bounded size.
    A tile puts out which classes it merged, never its pairs. This connects large groups of near
    copies with work in proportion to their size.
-5. Buckets that still hold several classes are settled exactly, by tiles across their teams.
+5. Buckets that still hold several classes are settled exactly, by tiles across their teams. Sets
+   that merely share a template have too many shingles of their own to link, and never meet.
 """
 
 import numpy as np
@@ -36,6 +37,7 @@ from spokeledger.storage.files import materialize
 
 # A set weighs its shingles plus this, which also bounds the number of sets in a tile.
 _SET_WEIGHT = 128
+_TEAM_MERGES = 2
 
 
 def near_duplicate_classes(
@@ -58,8 +60,11 @@ def near_duplicate_classes(
 
         early = _links(_team_tiles(members, slice_weight), sets, similarity)
         classes = connected_components(early, step)
-        classed = step(_relabelled(members, "node", classes))
-        late = _links(_settling_tiles(classed, slice_weight, step), sets, similarity)
+        members = step(_relabelled(members, "node", classes))
+        for _ in range(_TEAM_MERGES):
+            members = step(_unsettled(members))
+        members = step(_mark_loners(members, sets, similarity))
+        late = _links(_settling_tiles(members, slice_weight, step), sets, similarity)
 
         copies = lookup(suspects.drop("shingles"), sets.select("digest", "node"), "digest")
         links = copies.select("doc_id", "node").union(classes).union(late)
@@ -88,6 +93,12 @@ def _band() -> Column:
     return F.pmod("signature", F.lit(BANDS)).alias("band")
 
 
+def _unshared(postings: DataFrame, item: str, holder: str) -> DataFrame:
+    """The items that occur only once, each with its holder."""
+    counted = postings.groupBy(item).agg(F.count("*").alias("holders"), F.min(holder).alias(holder))
+    return counted.where(F.col("holders") == 1)
+
+
 def _own_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row and band, how many of its blocks no other row has."""
 
@@ -96,11 +107,9 @@ def _own_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
         owners, values = found.owner[found.filled], found.value[found.filled]
         return {"row_key": keys.take(owners), "signature": values}
 
+    postings = map_batches(texts.select("row_key", "text"), signed, "row_key long, signature long")
     return (
-        map_batches(texts.select("row_key", "text"), signed, "row_key long, signature long")
-        .groupBy("signature")
-        .agg(*named(holders=F.count("*"), row_key=F.min("row_key")))
-        .where(F.col("holders") == 1)
+        _unshared(postings, "signature", "row_key")
         .groupBy("row_key", _band())
         .count()
         .groupBy("row_key")
@@ -178,28 +187,57 @@ def _team_tiles(members: DataFrame, slice_weight: int) -> DataFrame:
     return _with_slices(members, "team", slice_weight).withColumn("tile", F.explode(tiles))
 
 
-def _settling_tiles(members: DataFrame, slice_weight: int, step: Step) -> DataFrame:
-    """Tiles in which every two members of different classes that share a bucket meet."""
-    postings = members.select("key", "band", "node", F.explode("signatures").alias("signature"))
-    mixed = postings.groupBy("signature").agg((F.min("node") < F.max("node")).alias("mixed"))
-    unsettled = step(
-        lookup(postings, mixed.where("mixed"), "signature", "inner")
-        .groupBy("key", "band")
-        .agg(F.collect_list("signature").alias("signatures"))
-        .join(members.drop("signatures"), ["key", "band"])
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets with several classes, with just those buckets' ``signatures``.
+
+    Each moves to the least team in any of its buckets, so that a tangle of near copies ends in a
+    few large teams rather than in many small ones that would all have to meet.
+    """
+    postings = members.withColumn("signature", F.explode("signatures")).drop("signatures")
+    buckets = postings.groupBy("signature").agg(
+        *named(mixed=F.min("node") < F.max("node"), least_team=F.min("team"))
     )
-    # A class that fills slices becomes a team of its own, which need not meet itself.
-    whole = F.col("slices") > 1
-    team = F.when(whole, F.xxhash64(F.lit("class"), "band", "node")).otherwise(F.col("team"))
-    by_class = _with_slices(unsettled, "node", slice_weight)
-    regrouped = step(by_class.withColumns({"team": team, "whole": whole}).drop("slices"))
+    return (
+        lookup(postings, buckets.where("mixed"), "signature", "inner")
+        .groupBy("key", "band", "node", "weight")
+        .agg(*named(team=F.min("least_team"), signatures=F.collect_list("signature")))
+    )
+
+
+def _mark_loners(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the members whose own shingles, which no other has, rule out every partner. Those whose
+    own shingles make up over half the allowed difference are ``loner``: no two of them link."""
+
+    def listed(keys: pa.Array, shingles: pa.Array) -> dict:
+        own = Ragged.of_bytes(shingles, np.int64)
+        return {"key": keys.take(own.owners), "shingle": own.values}
+
+    held = sets.join(members, "key", "semi").select("key", "shingles")
+    postings = map_batches(held, listed, "key long, shingle long")
+    counts = _unshared(postings, "shingle", "key").groupBy("key").agg(F.count("*").alias("own"))
+    own, percent = F.coalesce("own", F.lit(0)), similarity.percent
+    spare = (100 - percent) * (F.col("weight") - _SET_WEIGHT)
+    hopeful = members.join(counts, "key", "left").where(100 * own <= spare)
+    return hopeful.select(*members.columns, ((100 + percent) * own > spare).alias("loner"))
+
+
+def _settling_tiles(members: DataFrame, slice_weight: int, step: Step) -> DataFrame:
+    """Tiles in which every two members that share a bucket and might yet link meet.
+
+    Loners form a clan, and so does each class that fills slices. A clan need not meet itself.
+    """
+    loner, whole = F.col("loner"), F.col("slices") > 1
+    clan = F.when(whole, F.col("node").cast("string")).when(loner, "loners")
+    team = F.xxhash64("band", clan, F.when(~whole, F.col("team")))
+    by_class = _with_slices(members, "node", slice_weight)
+    regrouped = step(by_class.withColumns({"team": team, "clan": clan}).drop("slices"))
     sliced = step(_with_slices(regrouped, "team", slice_weight).withColumn("slice", _slice(0)))
 
-    side = F.struct("team", "slices", "whole")
+    side = F.struct("team", "slices", "clan")
     teams = sliced.select(F.explode("signatures").alias("signature"), side.alias("own")).distinct()
     meetings = (
         teams.join(teams.withColumnRenamed("own", "other"), "signature")
-        .where((F.col("own.team") != F.col("other.team")) | ~F.col("own.whole"))
+        .where(F.coalesce(F.col("own.clan") != F.col("other.clan"), F.lit(True)))
         .select("own", "other")
         .distinct()
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("own.slices") - 1)))
