@@ -21,6 +21,7 @@ from spokeledger.llm.arrays import Ragged, mix, offsets_of
 from spokeledger.llm.expressions import doc_id, or_empty
 from spokeledger.llm.runtime import map_batches
 from spokeledger.llm.tokenizing import (
+    BYTE_SPELLINGS,
     TOKEN_ID,
     encoder_for,
     read_definition,
@@ -35,8 +36,6 @@ MAX_SHARED_CHUNK_BYTES = 1_024
 _ENCODED = "doc_id long, token_ids array<int>"
 _DECODED = f"{_ENCODED}, text string"
 _GEAR = mix(np.arange(256)).astype(np.uint16)
-# The bytes that byte-level vocabularies spell as themselves. The others follow from U+0100.
-_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 def encode(
@@ -161,8 +160,7 @@ def _repair_joins(texts: Ragged, ids: np.ndarray, joins: np.ndarray, definition:
 @lru_cache(maxsize=1)
 def token_bytes(definition: str) -> pa.LargeBinaryArray:
     """The bytes that each id spells, followed by one empty entry for unknown ids."""
-    unprintable = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-    to_byte = {0x100 + number: byte for number, byte in enumerate(unprintable)}
+    to_byte = {ord(spelling): byte for byte, spelling in enumerate(BYTE_SPELLINGS)}
     tokenizer = json.loads(definition)
     spelled = {
         number: token.translate(to_byte).encode("latin-1")

@@ -1,52 +1,67 @@
-"""Token ids of texts, with each distinct word tokenized once per worker.
+"""Token ids of texts, with each distinct word of a batch tokenized once.
 
 Texts are cut only where the tokenizer's own splitting always cuts, so the ids are exactly those of
-the whole text. That holds for byte-level tokenizers with the usual split pattern and for those
-that drop white space; others are refused.
+the whole text. That holds for byte-level BPE tokenizers with the usual split pattern and for those
+that drop white space; others are refused. Words of plain letters, which are most, are merged in
+numpy. All others go through the ``tokenizers`` library, which knows every rule of the definition.
 """
 
+import json
 import os
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import batched
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from spokeledger.llm.arrays import Ragged
+from spokeledger.llm.merges import Merges
 
 TOKEN_ID = np.dtype("<u4")
 
-# Bounds on a worker's memory of words. Whatever it does not hold is tokenized again.
-MEMO_WORDS = 800_000
-MEMO_WORD_BYTES = 32
+# Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
+BYTE_SPELLINGS = [chr(b if b in _PRINTABLE else 0x100 + _UNPRINTABLE.index(b)) for b in range(256)]
 
+# Latin and Cyrillic letters that no normalization changes but for their case.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿА-я]{1,32}$"
 _WORDS_PER_CALL = 256
 # Parts words that are tokenized in one call. No word holds it, as a text is cut at its space.
 _SEPARATOR = "| |"
-_PROBE = "It's  two words.\n\n 12345   é!\r\n\tend "
+_PROBE = "It's  two Words.\n\n 12345   Été!\r\nend, \tÀ Ещё "
 
 _BYTES = np.arange(256)
 _IS_SPACE = np.isin(_BYTES, list(b" \t\n\v\f\r"))
 _IS_VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F)
-# First bytes of the white space beyond ASCII, and of special tokens.
+_IS_LETTER = np.isin(_BYTES, list(ascii_letters.encode()))
+_IS_MARK = np.isin(_BYTES, list(b"!\"#$%&'()*+,-./:;=?@"))
+# Not the first bytes of the white space beyond ASCII, nor that of special tokens.
 _BEGINS_PLAINLY = (_BYTES > 0x20) & ~np.isin(_BYTES, list(b"\xc2\xe1\xe2\xe3<"))
 
 
 def word_offsets(texts: Ragged) -> np.ndarray:
     """Byte offsets at which UTF-8 texts can be cut without changing their tokens."""
     content = texts.values
-    spaces = 1 + np.flatnonzero(content[1:-1] <= 0x20)
-    after_word = _IS_SPACE[content[spaces]] & _IS_VISIBLE[content[spaces - 1]]
-    before_word = (content[spaces] == 0x20) & _BEGINS_PLAINLY[content[spaces + 1]]
+    at = 1 + np.flatnonzero(content[1:] < ord("A"))
+    before, here, after = content[at - 1], content[at], content.take(at + 1, mode="clip")
+    first_space = _IS_SPACE[here] & _IS_VISIBLE[before]
+    last_space = _IS_SPACE[here] & _BEGINS_PLAINLY[after]
     cuts = np.zeros(len(content) + 1, bool)
-    cuts[spaces[after_word | before_word]] = cuts[texts.offsets] = True
+    cuts[texts.offsets] = True
+    last_space &= ~cuts[at + 1]
+    cuts[at[first_space | last_space | (_IS_MARK[here] & _IS_LETTER[before])]] = True
+    # Only a blank joins the word that follows it.
+    cuts[at[last_space & (here != ord(" "))] + 1] = True
     return np.flatnonzero(cuts)
 
 
 class WordEncoder:
-    """Encodes with a tokenizer of the ``tokenizers`` library, given as its JSON definition."""
+    """Encodes as a tokenizer of the ``tokenizers`` library does, given its JSON definition."""
 
     def __init__(self, definition: str) -> None:
         # Spark runs one task per core already.
@@ -55,10 +70,19 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
-        self._memo: dict[bytes, bytes] = {}
+        self._drops_spaces = not self._ids(" ")
+        self._lowers = self._ids("A") == self._ids("a")
+
+        model = json.loads(definition)["model"]
+        vocabulary, word_end = model["vocab"], model["end_of_word_suffix"] or ""
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._merges = Merges(vocabulary, pairs)
+        self._inner_ids, self._last_ids = (
+            np.array([vocabulary[byte + end] for byte in BYTE_SPELLINGS], TOKEN_ID)
+            for end in ("", word_end)
+        )
         if self.encode(Ragged.of_bytes(pa.array([_PROBE]))).values.tolist() != self._ids(_PROBE):
-            raise ValueError("this tokenizer's tokens reach across words")
+            raise ValueError("this tokenizer does not split texts into words in the usual way")
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each UTF-8 text."""
@@ -69,24 +93,26 @@ class WordEncoder:
     def encode_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """The ids, as bytes, of words that were cut at ``word_offsets``."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._memo.get, distinct))
-        unknown = [index for index, known in enumerate(ids) if known is None]
-        for call in batched(unknown, _WORDS_PER_CALL):
-            for index, found in zip(call, self._tokenize([distinct[i] for i in call]), strict=True):
-                ids[index] = found
-                if len(distinct[index]) <= MEMO_WORD_BYTES:
-                    self._memo[distinct[index]] = found
-        if len(self._memo) > MEMO_WORDS:
-            # Frequent words are met early, so the newest entries are the ones to forget.
-            for _ in range(len(self._memo) - MEMO_WORDS * 3 // 4):
-                self._memo.popitem()
-        return pa.array(ids, pa.large_binary()).take(coded.indices)
-
-    def _tokenize(self, words: list[bytes]) -> list[bytes]:
-        ids = np.array(self._ids(_SEPARATOR.encode().join(words).decode()), TOKEN_ID)
-        separators = [-1, *np.flatnonzero(ids == self._separator_id).tolist(), len(ids)]
-        return [ids[before + 1 : after].tobytes() for before, after in pairwise(separators)]
+        distinct = coded.dictionary.cast(pa.large_string())
+        plain = np.asarray(pc.match_substring_regex(distinct, _PLAIN_WORD))
+        merged = self._merge(distinct.filter(plain))
+        others = self._tokenize(distinct.filter(~plain))
+        place = np.where(plain, plain.cumsum(), len(merged) + (~plain).cumsum()) - 1
+        ids = pa.concat_arrays([merged.as_bytes(), others.as_bytes()])
+        return ids.take(place).take(coded.indices)
+
+    def _merge(self, words: pa.Array) -> Ragged:
+        words = pc.ascii_ltrim_whitespace(words) if self._drops_spaces else words
+        spelled = Ragged.of_bytes(pc.utf8_lower(words) if self._lowers else words)
+        symbols, ends = self._inner_ids[spelled.values], spelled.offsets[1:] - 1
+        symbols[ends] = self._last_ids[spelled.values[ends]]
+        return self._merges.apply(Ragged(symbols, spelled.offsets))
+
+    def _tokenize(self, words: pa.Array) -> Ragged:
+        calls = (_SEPARATOR.join([*x, ""]) for x in batched(words.to_pylist(), _WORDS_PER_CALL))
+        ids = np.concatenate([np.array(self._ids(call), TOKEN_ID) for call in ("", *calls)])
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -94,7 +120,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> WordEncoder:
-    """This process's encoder for a tokenizer, which keeps its words from task to task."""
+    """This process's encoder for a tokenizer, which serves task after task."""
     return WordEncoder(definition)
 
 
