@@ -37,6 +37,7 @@ from spokeledger.storage.files import materialize
 
 # A set weighs its shingles plus this, which also bounds the number of sets in a tile.
 _SET_WEIGHT = 128
+# How often unsettled members move on to a lesser team. It changes the work, never a result.
 _TEAM_MERGES = 2
 
 
