@@ -29,6 +29,8 @@ class Maxent:
     @classmethod
     def untrained(cls, prior: np.ndarray, hash_bits: int) -> "Maxent":
         """A model that predicts the prior, a square of classes by units, whatever the history."""
+        if len(prior) % 2:
+            raise ValueError("the number of classes must be even")
         return cls(prior, np.zeros((2**hash_bits, len(prior)), np.float32))
 
     def log_chances(self, units: Ragged) -> np.ndarray:
@@ -37,24 +39,28 @@ class Maxent:
         for start in range(0, len(total), _MINIBATCH):
             some = slice(start, start + _MINIBATCH)
             for rows, prior, target in self._factors(features[:, some], units.values[some]):
-                total[some] += np.log(self._softmax(rows, prior)[np.arange(len(target)), target])
+                odds, sums = self._odds(rows, prior)
+                total[some] += np.log(odds[np.arange(len(target)), target] / sums)
         return total
 
     def descend(self, units: Ragged, rate: float) -> None:
         """One pass of stochastic gradient descent over the tokens, which changes the weights."""
-        features, width = _features(units), len(self.prior)
         shuffled = np.random.default_rng(0).permutation(len(units.values))
-        for start in range(0, len(shuffled), _MINIBATCH):
-            some = shuffled[start : start + _MINIBATCH]
-            for rows, prior, target in self._factors(features[:, some], units.values[some]):
-                gradient = self._softmax(rows, prior)
-                gradient[np.arange(len(target)), target] -= 1
+        features, targets = _features(units).take(shuffled, axis=1), units.values[shuffled]
+        # Two weights are added at a time, as one complex number, which halves the costliest loop.
+        pairs, width = self.weights.view(np.complex64).ravel(), len(self.prior) // 2
+        columns = np.tile(np.arange(width), _MINIBATCH)
+        for start in range(0, len(targets), _MINIBATCH):
+            some = slice(start, start + _MINIBATCH)
+            for rows, prior, target in self._factors(features[:, some], targets[some]):
+                errors, sums = self._odds(rows, prior)
+                errors[np.arange(len(target)), target] -= sums
                 for row, template in zip(rows, TEMPLATES, strict=True):
+                    crowding = (np.bincount(row)[row].astype(np.float32) / _MAX_STEPS).clip(min=1)
                     # Longer histories are rarer and collide more, so they take smaller steps.
-                    step = -rate / len(template) ** 2 / (np.bincount(row)[row] / _MAX_STEPS).clip(1)
-                    cells = (row * width)[:, None] + np.arange(width)
-                    change = gradient * step.astype(np.float32)[:, None]
-                    np.add.at(self.weights.ravel(), cells.ravel(), change.ravel())
+                    step = -rate / len(template) ** 2 / (crowding * sums)
+                    change = np.einsum("tu,t->tu", errors, step).view(np.complex64).ravel()
+                    np.add.at(pairs, np.repeat(row * width, width) + columns[: len(change)], change)
 
     def _factors(self, features: np.ndarray, units: np.ndarray) -> list[tuple[np.ndarray, ...]]:
         """The weight rows, prior and right answer of the class and of the unit within it."""
@@ -62,20 +68,20 @@ class Maxent:
         prior = self.prior.astype(np.float32)
         return [
             (self._rows(features), prior.sum(axis=1), classes),
-            (self._rows(features + mix(classes)), prior[classes], members),
+            (self._rows(features + mix(classes)), prior.take(classes, axis=0), members),
         ]
 
     def _rows(self, features: np.ndarray) -> np.ndarray:
         return (features & np.uint64(len(self.weights) - 1)).view(np.int64)
 
-    def _softmax(self, rows: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    def _odds(self, rows: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The softmax of each token before it is normalized, and what it adds up to."""
         odds = self.weights.take(rows[0], axis=0)
         for row in rows[1:]:
             odds += self.weights.take(row, axis=0)
         np.exp(odds.clip(-20, 20, out=odds), out=odds)
         odds *= prior
-        odds /= odds @ np.ones((odds.shape[1], 1), np.float32)
-        return odds
+        return odds, odds @ np.ones(odds.shape[1], np.float32)
 
 
 def _features(units: Ragged) -> np.ndarray:
