@@ -2,7 +2,8 @@
 
 The classifier is a logistic regression on how often a text uses cues, which are restored words and
 word beginnings. Cues only ever add to the score, so no harmless word makes up for an insult, and
-length only ever takes from it. Cues are learned from labels alone; no word list is built in.
+length only ever takes from it. A cue that clean texts use too is ambiguous: any long text may have
+it by chance, so it counts by its density. Cues are learned from labels; no word list is built in.
 """
 
 from collections import Counter
@@ -22,9 +23,11 @@ from spokeledger.llm.runtime import map_batches, prepare_workers, steps
 
 TOXIC_SCORE = 0.7
 
-BEGINNING_LETTERS = (3, 5, 7)
+BEGINNING_LETTERS = range(3, 9)
 # Using a cue more often than this adds no evidence.
 MAX_USES = 9
+# An ambiguous cue counts in full where it makes up this share of a text's words.
+FULL_DENSITY = 0.01
 
 # The log-likelihood ratio from which a cue's leaning towards toxic texts is taken seriously.
 _MIN_EVIDENCE = 6.0
@@ -34,17 +37,20 @@ _WELL_ATTESTED, _COVERED_SHARE = 20, 0.8
 # A cue that the regression relies on, and that this many toxic texts but no clean one have, is
 # given the weight to decide alone.
 _DECISIVE_TEXTS = 8
+# Up to this many clean texts per toxic one are put down to wrong labels, not to an ambiguous cue.
+_LABEL_NOISE = 0.02
 # Penalties on the weights' sizes and squares, and the steps of the descent.
 _L1, _L2, _STEPS, _STEP_SIZE = 0.1, 0.02, 400, 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Cues, spelled ``word`` or ``beginning*``. ``weights`` has one more for the logarithm of a
-    text's length, and then the intercept."""
+    """Cues, spelled ``word`` or ``beginning*``, and which of them are ``ambiguous``. ``weights``
+    has one more for the logarithm of a text's length, and then the intercept."""
 
     character_model: np.ndarray
     cues: list[str]
+    ambiguous: np.ndarray
     weights: np.ndarray
 
 
@@ -56,15 +62,17 @@ class _Uses(NamedTuple):
     count: np.ndarray
     words: np.ndarray
 
-    def features(self, n_cues: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def features(self, ambiguous: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row, column and value of every non-zero input of the regression."""
-        each = np.arange(len(self.words))
+        each, n_cues = np.arange(len(self.words)), len(ambiguous)
+        fullness = (self.count / self.words[self.text] / FULL_DENSITY).clip(max=1)
+        evidence = np.sqrt(self.count) * np.where(ambiguous[self.cue], fullness, 1)
         # The length is counted from that of a usual text, which keeps the intercept small.
         length = np.log1p(self.words) - 5
         return (
             np.concatenate([self.text, each, each]),
             np.concatenate([self.cue, np.repeat([n_cues, n_cues + 1], len(each))]),
-            np.concatenate([np.sqrt(self.count), length, np.ones(len(each))]),
+            np.concatenate([evidence, length, np.ones(len(each))]),
         )
 
 
@@ -109,17 +117,21 @@ def train_toxicity(
         examples = step(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
         n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
         if not 0 < n_toxic < n_all:
-            return ToxicityModel(character_model, [], np.array([0, -np.log(n_all + 2)]))
+            unlikely = np.array([0, -np.log(n_all + 2)])
+            return ToxicityModel(character_model, [], np.zeros(0, bool), unlikely)
         tallies = map_batches(examples, tally, "cue string, toxic long, clean long")
         candidates = _candidates(tallies, n_toxic / n_all, max_cues)
         cues = [candidate.cue for candidate in candidates]
+        ambiguous = np.array([clean > _LABEL_NOISE * toxic for _, toxic, clean in candidates], bool)
         schema = "toxic boolean, words long, used array<long>, counts array<long>"
-        weights = _fit_weights(map_batches(examples, listed, schema).toArrow(), len(cues))
+        weights = _fit_weights(map_batches(examples, listed, schema).toArrow(), ambiguous)
     for number, (_, toxic, clean) in enumerate(candidates):
         if weights[number] >= 1 and toxic >= _DECISIVE_TEXTS and not clean:
             weights[number] = max(weights[number], np.log(toxic + 1) - weights[-1])
     kept = np.flatnonzero(weights[: len(cues)])
-    return ToxicityModel(character_model, [cues[cue] for cue in kept], weights[[*kept, -2, -1]])
+    return ToxicityModel(
+        character_model, [cues[cue] for cue in kept], ambiguous[kept], weights[[*kept, -2, -1]]
+    )
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -136,7 +148,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         own = shipped.value
         _, uses = _find_uses(texts, own.character_model, own.cues)
-        return pa.array(_predict(*uses.features(len(own.cues)), own.weights))
+        return pa.array(_predict(*uses.features(own.ambiguous), own.weights))
 
     return documents.withColumn("score", score(or_empty("text")))
 
@@ -156,10 +168,11 @@ def _find_uses(
     terms, owners = split.values, np.asarray(split.value_parent_indices())
     letters = np.asarray(pc.utf8_length(terms))
     found = [terms.filter(letters > 0)]
-    for length in BEGINNING_LETTERS:
+    lengths = BEGINNING_LETTERS if cues is None else {len(x) - 1 for x in cues if x.endswith("*")}
+    for length in lengths:
         beginnings = pc.utf8_slice_codeunits(terms.filter(letters > length), 0, length)
         found.append(pc.binary_join_element_wise(beginnings, "*", ""))
-    word = np.concatenate([owners[letters > length] for length in (0, *BEGINNING_LETTERS)])
+    word = np.concatenate([owners[letters > length] for length in (0, *lengths)])
 
     names = pa.concat_arrays(found).unique() if cues is None else pa.array(cues, pa.string())
     cue = np.asarray(pc.index_in(pa.concat_arrays(found), names).fill_null(-1))
@@ -203,12 +216,12 @@ def _predict(
     return (1 + np.tanh(np.bincount(row, value * weights[column]) / 2)) / 2
 
 
-def _fit_weights(examples: pa.Table, n_cues: int) -> np.ndarray:
+def _fit_weights(examples: pa.Table, ambiguous: np.ndarray) -> np.ndarray:
     """Projected Adam. The L1 penalty leaves words that merely stand beside insults at zero."""
     used, counts = (Ragged.of_lists(examples[x].combine_chunks()) for x in ("used", "counts"))
     uses = _Uses(used.owners, used.values, counts.values, examples["words"].to_numpy())
-    row, column, value = uses.features(n_cues)
-    toxic = examples["toxic"].to_numpy()
+    row, column, value = uses.features(ambiguous)
+    toxic, n_cues = examples["toxic"].to_numpy(), len(ambiguous)
     weights, momentum, power = np.zeros((3, n_cues + 2))
     for step in range(1, _STEPS + 1):
         errors = _predict(row, column, value, weights) - toxic

@@ -80,6 +80,18 @@ def test_insults_at_the_end_of_a_very_long_text_are_caught(spark, model):
     assert clean < 0.1 and toxic >= TOXIC_SCORE
 
 
+def test_a_word_that_clean_texts_use_too_counts_by_its_density(spark):
+    def text(seed, length, uses):
+        return prose(seed, length) + " trash" * uses
+
+    shapes = [(60, 2), (2_000, 2), *[(60, 0)] * 5, (2_000, 0)] * 30
+    texts = [text(n, *shape) for n, shape in enumerate(shapes)]
+    marks = [(n, int(shape == (60, 2))) for n, shape in enumerate(shapes)]
+    trained = train_toxicity(documents(spark, enumerate(texts)), labels(spark, marks))
+    dense, diluted = scores(spark, trained, [text(900, 400, 9), text(901, 20_000, 9)])
+    assert dense >= TOXIC_SCORE and diluted < 0.1
+
+
 def test_odd_rows_are_scored_and_kept_with_all_their_columns(spark, model):
     clean = with_clashes(documents(spark, odd_rows()))
     kept = drop_toxic(clean.union(with_clashes(documents(spark, [(99, "stupid idiot")]))), model)
