@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import dropwhile
 from typing import NamedTuple
 
 
@@ -70,16 +71,23 @@ class _Element(NamedTuple):
     block_tag: str
     zone: Zone
     in_link: bool
+    place: tuple[int, int]
 
 
 def read_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order. Unclosed and stray tags are tolerated."""
-    reader = _BlockReader()
+    """The blocks of a page in order. Unclosed and stray tags are tolerated.
+
+    Names such as ``content-sidebar-wrap`` describe a layout. Where they would leave the page with
+    neither article nor title, those of the first titled article and of its wrappers are ignored.
+    """
     # Browsers read "<![" as the start of a comment, whereas Python's parser may raise an error.
-    reader.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
-    reader.close()
-    reader.end_block()
-    return reader.blocks
+    html = _ENDLESS_REFERENCE.sub(r"&#\1", html).replace("<![", "<! [")
+    reader = _BlockReader()
+    blocks = reader.read(html)
+    found = (x.zone >= (Zone.PLAIN if x.tag == "h1" else Zone.ARTICLE) for x in blocks)
+    if reader.wrappers and not any(found):
+        return _BlockReader(reader.wrappers).read(html)
+    return blocks
 
 
 def _zone(tag: str, attributes: dict[str, str | None], outer: Zone) -> Zone:
@@ -106,28 +114,43 @@ def _zone(tag: str, attributes: dict[str, str | None], outer: Zone) -> Zone:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    """``wrappers`` are the places of the first titled article and of the elements around it."""
+
+    def __init__(self, wrappers: frozenset[tuple[int, int]] = frozenset()) -> None:
         super().__init__()
+        self.wrappers = wrappers
         self.blocks: list[Block] = []
-        self._open = [_Element("", "", Zone.PLAIN, False)]
+        self._open = [_Element("", "", Zone.PLAIN, False, (0, 0))]
         self._open_tags: Counter[str] = Counter()
         self._container = self._open[0]
         self._parts: list[str] = []
         self._link_chars = 0
 
+    def read(self, html: str) -> list[Block]:
+        """The blocks of a whole page."""
+        self.feed(html)
+        self.close()
+        self.end_block()
+        return self.blocks
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS and tag != "br" and self._open[-1].block_tag == "p":
             self._close("p")
         is_block = tag in BLOCK_TAGS and self._open[-1].zone != Zone.UNSEEN
         if tag in ENDED_BY_SIBLING and tag in (self._open[-1].tag, self._open[-1].block_tag):
             self._close(tag)
+        if tag == "h1" and self._open_tags["article"] and not self.wrappers:
+            around = dropwhile(lambda element: element.tag != "article", reversed(self._open))
+            self.wrappers = frozenset(element.place for element in around)
         if tag not in VOID_TAGS:
-            outer = self._open[-1]
+            outer, place = self._open[-1], self.getpos()
             attributes = dict(attrs)
+            if place in self.wrappers:
+                attributes |= {"class": None, "id": None}
             zone = _zone(tag, attributes, outer.zone)
             in_link = outer.in_link or (tag == "a" and "href" in attributes)
             block_tag = tag if is_block or tag in UNSEEN_TAGS else outer.block_tag
-            self._open.append(_Element(tag, block_tag, zone, in_link))
+            self._open.append(_Element(tag, block_tag, zone, in_link, place))
             self._open_tags[tag] += 1
         if is_block:
             self.end_block()

@@ -42,6 +42,22 @@ CASES = {
         f"<form><p>{MEDIUM}</p><div id='content'><p>{FIRST}</p></div></form>",
         [FIRST],
     ),
+    "a layout named after its sidebar": (
+        f"<div class='content-sidebar-wrap'><article class='post comments-open'><h1>Bridge</h1>"
+        f"<p>{FIRST}</p><div class='comments'><p>{MEDIUM}</p></div></article>"
+        f"<div class='sidebar'><article><h1>Storm</h1><p>{LAST}</p></article></div></div>",
+        ["Bridge", FIRST],
+    ),
+    "a titled teaser before the article": (
+        f"<div class='sidebar'><article><h1>Storm</h1><p>{LAST}</p></article></div>"
+        f"<article><p>{FIRST}</p></article>",
+        [FIRST],
+    ),
+    "a titled teaser beside the main text": (
+        f"<main><h1>Bridge</h1><p>{FIRST}</p></main>"
+        f"<div class='sidebar'><article><h1>Storm</h1><p>{LAST}</p></article></div>",
+        ["Bridge", FIRST],
+    ),
     "title above the article": ("<h1>Bridge</h1><article>Shut.</article>", ["Bridge", "Shut."]),
     "a short page without markup": (f"{LINKS}<h1>Bridge</h1><p>Shut.</p>", ["Bridge", "Shut."]),
     "references and white space": (
