@@ -66,7 +66,8 @@ class _Uses(NamedTuple):
         """The row, column and value of every non-zero input of the regression."""
         each, n_cues = np.arange(len(self.words)), len(ambiguous)
         fullness = (self.count / self.words[self.text] / FULL_DENSITY).clip(max=1)
-        evidence = np.sqrt(self.count) * np.where(ambiguous[self.cue], fullness, 1)
+        strength = np.sqrt(self.count.clip(max=MAX_USES))
+        evidence = strength * np.where(ambiguous[self.cue], fullness, 1)
         # The length is counted from that of a usual text, which keeps the intercept small.
         length = np.log1p(self.words) - 5
         return (
@@ -181,7 +182,7 @@ def _find_uses(
     in_texts = Ragged.of_lists(Ragged(cue[order], ends).as_lists().take(words.texts.values))
     text = words.texts.owners[in_texts.owners]
     pairs, count = np.unique(text << 32 | in_texts.values, return_counts=True)
-    return names, _Uses(*np.divmod(pairs, 2**32), count.clip(max=MAX_USES), words.texts.lengths)
+    return names, _Uses(*np.divmod(pairs, 2**32), count, words.texts.lengths)
 
 
 def _candidates(tallies: DataFrame, toxic_share: float, most: int) -> list[Row]:

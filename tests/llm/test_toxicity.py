@@ -34,6 +34,25 @@ def model(spark):
     return train_toxicity(with_clashes(documents(spark, enumerate(texts))), labels(spark, marks))
 
 
+def sprinkled(seed, length, uses, cue="trash"):
+    """Made-up prose with a cue at even distances."""
+    words = prose(seed, length).split()
+    for use in range(uses):
+        words[use * length // uses] = cue
+    return " ".join(words)
+
+
+@pytest.fixture(scope="module")
+def ambiguous_model(spark):
+    """Learned from made-up texts, of which long clean ones use the German cue too."""
+    shapes = [(60, 2), (2_000, 2), *[(60, 0)] * 5, (2_000, 0)] * 30
+    texts = [sprinkled(n, *shape, "müll") for n, shape in enumerate(shapes)]
+    marks = [(n, int(shape == (60, 2))) for n, shape in enumerate(shapes)]
+    trained = train_toxicity(documents(spark, enumerate(texts)), labels(spark, marks))
+    assert trained.cues == ["müll"] and trained.ambiguous.all()
+    return trained
+
+
 def scores(spark, model, texts):
     scored = score_toxicity(documents(spark, enumerate(texts)), model)
     return [row.score for row in scored.orderBy("doc_id").collect()]
@@ -92,6 +111,12 @@ def test_a_word_that_clean_texts_use_too_counts_by_its_density(spark):
     assert dense >= TOXIC_SCORE and diluted < 0.1
 
 
+def test_a_dense_ambiguous_cue_condemns_a_very_long_text(spark, ambiguous_model):
+    texts = [sprinkled(900, 20_000, uses, "müll") for uses in (400, 9)]
+    dense, sparse = scores(spark, ambiguous_model, texts)
+    assert dense >= TOXIC_SCORE and sparse < 0.1
+
+
 def test_odd_rows_are_scored_and_kept_with_all_their_columns(spark, model):
     clean = with_clashes(documents(spark, odd_rows()))
     kept = drop_toxic(clean.union(with_clashes(documents(spark, [(99, "stupid idiot")]))), model)
