@@ -3,7 +3,8 @@
 The classifier is a logistic regression on how often a text uses cues, which are restored words and
 word beginnings. Cues only ever add to the score, so no harmless word makes up for an insult, and
 length only ever takes from it. A cue that clean texts use too is ambiguous: any long text may have
-it by chance, so it counts by its density. Cues are learned from labels; no word list is built in.
+it by chance, so it counts by the passage in which it is densest, wherever that lies. Cues are
+learned from labels; no word list is built in.
 """
 
 from collections import Counter
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from spokeledger.llm.arrays import Ragged
+from spokeledger.llm.arrays import Ragged, begins_run
 from spokeledger.llm.deobfuscation import fit_character_model, restore_words
 from spokeledger.llm.expressions import doc_id, or_empty
 from spokeledger.llm.runtime import map_batches, prepare_workers, steps
@@ -26,8 +27,10 @@ TOXIC_SCORE = 0.7
 BEGINNING_LETTERS = range(3, 9)
 # Using a cue more often than this adds no evidence.
 MAX_USES = 9
-# An ambiguous cue counts in full where it makes up this share of a text's words.
+# An ambiguous cue counts in full where it makes up this share of a passage's words.
 FULL_DENSITY = 0.01
+# A passage is any run of so many words, or all of a shorter text.
+PASSAGE_WORDS = 300
 
 # The log-likelihood ratio from which a cue's leaning towards toxic texts is taken seriously.
 _MIN_EVIDENCE = 6.0
@@ -46,7 +49,7 @@ _L1, _L2, _STEPS, _STEP_SIZE = 0.1, 0.02, 400, 0.1
 @dataclass(frozen=True)
 class ToxicityModel:
     """Cues, spelled ``word`` or ``beginning*``, and which of them are ``ambiguous``. ``weights``
-    has one more for the logarithm of a text's length, and then the intercept."""
+    has one more for the logarithm of a passage's length, and then the intercept."""
 
     character_model: np.ndarray
     cues: list[str]
@@ -55,21 +58,25 @@ class ToxicityModel:
 
 
 class _Uses(NamedTuple):
-    """How often each text uses each cue, as a sparse table, and each text's number of words."""
+    """How often each text uses each cue, in all and at the ``peak`` of its passages, as a sparse
+    table, and each text's number of words."""
 
     text: np.ndarray
     cue: np.ndarray
     count: np.ndarray
+    peak: np.ndarray
     words: np.ndarray
 
     def features(self, ambiguous: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row, column and value of every non-zero input of the regression."""
         each, n_cues = np.arange(len(self.words)), len(ambiguous)
-        fullness = (self.count / self.words[self.text] / FULL_DENSITY).clip(max=1)
-        strength = np.sqrt(self.count.clip(max=MAX_USES))
-        evidence = strength * np.where(ambiguous[self.cue], fullness, 1)
-        # The length is counted from that of a usual text, which keeps the intercept small.
-        length = np.log1p(self.words) - 5
+        passage, by_density = self.words.clip(max=PASSAGE_WORDS), ambiguous[self.cue]
+        fullness = (self.peak / passage[self.text] / FULL_DENSITY).clip(max=1)
+        strength = np.sqrt(np.where(by_density, self.peak, self.count).clip(max=MAX_USES))
+        evidence = strength * np.where(by_density, fullness, 1)
+        # The length is a passage's, so that no amount of text around it makes up for it. It is
+        # counted from that of a usual text, which keeps the intercept small.
+        length = np.log1p(passage) - 5
         return (
             np.concatenate([self.text, each, each]),
             np.concatenate([self.cue, np.repeat([n_cues, n_cues + 1], len(each))]),
@@ -110,8 +117,9 @@ def train_toxicity(
     def listed(texts: pa.Array, toxic: pa.Array) -> dict:
         _, uses = _find_uses(texts, shipped.value, cues)
         ends = np.searchsorted(uses.text, np.arange(len(texts) + 1))
-        used, counts = Ragged(uses.cue, ends).as_lists(), Ragged(uses.count, ends).as_lists()
-        return {"toxic": toxic, "words": uses.words, "used": used, "counts": counts}
+        columns = {"used": uses.cue, "counts": uses.count, "peaks": uses.peak}
+        lists = {name: Ragged(values, ends).as_lists() for name, values in columns.items()}
+        return {"toxic": toxic, "words": uses.words, **lists}
 
     with steps(spark) as step:
         labelled = documents.select(doc_id(), or_empty("text")).join(F.broadcast(sample), "doc_id")
@@ -124,7 +132,9 @@ def train_toxicity(
         candidates = _candidates(tallies, n_toxic / n_all, max_cues)
         cues = [candidate.cue for candidate in candidates]
         ambiguous = np.array([clean > _LABEL_NOISE * toxic for _, toxic, clean in candidates], bool)
-        schema = "toxic boolean, words long, used array<long>, counts array<long>"
+        schema = (
+            "toxic boolean, words long, used array<long>, counts array<long>, peaks array<long>"
+        )
         weights = _fit_weights(map_batches(examples, listed, schema).toArrow(), ambiguous)
     for number, (_, toxic, clean) in enumerate(candidates):
         if weights[number] >= 1 and toxic >= _DECISIVE_TEXTS and not clean:
@@ -181,8 +191,20 @@ def _find_uses(
     ends = np.searchsorted(word[order], np.arange(len(words.distinct) + 1))
     in_texts = Ragged.of_lists(Ragged(cue[order], ends).as_lists().take(words.texts.values))
     text = words.texts.owners[in_texts.owners]
-    pairs, count = np.unique(text << 32 | in_texts.values, return_counts=True)
-    return names, _Uses(*np.divmod(pairs, 2**32), count, words.texts.lengths)
+    pairs, count, peak = _count_uses(text << 32 | in_texts.values, in_texts.owners)
+    return names, _Uses(*np.divmod(pairs, 2**32), count, peak, words.texts.lengths)
+
+
+def _count_uses(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key once, its number of uses, and the most in any passage. ``places`` must ascend."""
+    order = np.argsort(keys, kind="stable")
+    begins = begins_run(keys[order])
+    # The keys are laid out on one line, so far apart that no passage reaches the next.
+    line = np.cumsum(begins) * (places.max(initial=0) + PASSAGE_WORDS) + places[order]
+    ahead = np.searchsorted(line, line + PASSAGE_WORDS) - np.arange(len(line))
+    firsts = np.flatnonzero(begins)
+    counts = np.diff(firsts, append=len(keys))
+    return keys[order[firsts]], counts, np.maximum.reduceat(ahead, firsts)
 
 
 def _candidates(tallies: DataFrame, toxic_share: float, most: int) -> list[Row]:
@@ -219,8 +241,11 @@ def _predict(
 
 def _fit_weights(examples: pa.Table, ambiguous: np.ndarray) -> np.ndarray:
     """Projected Adam. The L1 penalty leaves words that merely stand beside insults at zero."""
-    used, counts = (Ragged.of_lists(examples[x].combine_chunks()) for x in ("used", "counts"))
-    uses = _Uses(used.owners, used.values, counts.values, examples["words"].to_numpy())
+    used, counts, peaks = (
+        Ragged.of_lists(examples[name].combine_chunks()) for name in ("used", "counts", "peaks")
+    )
+    words = examples["words"].to_numpy()
+    uses = _Uses(used.owners, used.values, counts.values, peaks.values, words)
     row, column, value = uses.features(ambiguous)
     toxic, n_cues = examples["toxic"].to_numpy(), len(ambiguous)
     weights, momentum, power = np.zeros((3, n_cues + 2))

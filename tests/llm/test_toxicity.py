@@ -107,8 +107,10 @@ def test_a_word_that_clean_texts_use_too_counts_by_its_density(spark):
     texts = [text(n, *shape) for n, shape in enumerate(shapes)]
     marks = [(n, int(shape == (60, 2))) for n, shape in enumerate(shapes)]
     trained = train_toxicity(documents(spark, enumerate(texts)), labels(spark, marks))
-    dense, diluted = scores(spark, trained, [text(900, 400, 9), text(901, 20_000, 9)])
+    tried = [text(900, 400, 9), text(901, 20_000, 9), sprinkled(901, 20_000, 9)]
+    dense, dense_at_the_end, diluted = scores(spark, trained, tried)
     assert dense >= TOXIC_SCORE and diluted < 0.1
+    assert dense_at_the_end == pytest.approx(dense)
 
 
 def test_a_dense_ambiguous_cue_condemns_a_very_long_text(spark, ambiguous_model):
@@ -117,6 +119,16 @@ def test_a_dense_ambiguous_cue_condemns_a_very_long_text(spark, ambiguous_model)
     assert dense >= TOXIC_SCORE and sparse < 0.1
 
 
+def test_a_toxic_passage_counts_wherever_it_lies_in_a_very_long_text(spark, ambiguous_model):
+    # A German insult, made up for the test.
+    passage = "du bist müll und redest müll denn müll bleibt müll du stück müll"
+    words = prose(902, 50_000).split()
+    places = (0, 295, 25_000, 50_000)
+    texts = [" ".join([*words[:at], passage, *words[at:]]) for at in places]
+    *toxic, clean = scores(spark, ambiguous_model, [*texts, " ".join(["müll", *words])])
+    assert min(toxic) == max(toxic) >= TOXIC_SCORE and clean < 0.1
+
+
 def test_odd_rows_are_scored_and_kept_with_all_their_columns(spark, model):
     clean = with_clashes(documents(spark, odd_rows()))
     kept = drop_toxic(clean.union(with_clashes(documents(spark, [(99, "stupid idiot")]))), model)
