@@ -7,7 +7,6 @@ it by chance, so it counts by the passage in which it is densest, wherever that
 learned from labels; no word list is built in.
 """
 
-from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from spokeledger.llm.arrays import Ragged, begins_run
 from spokeledger.llm.deobfuscation import fit_character_model, restore_words
 from spokeledger.llm.expressions import doc_id, or_empty
-from spokeledger.llm.runtime import map_batches, prepare_workers, steps
+from spokeledger.llm.runtime import Step, map_batches, prepare_workers, steps
 
 TOXIC_SCORE = 0.7
 
@@ -85,14 +84,14 @@ class _Uses(NamedTuple):
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_cues: int = 1_000
+    documents: DataFrame, labels: DataFrame, max_examples: int = 50_000
 ) -> ToxicityModel:
     """Fit the character model on all texts, and the classifier on labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic``, 1 or 0; other values are ignored. Equal texts count
     once, and as toxic if any label says so. The classifier sees a hashed sample of at most
-    ``max_examples`` labels and keeps at most ``max_cues`` cues. Unless it has both toxic and clean
-    examples, it flags nothing.
+    ``max_examples`` labels and weighs every cue that they give evidence for. Unless it has both
+    toxic and clean examples, it flags nothing.
     """
     spark = documents.sparkSession
     character_model = fit_character_model(documents)
@@ -129,7 +128,7 @@ def train_toxicity(
             unlikely = np.array([0, -np.log(n_all + 2)])
             return ToxicityModel(character_model, [], np.zeros(0, bool), unlikely)
         tallies = map_batches(examples, tally, "cue string, toxic long, clean long")
-        candidates = _candidates(tallies, n_toxic / n_all, max_cues)
+        candidates = _candidates(tallies, n_toxic / n_all, step)
         cues = [candidate.cue for candidate in candidates]
         ambiguous = np.array([clean > _LABEL_NOISE * toxic for _, toxic, clean in candidates], bool)
         schema = (
@@ -207,30 +206,39 @@ def _count_uses(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[order[firsts]], counts, np.maximum.reduceat(ahead, firsts)
 
 
-def _candidates(tallies: DataFrame, toxic_share: float, most: int) -> list[Row]:
-    """The cues that toxic texts have most markedly, without needlessly short beginnings."""
+def _candidates(tallies: DataFrame, toxic_share: float, step: Step) -> list[Row]:
+    """All cues that toxic texts have markedly often, without needlessly short beginnings."""
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def surprise(count: Column, share: float) -> Column:
         return F.when(count > 0, count * F.log(count / (toxic + clean) / share)).otherwise(0)
 
-    found = (
+    found = step(
         tallies.groupBy("cue")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic > 1) & (toxic > toxic_share * (toxic + clean)))
         .withColumn("evidence", surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
+    )
+    cue = F.col("cue")
+    beginnings = [
+        F.when(F.length(cue) > n, F.concat(cue.substr(1, n), F.lit("*"))) for n in BEGINNING_LETTERS
+    ]
+    attested = F.when((toxic >= _WELL_ATTESTED) & ~cue.endswith("*"), toxic)
+    covering = (
+        found.withColumn("beginning", F.explode(F.array(*beginnings)))
+        .where(F.col("beginning") != cue)
+        .groupBy("beginning")
+        .agg(F.greatest(F.max(toxic), F.sum(attested)).alias("covered"))
+        .withColumnRenamed("beginning", "cue")
+    )
+    return (
+        found.join(covering, "cue", "left")
+        .where(F.coalesce("covered", F.lit(0)) < _COVERED_SHARE * toxic)
         .orderBy(F.desc("evidence"), "cue")
         .select("cue", "toxic", "clean")
-        .take(most)
+        .collect()
     )
-    largest, attested = Counter(), Counter()
-    for cue, texts, _ in found:
-        for beginning in {f"{cue[:n]}*" for n in BEGINNING_LETTERS if n < len(cue)} - {cue}:
-            largest[beginning] = max(largest[beginning], texts)
-            attested[beginning] += texts if texts >= _WELL_ATTESTED and "*" not in cue else 0
-    covered = largest | attested
-    return [row for row in found if covered[row.cue] < _COVERED_SHARE * row.toxic]
 
 
 def _predict(

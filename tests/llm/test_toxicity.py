@@ -129,6 +129,18 @@ def test_a_toxic_passage_counts_wherever_it_lies_in_a_very_long_text(spark, ambi
     assert min(toxic) == max(toxic) >= TOXIC_SCORE and clean < 0.1
 
 
+def test_each_of_very_many_insults_is_learned(spark):
+    # Insults made up for the test, each in four toxic texts.
+    insults = ["".join(x) + "lout" for x in itertools.permutations("chjlqstwxyzu", 3)]
+    texts = [f"{prose(n, 5)} {insult}" for n, insult in enumerate(insults * 4)]
+    marks = [(n, int(n < len(texts))) for n in range(6 * len(texts))]
+    texts += [prose(n, 6) for n, toxic in marks if not toxic]
+    trained = train_toxicity(documents(spark, enumerate(texts)), labels(spark, marks))
+    assert len(insults) > 1_000 and set(insults) <= set(trained.cues)
+    assert not {f"{insult[:4]}*" for insult in insults} & set(trained.cues)
+    assert min(scores(spark, trained, insults)) >= TOXIC_SCORE
+
+
 def test_odd_rows_are_scored_and_kept_with_all_their_columns(spark, model):
     clean = with_clashes(documents(spark, odd_rows()))
     kept = drop_toxic(clean.union(with_clashes(documents(spark, [(99, "stupid idiot")]))), model)
