@@ -1,14 +1,16 @@
 """Training a maximum-entropy language model on a corpus, and scoring texts with it.
 
-Tokens are the words of a text with A-Z in lower case, and then its end. The most frequent tokens
-are units of the model by themselves; all others share units by how they begin, and within a unit
-are as likely as their counts plus one make them. Each shared unit keeps one count for words that
-training has not seen, so the vocabulary is open and chances add up to one.
+Tokens are the words of a text with A-Z in lower case, and then its end. A history is made of whole
+tokens. Every frequent token is a unit of the model by itself, in a tree of classes that grows with
+their number. Rare ones share units by how they begin, and within a unit are as likely as their
+counts plus one make them. Each shared unit keeps one count for words that training has not seen, so
+the vocabulary is open and chances add up to one.
 
 The table of counts stays distributed. Only tokens with more than a fixed share of all, which are
 therefore few, go to every task; the rest are joined.
 """
 
+import heapq
 import math
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -32,15 +34,18 @@ from spokeledger.storage.files import materialize
 _WEIGHT_BLOCKS = 64
 _FAN_IN = 256
 _BEGINNING_BYTES = 3
+# The table of weights has so many rows per frequent token, and in all, at least.
+_ROWS_PER_TOKEN, _LEAST_ROWS = 2, 2**17
 
 
 @dataclass(frozen=True)
 class Training:
     """The size of the model, and how it is trained: each round learns from another part of the
-    texts, so that all are seen once. Fewer than ``broadcast_words`` counts go to every task."""
+    texts, so that all are seen once. Fewer than ``broadcast_words`` counts go to every task.
+    Without ``hash_bits``, the table of weights grows with the number of those counts."""
 
     branching: int = 24
-    hash_bits: int = 17
+    hash_bits: int | None = None
     rounds: int = 2
     learning_rate: float = 0.1
     broadcast_words: int = 2**20
@@ -53,22 +58,29 @@ class _Tokens(NamedTuple):
     beginnings: np.ndarray
     texts: Ragged
 
+    @property
+    def words(self) -> np.ndarray:
+        """The hash of every token of the texts, in order."""
+        return self.hashes[self.texts.values]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted hashes of the frequent tokens with their ``counts``, of those that are ``units``
-    of their own, and every unit's ``mass``: the sum of its tokens' counts plus one."""
+    """The sorted hashes of the frequent tokens with their ``counts`` and ``units``, the units
+    ``shared`` by all others, and every unit's ``mass``: the sum of its tokens' counts plus one."""
 
     frequent: np.ndarray
     counts: np.ndarray
     units: np.ndarray
+    shared: np.ndarray
     mass: np.ndarray
 
     def units_of(self, tokens: _Tokens) -> Ragged:
         """The texts as units."""
-        own = positions_in(self.units, tokens.hashes)
-        shared = len(self.units) + tokens.beginnings % (len(self.mass) - len(self.units))
-        return Ragged(np.where(own >= 0, own, shared)[tokens.texts.values], tokens.texts.offsets)
+        own = positions_in(self.frequent, tokens.hashes)
+        units = self.shared[tokens.beginnings % len(self.shared)]
+        units[own >= 0] = self.units[own[own >= 0]]
+        return Ragged(units[tokens.texts.values], tokens.texts.offsets)
 
 
 @dataclass(frozen=True)
@@ -99,9 +111,11 @@ def train_language_model(documents: DataFrame, training: Training = Training())
         tallies.groupBy("token").agg(*named(beginning=F.min("beginning"), n=F.sum("n")))
     )
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    vocabulary = _vocabulary(counts, n_tokens, training)
-    prior = (vocabulary.mass / vocabulary.mass.sum()).reshape(training.branching, -1)
-    maxent = Maxent.untrained(prior, training.hash_bits)
+    vocabulary, parents = _vocabulary(counts, n_tokens, training)
+    mass = vocabulary.mass.reshape(-1, training.branching)
+    rows = max(_ROWS_PER_TOKEN * len(vocabulary.frequent), _LEAST_ROWS)
+    hash_bits = (rows - 1).bit_length() if training.hash_bits is None else training.hash_bits
+    maxent = Maxent.untrained(mass / mass[: training.branching].sum(), hash_bits, parents)
     for part in range(training.rounds):
         in_part = F.pmod(F.xxhash64("text"), F.lit(training.rounds)) == part
         maxent = _learn(texts.where(in_part), vocabulary, maxent, training.learning_rate)
@@ -160,17 +174,53 @@ def _tokens(texts: pa.Array) -> _Tokens:
     return _Tokens(hash_words(distinct).view(np.int64), beginnings, ended)
 
 
-def _vocabulary(counts: DataFrame, n_tokens: int, training: Training) -> Vocabulary:
-    table = counts.where(F.col("n") > n_tokens // training.broadcast_words).toArrow()
-    frequent, uses = (table.sort_by("token")[name].to_numpy() for name in ("token", "n"))
-    mass = np.ones(training.branching**2)
-    own = np.sort(np.argsort(-uses, kind="stable")[: len(mass) // 2])
-    mass[: len(own)] += uses[own]
-    sharing = counts.where(~F.col("token").isin(frequent[own].tolist()))
-    unit = len(own) + F.col("beginning") % (len(mass) - len(own))
-    for number, total in sharing.groupBy(unit).agg(F.sum(F.col("n") + 1)).collect():
-        mass[number] += total
-    return Vocabulary(frequent, uses, frequent[own], mass)
+def _vocabulary(
+    counts: DataFrame, n_tokens: int, training: Training
+) -> tuple[Vocabulary, list[int]]:
+    """The vocabulary, and the units that are split into further classes.
+
+    Half of the first units go to the commonest tokens. The other half hold the rest by how they
+    begin, and are split until each frequent token has a unit and the rare ones share another.
+    """
+    is_frequent = F.col("n") > n_tokens // training.broadcast_words
+    table = counts.where(is_frequent).toArrow().sort_by("token")
+    frequent, beginnings, uses = (table[name].to_numpy() for name in ("token", "beginning", "n"))
+    own = np.sort(np.argsort(-uses, kind="stable")[: training.branching**2 // 2])
+    shared = np.arange(len(own), training.branching**2)
+    roots = shared[beginnings % len(shared)]
+    roots[own] = np.arange(len(own))
+    rare_mass = np.ones(len(shared))
+    rare = counts.where(~is_frequent).groupBy(F.col("beginning") % len(shared))
+    for number, total in rare.agg(F.sum(F.col("n") + 1)).collect():
+        rare_mass[number] += total
+    leaves, mass, parents = _split_units(
+        np.append(roots, shared), np.append(uses + 1, rare_mass), training.branching
+    )
+    return Vocabulary(frequent, uses, *np.split(leaves, [len(frequent)]), mass), parents
+
+
+def _split_units(
+    roots: np.ndarray, masses: np.ndarray, branching: int
+) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Hang leaves under their root units in Huffman trees, so that the heavy pass few softmaxes.
+
+    Gives each leaf's unit, every unit's mass, and for each added class the unit that it splits.
+    """
+    heaps = [[] for _ in range(branching**2)]
+    for leaf, (root, weight) in enumerate(zip(roots.tolist(), masses.tolist(), strict=True)):
+        heapq.heappush(heaps[root], (weight, leaf))
+    units, mass = roots.tolist(), np.bincount(roots, masses).tolist()
+    for root, heap in enumerate(heaps):
+        while len(heap) > 1:
+            # Only the first and lightest class has places left empty.
+            members = [heapq.heappop(heap) for _ in range((len(heap) - 2) % (branching - 1) + 2)]
+            for weight, member in members:
+                units[member] = len(mass)
+                mass.append(weight)
+            mass += [0] * (branching - len(members))
+            heapq.heappush(heap, (sum(mass[-branching:]), len(units)))
+            units.append(root)
+    return np.array(units[: len(roots)]), np.array(mass), units[len(roots) :]
 
 
 def _learn(texts: DataFrame, vocabulary: Vocabulary, maxent: Maxent, rate: float) -> Maxent:
@@ -183,8 +233,9 @@ def _learn(texts: DataFrame, vocabulary: Vocabulary, maxent: Maxent, rate: float
         words, start = shipped.value
         own, tokens = replace(start, weights=start.weights.copy()), 0
         for batch in batches:
-            units = words.units_of(_tokens(batch["text"]))
-            own.descend(units, rate)
+            read = _tokens(batch["text"])
+            units = words.units_of(read)
+            own.descend(units, rate, read.words)
             tokens += len(units.values)
         changes = np.array_split((own.weights - start.weights).ravel(), _WEIGHT_BLOCKS)
         for block, change in enumerate(changes if tokens else []):
@@ -221,7 +272,8 @@ def _message(block: int, sender: int, tokens: int, change: np.ndarray) -> pa.Rec
 def _score_batch(tokens: _Tokens, vocabulary: Vocabulary, maxent: Maxent) -> dict:
     """All of each text's score but the counts of its ``rare`` tokens, which are listed instead."""
     texts, units = tokens.texts, vocabulary.units_of(tokens)
-    context = maxent.log_chances(units) / math.log(10) - np.log10(vocabulary.mass)[units.values]
+    log_chances = maxent.log_chances(units, tokens.words) / math.log(10)
+    context = log_chances - np.log10(vocabulary.mass[units.values])
     counts = np.append(vocabulary.counts, 0)[positions_in(vocabulary.frequent, tokens.hashes)]
     rare = np.flatnonzero((counts == 0)[texts.values])
     listed = Ragged(tokens.hashes[texts.values[rare]], np.searchsorted(rare, texts.offsets))

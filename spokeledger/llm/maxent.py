@@ -1,10 +1,12 @@
 """A hashed maximum-entropy model with a class-factored softmax, on batches of tokens.
 
-A token is one of ``branching ** 2`` units. The model predicts the unit's class, and then the unit
-within that class, so a token costs two small softmaxes. The logits of each are a fixed prior plus
-one row of weights per feature of the history, found by hashing; a batch touches only those rows.
+A token lies in one of ``branching ** 2`` units. The model predicts the unit's class, and then the
+unit within that class. A unit may be split into a further class of units, to any depth, and a token
+costs one small softmax per level. The logits of each are a fixed prior plus one row of weights per
+feature of the history, found by hashing; a batch touches only those rows.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,55 +23,69 @@ _MAX_STEPS = 4
 
 @dataclass(frozen=True)
 class Maxent:
-    """``weights`` by hashed feature, and each unit's chance without a history in ``prior``."""
+    """``weights`` by hashed feature, and each unit's chance without a history in ``prior``, a row
+    per class. The classes after its first square split the units named in ``parents``."""
 
     prior: np.ndarray
     weights: np.ndarray
+    parents: np.ndarray
 
     @classmethod
-    def untrained(cls, prior: np.ndarray, hash_bits: int) -> "Maxent":
-        """A model that predicts the prior, a square of classes by units, whatever the history."""
-        if len(prior) % 2:
+    def untrained(cls, prior: np.ndarray, hash_bits: int, parents: Sequence[int] = ()) -> "Maxent":
+        """A model that predicts the prior, a table of classes by units, whatever the history."""
+        if prior.shape[1] % 2:
             raise ValueError("the number of classes must be even")
-        return cls(prior, np.zeros((2**hash_bits, len(prior)), np.float32))
+        weights = np.zeros((2**hash_bits, prior.shape[1]), np.float32)
+        return cls(prior.astype(np.float32), weights, np.array(parents, np.int64))
 
-    def log_chances(self, units: Ragged) -> np.ndarray:
-        """The natural logarithm of each unit's chance after those before it in its text."""
-        features, total = _features(units), np.zeros(len(units.values))
+    def log_chances(self, units: Ragged, words: np.ndarray | None = None) -> np.ndarray:
+        """The natural logarithm of each unit's chance after the tokens before it in its text.
+
+        ``words`` has a hash per token, which tells apart in a history those that share a unit.
+        """
+        features, total = _features(units, words), np.zeros(len(units.values))
         for start in range(0, len(total), _MINIBATCH):
             some = slice(start, start + _MINIBATCH)
-            for rows, prior, target in self._factors(features[:, some], units.values[some]):
+            for at, rows, prior, target in self._factors(features[:, some], units.values[some]):
                 odds, sums = self._odds(rows, prior)
-                total[some] += np.log(odds[np.arange(len(target)), target] / sums)
+                total[start + at] += np.log(odds[np.arange(len(target)), target] / sums)
         return total
 
-    def descend(self, units: Ragged, rate: float) -> None:
+    def descend(self, units: Ragged, rate: float, words: np.ndarray | None = None) -> None:
         """One pass of stochastic gradient descent over the tokens, which changes the weights."""
         shuffled = np.random.default_rng(0).permutation(len(units.values))
-        features, targets = _features(units).take(shuffled, axis=1), units.values[shuffled]
+        features, targets = _features(units, words).take(shuffled, axis=1), units.values[shuffled]
         # Two weights are added at a time, as one complex number, which halves the costliest loop.
-        pairs, width = self.weights.view(np.complex64).ravel(), len(self.prior) // 2
+        pairs, width = self.weights.view(np.complex64).ravel(), self.prior.shape[1] // 2
         columns = np.tile(np.arange(width), _MINIBATCH)
+        uses = np.zeros(len(self.weights), np.float32)
         for start in range(0, len(targets), _MINIBATCH):
             some = slice(start, start + _MINIBATCH)
-            for rows, prior, target in self._factors(features[:, some], targets[some]):
+            for _, rows, prior, target in self._factors(features[:, some], targets[some]):
                 errors, sums = self._odds(rows, prior)
                 errors[np.arange(len(target)), target] -= sums
                 for row, template in zip(rows, TEMPLATES, strict=True):
-                    crowding = (np.bincount(row)[row].astype(np.float32) / _MAX_STEPS).clip(min=1)
+                    np.add.at(uses, row, np.float32(1))
+                    crowding = (uses[row] / _MAX_STEPS).clip(min=1)
+                    uses[row] = 0
                     # Longer histories are rarer and collide more, so they take smaller steps.
                     step = -rate / len(template) ** 2 / (crowding * sums)
                     change = np.einsum("tu,t->tu", errors, step).view(np.complex64).ravel()
                     np.add.at(pairs, np.repeat(row * width, width) + columns[: len(change)], change)
 
-    def _factors(self, features: np.ndarray, units: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-        """The weight rows, prior and right answer of the class and of the unit within it."""
-        classes, members = np.divmod(units, len(self.prior))
-        prior = self.prior.astype(np.float32)
-        return [
-            (self._rows(features), prior.sum(axis=1), classes),
-            (self._rows(features + mix(classes)), prior.take(classes, axis=0), members),
-        ]
+    def _factors(self, features: np.ndarray, units: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per softmax, the tokens that pass it, with their weight rows, prior and right answer."""
+        width, units = self.prior.shape[1], units.copy()
+        at = everyone = np.arange(len(units))
+        while len(at := at[units[at] >= width**2]):
+            classes, members = np.divmod(units[at], width)
+            rows = self._rows(features.take(at, axis=1) + mix(classes))
+            yield at, rows, self.prior.take(classes, axis=0), members
+            units[at] = self.parents[classes - width]
+        classes, members = np.divmod(units, width)
+        yield everyone, self._rows(features), self.prior[:width].sum(axis=1), classes
+        rows = self._rows(features + mix(classes))
+        yield everyone, rows, self.prior.take(classes, axis=0), members
 
     def _rows(self, features: np.ndarray) -> np.ndarray:
         return (features & np.uint64(len(self.weights) - 1)).view(np.int64)
@@ -84,14 +100,15 @@ class Maxent:
         return odds, odds @ np.ones(odds.shape[1], np.float32)
 
 
-def _features(units: Ragged) -> np.ndarray:
-    """A hash per template and token. Before a text's start, the history is a unit of its own."""
+def _features(units: Ragged, words: np.ndarray | None) -> np.ndarray:
+    """A hash per template and token. Before a text's start, the history is a word of its own."""
+    history = units.values if words is None else words
     position = np.arange(len(units.values)) - units.offsets[units.owners]
     features = np.empty((len(TEMPLATES), len(position)), np.uint64)
     for number, template in enumerate(TEMPLATES):
         spelled = np.full(len(position), number, np.uint64)
         for back in template:
-            earlier = np.where(position >= back, np.roll(units.values, back) + 1, 0)
+            earlier = np.where(position >= back, np.roll(history, back) + 1, 0)
             spelled = spelled * GOLDEN + earlier.astype(np.uint64)
         features[number] = mix(spelled)
     return features

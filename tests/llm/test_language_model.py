@@ -67,6 +67,30 @@ def test_word_order_is_learned_and_a_deeper_tree_changes_nothing(spark, monkeypa
     assert deep.orderBy("doc_id").first().score == pytest.approx(ordered.score, rel=0.01)
 
 
+def test_many_words_that_begin_alike_are_told_apart_as_history_and_as_target(spark):
+    def paired(seed, shift=0):
+        numbers = random.Random(seed).choices(range(1_000), k=500)
+        return " ".join(f"word{n} word{1_000 + (n + shift) % 1_000}" for n in numbers)
+
+    # Commoner words than any of the pairs, so that those are not among the first units.
+    common = " ".join(f"c{n}" for n in range(300))
+    learned = documents(spark, [(n, f"{common} {paired(n)}") for n in range(400)])
+    held_out = documents(spark, enumerate([paired(999), paired(999, shift=1)]))
+    right, wrong = score_texts(held_out, train_language_model(learned)).orderBy("doc_id").collect()
+    assert right.score - wrong.score > 0.25 * right.n_tokens
+
+
+def test_chances_add_up_to_one_over_classes_of_unequal_depth():
+    luck = np.random.default_rng(0)
+    roots = np.append(np.arange(16), luck.integers(12, 16, 184))
+    units, mass, parents = language_model._split_units(roots, luck.dirichlet(np.ones(200)), 4)
+    model = Maxent.untrained(mass.reshape(-1, 4), 10, parents)
+    model.descend(Ragged(units[np.arange(9_000) % 200], np.array([0, 9_000])), rate=0.5)
+    continued = np.column_stack([np.full(200, units[50]), units])
+    chances = np.exp(model.log_chances(Ragged(continued.ravel(), np.arange(201) * 2)))[1::2]
+    assert len(set(units)) == 200 and chances.sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).collect() == []
