@@ -9,7 +9,7 @@ The second lets each run of undecided blocks inherit from the decided blocks at
 the cutting into blocks is Python; both passes are array expressions, and nothing is shuffled.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -55,8 +55,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     """``page_id``, ``url`` and the main ``text`` of every row, one line per block.
 
     Blocks that the markup names as menus, adverts, comments and the like take no part. Where a
-    page marks its article, neither does anything outside it but the title; the article's edges
-    then count as good neighbours, and lack of stop words alone condemns no block.
+    page marks its article, the article's edges count as good neighbours, and within it lack of
+    stop words alone condemns no block. The blocks around it are judged as on an unmarked page,
+    unless the article has a title of its own and more unlinked text than all of them together.
 
     The text is empty for a null or empty page, and for one without main text. Null ids and URLs
     are passed on, and repeated rows stay repeated. Pages of any length are read whole.
@@ -66,27 +67,52 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
         blocks = pa.array([read_blocks(page) for page in html.to_pylist()], _BLOCKS)
         return {"page_id": ids, "url": urls, "blocks": blocks}
 
-    def main_text(best_zone: Column) -> Column:
-        def takes_part(block: Column) -> Column:
-            is_title = (block["tag"] == "h1") & (block["zone"] >= Zone.PLAIN.value)
-            return (block["zone"] == best_zone) | (is_title & ~titled)
+    def kept(takes_part: Callable[[Column], Column], marked: Column) -> Column:
+        """The places of the blocks that the two passes keep."""
 
-        def judged(blocks: Column) -> Column:
-            labels = F.transform(blocks, lambda block: _label(block, marked, rules))
+        def judged(places: Column) -> Column:
+            labels = F.transform(places, lambda at: _label(blocks[at], marked, rules))
             keep = _inherit(labels, edge=F.when(marked, "G").otherwise("B"))
-            return F.array_join(F.zip_with(keep, blocks["text"], lambda k, x: F.when(k, x)), "\n")
+            return F.array_compact(F.zip_with(keep, places, lambda k, at: F.when(k, at)))
 
-        marked = best_zone > Zone.PLAIN.value
-        titled = F.exists("blocks", lambda x: (x["tag"] == "h1") & (x["zone"] == best_zone))
-        return let(F.filter("blocks", takes_part), judged)
+        places = F.transform(blocks, lambda block, at: F.when(takes_part(block), at))
+        return let(F.array_compact(places), judged)
+
+    def outweighs(zone: Column, least_rival: Zone) -> Column:
+        """Whether the zones from this one up hold more unlinked text than their lesser rivals."""
+
+        def add(lead: Column, block: Column) -> Column:
+            side = F.when(block["zone"] >= zone, 1).when(block["zone"] >= least_rival.value, -1)
+            return lead + side.otherwise(0) * F.length(block["text"]) * (1 - block["link_density"])
+
+        return F.aggregate(blocks, F.lit(0.0), add) > 0
+
+    def main_text(zone: Column) -> Column:
+        def chosen(titled: Column) -> Column:
+            def within(block: Column) -> Column:
+                is_title = (block["tag"] == "h1") & (block["zone"] >= Zone.PLAIN.value)
+                return (block["zone"] >= zone) | (is_title & ~titled)
+
+            marked = zone > Zone.PLAIN.value
+            doubted = marked & ~(titled & outweighs(zone, Zone.PLAIN))
+            anywhere = kept(lambda block: block["zone"] >= Zone.PLAIN.value, F.lit(False))
+            others = F.when(doubted, anywhere).otherwise(F.array())
+            return F.sort_array(F.array_union(kept(within, marked), others))
+
+        places = let(F.exists(blocks, lambda x: (x["tag"] == "h1") & (x["zone"] >= zone)), chosen)
+        return F.array_join(F.transform(places, lambda at: blocks[at]["text"]), "\n")
 
     rows = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), or_empty("html")
     )
     schema = f"page_id long, url string, blocks {from_arrow_type(_BLOCKS).simpleString()}"
-    prose = F.filter("blocks", lambda block: block["link_density"] <= rules.max_link_density)
+    blocks = F.col("blocks")
+    prose = F.filter(blocks, lambda block: block["link_density"] <= rules.max_link_density)
     best_zone = F.greatest(F.array_max(prose["zone"]), F.lit(Zone.PLAIN.value))
-    text = let(best_zone, main_text)
+    # An article with less text than the rest of the main part may be a mere teaser.
+    article_leads = outweighs(F.lit(Zone.ARTICLE.value), Zone.MAIN)
+    surest = F.when(article_leads, Zone.ARTICLE.value).otherwise(Zone.MAIN.value)
+    text = let(F.least(best_zone, surest), main_text)
     return map_batches(rows, cut, schema).select("page_id", "url", text.alias("text"))
 
 

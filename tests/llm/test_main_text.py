@@ -58,6 +58,20 @@ CASES = {
         f"<div class='sidebar'><article><h1>Storm</h1><p>{LAST}</p></article></div>",
         ["Bridge", FIRST],
     ),
+    "prose in the main part beside an unnamed teaser": (
+        f"<main><h1>Bridge</h1><p>{FIRST}</p><div>{KEYWORDS}</div></main>{LINKS}"
+        f"<article>{MEDIUM}</article>",
+        ["Bridge", FIRST, KEYWORDS, MEDIUM],
+    ),
+    "unmarked prose beside an unnamed teaser": (
+        f"<div>Welcome</div>{LINKS}<h1>Bridge</h1><div>{FIRST}</div><div>Why?</div>"
+        f"<div>{LAST}</div><div>{KEYWORDS}</div><article>{MEDIUM}</article><div>Imprint</div>",
+        ["Bridge", FIRST, "Why?", LAST, MEDIUM],
+    ),
+    "unmarked prose beside an unnamed teaser with a title": (
+        f"<article><h1>Storm</h1>{MEDIUM}</article>{LINKS}<div>{FIRST}</div><aside>{LAST}</aside>",
+        ["Storm", MEDIUM, FIRST],
+    ),
     "title above the article": ("<h1>Bridge</h1><article>Shut.</article>", ["Bridge", "Shut."]),
     "a short page without markup": (f"{LINKS}<h1>Bridge</h1><p>Shut.</p>", ["Bridge", "Shut."]),
     "references and white space": (
