@@ -14,6 +14,8 @@ a block, and an equi-join on the blocks' signatures misses no link. The job narr
    that merely share a template have too many shingles of their own to link, and never meet.
 """
 
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -27,11 +29,12 @@ from spokeledger.llm.expressions import doc_id, or_empty
 from spokeledger.llm.parity_sketches import (
     BANDS,
     Similarity,
+    linked_sets,
     merge_classes,
     shingle_sets,
     signatures,
 )
-from spokeledger.llm.runtime import Step, map_batches, steps
+from spokeledger.llm.runtime import Batches, Step, map_batches, steps
 from spokeledger.operators.joins import lookup
 from spokeledger.storage.files import materialize
 
@@ -39,6 +42,7 @@ from spokeledger.storage.files import materialize
 _SET_WEIGHT = 128
 # How often unsettled members move on to a lesser team. It changes the work, never a result.
 _TEAM_MERGES = 2
+_PAIRS_PER_BATCH = 50_000
 
 
 def near_duplicate_classes(
@@ -73,6 +77,31 @@ def near_duplicate_classes(
         return materialize(_relabelled(own, "component_id", connected_components(links, step)))
 
 
+def near_duplicate_pairs(
+    documents: DataFrame, similarity: Similarity = Similarity(), slice_weight: int = 250_000
+) -> DataFrame:
+    """Every direct link: ``doc_id``, ``other_id``, their ``jaccard`` similarity and ``n_links``.
+
+    Rows with equal shingle sets are copies, for which their least id stands. Two linked sets give
+    one row, the lesser id first, and a set with copies one with itself. ``n_links`` is the number
+    of pairs of rows meant. Rows without words or without an id link to nothing. Unlike classes,
+    the pairs in a group of different near copies grow with the square of its size.
+    """
+    texts = documents.select(doc_id(), _row_key(), or_empty("text"))
+    with steps(documents.sparkSession) as step:
+        rows = _sieve(texts, step(_own_blocks(texts, similarity)), similarity)
+        firsts = named(key=F.min("row_key"), doc_id=F.min("doc_id"), shingles=F.first("shingles"))
+        equal = rows.where(present("digest")).groupBy("digest")
+        # With each set as a class of its own, the settling tiles bring all partners together.
+        sets = step(equal.agg(*firsts, *named(node=F.min("row_key"), copies=F.count("*"))))
+        members = step(_mark_loners(step(_members(sets, similarity, step)), sets, similarity))
+        pairs = _pairs(_settling_tiles(members, slice_weight, step), sets, similarity)
+        among_copies = sets.where(F.col("copies") > 1).select(
+            "doc_id", "doc_id", F.lit(1.0), F.expr("copies * (copies - 1) div 2")
+        )
+        return materialize(pairs.union(among_copies))
+
+
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each class: the one with the least id.
 
@@ -262,6 +291,32 @@ def _links(tiled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     return filled.groupBy("band", "tile").applyInArrow(compare, "node long, root long")
 
 
+def _pairs(tiled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each linked pair of different sets once, in however many tiles it meets."""
+
+    def compare(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        tile = pa.Table.from_batches(batches).sort_by([(x, "ascending") for x in ("doc_id", "key")])
+        own = Ragged.of_bytes(tile["shingles"].combine_chunks(), np.uint64)
+        keys, ids, copies = (tile[name].to_numpy() for name in ("key", "doc_id", "copies"))
+        for links in batched(linked_sets(own, key[0].as_py(), similarity), _PAIRS_PER_BATCH):
+            one, other, jaccard = map(np.array, zip(*links, strict=True))
+            yield pa.record_batch(
+                {
+                    "key": keys[one],
+                    "other_key": keys[other],
+                    "doc_id": ids[one],
+                    "other_id": ids[other],
+                    "jaccard": jaccard,
+                    "n_links": copies[one] * copies[other],
+                }
+            )
+
+    schema = "key long, other_key long, doc_id long, other_id long, jaccard double, n_links long"
+    filled = tiled.select("band", "tile", "key").join(sets.drop("digest", "node"), "key")
+    found = filled.groupBy("band", "tile").applyInArrow(compare, schema)
+    return found.distinct().drop("key", "other_key")
+
+
 def _relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the ids in a column by the roots of their components."""
     roots = components.select(F.col("node").alias(column), "root")

@@ -6,6 +6,7 @@ sets' symmetric difference. That stays true of the two short forms used here: th
 blocks, each fingerprinted by the XOR of its shingles, and each block folded into 64 bits.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -103,11 +104,7 @@ def merge_classes(
     Sets already in one class are not compared. For the others, the Hamming distance of the folded
     sketches rules out most, and the rest are verified on the sets themselves.
     """
-    blocks, sizes = int(similarity.blocks(np.int64(band))), sets.lengths
-    sketches = np.zeros((len(sets), blocks), np.uint64)
-    block = sets.owners * blocks + _block_of(sets.values, blocks)
-    np.bitwise_xor.at(sketches.ravel(), block, np.uint64(1) << sets.values % 64)
-
+    sketches, sizes = _folded_sketches(sets, band, similarity), sets.lengths
     merged = classes.copy()
     for one in range(1, len(sets)):
         others = np.flatnonzero(merged[:one] != merged[one])
@@ -124,5 +121,29 @@ def merge_classes(
     return merged
 
 
+def linked_sets(
+    sets: Ragged, band: int, similarity: Similarity
+) -> Iterator[tuple[int, int, float]]:
+    """The numbers of every two sets that link, the lesser first, and their Jaccard similarity."""
+    sketches, sizes = _folded_sketches(sets, band, similarity), sets.lengths
+    for one in range(len(sets)):
+        later = np.arange(one + 1, len(sets))
+        allowed = similarity.max_difference(sizes[one], sizes[later])
+        near = np.bitwise_count(sketches[later] ^ sketches[one]).sum(axis=1) <= allowed
+        for other, most in zip(later[near], allowed[near], strict=True):
+            difference = len(np.setxor1d(sets[one], sets[other], assume_unique=True))
+            if difference <= most:
+                both = sizes[one] + sizes[other]
+                yield one, other, (both - difference) / (both + difference)
+
+
+def _folded_sketches(sets: Ragged, band: int, similarity: Similarity) -> np.ndarray:
+    blocks = int(similarity.blocks(np.int64(band)))
+    sketches = np.zeros((len(sets), blocks), np.uint64)
+    block = sets.owners * blocks + _block_of(sets.values, blocks)
+    np.bitwise_xor.at(sketches.ravel(), block, np.uint64(1) << sets.values % 64)
+    return sketches
+
+
 def _block_of(shingles: np.ndarray, blocks: np.ndarray | int) -> np.ndarray:
     return (shingles >> 33).view(np.int64) * blocks >> 31

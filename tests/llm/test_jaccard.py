@@ -1,5 +1,6 @@
 """The parity-sketch join finds exactly the classes that comparing all pairs finds."""
 
+import math
 import random
 from collections import Counter
 from itertools import combinations, pairwise
@@ -85,6 +86,22 @@ def test_classes_are_exact_when_groups_span_many_tiles(spark):
     assert found == by_all_pairs(families())
 
 
+def test_pairs_are_all_direct_links_weighted_by_their_copies(spark):
+    rows = [*families(), *[(1_000 + n, text) for n, text in families()[:40]], *odd_rows(100)]
+    copies = {}
+    for doc_id, text in rows:
+        if doc_id is not None and shingles(text):
+            copies.setdefault(frozenset(shingles(text)), []).append(doc_id)
+    wanted = [(min(x), min(x), 1.0, math.comb(len(x), 2)) for x in copies.values() if len(x) > 1]
+    wanted += [
+        (*sorted([min(a), min(b)]), len(one & other) / len(one | other), len(a) * len(b))
+        for (one, a), (other, b) in combinations(copies.items(), 2)
+        if links(one, other)
+    ]
+    found = jaccard.near_duplicate_pairs(with_clashes(documents(spark, rows)), Similarity(), 3_000)
+    assert Counter(map(tuple, found.collect())) == Counter(wanted)
+
+
 def test_work_on_large_groups_grows_only_with_their_size(spark, monkeypatch):
     copies = [f"{prose(1, 100)} w{n}" for n in range(1_500)]
     templated = [f"{prose(2, 85)} {prose(10 + n, 15, 90_000)}" for n in range(1_500)]
