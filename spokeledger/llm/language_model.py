@@ -26,7 +26,7 @@ from spokeledger.functions.columns import named
 from spokeledger.llm.arrays import Ragged, mix, positions_in
 from spokeledger.llm.expressions import doc_id, or_empty
 from spokeledger.llm.maxent import Maxent
-from spokeledger.llm.runtime import Batches, map_batches, map_tasks
+from spokeledger.llm.runtime import Batches, map_batches, map_tasks, steps
 from spokeledger.llm.words import hash_words, split_words
 from spokeledger.storage.files import materialize
 
@@ -254,7 +254,9 @@ def _learn(texts: DataFrame, vocabulary: Vocabulary, maxent: Maxent, rate: float
         messages = fewer.groupBy("block", "sender").applyInArrow(average, schema)
         if senders == 1:
             break
-    blocks = messages.toArrow().sort_by("block")["change"].to_pylist()
+    # As a step, the tasks' changes leave the disk before the next ones are written.
+    with steps(texts.sparkSession) as step:
+        blocks = step(messages).toArrow().sort_by("block")["change"].to_pylist()
     shipped.destroy()
     if not blocks:
         return maxent
