report_day_replace: find hot keys once for all reports

Symptom: Loading three days and rerunning one twice scanned all rides and settlement lines three times only to find the same hot join keys.
Evidence: On 0.09 GB it read 45,813,423 rows in 46 scans and 121 stages; the hot-key searches took 12.0 million of those rows and 51 of the stages.
Fix: with_hot_keys notes the hot keys on the opened tables once, and sample_once keeps a note it finds. Every report still computes all its figures from the sources.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 542 -> 416 s, shuffle 0.31 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.82 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 114 -> 114 MB; at 6 GB of input CPU 2048 -> 1509 s, shuffle 10.41 -> 10.32 GB, spill 0.00 -> 0.00 GB, read 28.03 -> 23.50 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 1 GB of input CPU 580 -> 475 s, shuffle 0.30 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 3.75 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 114 -> 114 MB.

@@ -64,7 +64,11 @@ def note_hot_keys(rows: DataFrame, key: str, hot: dict[Any, float]) -> DataFrame
 
 
 def sample_once(rows: DataFrame, keys: Collection[str]) -> DataFrame:
-    """The rows with the hot keys of several id columns noted, from a single pass."""
+    """The rows with the hot keys of several id columns noted, from a single pass.
+
+    A column that carries a note already keeps it, and is not sampled again.
+    """
+    keys = [key for key in keys if _NOTE not in rows.schema[key].metadata]
     if not keys or is_small(rows):
         return rows
     with cached(rows.select(*keys).sample(SAMPLE_RATE, SAMPLE_SEED)) as sample:

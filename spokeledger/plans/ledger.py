@@ -8,7 +8,7 @@ per city gives all running totals.
 from collections.abc import Collection, Iterator
 from enum import Enum, auto
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeledger import rules
@@ -17,10 +17,10 @@ from spokeledger.operators.allocation import group_total, share_of
 from spokeledger.operators.joins import stack, within_key_blocks
 from spokeledger.operators.running import to_date
 from spokeledger.operators.sizes import is_small
-from spokeledger.operators.skew import sample_once
+from spokeledger.operators.skew import find_hot_keys, note_hot_keys, sample_once
 from spokeledger.period import Period
 from spokeledger.plans.cities import book_unlisted_to_unknown, city_days
-from spokeledger.plans.debts import debt_rollup, has_debit
+from spokeledger.plans.debts import debt_rides, debt_rollup, has_debit
 from spokeledger.plans.fleet import fleet_rollup
 from spokeledger.plans.gateways import trade_rollup
 from spokeledger.plans.riders import first_day_rollup, signup_rollup
@@ -93,8 +93,7 @@ def accumulating_rollups(
         prices = daily_list_prices(dated("subscription_starts"), tables["subscription_plans"])
         yield prices.selectExpr("day", "day_total AS list_price")
     if Fact.DEBTS in facts:
-        matters = has_debit() | shown.covers("created") if shown else has_debit()
-        rides, details = tables["rides"], dated("payment_details").where(matters)
+        rides, details = tables["rides"], dated("payment_details").where(_line_matters(shown))
         # A line may settle a ride of any age, so rides can be narrowed by their ids only.
         if days and not is_small(rides):
             rides = within_key_blocks(rides, details, "ride_id")
@@ -103,6 +102,25 @@ def accumulating_rollups(
         yield signup_rollup(dated("riders"))
 
 
+def with_hot_keys(tables: Tables, period: Period) -> Tables:
+    """The same tables with their hot keys noted, for several reports on days of the period.
+
+    A report without closed books otherwise scans rides and settlement lines just to find them.
+    The notes only spread the work: each report still computes every figure from its own rows.
+    """
+    tables = _with_sampled_rides(tables, tuple(Fact))
+    if is_small(debt_rides(tables["rides"], tables["vehicles"])):
+        return tables
+    details = tables["payment_details"]
+    hot = find_hot_keys(details.where(_line_matters(period)), "ride_id")
+    return tables.replacing(payment_details=note_hot_keys(details, "ride_id", hot))
+
+
+def _line_matters(shown: Period | None) -> Column:
+    """Whether a settlement line adds debt, or lies on a day whose running totals are ``shown``."""
+    return has_debit() | shown.covers("created") if shown else has_debit()
+
+
 def _rollups(run: ReportRun, facts: Collection[Fact], with_history: bool) -> Iterator[DataFrame]:
     """The rollups of a run. Days before its period are read only for history that is not closed."""
     tables, period = run.tables, run.period

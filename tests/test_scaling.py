@@ -11,10 +11,16 @@ from spokeledger.operators.copies import mark_possible_copies
 from spokeledger.operators.joins import lookup, with_group_sums, within_key_blocks
 from spokeledger.operators.ordered import Timelines, summed
 from spokeledger.operators.skew import find_hot_keys
+from spokeledger.period import EXTRACT_TIME, Period
 from spokeledger.plans import queries as plans
-from spokeledger.sources.tables import read_tables
+from spokeledger.plans.ledger import with_hot_keys
+from spokeledger.plans.report import city_report
+from spokeledger.plans.runs import run_day
+from spokeledger.sources.schemas import REPORT_SOURCES
+from spokeledger.sources.tables import open_folder, read_tables
 from tests.support import (
     AS_IF_LARGE,
+    assert_as_defined,
     assert_same_rows,
     largest_task_share,
     plan_text,
@@ -124,6 +130,38 @@ def test_the_report_samples_no_table_twice(spark, sample, sampled_files):
     assert sorted(sampled_files) == ["payment_details.parquet", "rides.parquet"]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+class TestReportsThatShareTheirHotKeys:
+    DAYS = Period.ending(EXTRACT_TIME.date(), 3)
+
+    @staticmethod
+    def report(tables):
+        return city_report(run_day(tables, EXTRACT_TIME))
+
+    def test_sample_each_table_once_between_them(self, spark, sample, sampled_files):
+        tables = with_hot_keys(open_folder(spark, sample), self.DAYS)
+        recorded = tables.replacing(rides=tables["rides"].where("recorded_at IS NOT NULL"))
+        for seen in (recorded, tables, tables):
+            self.report(seen)
+        assert sorted(sampled_files) == ["payment_details.parquet", "rides.parquet"]
+
+    def test_still_spread_hot_vehicles_riders_and_rides(self, spark, awkward):
+        plan = plan_text(self.report(with_hot_keys(open_folder(spark, awkward), self.DAYS)))
+        salted = re.findall(r"hashpartitioning\((\w+)#\d+L, _salt", plan)
+        assert set(salted) == {"vehicle_id", "rider_id", "ride_id"}
+
+    @pytest.mark.parametrize("tables", ["awkward", "empty"])
+    def test_are_as_defined(self, spark, request, tables):
+        folder = request.getfixturevalue(tables)
+        report = self.report(with_hot_keys(open_folder(spark, folder), self.DAYS))
+        assert_as_defined(report, "city_daily_report", folder)
+
+    def test_count_repeated_ids_as_a_single_report_does(self, spark, awkward):
+        once = open_folder(spark, awkward)
+        twice = once.replacing(**{name: once[name].union(once[name]) for name in REPORT_SOURCES})
+        assert_same_rows(self.report(with_hot_keys(twice, self.DAYS)), self.report(twice))
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_the_debt_model_takes_hot_riders_from_its_own_counts(spark, sample, sampled_files):
     models.debt_risk_model(spark, sample)
