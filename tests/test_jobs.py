@@ -3,6 +3,7 @@
 import csv
 from collections import Counter
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -21,7 +22,7 @@ from spokeledger.plans.runs import ClosedBooks, ReportRun, run_day
 from spokeledger.sources.schemas import REPORT_SOURCES
 from spokeledger.sources.settings import SOURCE
 from spokeledger.sources.tables import ExtractedTables, open_folder, read_tables
-from spokeledger.storage.versioned import Load
+from spokeledger.storage.versioned import Load, VersionedTable
 from tests.support import (
     Stop,
     assert_as_defined,
@@ -191,6 +192,45 @@ class TestExtract:
         extract_sources(spark, path, settings)
         assert open_folder(spark, path)["rides"].count() == 2
 
+    def test_totals_are_gone_through_only_for_the_proof_and_stale_days(self, spark, path, source):
+        settings, kind = {SOURCE: source(rides=rides("start_time", [FIRST]))}, type(spark.range(0))
+        for comparisons in (1, 2):
+            with (
+                patch.object(kind, "count", autospec=True, side_effect=kind.count) as count,
+                patch.object(kind, "collect", autospec=True, side_effect=kind.collect) as collect,
+            ):
+                extract_sources(spark, path, settings)
+            assert (count.call_count, collect.call_count) == (0, comparisons)
+
+    def test_a_first_copy_keeps_repeated_undated_and_blank_rows(self, spark, path, source):
+        rows = trades("trade_time amount remark", (FIRST, 2, None), (None, 30, "")) * 2 + [{}]
+        folder = source(trades=rows)
+        totals = extract_sources(spark, path, {SOURCE: folder})
+        assert keyed(totals, "day", "row_count money_total") == {day(FIRST): (2, 4), None: (3, 60)}
+        assert_same_rows(open_folder(spark, path)["trades"], open_folder(spark, folder)["trades"])
+
+    def test_a_first_copy_that_loses_a_row_is_reported(self, spark, path, source):
+        settings = {SOURCE: source(trades=trades("trade_time", [FIRST], [SECOND]))}
+        overwrite = VersionedTable.overwrite
+
+        def losing_a_trade(table, rows):
+            overwrite(table, rows.where("trade_id = 1") if "trade_id" in rows.columns else rows)
+
+        with (
+            patch.object(VersionedTable, "overwrite", losing_a_trade),
+            pytest.raises(IncompleteCopy, match=f"in trades on {SECOND}$"),
+        ):
+            extract_sources(spark, path, settings)
+
+    def test_what_a_stopped_first_run_wrote_is_brought_up_to_date(self, spark, path, source):
+        def settings(fare):
+            return {SOURCE: source(rides=rides("start_time ride_amount", (FIRST, fare)))}
+
+        with stopping_before_publishing("trades"), pytest.raises(Stop):
+            extract_sources(spark, path, settings(1))
+        extract_sources(spark, path, settings(5))
+        assert keyed(open_folder(spark, path)["rides"], "ride_id", "ride_amount") == {1: 5}
+
     def test_times_far_outside_the_calendar_are_kept(self, spark, path, source):
         folder = source(rides=rides("start_time", [1_711_927_800_000], [-(10**11)], [2**62]))
         extract_sources(spark, path, {SOURCE: folder})
